@@ -1,0 +1,91 @@
+"""Access to the shared file system, and intermediate results that survive lost executors."""
+
+from __future__ import annotations
+
+import posixpath
+import tempfile
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder on any file system that Spark is set up to reach. Never deletes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_with(self, text: str) -> None:
+        """Create this file in one step: a reader finds either all of the text or no file."""
+        draft = self._path.suffix(".draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"Could not create {self.path}.")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. A local session without one gets its own."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder:
+        return folder
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    folder = tempfile.mkdtemp(prefix="kennelworks-")
+    spark.conf.set(SHARED_FOLDER_SETTING, folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, below one folder per Spark application."""
+    application = spark.sparkContext.applicationId
+    return posixpath.join(shared_folder(spark), "kennelworks", application, uuid.uuid4().hex)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts the lineage, lets several readers share one computation and gives the rows a
+    measured size. Unlike a cache, the copy outlives any executor.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the folders behind rows that were materialized or read from the warehouse."""
+    folders = {unquote(posixpath.dirname(uri)) for uri in rows.inputFiles()}
+    return sum(Location(rows.sparkSession, folder).size() for folder in folders)

@@ -1,0 +1,192 @@
+"""Named Parquet tables whose changes are all-or-nothing and safe to repeat.
+
+Overwriting a folder in place leaves a broken table when a job stops halfway, and appending to
+one doubles rows when the job runs again. So each change goes to a new numbered folder::
+
+    <root>/silver_intakes/00000001/                    the whole table
+    <root>/silver_intakes/00000002-delivery-2024-04/   rows added under a label
+
+and counts only once its ``_commit.json`` exists. Nothing is ever overwritten or deleted.
+Each table must have one writer at a time; readers need no coordination.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import re
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kennelworks.sources.storage import Location, scratch_path
+from kennelworks.sources.tables import MissingInputError
+
+_MANIFEST = "_commit.json"
+_FOLDER_NAME = re.compile(r"([0-9]{8})(?:-(.+))?")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished change: a 'replace', an 'append', or an 'upsert' on ``key``."""
+
+    path: str
+    kind: str
+    schema: dict | None = None
+    key: Sequence[str] = ()
+
+
+class Warehouse:
+    """The tables below one folder.
+
+    A change with a ``label`` happens once: if the table already has a change with that label,
+    the call writes nothing. Jobs label changes by batch, so a replay cannot double rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared folder."""
+        return cls(spark, scratch_path(spark))
+
+    def section(self, name: str) -> Warehouse:
+        """A warehouse inside this one, for the tables of one source or one stream."""
+        return Warehouse(self.spark, posixpath.join(self.root, f"section-{quote(name, safe='')}"))
+
+    def exists(self, table: str) -> bool:
+        return next(self._commits(table), None) is not None
+
+    def has_label(self, table: str, label: str) -> bool:
+        return self._labelled(table, label) is not None
+
+    def read(self, table: str, *, before: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` the change with that label.
+
+        The result stays the same when the table changes afterwards.
+        """
+        commits = self._live_commits(table, before)
+        whole = [commit for commit in commits if commit.kind != "upsert"]
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
+        if not upserts:
+            return self._scan(whole)
+        key = upserts[0].key
+        changes = self._scan(upserts)
+        newest = changes
+        if len(upserts) > 1:
+            newest = changes.withColumn("_newest", F.max("_commit").over(Window.partitionBy(*key)))
+            newest = newest.where("_commit = _newest")
+        newest = newest.where("NOT _deleted").drop("_commit", "_newest", "_deleted")
+        if not whole:
+            return newest
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
+        untouched = self._scan(whole).alias("old").join(changes.alias("new"), same_key, "left_anti")
+        return untouched.unionByName(newest)
+
+    def replace(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._scan([self._store(table, "replace", label, rows)])
+
+    def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows to the table, and return them as stored."""
+        return self._scan([self._store(table, "append", label, rows)])
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str | None = None,
+        *,
+        delete_where: Column | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of all stored rows with the same key, nulls being equal.
+
+        Rows that meet ``delete_where`` only remove their key. Just the changed rows are written;
+        reading applies them to the rest of the table.
+        """
+        deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
+        marks = {"_commit": F.lit(self._next_number(table)), "_deleted": deleted}
+        self._store(table, "upsert", label, rows.withColumns(marks), key)
+
+    def compact(self, table: str) -> DataFrame:
+        """Fold the table's appends and upserts into one folder, which is faster to read."""
+        return self.replace(table, self.read(table))
+
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace something other than Parquet, such as an export: ``write`` fills a new folder."""
+        return self._commit(name, None, write, {"kind": "replace"}).path
+
+    def location(self, name: str) -> str:
+        """The folder of the latest replacement of a table or of something published."""
+        return self._live_commits(name)[-1].path
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders that readers no longer need, for a retention policy to remove."""
+        current = self.location(table)
+        return [path for path, _ in self._folders(table) if path < current]
+
+    def _store(
+        self, table: str, kind: str, label: str | None, rows: DataFrame, key: Sequence[str] = ()
+    ) -> Commit:
+        done = self._labelled(table, label) if label else None
+        if done:
+            return done
+        latest = next(self._commits(table), None)
+        if kind == "append" and latest and latest.kind == "upsert":
+            raise ValueError(f"Table '{table}' has upserts; compact it before appending.")
+        manifest = {"kind": kind, "schema": rows.schema.jsonValue(), "key": list(key)}
+        return self._commit(table, label, rows.write.parquet, manifest)
+
+    def _commit(self, table: str, label: str | None, write: Callable[[str], None], manifest: dict) -> Commit:
+        name = f"{self._next_number(table):08d}" + (f"-{label}" if label else "")
+        path = posixpath.join(self.root, table, name)
+        write(path)
+        Location(self.spark, posixpath.join(path, _MANIFEST)).create_with(json.dumps(manifest))
+        return Commit(path, **manifest)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = StructType.fromJson(commits[0].schema)
+        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+
+    def _folders(self, table: str) -> list[tuple[str, re.Match]]:
+        """All numbered folders of a table, finished or not, newest first."""
+        folder = posixpath.join(self.root, table)
+        matches = map(_FOLDER_NAME.fullmatch, reversed(Location(self.spark, folder).names()))
+        return [(posixpath.join(folder, match.group()), match) for match in matches if match]
+
+    def _next_number(self, table: str) -> int:
+        return 1 + max((int(name.group(1)) for _, name in self._folders(table)), default=0)
+
+    def _commits(self, table: str, label: str | None = None) -> Iterator[Commit]:
+        """The finished changes of a table, or those with one label, newest first."""
+        for path, name in self._folders(table):
+            if label is None or name.group(2) == label:
+                manifest = Location(self.spark, posixpath.join(path, _MANIFEST))
+                if manifest.exists():
+                    yield Commit(path, **json.loads(manifest.read_text()))
+
+    def _labelled(self, table: str, label: str) -> Commit | None:
+        return next(self._commits(table, label), None)
+
+    def _live_commits(self, table: str, before: str | None = None) -> list[Commit]:
+        """The changes that make up a table, newest first, back to its last replacement."""
+        limit = self._labelled(table, before) if before else None
+        live = []
+        for commit in self._commits(table):
+            if limit is None or commit.path < limit.path:
+                live.append(commit)
+                if commit.kind == "replace":
+                    break
+        if not live:
+            raise MissingInputError(
+                f"Table '{table}' was not found in the warehouse at {self.root}. "
+                "Build it first, for example with 'python -m kennelworks refresh'."
+            )
+        return live
