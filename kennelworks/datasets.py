@@ -40,6 +40,10 @@ class Dataset:
     def silver_columns(self) -> tuple[str, ...]:
         return self.copied_columns + DERIVED_COLUMNS + self.date_columns
 
+    @property
+    def feed_columns(self) -> tuple[str, ...]:
+        return ("record_id", "received_at", *self.raw_columns)
+
     @property
     def age_column(self) -> str:
         return f"age_upon_{self.event}"
@@ -68,6 +72,16 @@ class Dataset:
     def silver_table(self) -> str:
         return f"silver_{self.name}"
 
+    @property
+    def malformed_table(self) -> str:
+        """Where CSV records go that do not fit their file's header."""
+        return f"malformed_{self.name}"
+
+    @property
+    def rejected_table(self) -> str:
+        """Where raw rows go that cleaning cannot read."""
+        return f"rejected_{self.name}"
+
 
 INTAKES = Dataset(
     name="intakes",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,29 +17,24 @@ FIRST_STAGE = {"Dog": "Puppy", "Cat": "Kitten"}
 STAGE_BEGINS = {"Young": 365, "Adult": 1095, "Senior": 2920}
 LIFE_STAGES = (*FIRST_STAGE.values(), *STAGE_BEGINS)
 
-# Six digits of years still fit an integer number of days.
-_STARTS_WITH_COUNT = r"^[+-]?[0-9]{1,6} "
+# The first and second word of an age. Six digits of years still fit an integer number of days.
+_COUNT = r"[+-]?\d{1,6} "
+_UNIT = rf"(?i)({'|'.join(DAYS_PER_UNIT)})s?(?: |\z)"
 
 
-def _unit_days(text: Column) -> Column:
-    """Days in the unit that the second word names, in any case; null for any other word."""
-    spellings = [
-        F.lit(entry)
-        for unit, days in DAYS_PER_UNIT.items()
-        for entry in (unit, days, f"{unit}s", days)
-    ]
-    return F.try_element_at(F.create_map(*spellings), F.lower(F.split_part(text, F.lit(" "), F.lit(2))))
+def _look_up(table: Mapping[str, str | int], key: Column) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(entry) for pair in table.items() for entry in pair)), key)
 
 
 def age_in_days(text: Column) -> Column:
     """Count times unit, or null where the text has no whole count or no known unit."""
-    count = F.substring_index(text, " ", 1).try_cast("int")
-    return F.when(text.rlike(_STARTS_WITH_COUNT), count * _unit_days(text))
+    unit = F.lower(F.regexp_extract(text, f"^{_COUNT}{_UNIT}", 1))
+    return _look_up(DAYS_PER_UNIT, unit) * F.substring_index(text, " ", 1).try_cast("int")
 
 
 def is_unreadable_age(text: Column) -> Column:
     """Whether a known unit follows something that is no count, as in 'two years'. Never null."""
-    return ~text.rlike(_STARTS_WITH_COUNT) & _unit_days(text).isNotNull()
+    return text.isNotNull() & text.rlike(f"^(?!{_COUNT})[^ ]*+ {_UNIT}")
 
 
 def age_status(text: Column) -> Column:
@@ -51,8 +48,7 @@ def age_status(text: Column) -> Column:
 
 def life_stage(animal_type: Column, days: Column) -> Column:
     """The life stage of a dog or cat of the given age; null for other animals or unknown ages."""
-    first_stages = F.create_map(*(F.lit(entry) for pair in FIRST_STAGE.items() for entry in pair))
-    stage = F.try_element_at(first_stages, animal_type)
+    stage = _look_up(FIRST_STAGE, animal_type)
     for name, begins in STAGE_BEGINS.items():
         stage = F.when(days >= begins, name).otherwise(stage)
     return F.when(animal_type.isin(*COMPANION_TYPES) & days.isNotNull(), stage)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -22,6 +23,8 @@ BREED_ALIASES = (
     (("oriental sh mix",), "Oriental Shorthair Mix"),
 )
 
+_RULES_TYPE = "array<struct<rule_id: bigint, animal_type: string, needles: array<string>, canonical: string>>"
+
 
 def cleaned_breed(breed: Column) -> Column:
     """The breed with only those slashes left that separate the parents of a cross."""
@@ -35,3 +38,19 @@ def standard_breed(cleaned: Column, aliases: Sequence[tuple[Sequence[str], str]]
     for pieces, name in aliases:
         standard = standard.when(reduce(and_, map(lowered.contains, pieces)), name)
     return standard.otherwise(cleaned)
+
+
+def first_fitting_rule(animal_type: Column, breed: Column, rules: Sequence[Mapping]) -> Column:
+    """The first of the rules that fits, as a struct; null if none does or the breed is null.
+
+    A rule fits if its ``animal_type`` is null or equal, and the breed contains each of its
+    ``needles`` in any case. Needles are plain text, and null ones are ignored.
+    """
+
+    def fits(rule: Column) -> Column:
+        found = F.forall(rule["needles"], lambda needle: needle.isNull() | F.lower(breed).contains(F.lower(needle)))
+        return (rule["animal_type"].isNull() | (rule["animal_type"] == animal_type)) & found
+
+    # As one constant, the rules add a single node to the plan however many they are.
+    in_order = F.from_json(F.lit(json.dumps(rules)), _RULES_TYPE)
+    return F.when(breed.isNotNull(), F.get(F.filter(in_order, fits), 0))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FRACTION = r"\.[0-9]{1,6}"
+_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FRACTION = r"\.\d{1,6}"
 
 
 def date_part(text: Column) -> Column:
@@ -34,9 +34,9 @@ def wall_clock(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from one zoneless instant to another, ignoring clock changes."""
-    return (end - start).cast("decimal(18,6)")
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one zoneless instant to another, to the microsecond, ignoring clock changes."""
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600
 
 
 def month_of(date: Column | str) -> Column:
@@ -49,6 +49,11 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_start(number: Column) -> Column:
+    """The first day of the month with the given ``month_number``."""
+    return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
+
+
 def months_spanned(date: Column | str) -> Column:
     """Aggregate: calendar months from the first date to the last, both included; null if none."""
     return month_number(F.max(date)) - month_number(F.min(date)) + 1

@@ -145,20 +145,13 @@ def without_tags(checks: Sequence[Check], tags: Collection[str]) -> list[Check]:
 
 def _failing_groups(table: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
     """One row per failing combination of any of the tests, all found in one aggregation."""
-    entries = (
-        F.when(
-            check.counted(),
-            F.struct(
-                F.lit(check.name).alias("test_name"),
-                F.lit(check.min_occurrences).alias("min_occurrences"),
-                F.array(*(F.col(name).cast("string") for name in check.columns)).alias("combination"),
-            ),
-        )
-        for check in checks
+    combinations = (
+        F.when(check.counted(), F.array(*(F.col(name).cast("string") for name in check.columns))) for check in checks
     )
-    counted = table.select(F.explode(F.array(*entries)).alias("entry")).where("entry IS NOT NULL")
-    occurrences = counted.groupBy("entry.test_name", "entry.min_occurrences", "entry.combination").count()
-    return occurrences.where("count >= min_occurrences").selectExpr("test_name", "1L AS failures")
+    counted = table.select(F.posexplode(F.array(*combinations)).alias("test", "combination"))
+    occurrences = counted.where("combination IS NOT NULL").groupBy("test", "combination").count()
+    failing = occurrences.where(F.col("count") >= F.get(F.lit([check.min_occurrences for check in checks]), "test"))
+    return failing.select(F.get(F.lit([check.name for check in checks]), "test"), F.lit(1))
 
 
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from functools import lru_cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import Dataset
@@ -28,8 +29,8 @@ class _Rules:
 
 
 @lru_cache(maxsize=16)
-def _rules(spark: SparkSession, dataset: Dataset) -> _Rules:
-    """Each operator in an expression is a call into the JVM, so a session builds these once."""
+def _rules(context: SparkContext, dataset: Dataset) -> _Rules:
+    """Each operator in an expression is a call into the JVM, so these are built once per context."""
     age = F.col(dataset.age_column)
     faults = [
         (name, F.col(name), is_unreadable_time(F.col(name), fraction=dataset.times_have_fraction))
@@ -53,7 +54,7 @@ def _rules(spark: SparkSession, dataset: Dataset) -> _Rules:
 
 def flag_unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """All raw rows, with ``unreadable`` telling whether cleaning rejects them."""
-    return raw.withColumn("unreadable", _rules(raw.sparkSession, dataset).unreadable)
+    return raw.withColumn("unreadable", _rules(raw.sparkSession.sparkContext, dataset).unreadable)
 
 
 def rejected(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -62,29 +63,29 @@ def rejected(raw: DataFrame, dataset: Dataset) -> DataFrame:
     A row is rejected for a time or birth date that is not real or not in its table's form, or
     for an age with a known unit but no count. Nulls and implausible values are no reasons.
     """
-    rules = _rules(raw.sparkSession, dataset)
+    rules = _rules(raw.sparkSession.sparkContext, dataset)
     return raw.where(rules.unreadable).withColumns(rules.rejection)
 
 
 def readable(raw: DataFrame, dataset: Dataset, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The rows that are not rejected: their copied columns, their dates and the ``keep`` columns."""
-    rules = _rules(raw.sparkSession, dataset)
+    rules = _rules(raw.sparkSession.sparkContext, dataset)
     return raw.where(~rules.unreadable).select(*dataset.copied_columns, *rules.dates, *keep)
 
 
 def standardize(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """Give readable rows their standard breed, age in days and life stage."""
-    rules = _rules(rows.sparkSession, dataset)
+    rules = _rules(rows.sparkSession.sparkContext, dataset)
     return rows.withColumns(rules.parsed).withColumns(rules.classified).select(*dataset.silver_columns, *keep)
 
 
-def clean_with_repeats(raw: DataFrame, dataset: Dataset) -> DataFrame:
+def clean_with_repeats(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows before duplicates are removed.
 
     Work that repeats cannot affect, such as pairing, starts here. It saves a shuffle, and only
     the columns that it uses are read.
     """
-    return standardize(readable(raw, dataset), dataset)
+    return standardize(readable(raw, dataset, keep), dataset, keep)
 
 
 def clean(raw: DataFrame, dataset: Dataset) -> DataFrame:

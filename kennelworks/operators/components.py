@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennelworks.operators.joins import lookup
-from kennelworks.sources.storage import materialize
+from kennelworks.storage import materialize
 
 
 def star_links(members: DataFrame, item: str, key: Sequence[str]) -> DataFrame:
     """Links (``a``, ``b``) from each item to the smallest item that shares a key with it.
 
-    ``members`` holds distinct rows of an item and a non-null key. A key with n items gives
+    ``members`` holds rows of an item and a non-null key. A key with n items gives
     n - 1 links, which connect the same items as all n * (n - 1) / 2 pairs would.
     """
     extremes = members.groupBy(*key).agg(F.min(item).alias("b"), F.max(item).alias("largest"))
@@ -31,7 +31,7 @@ def _choose_parents(links: DataFrame, step: int) -> DataFrame:
     ends = links.selectExpr("stack(2, a, b, b, a) AS (item, neighbour)")
     if step == 0:
         return ends.groupBy("item").agg(F.min(F.least("item", "neighbour")).alias("parent"))
-    own, other = (F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("id")) for name in ends.columns)
+    own, other = (F.expr(f"struct(xxhash64({step}, {name}) AS rank, {name} AS id)") for name in ends.columns)
     return ends.groupBy("item").agg(F.min(F.least(own, other))["id"].alias("parent"))
 
 

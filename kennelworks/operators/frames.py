@@ -5,8 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+
+def aggregate(rows: DataFrame, by: Sequence[str | Column] = (), /, **measures: str) -> DataFrame:
+    """Group rows and compute one column per keyword, each given as a SQL aggregate."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,13 +26,20 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def named_values(totals: DataFrame, values: Mapping[str, Column], name: str, value: str) -> DataFrame:
+def named_values(rows: DataFrame, values: Mapping[str, Column], name: str, value: str) -> DataFrame:
     """Compute many aggregates of one type in a single pass, and return one row for each."""
-    entries = [entry for label, aggregate in values.items() for entry in (F.lit(label), aggregate)]
-    return totals.agg(F.create_map(*entries).alias("entries")).select(F.explode("entries").alias(name, value))
+    entries = [entry for label, measure in values.items() for entry in (F.lit(label), measure)]
+    return rows.agg(F.create_map(*entries).alias("entries")).select(F.explode_outer("entries").alias(name, value))
 
 
 def sum_by(parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     """Add up all other columns of the tables per key, nulls in the key being equal."""
     rows = union_all(parts)
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+    return aggregate(rows, key, **{name: f"sum(`{name}`)" for name in rows.columns if name not in key})
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few fixed rows as a table. They pass through Arrow, so no Python worker is started."""
+    struct = DataType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

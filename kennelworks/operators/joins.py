@@ -4,37 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennelworks.sources.storage import stored_bytes
+from kennelworks.storage import materialize, stored_bytes
 
 # Stored rows up to this size are broadcast. It is Spark's own default limit for Parquet.
 BROADCAST_BYTES = 10 * 1024**2
 
 # Up to this many 8-byte key hashes are broadcast.
-BROADCAST_HASHES = 4_000_000
+BROADCAST_HASHES = 2_000_000
 
-# The number of pieces into which the rows of one key are split.
-SALTS = 1024
+# Keys with this many rows are kept out of a shuffled join, the largest first, up to this number.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 50_000
 
 
-def same_values(left: str, right: str, columns: Sequence[str]) -> list[Column]:
-    """A join condition between two aliased tables under which nulls are equal."""
-    return [F.expr(f"{left}.`{name}` <=> {right}.`{name}`") for name in columns]
+def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, nulls being equal. The left side's key is kept."""
+    renamed = {name: f"_right_{name}" for name in on}
+    equal = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def _join_around_hot_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle only the rows of ordinary keys. The few hot keys' facts are broadcast to their rows."""
+    key_hash = F.xxhash64(*on)
+    sizes = rows.groupBy(key_hash.alias("_hot")).count().where(F.col("count") >= HOT_KEY_ROWS)
+    hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
+    if hot_keys.isEmpty():
+        return join_equal(rows, facts, on, how)
+
+    def split_off(table: DataFrame, kind: str) -> DataFrame:
+        return table.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), kind)
+
+    hot_facts = F.broadcast(split_off(facts, "left_semi").distinct())
+    hot = join_equal(split_off(rows, "left_semi"), hot_facts, on, how)
+    return hot.unionByName(join_equal(split_off(rows, "left_anti"), facts, on, how))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join distinct rows to stored facts with one row per key, however many rows share a key.
+    """Join rows to stored facts with one row per key, however many rows share a key.
 
-    Small facts are broadcast. Otherwise each key's rows are salted, and its fact is copied to
-    just the salts that occur, so there are never more copies than rows.
+    Nulls are equal. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. The facts are
+    broadcast only if their files are measured to be small.
     """
-    if stored_bytes(facts) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(facts, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    size = stored_bytes(facts)
+    if size is not None and size <= BROADCAST_BYTES:
+        return join_equal(rows, F.broadcast(facts), on, how)
+    return _join_around_hot_keys(rows, facts, on, how)
 
 
 def rows_touched_by(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,26 +61,27 @@ def rows_touched_by(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     Keys are compared by hash, which has a fixed width. While the batch is small, the table is
     only scanned and never shuffled. A key's rows are always returned together or not at all.
     """
-    hashes = batch.select(F.xxhash64(*key).alias("_key_hash"))
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    hashed, hashes = table.select("*", key_hash), batch.select(key_hash)
     if batch.count() <= BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
-    return table.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+        return hashed.join(F.broadcast(hashes), "_key_hash", "left_semi").drop("_key_hash")
+    return _join_around_hot_keys(hashed, hashes.distinct(), ["_key_hash"], "left_semi").drop("_key_hash")
 
 
 def missing_rows(batch: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of a stored ``batch`` that ``table`` lacks, comparing ``columns``; nulls are equal."""
+    """The rows of a stored ``batch`` that ``table`` lacks. Both are distinct in ``columns``."""
     candidates = rows_touched_by(table.select(*columns), batch, columns)
-    return batch.alias("new").join(candidates.alias("old"), same_values("new", "old", columns), "left_anti")
+    return join_equal(batch, candidates, columns, "left_anti")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key whose row differs between two tables with a unique, non-null key.
+    """The rows that differ between two tables with a unique, non-null key.
 
-    Gives the key, ``change_type`` ('inserted', 'updated' or 'deleted') and the structs
-    ``before`` and ``after`` with the whole rows, one of which may be null.
+    ``change_type`` is 'inserted' or 'updated' with the new values, or 'deleted' with the old ones.
     """
-    old = before.select(*key, F.struct(*before.columns).alias("before"))
-    new = after.select(*key, F.struct(*before.columns).alias("after"))
-    change_type = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted' ELSE 'updated' END"
-    differing = old.join(new, list(key), "full_outer").where("NOT (before <=> after)")
-    return differing.selectExpr(*key, f"{change_type} AS change_type", "before", "after")
+    old = before.select(*key, F.struct(*before.columns).alias("old"))
+    new = after.select(*key, F.struct(*before.columns).alias("new"))
+    change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    differing = old.join(new, list(key), "full_outer").where("NOT (old <=> new)")
+    latest = differing.selectExpr(f"{change_type} AS change_type", "coalesce(new, old) AS latest")
+    return latest.select("change_type", "latest.*")

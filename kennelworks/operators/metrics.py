@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import ADOPTION, COMPANION_TYPES, LONG_STAY_DAYS
 from kennelworks.functions.numbers import rounded_ratio
 from kennelworks.functions.times import month_of
+from kennelworks.operators.frames import aggregate
 
 SEGMENT = ("animal_type", "breed_standardized")
 
@@ -61,7 +62,7 @@ def monthly_events(intakes: DataFrame, outcomes: DataFrame, by: Sequence[str] =
 
 
 def sum_events(events: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    return events.groupBy(*by).agg(F.sum("intakes").alias("intakes"), F.sum("outcomes").alias("outcomes"))
+    return aggregate(events, by, intakes="sum(intakes)", outcomes="sum(outcomes)")
 
 
 def with_net_change(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,11 +76,39 @@ def with_net_change(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return months.withColumns({"net_flow": net_flow, "cumulative_net_change": F.sum(net_flow).over(so_far)})
 
 
-def monthly_flow(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Intakes, outcomes and net change for each month with an event, paired or not.
+def flow_of(events: DataFrame) -> DataFrame:
+    """Add up monthly events, each row of one kind, and give the months their net change.
 
     Undated intakes and undated outcomes each get a row of their own with a null month.
     """
-    undated_kind = F.when(F.col("month").isNull(), F.col("intakes")).alias("undated_kind")
-    months = sum_events(monthly_events(intakes, outcomes), ["month", undated_kind])
-    return with_net_change(months.drop("undated_kind"))
+    undated_kind = F.expr("IF(month IS NULL, intakes > 0, NULL) AS undated_kind")
+    return with_net_change(sum_events(events, ["month", undated_kind]).drop("undated_kind"))
+
+
+def monthly_flow(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Intakes, outcomes and net change for each month with a cleaned row, paired or not."""
+    return flow_of(monthly_events(intakes, outcomes))
+
+
+def seasonal_uplift(outcomes: DataFrame, outcome_type: str, month: int) -> DataFrame:
+    """Per year, outcomes of one type ``during`` a calendar month against those ``before`` and ``after`` it.
+
+    ``share`` and ``neighbour_share`` relate them to all outcomes, which tells a real uplift from a
+    busier shelter. A year counts only if each of the three months has an outcome of any type.
+    """
+    placed = outcomes.withColumns({
+        "offset": F.pmod(F.month("outcome_date") - (month - 1), F.lit(12)) - 1,
+        "counted": F.col("outcome_type").eqNullSafe(outcome_type),
+    })
+    years = aggregate(
+        placed.where("offset <= 1"),
+        [F.expr("year(add_months(outcome_date, -offset)) AS year")],
+        before="count_if(counted AND offset = -1)",
+        during="count_if(counted AND offset = 0)",
+        after="count_if(counted AND offset = 1)",
+        share="avg(int(counted)) FILTER (WHERE offset = 0)",
+        neighbour_share="avg(int(counted)) FILTER (WHERE offset <> 0)",
+        complete="any(offset = -1) AND any(offset = 0) AND any(offset = 1)",
+    )
+    uplift = "100 * (try_divide(during, (before + after) / 2) - 1) AS uplift_percent"
+    return years.where("complete").selectExpr("year", "before", "during", "after", uplift, "share", "neighbour_share")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import INTAKES
-from kennelworks.functions.times import seconds_between
+from kennelworks.functions.times import hours_between
+from kennelworks.operators.frames import aggregate
 
 STAY_KEY = ("animal_id", "intake_date")
 INTAKE_ATTRIBUTES = ("animal_type", "breed_standardized", "age_group")
@@ -31,6 +32,8 @@ _INTAKE_ORDER = INTAKE_ATTRIBUTES + tuple(
     name for name in INTAKES.silver_columns if name not in STAY_KEY + INTAKE_ATTRIBUTES
 )
 
+_SECONDS_PER_DAY = 86_400
+
 
 def _nulls_last(name: str, columns: Sequence[str]) -> str:
     """A struct of the columns that sorts by them with nulls last; structs put nulls first."""
@@ -40,21 +43,14 @@ def _nulls_last(name: str, columns: Sequence[str]) -> str:
 
 def merge_days(days: DataFrame) -> DataFrame:
     """Combine visit days that cover the same animal and day, such as stored and new ones."""
-    return days.groupBy("animal_id", "day").agg(
-        F.expr("sum(intakes) AS intakes"),
-        F.expr("sum(outcomes) AS outcomes"),
-        F.expr("min(intake) AS intake"),
-        F.expr("min(outcome) AS outcome"),
+    return aggregate(
+        days, ["animal_id", "day"],
+        intakes="sum(intakes)", outcomes="sum(outcomes)", intake="min(intake)", outcome="min(outcome)",
     )
 
 
-def visit_days(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """One row per animal and day with an event, from cleaned rows that have an id and a date.
-
-    ``intakes`` and ``outcomes`` count the day's rows. The structs ``intake`` and ``outcome`` hold
-    the row that a stay would take. ``details`` names further intake columns to carry; the
-    choice among a day's rows does not depend on it.
-    """
+def visit_events(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Each cleaned row that has an id and a date as a visit day of its own. Works on streams too."""
     needed = 1 + max(_INTAKE_ORDER.index(name) for name in (*INTAKE_ATTRIBUTES, *details))
     arriving = intakes.selectExpr(
         "animal_id", "intake_date AS day", "1 AS intakes", "0 AS outcomes",
@@ -64,8 +60,17 @@ def visit_days(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] =
         "animal_id", "outcome_date AS day", "0 AS intakes", "1 AS outcomes",
         _nulls_last("outcome", OUTCOME_ATTRIBUTES),
     )
-    events = arriving.unionByName(leaving, allowMissingColumns=True)
-    return merge_days(events.where("animal_id IS NOT NULL AND day IS NOT NULL"))
+    return arriving.unionByName(leaving, allowMissingColumns=True).where("animal_id IS NOT NULL AND day IS NOT NULL")
+
+
+def visit_days(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """One row per animal and day with an event, from cleaned rows that have an id and a date.
+
+    ``intakes`` and ``outcomes`` count the day's rows. The structs ``intake`` and ``outcome`` hold
+    the row that a stay would take. ``details`` names further intake columns to carry; the
+    choice among a day's rows does not depend on it.
+    """
+    return merge_days(visit_events(intakes, outcomes, details))
 
 
 def timelines(days: DataFrame) -> DataFrame:
@@ -116,6 +121,11 @@ def pair_stays(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] =
     return completed_stays(visit_days(intakes, outcomes, details), details)
 
 
+def _second_of(time: str) -> str:
+    """The number of the first whole second at or after an instant, counted from the year 1."""
+    return f"CAST({time} - TIMESTAMP_NTZ '0001-01-01' + INTERVAL '0.999999' SECOND AS BIGINT) AS second"
+
+
 def pair_by_clock_time(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Pair by the instant instead of the date.
 
@@ -125,19 +135,13 @@ def pair_by_clock_time(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     Only a day's first and last slot then meet the animal's other days, so no task sees more of
     one id than a day's seconds or two slots per calendar day.
     """
-    whole_second = "intake_time + INTERVAL '0.999999' SECOND"
-    fraction = f"make_dt_interval(0, 0, 0, extract(SECOND FROM {whole_second}) % 1)"
-    arriving = intakes.selectExpr("animal_id", f"{whole_second} - {fraction} AS second", "intake_time")
+    arriving = intakes.selectExpr("animal_id", _second_of("intake_time"), "intake_time")
     leaving = outcomes.selectExpr(
-        "animal_id", "outcome_time AS second", _nulls_last("outcome", ("outcome_type", "outcome_time"))
-    )
-    slots = (
-        arriving.unionByName(leaving, allowMissingColumns=True)
-        .where("animal_id IS NOT NULL AND second IS NOT NULL")
-        .groupBy("animal_id", "second")
-        .agg(F.expr("max(intake_time) AS intake_time"), F.expr("min(outcome) AS outcome"))
-        .withColumn("day", F.col("second").cast("date"))
+        "animal_id", _second_of("outcome_time"), _nulls_last("outcome", ("outcome_type", "outcome_time"))
     )
+    events = arriving.unionByName(leaving, allowMissingColumns=True).dropna(subset=["animal_id", "second"])
+    slots = aggregate(events, ["animal_id", "second"], intake_time="max(intake_time)", outcome="min(outcome)")
+    slots = slots.withColumn("day", F.expr(f"second div {_SECONDS_PER_DAY}"))
     lone_outcome = F.when(F.col("intake_time").isNull(), F.col("outcome"))
     is_stay = F.expr("intake_time IS NOT NULL AND closing IS NOT NULL")
 
@@ -153,8 +157,5 @@ def pair_by_clock_time(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     day_edges = Window.partitionBy("animal_id", F.when(~at_edge, F.col("day"))).orderBy("second")
     overnight = F.when(F.col("last_of_day"), F.lead(lone_outcome).over(day_edges))
     stays = within_days.where(is_stay | at_edge).withColumn("closing", F.coalesce("closing", overnight)).where(is_stay)
-    seconds = seconds_between(F.col("intake_time"), F.col("closing.outcome_time"))
-    return stays.select(
-        "animal_id", "intake_time", "closing.outcome_time", "closing.outcome_type",
-        (seconds.cast("double") / 3600).alias("hours"),
-    )
+    hours = hours_between(F.col("intake_time"), F.col("closing.outcome_time")).alias("hours")
+    return stays.select("animal_id", "intake_time", "closing.outcome_time", "closing.outcome_type", hours)

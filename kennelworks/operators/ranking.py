@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kennelworks.operators.joins import same_values
-from kennelworks.sources.storage import materialize
+from kennelworks.operators.joins import join_equal
+from kennelworks.storage import materialize
 
 # A run of equal rows is numbered in pieces of this many rows.
 ROWS_PER_PIECE = 10_000
@@ -30,18 +30,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence
     runs = placed.groupBy(*within, "_partition").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_partition"))
     shifts = runs.select(*within, "_partition", (rows_so_far - F.col("last")).alias("_shift"))
-    same_run = same_values("placed", "shifts", [*within, "_partition"])
-    shifted = placed.alias("placed").join(F.broadcast(shifts.alias("shifts")), same_run)
-    return shifted.selectExpr(*(f"placed.`{name}`" for name in rows.columns), "_place + _shift AS position")
+    shifted = join_equal(placed, F.broadcast(shifts), [*within, "_partition"])
+    return shifted.withColumn("position", F.expr("_place + _shift")).drop("_place", "_partition", "_shift")
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group with their ``position``.
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "position"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in each map task already, so a large group is never shuffled whole.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
 def sequence_events(events: DataFrame, by: Sequence[str], date: str, kind: str) -> DataFrame:
@@ -52,11 +53,9 @@ def sequence_events(events: DataFrame, by: Sequence[str], date: str, kind: str)
     """
     in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_last(date), F.asc_nulls_last(kind))
     last = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = events.groupBy(*by, date, kind).count().withColumns({
-        "first": last - F.col("count") + 1,
-        "last": last,
-        "gap": F.datediff(date, F.lag(date).over(in_order)),
-    })
+    runs = events.groupBy(*by, date, kind).count()
+    runs = runs.withColumns({"last": last, "gap": F.datediff(date, F.lag(date).over(in_order))})
+    runs = runs.withColumn("first", F.expr("last - count + 1"))
     pieces = runs.withColumn("start", F.explode(F.sequence("first", "last", F.lit(ROWS_PER_PIECE))))
     numbers = F.sequence("start", F.least("last", F.col("start") + (ROWS_PER_PIECE - 1)))
     numbered = pieces.repartition(*by, "start").withColumn("seq", F.explode(numbers))

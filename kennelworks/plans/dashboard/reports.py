@@ -1,0 +1,60 @@
+"""Dashboard views as stand-alone jobs: each rebuilds the gold table that it shows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kennelworks.datasets import ADOPTION, COMPANION_TYPES
+from kennelworks.plans.dashboard import views
+from kennelworks.plans.models.tables import gold_adoption_metrics, gold_capacity_trends, gold_long_stay_animals
+from kennelworks.shelter import Source
+from kennelworks.warehouse import Warehouse
+
+
+def adoption_extremes(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, per_group: int = views.BREEDS_PER_GROUP
+) -> DataFrame:
+    """Rank the most and the least adoptable dog and cat breeds, among those with enough stays."""
+    warehouse = warehouse or Warehouse(spark)
+    gold_adoption_metrics(spark, source, warehouse)
+    return views.adoptability(warehouse, per_group)
+
+
+def long_stay_filter_options(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the animal types and outcomes by which long stays can be filtered."""
+    warehouse = warehouse or Warehouse(spark)
+    gold_long_stay_animals(spark, source, warehouse)
+    return views.filter_choices(warehouse)
+
+
+def long_stay_detail(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    animal_types: views.Selection = COMPANION_TYPES,
+    outcome_types: views.Selection = (ADOPTION, "Transfer"),
+) -> DataFrame:
+    """List the long stays of the chosen animal types and outcomes, longest first."""
+    warehouse = warehouse or Warehouse(spark)
+    gold_long_stay_animals(spark, source, warehouse)
+    return views.longest_stays(warehouse, animal_types, outcome_types)
+
+
+def long_stay_histogram(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    animal_types: views.Selection = None,
+    outcome_types: views.Selection = None,
+) -> DataFrame:
+    """Count the long stays in 20 bins of equal width."""
+    warehouse = warehouse or Warehouse(spark)
+    gold_long_stay_animals(spark, source, warehouse)
+    return views.stay_length_bins(warehouse, animal_types, outcome_types)
+
+
+def capacity_series_long(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Give monthly intake and outcome volume in long form, for a line chart."""
+    warehouse = warehouse or Warehouse(spark)
+    gold_capacity_trends(spark, source, warehouse)
+    return views.capacity_series(warehouse)

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet tables, CSV files and the warehouse."""
+"""Where rows come from: Parquet tables, at rest or as streams, and CSV files."""

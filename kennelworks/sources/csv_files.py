@@ -14,8 +14,7 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A file is spread over the cluster in pieces of this many records.
-RECORDS_PER_PIECE = 1000
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A quote is special only at the start of a field. Possessive quantifiers keep matching linear.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -30,8 +29,9 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    return F.when(~text.isin(*tokens), text)
+def _without_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
+    literals = [F.lit(token) for token in tokens]
+    return rows.withColumns({name: F.when(~F.col(name).isin(literals), F.col(name)) for name in columns})
 
 
 def _fields(record: Column) -> Column:
@@ -54,6 +54,16 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
 
 
+def spread_files(files: DataFrame, stored_in: int) -> DataFrame:
+    """Deal out rows that each hold a CSV file, if they are ``stored_in`` too few files to fill the cluster.
+
+    Such a table has few rows, so one Parquet file is often one row group that a single task
+    would have to parse. A table in many files is parsed where it is read, without a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if stored_in < cores else files
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """Cut files (``file_id``, ``csv_text`` and any other columns) into one row per record.
 
@@ -63,10 +73,11 @@ def split_records(files: DataFrame) -> DataFrame:
     tell an empty last field from a missing one.
     """
     about_file = [name for name in files.columns if name != "csv_text"]
-    text = F.regexp_replace("csv_text", "^﻿", "")
+    text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
     lines = files.select(*about_file, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
     headed = lines.select(*about_file, "lines", _fields(F.get("lines", 0)).alias("header"))
-    records = headed.select(*about_file, "header", F.posexplode("lines").alias("record_number", "record"))
+    # With an inner explode, Spark would cut each file a second time just to filter out empty ones.
+    records = headed.select(*about_file, "header", F.posexplode_outer("lines").alias("record_number", "record"))
 
     record, width = F.col("record"), F.size("header")
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
@@ -75,17 +86,18 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def record_values(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The named text columns of the well-formed records, matched by each file's own header.
+    """The well-formed records in an all-text schema, matched to it by each file's own header.
 
-    Missing fields and null tokens become null; nothing is trimmed. The records are spread over
-    the cluster first, so one huge file does not keep one task busy.
+    Missing fields and null tokens become null, unknown columns are ignored, nothing is trimmed.
     """
-    piece = F.floor(F.col("record_number") / RECORDS_PER_PIECE)
-    spread = records.where("NOT malformed").repartition("file_id", piece)
-    parsed = spread.select(*keep, "header", _fields(F.col("record")).alias("fields"))
-    values = (F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in columns)
-    by_name = parsed.select(*keep, *values)
-    return by_name.select(*keep, *(null_if_token(F.col(name)).alias(name) for name in columns))
+    parsed = records.where("NOT malformed").select(*keep, "header", _fields(F.col("record")).alias("fields"))
+    values = (f"get(fields, int(array_position(header, '{name}')) - 1) AS `{name}`" for name in columns)
+    return _without_tokens(parsed.selectExpr(*keep, *values), columns, NULL_TOKENS)
+
+
+def malformed_records(records: DataFrame) -> DataFrame:
+    """The records with more fields than their header, as written, with their file and number."""
+    return records.where("malformed").drop("malformed", "header")
 
 
 def read_csv(
@@ -110,9 +122,7 @@ def read_csv(
         # A marker that no export holds, so that a quoted empty text is not taken for null.
         nullValue="\x00null\x00",
     )
-    if not null_tokens:
-        return rows
-    return rows.select(*(null_if_token(F.col(name), null_tokens).alias(name) for name in columns))
+    return _without_tokens(rows, columns, null_tokens) if null_tokens else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -3,34 +3,26 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from kennelworks.datasets import Dataset
-from kennelworks.sources.storage import Location
+from kennelworks.storage import Location, MissingInputError
 
-FEED_COLUMNS = ("record_id", "received_at")
+# Hand-kept rules and tests become expressions of a plan, so their tables must stay this small.
+MAX_SETTINGS_ROWS = 10_000
 
 
-class MissingInputError(RuntimeError):
-    """A table or column that a job needs is not there."""
-
-
-def table_location(spark: SparkSession, folder: str, name: str) -> Location:
-    """Locate a source table, or stop with a message that names what is missing."""
-    location = Location(spark, posixpath.join(folder, f"{name}.parquet"))
+def _locate(spark: SparkSession, folder: str, name: str) -> Location:
+    location = Location(spark, folder, f"{name}.parquet")
     if not location.exists():
         raise MissingInputError(f"Source table '{name}' was not found at {location.path}.")
     return location
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Read the given columns of a source table, making sure that it has them."""
-    table = spark.read.parquet(table_location(spark, folder, name).path)
+    """Read the given columns of a source table, or stop with a message that names what is missing."""
+    table = spark.read.parquet(_locate(spark, folder, name).path)
     found = table.columns
     missing = [column for column in columns if column not in found]
     if missing:
@@ -38,13 +30,20 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return table if found == list(columns) else table.select(*columns)
 
 
-def read_feed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """Read all records received since the raw table was cut, with their id and time of receipt."""
-    return read_table(spark, folder, dataset.feed_table, FEED_COLUMNS + dataset.raw_columns)
+def stream_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str], files_per_batch: int
+) -> DataFrame:
+    """Read a source table as a stream, in which every file that is added to it arrives once."""
+    reader = spark.readStream.schema(read_table(spark, folder, name, columns).schema)
+    location = _locate(spark, folder, name)
+    # A stream takes a folder or a pattern, so a single file is given as a pattern.
+    path = location.path if location.is_folder() else posixpath.join(folder, f"{{{name}.parquet}}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few fixed rows as a table. They pass through Arrow, so no Python worker is started."""
-    struct = DataType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def settings_rows(table: DataFrame, name: str) -> list[Row]:
+    """All rows of a hand-kept table. One that has outgrown such use is refused, never cut short."""
+    rows = table.take(MAX_SETTINGS_ROWS + 1)
+    if len(rows) > MAX_SETTINGS_ROWS:
+        raise ValueError(f"Table '{name}' holds settings and may have at most {MAX_SETTINGS_ROWS} rows.")
+    return rows

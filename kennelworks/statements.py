@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them with a second engine.
 
 A job whose result can be stated exactly has a ``.sql`` file beside its code, written for DuckDB
-over the raw tables. ``${name}`` in a statement stands for the statement in ``name.sql``.
+over the source tables. The statements favour the obvious formulation over the scalable one.
+``${name}`` in a statement stands for the statement in ``name.sql``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,15 @@ def statement_files() -> dict[str, Path]:
 
 
 def statement(name: str) -> str:
-    """Return the named statement with all statements it builds on written out."""
-    text = statement_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{statement(match.group(1))})", text)
+    """Return the named statement with all statements it builds on written out.
+
+    ``${name: table -> other}`` also reads ``other`` wherever that statement reads ``table``.
+    """
+
+    def written_out(match: re.Match) -> str:
+        text = statement(match[1])
+        for table, other in re.findall(r"(\w+) -> (\w+)", match[2]):
+            text = re.sub(rf"\b{table}\b", other, text)
+        return f"(\n{text})"
+
+    return re.sub(r"\$\{(\w+)([^}]*)\}", written_out, statement_files()[name].read_text(encoding="utf-8"))

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class MissingInputError(RuntimeError):
+    """A table or column that a job needs is not there."""
+
+
 class Location:
     """A file or folder on any file system that Spark is set up to reach. Never deletes."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path)
+    def __init__(self, spark: SparkSession, *parts: str):
+        self.path = posixpath.join(*map(str, parts))
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,35 +39,20 @@ class Location:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
-
-    def create_with(self, text: str) -> None:
-        """Create this file in one step: a reader finds either all of the text or no file."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(text, "utf-8"))
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._path):
-            raise OSError(f"Could not create {self.path}.")
+    def touch(self) -> None:
+        """Create this file, empty, unless it exists."""
+        self._files.createNewFile(self._path)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. A local session without one gets its own."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="kennelworks-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kennelworks-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -85,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the folders behind rows that were materialized or read from the warehouse."""
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the folders that rows are read from; None if they do not come from files."""
     folders = {unquote(posixpath.dirname(uri)) for uri in rows.inputFiles()}
-    return sum(Location(rows.sparkSession, folder).size() for folder in folders)
+    return sum(Location(rows.sparkSession, folder).size() for folder in folders) if folders else None

@@ -1,0 +1,117 @@
+"""Running streams into warehouse tables.
+
+Each streaming job has a warehouse section to itself, which also holds its checkpoints. Started
+again on the same warehouse, it goes on after the last finished batch. Spark replays a batch that
+was cut short, so whatever handles batches must either label its writes or write absolute values.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kennelworks.datasets import Dataset
+from kennelworks.functions.times import wall_clock
+from kennelworks.shelter import Shelter
+from kennelworks.sources.tables import stream_table
+from kennelworks.warehouse import Warehouse
+
+# The label under which a job stores the state that it starts from.
+START = "start"
+
+LATE_AFTER_HOURS = 72
+
+# A resend may come at any time, so de-duplication state never expires and must live off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a job takes its input. Without ``poll_every`` (such as '1 minute') it ends once it has caught up."""
+
+    files_per_batch: int = 10_000
+    poll_every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+@dataclass(frozen=True)
+class Sink:
+    """A stream, and what to do with each of its batches, given the batch's label."""
+
+    name: str
+    rows: DataFrame
+    handle: Callable[[DataFrame, str], object]
+    output_mode: str = "append"
+
+
+def stream_feed(shelter: Shelter, dataset: Dataset, pace: Pace) -> DataFrame:
+    return stream_table(shelter.spark, shelter.folder, dataset.feed_table, dataset.feed_columns, pace.files_per_batch)
+
+
+def is_late() -> Column:
+    """Whether a readable feed record came too long after its event; null if it has no time."""
+    return F.col("received_at") > wall_clock(F.col("datetime")) + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+
+
+def append_to(warehouse: Warehouse, table: str, rows: DataFrame) -> Sink:
+    """A sink that adds every row of the stream to a table exactly once."""
+
+    def append(batch: DataFrame, label: str) -> None:
+        if warehouse.has_label(table, label):
+            # A replayed batch must still be computed, or Spark would not save the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            warehouse.append(table, batch, label)
+
+    return Sink(table, rows, append)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Set what the user has not, just long enough for starting streams to take it over."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
+    return (
+        sink.rows.writeStream.outputMode(sink.output_mode)
+        .foreachBatch(lambda batch, number: sink.handle(batch, f"batch-{number}"))
+        .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.name))
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def run_streams(warehouse: Warehouse, pace: Pace, *sinks: Sink) -> None:
+    """Run the sinks side by side until all have ended. If one fails, the others are stopped."""
+    queries: list[StreamingQuery] = []
+    try:
+        with _state_defaults(warehouse.spark):
+            for sink in sinks:
+                queries.append(_start(sink, warehouse, pace))
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
