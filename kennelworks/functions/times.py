@@ -11,13 +11,13 @@ _FRACTION = r"\.\d{1,6}"
 
 
 def date_part(text: Column) -> Column:
-    """The date of a time text whose form has already been checked."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """The date of a time text whose form has already been checked. The cast stops at the 'T'."""
+    return text.try_cast("date")
 
 
 def leading_date(text: Column) -> Column:
     """The real yyyy-MM-dd date that a text begins with, whatever follows; else null."""
-    return F.when(text.rlike(_DATE), date_part(text))
+    return F.when(text.rlike(_DATE), date_part(F.substring(text, 1, 10)))
 
 
 def is_unreadable_time(text: Column, *, fraction: bool) -> Column:
