@@ -1,3 +1,7 @@
 """Kennelworks: from raw animal-shelter records to tested analytics tables, on Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -14,6 +14,9 @@ from kennelworks import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+# The parameters that say where and how a job runs.
+_CONTEXT = ("spark", "source", "warehouse", "pace")
+
 
 @cache
 def jobs() -> dict[str, Job]:
@@ -31,3 +34,9 @@ def jobs() -> dict[str, Job]:
 def summary(job: Job) -> str:
     """The first line of a job's description."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def options(job: Job) -> dict[str, object]:
+    """The parameters that change what a job computes, with their defaults."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in parameters if name not in _CONTEXT}

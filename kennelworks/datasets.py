@@ -41,8 +41,9 @@ class Dataset:
         return self.copied_columns + DERIVED_COLUMNS + self.date_columns
 
     @property
-    def feed_columns(self) -> tuple[str, ...]:
-        return ("record_id", "received_at", *self.raw_columns)
+    def feed_types(self) -> dict[str, str]:
+        """The columns of the live feed, with their Spark types."""
+        return {"record_id": "bigint", "received_at": "timestamp_ntz"} | dict.fromkeys(self.raw_columns, "string")
 
     @property
     def age_column(self) -> str:

@@ -23,9 +23,6 @@ from kennelworks.operators.frames import aggregate
 STAY_KEY = ("animal_id", "intake_date")
 INTAKE_ATTRIBUTES = ("animal_type", "breed_standardized", "age_group")
 OUTCOME_ATTRIBUTES = ("outcome_type", "outcome_subtype")
-STAY_COLUMNS = (
-    "animal_id", *INTAKE_ATTRIBUTES, "intake_date", "outcome_date", *OUTCOME_ATTRIBUTES, "length_of_stay",
-)
 
 # Of several intakes on one day, a stay takes the smallest by these columns, nulls last.
 _INTAKE_ORDER = INTAKE_ATTRIBUTES + tuple(
@@ -78,7 +75,8 @@ def timelines(days: DataFrame) -> DataFrame:
 
     ``outcome_date`` and ``closing`` tell when and how the stay that begins on the day ends, and
     are null if none begins. ``ends_stay`` tells whether one ends on the day. ``still_in_care``
-    marks an animal's last day if it has an intake and no outcome.
+    marks an animal's last day if it has no outcome, and ``came_before_records`` its first day if
+    it has no intake.
     """
     in_order = "OVER (PARTITION BY animal_id ORDER BY day)"
     neighbours = days.selectExpr(
@@ -95,6 +93,7 @@ def timelines(days: DataFrame) -> DataFrame:
         f"CASE WHEN {same_day} THEN outcome WHEN {next_row} THEN next_outcome END AS closing",
         "outcomes > 0 AND (intakes > 0 OR previous_outcomes <=> 0) AS ends_stay",
         "outcomes = 0 AND next_day IS NULL AS still_in_care",
+        "intakes = 0 AND previous_outcomes IS NULL AS came_before_records",
     )
 
 

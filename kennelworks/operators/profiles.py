@@ -21,6 +21,15 @@ def cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.unpivot([], list(columns), "column_name", "value")
 
 
+def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each non-null ``value`` per ``column_name``, for columns of categories.
+
+    Such columns have few combinations, so these are counted before they are taken apart.
+    """
+    values = frequencies(table, columns).unpivot(["row_count"], list(columns), "column_name", "value")
+    return aggregate(values.where("value IS NOT NULL"), ["column_name", "value"], row_count="sum(row_count)")
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """For each text column: filled, null and distinct values, and the smallest of the most frequent."""
     # A zero count per column keeps its row when the table is empty.

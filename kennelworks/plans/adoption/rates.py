@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import ADOPTION, COMPANION_TYPES, OUTCOMES
 from kennelworks.operators import metrics
 from kennelworks.operators.frames import aggregate
+from kennelworks.operators.joins import join_equal
 from kennelworks.operators.pairing import arrivals, completed_stays, timelines
 from kennelworks.shelter import Shelter, Source
+from kennelworks.storage import materialize
 
 
 def december_adoption_uplift(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each December's adoptions with the mean of the November before and the January after."""
+    """Compare each December's adoptions with the mean of the November before and the January after.
+
+    One row per year in which all three months have outcomes. ``december_share`` and ``neighbour_share``
+    relate the adoptions to all outcomes, which tells a real holiday effect from a busier shelter.
+    """
     uplift = metrics.seasonal_uplift(Shelter.at(spark, source).silver(OUTCOMES), ADOPTION, month=12)
     return uplift.withColumnsRenamed(
         {"before": "november", "during": "december", "after": "january", "share": "december_share"}
@@ -23,19 +29,26 @@ def december_adoption_uplift(spark: SparkSession, source: Source) -> DataFrame:
 def adoption_by_breed_and_color(
     spark: SparkSession, source: Source, min_stays: int = metrics.MIN_SEGMENT_STAYS
 ) -> DataFrame:
-    """Set the adoption rate of each color of a breed against the rate of the whole breed."""
+    """Set the adoption rate of each color of a breed against the rate of the whole breed.
+
+    A broad breed such as the domestic shorthair hides how much color matters to adopters. Colors with
+    under ``min_stays`` stays get no row, but still count in ``breed_adoption_rate``. The color is that
+    at intake.
+    """
     stays = completed_stays(Shelter.at(spark, source).visit_days(["color"]), ["color"])
-    colors = metrics.adoption_totals(stays, [*metrics.SEGMENT, "color"]).drop("days_to_adoption")
-    breed = Window.partitionBy(*metrics.SEGMENT)
-    rates = colors.withColumns({
-        "adoption_rate": F.expr("adoptions / total_stays"),
-        "breed_adoption_rate": F.sum("adoptions").over(breed) / F.sum("total_stays").over(breed),
-    })
-    return rates.where(F.col("total_stays") >= min_stays)
+    colors = materialize(metrics.adoption_totals(stays, [*metrics.SEGMENT, "color"]).drop("days_to_adoption"))
+    # Colors are free text, so a window over a common breed could hold any number of them.
+    breeds = aggregate(colors, metrics.SEGMENT, breed_adoption_rate="sum(adoptions) / sum(total_stays)")
+    common = colors.where(F.col("total_stays") >= min_stays)
+    return join_equal(common.withColumn("adoption_rate", F.expr("adoptions / total_stays")), breeds, metrics.SEGMENT)
 
 
 def returns_after_adoption(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how often and how soon adopted animals come back, by type and life stage."""
+    """Measure how often and how soon adopted animals come back, by type and life stage.
+
+    A return is the animal's first intake after the day of its adoption, even if that visit has not
+    ended. Recent adoptions have had less time to fail, so the rates are lower bounds.
+    """
     # No intake falls within a stay, so the next arrival is also the first after the adoption.
     next_arrival = "lead(intake_date) OVER (PARTITION BY animal_id ORDER BY intake_date)"
     visits = arrivals(Shelter.at(spark, source).visit_days())
@@ -54,15 +67,17 @@ def returns_after_adoption(spark: SparkSession, source: Source) -> DataFrame:
 def time_to_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the share of dogs and of cats still waiting for adoption after each number of days.
 
-    These are Kaplan-Meier curves: animals that leave in another way, and those still in care on
-    the last day of the records, count for as long as they were observed.
+    These are Kaplan-Meier curves: animals that leave in another way, and those still in care on the
+    last day of the records, count for as long as they were observed. Completed stays alone would make
+    the wait look shorter than it is. One row per type and number of days at which an adoption happened.
     """
     days = timelines(Shelter.at(spark, source).visit_days())
+    kind = F.col("intake.animal_type")
     # All days are kept, in a few groups per calendar day, so the same pass finds the last one.
     groups = aggregate(
         days,
         [
-            F.when(F.col("intake.animal_type").isin(*COMPANION_TYPES), F.col("intake.animal_type")).alias("animal_type"),
+            F.when(kind.isin(*COMPANION_TYPES), kind).alias("animal_type"),
             F.expr("datediff(outcome_date, day) AS length_of_stay"),
             F.expr("IF(still_in_care, day, NULL) AS open_since"),
             F.col("closing.outcome_type").eqNullSafe(ADOPTION).alias("is_adoption"),
@@ -70,7 +85,8 @@ def time_to_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
         subjects="count(*)",
         last_day="max(day)",
     )
-    durations = groups.selectExpr("*", "bigint(nvl(length_of_stay, datediff(max(last_day) OVER (), open_since))) AS days")
+    open_for = "datediff(max(last_day) OVER (), open_since)"
+    durations = groups.selectExpr("*", f"bigint(coalesce(length_of_stay, {open_for})) AS days")
     leaving = aggregate(
         durations.dropna(subset=["animal_type", "days"]),
         ["animal_type", "days"],

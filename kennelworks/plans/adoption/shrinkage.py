@@ -71,7 +71,12 @@ def fit_prior_strengths(breeds: DataFrame, rates: Mapping[str, float]) -> dict[s
 
 
 def adoption_rate_shrinkage(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every dog and cat breed an adoption rate, pulling small samples toward their type's rate."""
+    """Give every dog and cat breed an adoption rate, pulling small samples toward their type's rate.
+
+    The gold table drops small breeds; this keeps them. ``shrunk_rate`` treats a breed as if it had
+    ``prior_strength`` further stays at its type's overall rate. The strength is fitted by maximum
+    likelihood, so it is high where breeds differ little.
+    """
     breeds = materialize(adoption_totals(Shelter.at(spark, source).stays()).drop("days_to_adoption"))
     # One row for dogs and one for cats.
     rates = dict(aggregate(breeds, ["animal_type"], rate="sum(adoptions) / sum(total_stays)").collect())

@@ -1,7 +1,7 @@
 """Proposing alias rules: different names that probably mean the same breed.
 
 Names are never compared pair by pair. Each one offers the short forms that someone might write for
-it, and an equi-join finds the forms that are in use as names. The stays add names that look
+it, and an equi-join finds the forms that are in use as names. The ids add names that look
 nothing alike but are given to the same animals.
 """
 
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS
-from kennelworks.functions.breeds import cleaned_breed, standard_breed
+from kennelworks.functions.breeds import BLACK_AND_TAN, BLACK_AND_TAN_CLEANED, cleaned_breed, standard_breed
 from kennelworks.operators.frames import aggregate, labelled_union, union_all
 from kennelworks.operators.joins import lookup
+from kennelworks.operators.profiles import frequencies
 from kennelworks.operators.ranking import top_per_group
-from kennelworks.plans.breeds.standardization import raw_breeds
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 
@@ -37,16 +37,24 @@ def _tidy_name(parent: Column) -> Column:
     return F.trim(F.regexp_replace(parent, r"(?i)(?:\s|\bmix(?:ed)?\b)++", " "))
 
 
-def breed_names(breeds: DataFrame) -> DataFrame:
-    """One row per lower-case ``name`` of a breed or of a parent in a cross, and how it is most often ``written``."""
-    parents = breeds.select(F.explode(F.split(cleaned_breed(F.col("breed")), "/")).alias("parent"), "row_count")
-    written = aggregate(parents, [_tidy_name(F.col("parent")).alias("written")], rows="sum(row_count)")
-    return aggregate(
-        written.where("written <> ''"),
+def breed_names(records: DataFrame) -> DataFrame:
+    """One row per lower-case ``name`` of a breed or of a parent in a cross.
+
+    It comes with how it is most often ``written``, its usual ``animal_type`` and its ``rows``. The
+    names that cleaning gives count too, since an alias may lack its rule in just some spellings.
+    """
+    # The color's slash is no cross, in whatever case it is typed.
+    parents = F.split(F.regexp_replace("breed", f"(?i){BLACK_AND_TAN}", BLACK_AND_TAN_CLEANED), "/")
+    typed = frequencies(records, ["animal_type", "breed"]).withColumn("parent", F.explode(parents))
+    spellings = F.array_distinct(F.array(_tidy_name(F.col("parent")), _tidy_name(standard_breed(F.col("parent")))))
+    uses = aggregate(typed.withColumn("written", F.explode(spellings)), ["written", "animal_type"], rows="sum(row_count)")
+    names = aggregate(
+        uses.where("written <> ''"),
         [F.lower("written").alias("name")],
-        written="min_by(written, struct(-rows, written))",
+        usual="min(struct(-rows AS negated_rows, written, animal_type))",
         rows="sum(rows)",
     )
+    return names.select("name", "usual.written", "usual.animal_type", "rows")
 
 
 def _letters(text: str) -> str:
@@ -54,19 +62,19 @@ def _letters(text: str) -> str:
     return rf"xxhash64(regexp_replace({text}, r'[^\p{{L}}\p{{N}}]', ''))"
 
 
-def _lookalikes(names: DataFrame) -> DataFrame:
-    """Links from each ``name`` to the ``other`` that it is a form of: respaced, reordered or shortened."""
-    full = names.where(F.col("rows") >= MIN_FULL_NAME_ROWS).selectExpr("name", "rows", "split(name, ' ') AS words")
+def _short_forms(names: DataFrame) -> DataFrame:
+    """Each ``form``, a list of words, that someone might write for a name, with its kind as ``evidence``."""
+    full = names.where(F.col("rows") >= MIN_FULL_NAME_ROWS).withColumn("words", F.split("name", " "))
     several = full.where("size(words) > 1")
     stems = several.selectExpr("*", "posexplode(words) AS (index, word)")
     stems = stems.withColumn("letters", F.explode(F.lit(list(ABBREVIATION_LETTERS))))
     stems = stems.where("length(word) >= letters + 2").withColumn("stem", F.expr("array(left(word, letters))"))
 
     def offer(rows: DataFrame, words: str) -> DataFrame:
-        return rows.selectExpr("name AS other", "rows", f"{words} AS form")
+        return rows.selectExpr("name", "animal_type", "rows", f"{words} AS form")
 
     inner_words = "slice(words, 2, size(words)), slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 2)"
-    forms = labelled_union("evidence", {
+    return labelled_union("evidence", {
         "spacing": offer(full, "words"),
         "word_order": offer(several, "concat(slice(words, 2, size(words)), array(words[0]))"),
         "dropped_words": offer(several, f"explode(array({inner_words}))"),
@@ -75,15 +83,21 @@ def _lookalikes(names: DataFrame) -> DataFrame:
             offer(stems.where("index = 0 AND letters > 2"), "stem"),
         ]),
     })
+
+
+def _lookalikes(names: DataFrame) -> DataFrame:
+    """Links from each ``name`` to the ``other`` that it is a form of: respaced, reordered or shortened."""
     # A form that many names offer, such as 'Terrier', ends up with a low confidence.
     meanings = aggregate(
-        forms,
-        [F.expr(_letters("array_join(form, '')")).alias("key")],
-        best="max(struct(rows, other, evidence))",
+        _short_forms(names),
+        [F.expr(_letters("array_join(form, '')")).alias("key"), "evidence"],
+        best="max(struct(rows, name, animal_type))",
         confidence="max(rows) / sum(rows)",
     )
-    used = names.selectExpr("name", f"{_letters('name')} AS key").join(meanings, "key")
-    return used.selectExpr("name", "best.other", "best.evidence", "confidence").where("name <> other")
+    used = names.withColumn("key", F.expr(_letters("name"))).join(meanings, "key").where("name <> best.name")
+    # A word alone may well be a breed of another species, as with the dwarf rabbit and the dwarf pig.
+    plausible = used.where("evidence <> 'dropped_words' OR animal_type <=> best.animal_type")
+    return plausible.selectExpr("name", "best.name AS other", "evidence", "confidence")
 
 
 def _given_to_same_animals(records: DataFrame) -> DataFrame:
@@ -112,8 +126,8 @@ def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: f
     ``evidence`` tells how the two are related, and ``is_new`` that cleaning does not unify them yet.
     """
     shelter = Shelter.at(spark, source)
-    names = materialize(breed_names(raw_breeds(shelter)))
-    records = union_all(shelter.raw(dataset).select("animal_id", "breed") for dataset in DATASETS)
+    records = union_all(shelter.raw(dataset).select("animal_id", "animal_type", "breed") for dataset in DATASETS)
+    names = materialize(breed_names(records))
     links = _lookalikes(names).union(_given_to_same_animals(records)).where(F.col("confidence") >= min_confidence)
     links = materialize(links)
     for end in ("name", "other"):

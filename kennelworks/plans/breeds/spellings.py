@@ -32,7 +32,11 @@ def slip_patterns(spellings: DataFrame) -> DataFrame:
 
 
 def breed_spelling_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Cluster the spellings that chains of single slips connect, and propose each cluster's most common one."""
+    """Cluster the spellings that chains of single slips connect, and propose each cluster's most common one.
+
+    A spelling is a breed in lower case without outer spaces, and a slip is one character added, left
+    out or replaced. One row per spelling; one that is short or has no neighbour proposes itself.
+    """
     breeds = raw_breeds(Shelter.at(spark, source)).where("breed IS NOT NULL")
     counted = aggregate(breeds, [F.expr("lower(trim(breed)) AS spelling")], row_count="sum(row_count)")
     spellings = materialize(counted.withColumn("item", F.monotonically_increasing_id()))

@@ -22,13 +22,21 @@ def raw_breeds(shelter: Shelter) -> DataFrame:
 
 
 def breed_standardization(spark: SparkSession, source: Source) -> DataFrame:
-    """Map every raw breed to its standard name: crosses become mixes and known aliases are unified."""
+    """Map every raw breed to its standard name: crosses become mixes and known aliases are unified.
+
+    One row per distinct breed text of both raw tables, null included, with its rows and what cleaning
+    makes of it. The rules apply to every animal type.
+    """
     cleaned = raw_breeds(Shelter.at(spark, source)).withColumn("breed_cleaned", cleaned_breed(F.col("breed")))
     return cleaned.withColumn("breed_standardized", standard_breed(F.col("breed_cleaned")))
 
 
 def breed_rule_mapping(spark: SparkSession, source: Source) -> DataFrame:
-    """Map the intake breeds by the rules that staff keep in ``breed_rules``, and show which rule fired."""
+    """Map the intake breeds by the rules that staff keep in ``breed_rules``, and show which rule fired.
+
+    One row per animal type and breed text. Of the rules that fit, the one with the lowest priority
+    wins, then the lowest id. Without a fitting rule, ``rule_id`` is null and the breed stays as it is.
+    """
     shelter = Shelter.at(spark, source)
     rows = settings_rows(shelter.table(RULES_TABLE, RULE_COLUMNS), RULES_TABLE)
     rules = [rule.asDict() for rule in sorted(rows, key=lambda rule: (rule.priority, rule.rule_id))]

@@ -1,0 +1,13 @@
+WITH events AS (FROM ${cleaned_events} WHERE animal_id IS NOT NULL AND event_date IS NOT NULL),
+early_exits AS (
+    SELECT min(event_date) AS outcome_date FROM events GROUP BY animal_id
+    HAVING min(event_date) IS DISTINCT FROM min(event_date) FILTER (dataset = 'intakes')
+),
+counts AS (
+    SELECT month,
+        (SELECT count(*) FROM ${animal_stays} WHERE intake_date <= night AND outcome_date > night) AS in_completed_stays,
+        (SELECT count(*) FROM ${open_visits} WHERE intake_date <= night) AS in_open_visits,
+        (SELECT count(*) FROM early_exits WHERE outcome_date > night) AS from_before_records
+    FROM (SELECT DISTINCT month, last_day(month) AS night FROM events)
+)
+SELECT *, in_completed_stays + in_open_visits + from_before_records AS headcount FROM counts

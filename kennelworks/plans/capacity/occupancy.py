@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import INTAKES, OUTCOMES
-from kennelworks.functions.times import month_number, month_start
+from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
+from kennelworks.functions.times import month_number, month_of, month_start, wall_clock
+from kennelworks.operators.cleaning import readable
 from kennelworks.operators.frames import aggregate, sum_by
 from kennelworks.operators.metrics import SEGMENT, monthly_events, sum_events, with_net_change
-from kennelworks.shelter import Shelter, Source
+from kennelworks.operators.pairing import timelines
+from kennelworks.shelter import Shelter, Source, per_dataset
 from kennelworks.storage import materialize
 
 
 def daily_census(spark: SparkSession, source: Source) -> DataFrame:
     """Count the animals of each type in care every night, from completed stays.
 
+    One row per type and day, quiet days too, from its first intake to its last outcome. An animal that
+    leaves on the day it came is ``admitted`` and ``released`` but never ``in_care``.
+
     A stay counts on just two days, its first and its last; a running sum gives the nights between.
     """
     moves = Shelter.at(spark, source).stays().selectExpr(
@@ -38,7 +43,12 @@ def daily_census(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def capacity_by_animal_type(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each animal type a gap-free monthly flow, with a three-month mean and last year's intakes."""
+    """Give each animal type a gap-free monthly flow, with a three-month mean and last year's intakes.
+
+    Every type gets every month from the first to the last of all records, with zeros where it had no
+    event, so the types can be stacked in a chart. Measures that look back are null until there are
+    enough months.
+    """
     shelter = Shelter.at(spark, source)
     key = ["animal_type", "month"]
     events = monthly_events(shelter.silver(INTAKES), shelter.silver(OUTCOMES), ["animal_type"])
@@ -58,7 +68,11 @@ def capacity_by_animal_type(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_month_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the runs of months without any event of a breed, over which a running total would step."""
+    """Find the runs of months without any event of a breed, over which a running total would step.
+
+    One row per gap between two active months of an animal type and standard breed. Months before its
+    first event or after its last are no gap.
+    """
     shelter = Shelter.at(spark, source)
     events = monthly_events(shelter.cleaned(INTAKES), shelter.cleaned(OUTCOMES), SEGMENT)
     active = events.select(*SEGMENT, "month").distinct()
@@ -70,3 +84,50 @@ def segment_month_gaps(spark: SparkSession, source: Source) -> DataFrame:
         (month_number("month") - month_number("previous") - 1).alias("months_missing"),
     )
     return gaps.where("months_missing > 0")
+
+
+def monthly_headcount(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate the animals in care on the last night of each month with an event.
+
+    The capacity table's running total assumes an empty shelter at the start. This adds up three
+    groups instead: animals within a completed stay, those whose last event is an intake, and those
+    whose first event, an outcome, is yet to come. A lost record looks like one of the last two, so
+    ``in_completed_stays`` is the certain part and ``headcount`` the generous estimate.
+    """
+    months = aggregate(
+        timelines(Shelter.at(spark, source).visit_days()),
+        [month_of("day").alias("month")],
+        net_stays="count(outcome_date) - count_if(ends_stay)",
+        opened="count_if(still_in_care)",
+        cleared="count_if(came_before_records)",
+    )
+    groups = months.selectExpr(
+        "month",
+        "sum(net_stays) OVER (ORDER BY month) AS in_completed_stays",
+        "sum(opened) OVER (ORDER BY month) AS in_open_visits",
+        "sum(cleared) OVER (ORDER BY month DESC) - cleared AS from_before_records",
+    )
+    return groups.withColumn("headcount", F.expr("in_completed_stays + in_open_visits + from_before_records"))
+
+
+def hourly_workload(spark: SparkSession, source: Source) -> DataFrame:
+    """Count intakes and outcomes by weekday (1 is Monday) and hour, for planning shifts.
+
+    Records with the same id and instant count once. A stamp of exactly midnight means that no time
+    was entered, so those events have a null ``hour``.
+    """
+    shelter = Shelter.at(spark, source)
+
+    def instants(dataset: Dataset) -> DataFrame:
+        timed = readable(shelter.raw(dataset), dataset, [wall_clock(F.col("datetime")).alias("instant")])
+        return timed.select("animal_id", "instant")
+
+    return aggregate(
+        per_dataset(instants).distinct(),
+        [
+            F.expr("weekday(instant) + 1 AS weekday"),
+            F.expr("IF(instant = CAST(date(instant) AS TIMESTAMP_NTZ), NULL, hour(instant)) AS hour"),
+        ],
+        intakes=f"count(instant) FILTER (WHERE dataset = '{INTAKES.name}')",
+        outcomes=f"count(instant) FILTER (WHERE dataset = '{OUTCOMES.name}')",
+    ).where("intakes + outcomes > 0")

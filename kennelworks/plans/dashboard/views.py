@@ -1,24 +1,29 @@
-"""The dashboard's data. Each view reads one gold table and stops with a clear message if it is missing."""
+"""The data behind the dashboard's charts and lists.
+
+Given a warehouse, a view only reads its gold table, and stops with a clear message if that is
+missing. Without one, it first builds the gold table from the source, in a scratch warehouse.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.datasets import ADOPTION, COMPANION_TYPES
 from kennelworks.operators.distributions import histogram
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.metrics import SEGMENT
 from kennelworks.operators.profiles import cells
 from kennelworks.operators.ranking import number_rows, top_per_group
-from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, LONG_STAYS
+from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, LONG_STAYS, Model
+from kennelworks.plans.models.tables import model_rows
+from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
 # Below this many stays an adoption rate is too noisy to rank by.
 MIN_RANKED_STAYS = 50
-BREEDS_PER_GROUP = 8
-HISTOGRAM_BINS = 20
 
 FILTERS = ("animal_type", "outcome_type")
 
@@ -26,11 +31,32 @@ FILTERS = ("animal_type", "outcome_type")
 Selection = Sequence[str] | None
 
 
-def adoptability(
-    warehouse: Warehouse, per_group: int = BREEDS_PER_GROUP, min_stays: int = MIN_RANKED_STAYS
+def _gold_table(spark: SparkSession, source: Source, warehouse: Warehouse | None, model: Model) -> DataFrame:
+    if warehouse is None:
+        warehouse = Warehouse(spark)
+        warehouse.replace(model.name, model_rows(Shelter.at(spark, source), model.name))
+    return warehouse.read(model.name)
+
+
+def _selected(stays: DataFrame, animal_types: Selection, outcome_types: Selection) -> DataFrame:
+    for column, chosen in zip(FILTERS, (animal_types, outcome_types)):
+        stays = stays.where(F.isnotnull(column) if chosen is None else F.col(column).isin(list(chosen)))
+    return stays
+
+
+def adoption_extremes(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    per_group: int = 8,
+    min_stays: int = MIN_RANKED_STAYS,
 ) -> DataFrame:
-    """The ``per_group`` most and least adopted breeds of each type, or as many as do not overlap."""
-    breeds = warehouse.read(ADOPTION_METRICS.name).where(F.col("total_stays") >= min_stays)
+    """Rank the most and the least adoptable dog and cat breeds, among those with enough stays.
+
+    Each type shows ``per_group`` breeds from either end, or fewer so that none appears twice; a lone
+    breed counts as most adoptable. ``rate_rank`` is the place among all ranked breeds, ties by name.
+    """
+    breeds = _gold_table(spark, source, warehouse, ADOPTION_METRICS).where(F.col("total_stays") >= min_stays)
     sizes = aggregate(breeds, ["animal_type"], breeds="int(count(*))")
     best_first = [F.desc("adoption_rate"), F.asc_nulls_last("breed_standardized")]
     worst_first = [F.asc("adoption_rate"), F.desc_nulls_first("breed_standardized")]
@@ -45,33 +71,53 @@ def adoptability(
     )
 
 
-def filter_choices(warehouse: Warehouse) -> DataFrame:
-    """The sorted choices of the long-stay filters."""
-    choices = cells(warehouse.read(LONG_STAYS.name), FILTERS).dropna().distinct().toDF("filter_name", "choice")
-    return number_rows(choices, ["choice"], within=["filter_name"]).withColumn("position", F.expr("int(position)"))
+def long_stay_filter_options(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the animal types and outcomes by which long stays can be filtered.
 
+    One row per filter and non-null value that occurs, numbered in sorted order within the filter.
+    """
+    values = cells(_gold_table(spark, source, warehouse, LONG_STAYS), FILTERS)
+    choices = values.dropna().distinct().toDF("filter_name", "choice")
+    return number_rows(choices, ["choice"], within=["filter_name"]).withColumn("position", F.expr("int(position)"))
 
-def _selected_long_stays(warehouse: Warehouse, animal_types: Selection, outcome_types: Selection) -> DataFrame:
-    stays = warehouse.read(LONG_STAYS.name)
-    for column, chosen in zip(FILTERS, (animal_types, outcome_types)):
-        stays = stays.where(F.isnotnull(column) if chosen is None else F.col(column).isin(list(chosen)))
-    return stays
 
+def long_stay_detail(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    animal_types: Selection = COMPANION_TYPES,
+    outcome_types: Selection = (ADOPTION, "Transfer"),
+) -> DataFrame:
+    """List the long stays of the chosen animal types and outcomes, longest first.
 
-def longest_stays(warehouse: Warehouse, animal_types: Selection = None, outcome_types: Selection = None) -> DataFrame:
-    """All selected long stays, numbered from the longest."""
-    stays = _selected_long_stays(warehouse, animal_types, outcome_types)
+    Every matching stay is returned. ``position`` numbers them without gaps, ties by animal and
+    intake date, so a page of the list is a range of positions.
+    """
+    stays = _selected(_gold_table(spark, source, warehouse, LONG_STAYS), animal_types, outcome_types)
     return number_rows(stays, [F.desc("length_of_stay"), "animal_id", "intake_date"]).select("position", *stays.columns)
 
 
-def stay_length_bins(
-    warehouse: Warehouse, animal_types: Selection = None, outcome_types: Selection = None, bins: int = HISTOGRAM_BINS
+def long_stay_histogram(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    animal_types: Selection = None,
+    outcome_types: Selection = None,
+    bins: int = 20,
 ) -> DataFrame:
-    """The histogram of the selected long stays' lengths."""
-    counted = histogram(_selected_long_stays(warehouse, animal_types, outcome_types), "length_of_stay", bins)
-    return counted.withColumnsRenamed({"label": "stay_days", "count": "animals"})
+    """Count the long stays of the chosen animal types and outcomes in bins of equal width.
+
+    The bins run from the shortest to the longest of these stays, and empty ones are listed too.
+    ``stay_days``, the rounded lower edge, labels a bin's bar.
+    """
+    stays = _selected(_gold_table(spark, source, warehouse, LONG_STAYS), animal_types, outcome_types)
+    return histogram(stays, "length_of_stay", bins).withColumnsRenamed({"label": "stay_days", "count": "animals"})
+
 
+def capacity_series_long(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Give monthly intake and outcome volume in long form, for a line chart.
 
-def capacity_series(warehouse: Warehouse) -> DataFrame:
-    """Monthly intakes and outcomes as two series."""
-    return warehouse.read(CAPACITY_TRENDS.name).unpivot("month", ["intakes", "outcomes"], "series", "animals")
+    Each row of the capacity table becomes one row of the series 'intakes' and one of 'outcomes'.
+    """
+    months = _gold_table(spark, source, warehouse, CAPACITY_TRENDS)
+    return months.unpivot("month", ["intakes", "outcomes"], "series", "animals")

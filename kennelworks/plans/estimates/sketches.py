@@ -35,8 +35,17 @@ def _merge_group() -> Column:
     return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
 
 
+def _distinct_sketch(column: str) -> str:
+    """A SQL aggregate over the values' hashes: given texts, the sketch would skip the empty one."""
+    return f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {HLL_BITS})"
+
+
 def approx_stay_percentiles(spark: SparkSession, source: Source, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimate percentiles of stay length, overall and for dogs and cats, to within 0.05% in rank."""
+    """Estimate percentiles of stay length, overall and for dogs and cats, to within 0.05% in rank.
+
+    One row per segment with stays and percentile. ``stays`` is exact, and ``days`` is a length that
+    occurs.
+    """
     length = F.col("length_of_stay")
     segments = {"all": length} | {kind: F.when(F.col("animal_type") == kind, length) for kind in COMPANION_TYPES}
     shares = [percentile / 100 for percentile in percentiles]
@@ -52,20 +61,21 @@ def approx_stay_percentiles(spark: SparkSession, source: Source, percentiles: Se
 
 
 def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the number of distinct values in every raw column, beside the exact number of filled ones."""
+    """Estimate the number of distinct values in every raw column, beside the exact number of filled ones.
+
+    One row per dataset and column, from one scan and with a standard error under 1%. Use it where
+    ``raw_column_profile``, which shuffles every distinct value, would cost too much.
+    """
     shelter = Shelter.at(spark, source)
 
     def estimates(dataset: Dataset) -> DataFrame:
-        # A sketch ignores the empty text, which is a value like any other here.
         partials = aggregate(shelter.raw(dataset), [_merge_group()], **{
-            name: f"struct(count({name}) AS filled, hll_sketch_agg({name}, {HLL_BITS}) AS sketch,"
-                  f" count_if({name} = '') AS empty)"
-            for name in dataset.raw_columns
+            name: f"struct(count({name}) AS filled, {_distinct_sketch(name)} AS sketch)" for name in dataset.raw_columns
         })
         merged = {
             name: F.expr(
-                f"struct(zeroifnull(sum({name}.filled)) AS non_null, hll_sketch_estimate(hll_union_agg({name}.sketch))"
-                f" + IF(sum({name}.empty) > 0, 1, 0) AS approx_distinct)"
+                f"struct(zeroifnull(sum({name}.filled)) AS non_null,"
+                f" hll_sketch_estimate(hll_union_agg({name}.sketch)) AS approx_distinct)"
             )
             for name in dataset.raw_columns
         }
@@ -88,13 +98,17 @@ def animals_per_period(monthly: DataFrame) -> DataFrame:
 
 
 def approx_distinct_animals(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store one sketch of the admitted animals per month, and estimate their number per month, year and overall."""
+    """Store one sketch of the admitted animals per month, and estimate their number per month, year and overall.
+
+    Distinct counts of months do not add up, since animals come back, but their sketches can be merged.
+    So years and the total come from ``monthly_animal_sketches`` without reading the intakes again.
+    """
     intakes = Shelter.at(spark, source).silver(INTAKES).where("animal_id IS NOT NULL AND intake_date IS NOT NULL")
     monthly = aggregate(
         intakes,
         [month_of("intake_date").alias("month")],
         intakes="count(*)",
-        animals=f"hll_sketch_agg(xxhash64(animal_id), {HLL_BITS})",
+        animals=_distinct_sketch("animal_id"),
     )
     return animals_per_period((warehouse or Warehouse(spark)).replace(MONTHLY_ANIMALS_TABLE, monthly))
 

@@ -58,7 +58,12 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> None:
 
 
 def outcome_corrections_upsert(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply the outcome feed to the raw outcomes, marking each row 'kept', 'updated' or 'inserted'."""
+    """Apply the outcome feed to the raw outcomes, marking each row 'kept', 'updated' or 'inserted'.
+
+    The raw table itself is not touched: the first run copies it to ``corrected_outcomes``. There, the
+    latest feed record for an id and time replaces all rows of that event. Nothing is cleaned. Feed
+    records without an id or a time go to ``unidentified_outcomes``. Returns the whole table.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(CORRECTED_TABLE):
         copy_raw_outcomes(shelter.raw(OUTCOMES), warehouse)

@@ -48,7 +48,12 @@ def merge_deliveries(feed: DataFrame, dataset: Dataset, warehouse: Warehouse) ->
 
 
 def silver_incremental_merge(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the intake feed into the cleaned intakes; ``load_month`` tells which delivery brought a row."""
+    """Merge the intake feed into the cleaned intakes; ``load_month`` tells which delivery brought a row.
+
+    The table is built from the raw intakes if it is missing, and is never rebuilt. Only rows that it
+    lacks are added, so a resend changes nothing and a correction becomes a further row. Unreadable feed
+    records go to ``rejected_intake_feed``. Returns the whole table.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(INTAKES.silver_table):
         silver_intakes(spark, shelter, warehouse)

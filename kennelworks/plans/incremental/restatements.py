@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.operators.cleaning import clean_with_repeats, readable
-from kennelworks.operators.frames import aggregate, union_all
+from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import changed_rows, lookup
 from kennelworks.operators.metrics import flow_of, monthly_events, sum_events
-from kennelworks.operators.pairing import STAY_KEY, pair_stays
+from kennelworks.operators.pairing import STAY_KEY, completed_stays, merge_days, visit_days, visit_events
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS, STAYS
+from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
@@ -28,22 +29,26 @@ def apply_stay_changes(changes: DataFrame, warehouse: Warehouse, label: str | No
 def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Pair again just the animals that the feeds name, and report which stays appeared, changed or vanished.
 
-    Changes are found against the stays as stored, so once they are applied another run finds none.
+    A late record can shorten, split or remove an old stay, so such an animal's whole history is
+    paired again. One row per stay that is 'inserted', 'updated' or, with its old values, 'deleted'.
+    The changes are found against the stored stays and then applied to them, so another run finds none.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-    if not warehouse.exists(STAYS.name):
-        warehouse.replace(STAYS.name, shelter.stays())
-    ids = union_all(shelter.feed(dataset).select("animal_id") for dataset in DATASETS)
-    touched = materialize(ids.dropna().distinct())
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, ["animal_id"], "left_semi")
+    def history() -> DataFrame:
+        if warehouse.exists(STAYS.name):
+            return visit_events(shelter.cleaned(INTAKES), shelter.cleaned(OUTCOMES))
+        days = materialize(shelter.visit_days())
+        warehouse.replace(STAYS.name, completed_stays(days))
+        return days
 
-    def history(dataset: Dataset) -> DataFrame:
-        records = of_touched(shelter.raw(dataset)).union(shelter.feed(dataset).select(*dataset.raw_columns))
-        return clean_with_repeats(records, dataset)
+    def news() -> tuple[DataFrame, DataFrame]:
+        days = materialize(visit_days(*(clean_with_repeats(shelter.feed(dataset), dataset) for dataset in DATASETS)))
+        return days, materialize(days.select("animal_id").distinct())
 
-    before, after = of_touched(warehouse.read(STAYS.name)), pair_stays(history(INTAKES), history(OUTCOMES))
+    old_days, (new_days, touched) = run_together(spark, [history, news])
+    before = lookup(warehouse.read(STAYS.name), touched, ["animal_id"], "left_semi")
+    after = completed_stays(merge_days(lookup(old_days, touched, ["animal_id"], "left_semi").unionByName(new_days)))
     changes = warehouse.replace(STAY_CHANGES_TABLE, changed_rows(before, after, STAY_KEY))
     apply_stay_changes(changes, warehouse)
     return changes
@@ -52,8 +57,11 @@ def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Wa
 def capacity_restatement(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Restate the monthly capacity table with the feeds' records, and show how each month moved.
 
-    One pass gives the figures with and without the feeds. Months are stored with their totals and
-    not as increments, so another run leaves the table as it is.
+    A resent record counts once and a corrected one as a further row. Each month is 'new', 'restated' or
+    'unchanged'; a late record restates all later months too, through the running total.
+
+    One pass gives the figures with and without the feeds. Months are stored with their totals and not
+    as increments, so another run leaves the table as it is.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
 

@@ -1,7 +1,12 @@
-"""Loading CSV exports, uncleaned, into the all-text bronze tables."""
+"""Loading CSV exports, uncleaned, into the all-text bronze tables.
+
+Bronze is the record of what was delivered, so nothing is typed, trimmed or deduplicated. Exports
+come as files in a folder, or as rows of the table ``csv_exports`` that each hold one file.
+"""
 
 from __future__ import annotations
 
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +15,28 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
-from kennelworks.sources.csv_files import malformed_records, record_values, split_records, spread_files
+from kennelworks.sources import csv_files
+from kennelworks.storage import Location, MissingInputError
 from kennelworks.warehouse import Warehouse
 
 EXPORTS_TABLE = "csv_exports"
-EXPORT_COLUMNS = ("file_id", "source_name", "dataset", "csv_text")
+EXPORT_TYPES = {"file_id": "bigint", "source_name": "string", "dataset": "string", "csv_text": "string"}
 
 # The complete records, and the small test set. A load always has to name one.
-SOURCE_NAMES = ("full", "fixture")
+FULL, FIXTURE = SOURCE_NAMES = ("full", "fixture")
+
+
+def _require_known(source_name: str) -> None:
+    if source_name not in SOURCE_NAMES:
+        raise ValueError(f"Unknown source '{source_name}'; choose one of: {', '.join(SOURCE_NAMES)}.")
+
+
+def _replace_bronze(warehouse: Warehouse, dataset: Dataset, values: DataFrame, malformed: DataFrame) -> DataFrame:
+    loaded, _ = run_together(warehouse.spark, [
+        partial(warehouse.replace, dataset.bronze_table, values),
+        partial(warehouse.replace, dataset.malformed_table, malformed),
+    ])
+    return loaded
 
 
 def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -25,28 +44,50 @@ def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> Data
 
     Records with more fields than their header go to the dataset's malformed table instead.
     """
-    records = split_records(files.select("file_id", "csv_text"))
-    loaded, _ = run_together(warehouse.spark, [
-        partial(warehouse.replace, dataset.bronze_table, record_values(records, dataset.raw_columns)),
-        partial(warehouse.replace, dataset.malformed_table, malformed_records(records)),
-    ])
-    return loaded
+    values = csv_files.record_values(files, dataset.raw_columns)
+    return _replace_bronze(warehouse, dataset, values, csv_files.malformed_records(files))
+
+
+def load_folder(
+    folder: str, source_name: str, dataset: Dataset, warehouse: Warehouse, *, large_files: bool = False
+) -> DataFrame:
+    """Replace a bronze table with the CSV files of one source, 'full' or 'fixture'.
+
+    These are the files or folders in ``<folder>/<source_name>`` with 'intakes' or 'outcomes' in
+    their name. With ``large_files`` each file is split between tasks, which needs the same header
+    in all of them and no line breaks within fields.
+    """
+    _require_known(source_name)
+    spark, exports = warehouse.spark, Location(warehouse.spark, folder, source_name)
+    if not any(dataset.name in name for name in exports.names()):
+        raise MissingInputError(f"No file with '{dataset.name}' in its name was found in {exports.path}.")
+    pattern = posixpath.join(exports.path, f"*{dataset.name}*")
+    if large_files:
+        return _replace_bronze(warehouse, dataset, *csv_files.read_large_files(spark, pattern, dataset.raw_columns))
+    return load_files(csv_files.read_whole_files(spark, pattern), dataset, warehouse)
 
 
 def load_exports(shelter: Shelter, source_name: str, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Replace a bronze table with the exported files of one source, 'full' or 'fixture'."""
-    if source_name not in SOURCE_NAMES:
-        raise ValueError(f"Unknown source '{source_name}'; choose one of: {', '.join(SOURCE_NAMES)}.")
-    exports = shelter.table(EXPORTS_TABLE, EXPORT_COLUMNS)
+    """Replace a bronze table with the files that ``csv_exports`` holds for one source, 'full' or 'fixture'."""
+    _require_known(source_name)
+    exports = shelter.table(EXPORTS_TABLE, list(EXPORT_TYPES))
     files = exports.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset.name))
-    return load_files(spread_files(files, len(exports.inputFiles())), dataset, warehouse)
+    return load_files(csv_files.spread_files(files, len(exports.inputFiles())), dataset, warehouse)
 
 
 def bronze_load_intakes(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the bronze intakes with the records of the full CSV exports, repeats kept."""
-    return load_exports(Shelter.at(spark, source), "full", INTAKES, warehouse or Warehouse(spark))
+    """Replace the bronze intakes with the records of the full CSV exports, repeats kept.
+
+    Each file's header decides which field is which. Short records are filled up with nulls, and
+    records with too many fields go to ``malformed_intakes`` with their file. Returns the new table.
+    """
+    return load_exports(Shelter.at(spark, source), FULL, INTAKES, warehouse or Warehouse(spark))
 
 
 def bronze_load_outcomes(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the bronze outcomes with the records of the full CSV exports, repeats kept."""
-    return load_exports(Shelter.at(spark, source), "full", OUTCOMES, warehouse or Warehouse(spark))
+    """Replace the bronze outcomes with the records of the full CSV exports, repeats kept.
+
+    Each file's header decides which field is which. Short records are filled up with nulls, and
+    records with too many fields go to ``malformed_outcomes`` with their file. Returns the new table.
+    """
+    return load_exports(Shelter.at(spark, source), FULL, OUTCOMES, warehouse or Warehouse(spark))

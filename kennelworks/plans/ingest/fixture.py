@@ -7,6 +7,7 @@ slash would otherwise leave a cleaning rule untested.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.functions.breeds import BLACK_AND_TAN
 from kennelworks.functions.times import leading_date, month_of, months_spanned
-from kennelworks.operators.frames import aggregate, labelled_union, union_all
+from kennelworks.operators.frames import aggregate, labelled_union, sum_by, union_all
 from kennelworks.operators.joins import lookup
+from kennelworks.operators.profiles import value_counts
 from kennelworks.operators.sampling import sample_entities
+from kennelworks.plans.ingest.bronze import FIXTURE
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
-from kennelworks.sources.csv_files import read_csv, write_csv
+from kennelworks.sources.csv_files import read_written_csv, write_csv
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
 
@@ -30,6 +33,8 @@ CHECKS_TABLE = "fixture_checks"
 SAMPLE_ANIMALS = 3000
 SAMPLE_SEED = 42
 
+COMPARED_COLUMNS = ("animal_type", "intake_type", "intake_condition", "breed")
+
 
 def _is_rare_breed() -> Column:
     return F.col("breed").contains(BLACK_AND_TAN)
@@ -42,7 +47,8 @@ def export_sample(shelter: Shelter, warehouse: Warehouse, size: int, seed: int)
 
     def write(dataset: Dataset, folder: str) -> None:
         rows = lookup(shelter.raw(dataset), animals, ["animal_id"], "left_semi")
-        write_csv(rows.orderBy("animal_id", F.asc_nulls_last("datetime")), posixpath.join(folder, dataset.name))
+        in_order = rows.orderBy("animal_id", F.asc_nulls_last("datetime"))
+        write_csv(in_order, posixpath.join(folder, FIXTURE, dataset.name))
 
     def write_both(folder: str) -> None:
         run_together(shelter.spark, [partial(write, dataset, folder) for dataset in DATASETS])
@@ -53,7 +59,8 @@ def export_sample(shelter: Shelter, warehouse: Warehouse, size: int, seed: int)
 
 def read_export(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """The records in the exported CSV files, as text."""
-    return read_csv(warehouse.spark, posixpath.join(warehouse.location(EXPORT), dataset.name), dataset.raw_columns)
+    path = posixpath.join(warehouse.location(EXPORT), FIXTURE, dataset.name)
+    return read_written_csv(warehouse.spark, path, dataset.raw_columns)
 
 
 def _month_coverage(records: DataFrame) -> DataFrame:
@@ -81,7 +88,12 @@ def fixture_sample_export(
     size: int = SAMPLE_ANIMALS,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Export the test sample as CSV, store its verification, and count each animal's exported records."""
+    """Export the test sample as CSV, store its verification, and count each animal's exported records.
+
+    Every animal with a Black/Tan breed is ``forced`` into the sample, and a seeded draw fills it up to
+    ``size``. All raw intakes and outcomes of these animals are written unchanged, so their stays pair
+    as in the full data. The export's folder can be loaded as the source 'fixture'.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     animals = export_sample(shelter, warehouse, size, seed)
     warehouse.replace(CHECKS_TABLE, verify_export(shelter, warehouse, size))
@@ -96,8 +108,36 @@ def fixture_sample_export(
 def fixture_sample_verify(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, size: int = SAMPLE_ANIMALS
 ) -> DataFrame:
-    """Verify the exported test sample, exporting it first if the warehouse has none."""
+    """Verify the exported test sample, exporting it first if the warehouse has none.
+
+    Four checks read the CSV files themselves: the number of animals, that no forced animal is missing,
+    and for each file that no month between its first and last is empty, which would fail the capacity
+    table's test.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(EXPORT):
         export_sample(shelter, warehouse, size, SAMPLE_SEED)
     return verify_export(shelter, warehouse, size)
+
+
+def fixture_sample_bias(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, columns: Sequence[str] = COMPARED_COLUMNS
+) -> DataFrame:
+    """Show how far the exported test sample is from the full intakes, and which values it never exercises.
+
+    One row per column and non-null value, with its rows and its share of the column's filled rows
+    on either side. The sample is exported first if the warehouse has none.
+    """
+    shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
+    if not warehouse.exists(EXPORT):
+        export_sample(shelter, warehouse, SAMPLE_ANIMALS, SAMPLE_SEED)
+    key = ["column_name", "value"]
+    full = value_counts(shelter.raw(INTAKES), columns).selectExpr(*key, "row_count AS full_rows", "0 AS sample_rows")
+    sample = value_counts(read_export(warehouse, INTAKES), columns)
+    counts = materialize(sum_by([full, sample.selectExpr(*key, "0 AS full_rows", "row_count AS sample_rows")], key))
+    totals = aggregate(counts, ["column_name"], in_full="sum(full_rows)", in_sample="sum(sample_rows)")
+    return counts.join(totals, "column_name").selectExpr(
+        *counts.columns,
+        "try_divide(full_rows, in_full) AS full_share",
+        "try_divide(sample_rows, in_sample) AS sample_share",
+    )

@@ -47,7 +47,11 @@ def assign_clusters(points: DataFrame, clusters: int) -> DataFrame:
 
 
 def breed_outcome_clusters(spark: SparkSession, source: Source, clusters: int = 4) -> DataFrame:
-    """Group dog and cat breeds into profiles by how their stays end and how often they run long."""
+    """Group dog and cat breeds into profiles by how their stays end and how often they run long.
+
+    One row per breed with enough stays: its four shares, and a ``cluster_id`` from 0. Breeds in one
+    cluster fare alike, so what helps one may help the others. The numbering means nothing.
+    """
     shares = {name: f"count_if({condition}) / count(*)" for name, condition in SHARES.items()}
     breeds = aggregate(dogs_and_cats(Shelter.at(spark, source).stays()), SEGMENT, stays="count(*)", **shares)
     profiles = materialize(breeds.where(F.col("stays") >= MIN_SEGMENT_STAYS).drop("stays"))

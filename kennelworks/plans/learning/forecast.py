@@ -46,7 +46,11 @@ def _with_forecast(months: DataFrame) -> DataFrame:
 
 
 def monthly_intake_forecast(spark: SparkSession, source: Source, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Forecast dog and cat intakes for the twelve months from the cutoff, beside what really happened."""
+    """Forecast dog and cat intakes for the twelve months from the cutoff, beside what really happened.
+
+    Always one row per type and month. Only intakes from before the cutoff's month shape the
+    ``forecast``, so ``actual`` is a fair test of it; for months still to come it is 0.
+    """
     first_month = month_number(F.lit(cutoff))
     intakes = dogs_and_cats(Shelter.at(spark, source).silver(INTAKES))
     placed = intakes.withColumn("ahead", month_number("intake_date") - first_month)
@@ -54,5 +58,5 @@ def monthly_intake_forecast(spark: SparkSession, source: Source, cutoff: datetim
     counts = aggregate(placed.where(F.col("ahead").between(-12 * YEARS_OF_HISTORY, 11)), key, actual="count(*)")
     coming = [(kind, ahead, 0) for kind in COMPANION_TYPES for ahead in range(12)]
     months = sum_by([counts, literal_table(spark, coming, "animal_type string, ahead int, actual bigint")], key)
-    forecasts = _with_forecast(months).where("ahead >= 0")
-    return forecasts.select("animal_type", month_start(first_month + F.col("ahead")).alias("month"), "actual", "forecast")
+    forecasts = _with_forecast(months).withColumn("month", month_start(first_month + F.col("ahead")))
+    return forecasts.where("ahead >= 0").select("animal_type", "month", "actual", "forecast")

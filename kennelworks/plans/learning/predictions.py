@@ -1,7 +1,8 @@
 """Predicting at intake how the stay of a dog or cat will go.
 
-All three predictions are ridge-penalized generalized linear models over the same traits. They are
-fitted by reweighted least squares, which needs a handful of passes however many stays there are.
+All three predictions are ridge-penalized generalized linear models over the same traits. Stays with
+equal traits are summed up first and enter the fit as one weighted example. That gives the same
+model, and its passes read the combinations of traits instead of the stays.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ import datetime
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import ADOPTION, LONG_STAY_DAYS
 from kennelworks.functions.ages import age_in_days
-from kennelworks.operators.frames import literal_table
+from kennelworks.operators.frames import aggregate, literal_table
 from kennelworks.operators.metrics import dogs_and_cats
 from kennelworks.operators.pairing import STAY_KEY, arrivals
 from kennelworks.shelter import Shelter, Source
@@ -33,15 +34,13 @@ TRAITS = {
     "life_stage": "concat_ws(' ', animal_type, age_group)",
     "age": "floor(log2(greatest(age_in_days, 0) + 1))",
     "way_in": "concat_ws(' ', animal_type, intake_type)",
-    "condition": "intake_condition",
+    "health": "intake_condition",
     "sex": "sex_upon_intake",
     "breed": "trim(replace(lower(breed_standardized), ' mix', ''))",
-    "main_color": "substring_index(color, '/', 1)",
-    "has_name": "name IS NOT NULL",
-    "month": "month(intake_date)",
+    "season": "quarter(intake_date)",
     "visit": "least(floor(log2(visit_number)), 4)",
 }
-_INTAKE_DETAILS = ("intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake", "color", "name")
+_INTAKE_DETAILS = ("intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake")
 
 # The most common trait values get an effect of their own; rarer and unseen ones count as average.
 TRAIT_VALUES = 400
@@ -90,40 +89,60 @@ LENGTH = Target(
     label="log1p(length_of_stay)",
     result="greatest(expm1(prediction), 0) AS predicted_days",
 )
+TARGETS = {target.model_name: target for target in (ADOPTED, LONG_STAY, LENGTH)}
 
 
 def described_arrivals(shelter: Shelter) -> DataFrame:
-    """Every arrival of a dog or cat with its ``traits``, and the end of its stay if it has one."""
+    """Every arrival of a dog or cat with a column per trait, and the end of its stay if it has one."""
     visits = arrivals(shelter.visit_days(_INTAKE_DETAILS), _INTAKE_DETAILS).withColumns({
         "visit_number": F.expr("row_number() OVER (PARTITION BY animal_id ORDER BY intake_date)"),
         "age_in_days": age_in_days(F.col("age_upon_intake")),
     })
-    traits = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in TRAITS.items())
-    return dogs_and_cats(visits).selectExpr(
-        *STAY_KEY, "outcome_date", "outcome_type", "length_of_stay", f"array({traits}) AS traits"
-    )
+    traits = (f"{value} AS {name}" for name, value in TRAITS.items())
+    return dogs_and_cats(visits).selectExpr(*STAY_KEY, "outcome_date", "outcome_type", "length_of_stay", *traits)
+
+
+def _trait_values() -> Column:
+    """A row's traits as texts such as 'health=Sick', which is what a model reads. Null is a value too."""
+    texts = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in TRAITS)
+    return F.expr(f"array({texts}) AS traits")
+
+
+def _examples(stays: DataFrame, target: Target) -> DataFrame:
+    """One row per combination of ``traits``, with its number of ``stays`` and their mean ``label``."""
+    known = stays.withColumn(target.truth_column, F.expr(target.truth))
+    combinations = aggregate(known, list(TRAITS), stays="count(*)", label=f"avg({target.label})")
+    # Two neutral examples keep the fit defined where there are no stays, or only equal ones.
+    neutral = [(["none"], 1, 0.0), (["none"], 1, 1.0)]
+    padding = literal_table(stays.sparkSession, neutral, "traits array<string>, stays bigint, label double")
+    return combinations.select(_trait_values(), "stays", "label").union(padding)
 
 
 def fit(stays: DataFrame, target: Target) -> PipelineModel:
     """Learn a target from described stays."""
-    labelled = stays.withColumn(target.truth_column, F.expr(target.truth)).selectExpr("traits", f"{target.label} AS label")
-    # Two neutral examples keep the fit defined where there are no stays, or only equal ones.
-    neutral = literal_table(stays.sparkSession, [(["none"], 0.0), (["none"], 1.0)], "traits array<string>, label double")
-    examples = labelled.union(neutral)
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=TRAIT_VALUES).fit(examples)
-    encoded = encoder.transform(examples).select("features", "label").persist()
+    examples = _examples(stays, target).persist()
     try:
-        regression = GeneralizedLinearRegression(family=target.family, regParam=PRIOR_STAYS / encoded.count(), tol=1e-3)
-        return PipelineModel([encoder, regression.fit(encoded)])
+        (total_stays,) = examples.agg(F.sum("stays")).first()
+        values = aggregate(examples.selectExpr("explode(traits) AS value", "stays"), ["value"], stays="sum(stays)")
+        common = [row.value for row in values.orderBy(F.desc("stays"), "value").take(TRAIT_VALUES)]
+        encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features")
+        regression = GeneralizedLinearRegression(
+            family=target.family, weightCol="stays", regParam=PRIOR_STAYS / total_stays, tol=1e-2
+        )
+        return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
     finally:
-        encoded.unpersist()
+        examples.unpersist()
+
+
+def _predict(model: PipelineModel, described: DataFrame) -> DataFrame:
+    return model.transform(described.select("*", _trait_values()))
 
 
 def score_intakes(shelter: Shelter, warehouse: Warehouse, target: Target, since: datetime.date) -> DataFrame:
     """Apply a saved model to all dogs and cats that arrived on or after a day, still in care or not."""
     model = PipelineModel.load(warehouse.location(target.model_name))
     new = described_arrivals(shelter).where(F.col("intake_date") >= since)
-    return model.transform(new).selectExpr(*STAY_KEY, target.result)
+    return _predict(model, new).selectExpr(*STAY_KEY, target.result)
 
 
 def _train_and_judge(shelter: Shelter, warehouse: Warehouse | None, target: Target, cutoff: datetime.date) -> DataFrame:
@@ -136,25 +155,37 @@ def _train_and_judge(shelter: Shelter, warehouse: Warehouse | None, target: Targ
         held_out = held_out.where(began < F.add_months(F.lit(cutoff), 12 - target.follow_up_months))
     model = fit(past, target)
     (warehouse or Warehouse(shelter.spark)).publish(target.model_name, model.save)
-    return model.transform(held_out).selectExpr(*STAY_KEY, f"{target.truth} AS {target.truth_column}", target.result)
+    return _predict(model, held_out).selectExpr(*STAY_KEY, f"{target.truth} AS {target.truth_column}", target.result)
 
 
 def adoption_likelihood_model(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Train and save a model of how likely a stay is to end in adoption, and score the held-out stays."""
+    """Train and save a model of how likely a stay is to end in adoption, and score the held-out stays.
+
+    It learns from the stays that ended before ``cutoff``. Each dog or cat stay that began since gets
+    its ``probability`` beside whether it was ``adopted``. ``score_intakes`` applies the saved model.
+    """
     return _train_and_judge(Shelter.at(spark, source), warehouse, ADOPTED, cutoff)
 
 
 def long_stay_risk_model(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Train and save a model of the risk of a long stay, and score the nine months of stays after the cutoff."""
+    """Train and save a model of the risk of a long stay, and score the nine months of stays after the cutoff.
+
+    Of the stays that began just before ``cutoff`` only the short ones had ended by then, so the last
+    three months are not learned from. Each held-out stay gets its ``risk`` beside whether it ran long.
+    """
     return _train_and_judge(Shelter.at(spark, source), warehouse, LONG_STAY, cutoff)
 
 
 def stay_length_model(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Train and save a model of how many days a stay will last, and score the held-out stays."""
+    """Train and save a model of how many days a stay will last, and score the held-out stays.
+
+    Lengths are learned on a logarithmic scale, so ``predicted_days`` is a typical stay and not a mean
+    that a few very long ones pull up. Each stay since ``cutoff`` is returned with its true length.
+    """
     return _train_and_judge(Shelter.at(spark, source), warehouse, LENGTH, cutoff)

@@ -6,7 +6,8 @@ simply be started again.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,21 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, Dataset
 from kennelworks.operators.checks import run_checks, without_tags
+from kennelworks.operators.cleaning import rejected
 from kennelworks.operators.frames import aggregate, labelled_union, literal_table
-from kennelworks.plans.ingest.bronze import load_exports
+from kennelworks.plans.ingest.bronze import FIXTURE, FULL, load_exports
 from kennelworks.plans.models.definitions import FULL_DATA, MODELS, STAGES, Model
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 RESULTS_TABLE = "test_results"
 
 # The tags of the tests that each CSV source cannot be held to.
-EXCLUDED_TAGS = {"full": (), "fixture": (FULL_DATA,)}
+EXCLUDED_TAGS = {FULL: (), FIXTURE: (FULL_DATA,)}
 
 
 class BuildFailedError(RuntimeError):
-    """A model did not pass its data tests."""
+    """The data did not pass its tests."""
 
 
 class ModelResult(NamedTuple):
@@ -54,6 +58,13 @@ class BuildReport:
         return literal_table(spark, self.results, "model string, status string, row_count bigint, tests_failed int")
 
 
+def require_readable(raw: Mapping[Dataset, DataFrame]) -> None:
+    """Fail if cleaning would reject any raw row, for loads that must be complete or not happen."""
+    for dataset, rows in raw.items():
+        for row in rejected(rows, dataset).take(1):
+            raise BuildFailedError(f"The raw {dataset.name} have an unreadable {row.reason}: {row.bad_value!r}.")
+
+
 def build_models(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> None:
     """Replace all models, in dependency order, without testing them."""
     tables = {dataset.bronze_table: rows for dataset, rows in raw.items()}
@@ -66,7 +77,7 @@ def build_models(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> None
 
 
 def check_models(
-    warehouse: Warehouse, models: Sequence[Model] = MODELS, exclude_tags: Collection[str] = ()
+    warehouse: Warehouse, models: Iterable[Model] = MODELS.values(), exclude_tags: Collection[str] = ()
 ) -> DataFrame:
     """Measure the data tests of stored models: ``model``, ``test_name``, ``failures``, ``passed``."""
     return labelled_union("model", {
@@ -87,6 +98,8 @@ def build_checked(
         stored = model.store(warehouse, *(passed[name] for name in model.inputs))
         failing = run_checks(stored, without_tags(model.checks, exclude_tags)).where("NOT passed")
         row_count, failures = run_together(warehouse.spark, [stored.count, failing.collect])
+        for failure in failures:
+            logger.warning("%s failed its test %s: %d failures", model.name, failure.test_name, failure.failures)
         if not failures:
             passed[model.name] = stored
         return ModelResult(model.name, "failed" if failures else "passed", row_count, len(failures))
@@ -108,20 +121,38 @@ def build_checked_from_exports(
 def warehouse_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, exclude_tags: Collection[str] = ()
 ) -> DataFrame:
-    """Rebuild all models from the raw tables, then run and store every test; failures stop nothing."""
+    """Rebuild all models from the raw tables, then run and store every test; failures stop nothing.
+
+    Returns each model's size and how many of its tests ran and failed; ``test_results`` has the
+    details. Nothing is written if a raw table or column is missing.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     build_models({dataset: shelter.raw(dataset) for dataset in DATASETS}, warehouse)
     results = warehouse.replace(RESULTS_TABLE, check_models(warehouse, exclude_tags=exclude_tags))
     tests = aggregate(results, ["model"], tests_run="int(count(*))", tests_failed="int(count_if(NOT passed))")
-    sizes = {model.name: aggregate(warehouse.read(model.name), row_count="count(*)") for model in MODELS}
+    sizes = {name: aggregate(warehouse.read(name), row_count="count(*)") for name in MODELS}
     return labelled_union("model", sizes).join(tests, "model")
 
 
-def checked_build_from_csv(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the end-to-end checked build for each CSV source, in a warehouse section of its own."""
+def checked_build_from_csv(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    excluded_tags: Mapping[str, Collection[str]] = EXCLUDED_TAGS,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """Run the end-to-end checked build for each CSV source, in a warehouse section of its own.
+
+    This is the job for continuous integration. ``excluded_tags`` names the sources to build, each with
+    the tags of the tests to leave out. One row per source and model tells whether it 'passed',
+    'failed', or was 'skipped' and not written because a model that it reads did not pass.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     reports = run_together(spark, [
         partial(build_checked_from_exports, shelter, name, warehouse.section(name), tags)
-        for name, tags in EXCLUDED_TAGS.items()
+        for name, tags in excluded_tags.items()
     ])
-    return labelled_union("source_name", {name: report.as_table(spark) for name, report in zip(EXCLUDED_TAGS, reports)})
+    if raise_on_failure:
+        for report in reports:
+            report.raise_on_failure()
+    return labelled_union("source_name", {name: report.as_table(spark) for name, report in zip(excluded_tags, reports)})

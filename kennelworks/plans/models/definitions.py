@@ -114,4 +114,4 @@ GOLD = (ADOPTION_METRICS, LONG_STAYS, CAPACITY_TRENDS)
 
 # Each model reads only earlier stages, so the models of one stage are built side by side.
 STAGES = (tuple(SILVER.values()), (STAYS, CAPACITY_TRENDS), (ADOPTION_METRICS, LONG_STAYS))
-MODELS = tuple(model for stage in STAGES for model in stage)
+MODELS = {model.name: model for stage in STAGES for model in stage}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES
 from kennelworks.operators.metrics import long_stays
-from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, GOLD, LONG_STAYS, SILVER, STAYS
+from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, LONG_STAYS, MODELS, SILVER, STAYS
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
@@ -17,18 +17,32 @@ LARGEST_SEGMENTS = """
 
 
 def silver_intakes(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the cleaned intakes: typed, standardized and distinct. Unreadable rows are kept apart."""
+    """Replace the cleaned intakes: typed, standardized and distinct. Unreadable rows are kept apart.
+
+    Breeds get a standard name, the age text becomes ``age_in_days`` and a life stage, and the time
+    becomes ``intake_date``, so records that differ only in their time of day merge. A row whose time or
+    age cannot be read goes to ``rejected_intakes`` with the reason. Null ids and dates stay, for the
+    data tests to report.
+    """
     return SILVER[INTAKES].store(warehouse or Warehouse(spark), Shelter.at(spark, source).raw(INTAKES))
 
 
 def silver_outcomes(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the cleaned outcomes: typed, standardized and distinct. Unreadable rows are kept apart."""
+    """Replace the cleaned outcomes: typed, standardized and distinct. Unreadable rows are kept apart.
+
+    Breeds and ages are treated as for intakes; the time of leaving and the birth date become dates. A
+    row whose time, birth date or age cannot be read goes to ``rejected_outcomes`` with the reason.
+    """
     return SILVER[OUTCOMES].store(warehouse or Warehouse(spark), Shelter.at(spark, source).raw(OUTCOMES))
 
 
 def animal_stays(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Pair intakes and outcomes into completed stays, using no event twice.
 
+    An intake takes the first outcome on or after its date, unless the animal was taken in again by
+    then. Events without a partner are left out. Of several records on one day the smallest is used, so
+    every run gives the same stays.
+
     The stays are published as the view ``animal_stays``, and as a table if a warehouse is given.
     """
     shelter = Shelter.at(spark, source)
@@ -40,34 +54,54 @@ def animal_stays(spark: SparkSession, source: Source, warehouse: Warehouse | Non
 
 
 def gold_adoption_metrics(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the adoption rate and mean days to adoption of each dog and cat breed with enough stays."""
+    """Replace the adoption rate and mean days to adoption of each dog and cat breed with enough stays.
+
+    Only the outcome 'Adoption' counts as one; every completed stay counts toward the total. Breeds with
+    under ten stays are left out, as their rates would be noise.
+    """
     return ADOPTION_METRICS.store(warehouse or Warehouse(spark), Shelter.at(spark, source).stays())
 
 
 def gold_long_stay_animals(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, threshold: int = LONG_STAY_DAYS
 ) -> DataFrame:
-    """Replace the list of completed stays that lasted ``threshold`` days or more."""
+    """Replace the list of completed stays that lasted ``threshold`` days or more.
+
+    One row per stay, of any animal type and outcome. Animals that are still in care are not listed
+    here; ``stream_long_stay_alerts`` follows those.
+    """
     stays = Shelter.at(spark, source).stays()
     return (warehouse or Warehouse(spark)).replace(LONG_STAYS.name, long_stays(stays, threshold))
 
 
 def gold_capacity_trends(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the monthly intake and outcome volume, with its net flow and running net change."""
+    """Replace the monthly intake and outcome volume, with its net flow and running net change.
+
+    Every cleaned event counts, paired or not, and months without events are absent. The running total
+    starts from zero, so it shows a trend; ``monthly_headcount`` estimates the number of animals in
+    care. Undated intakes and undated outcomes each get a row with a null month.
+    """
     shelter = Shelter.at(spark, source)
     return CAPACITY_TRENDS.store(warehouse or Warehouse(spark), shelter.silver(INTAKES), shelter.silver(OUTCOMES))
 
 
+def model_rows(shelter: Shelter, name: str) -> DataFrame:
+    """The rows of the named model: as built if the shelter has it, else derived when they are read."""
+    if shelter.is_built(name):
+        return shelter.built.read(name)
+    for dataset in DATASETS:
+        if name == dataset.silver_table:
+            return shelter.silver(dataset)
+    if name == STAYS.name:
+        return shelter.stays()
+    model = MODELS[name]
+    return model.build(*(model_rows(shelter, table) for table in model.inputs))
+
+
 def register_models(shelter: Shelter) -> None:
-    """Make all six models readable by name in SQL. One that is not built is derived when it is read."""
-    tables = {dataset.silver_table: shelter.silver(dataset) for dataset in DATASETS} | {STAYS.name: shelter.stays()}
-    for model in GOLD:
-        if shelter.built and shelter.built.exists(model.name):
-            tables[model.name] = shelter.built.read(model.name)
-        else:
-            tables[model.name] = model.build(*(tables[name] for name in model.inputs))
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    """Make all six models readable by name in SQL."""
+    for name in MODELS:
+        model_rows(shelter, name).createOrReplaceTempView(name)
 
 
 def run_sql(shelter: Shelter, sql: str, limit: int) -> DataFrame:
@@ -77,5 +111,9 @@ def run_sql(shelter: Shelter, sql: str, limit: int) -> DataFrame:
 
 
 def adhoc_top_segments(spark: SparkSession, source: Source, sql: str = LARGEST_SEGMENTS, limit: int = 20) -> DataFrame:
-    """Answer a caller's SQL over the models; by default, which breeds have the most stays."""
+    """Answer a caller's SQL over the models; by default, which breeds have the most stays.
+
+    The query names models as tables, and its first ``limit`` rows are returned. Only the models that it
+    reads are computed.
+    """
     return run_sql(Shelter.at(spark, source), sql, limit)

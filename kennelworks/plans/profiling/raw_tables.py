@@ -28,27 +28,42 @@ BREED_PATTERNS = (
 
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every raw column: filled and missing values, distinct values and the most frequent one."""
+    """Profile every raw column: filled and missing values, distinct values and the most frequent one.
+
+    One row per dataset and column. All counts are exact, and texts compare exactly, so an empty text is
+    a value. Of equally frequent values the smallest is the ``top_value``.
+    """
     shelter = Shelter.at(spark, source)
     return per_dataset(lambda dataset: profiles.column_profile(shelter.raw(dataset)))
 
 
 def raw_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell true duplicate records from repeat visits, which only share their animal id."""
+    """Tell true duplicate records from repeat visits, which only share their animal id.
+
+    One row per dataset. ``duplicate_rows`` counts the rows that repeat another in every column, and
+    ``repeated_ids`` those that repeat an id. The gap between them is why cleaning must not deduplicate
+    by id.
+    """
     shelter = Shelter.at(spark, source)
     return per_dataset(lambda dataset: profiles.duplicate_summary(shelter.raw(dataset), "animal_id"))
 
 
 def raw_value_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all values of the raw category columns by their frequency."""
+    """Rank all values of the raw category columns by their frequency.
+
+    One row per dataset, column and non-null value, however rare, which is where misspelt and unlisted
+    categories show up. ``position`` ranks a column's values, ties by the value itself.
+    """
     shelter = Shelter.at(spark, source)
-    values = per_dataset(lambda dataset: profiles.cells(shelter.raw(dataset), CATEGORY_COLUMNS[dataset])).dropna()
-    counts = profiles.frequencies(values, values.columns)
+    counts = per_dataset(lambda dataset: profiles.value_counts(shelter.raw(dataset), CATEGORY_COLUMNS[dataset]))
     return number_rows(counts, [F.desc("row_count"), "value"], within=["dataset", "column_name"])
 
 
 def top_breeds_by_type(spark: SparkSession, source: Source, count: int = 50) -> DataFrame:
-    """Rank the most common raw dog and cat breeds at intake, beside the number of distinct ones."""
+    """Rank the most common raw dog and cat breeds at intake, beside the number of distinct ones.
+
+    Up to ``count`` rows per type, ties by name. The breeds are as typed, before any cleaning.
+    """
     intakes = dogs_and_cats(Shelter.at(spark, source).raw(INTAKES)).where("breed IS NOT NULL")
     breeds = profiles.frequencies(intakes, ["animal_type", "breed"])
     top = top_per_group(breeds, ["animal_type"], [F.desc("row_count"), "breed"], count)
@@ -58,12 +73,21 @@ def top_breeds_by_type(spark: SparkSession, source: Source, count: int = 50) ->
 
 
 def breed_pattern_variants(spark: SparkSession, source: Source, patterns: Sequence[str] = BREED_PATTERNS) -> DataFrame:
-    """Find the raw intake breeds behind each search pattern, and the patterns that never occur."""
+    """Find the raw intake breeds behind each search pattern, and the patterns that never occur.
+
+    Patterns are regular expressions, matched in any ASCII case. One row per pattern and spelling shows
+    which variants a cleaning rule has to cover; a pattern without a match has a null breed and a count
+    of 0.
+    """
     return profiles.pattern_variants(Shelter.at(spark, source).raw(INTAKES), "breed", patterns)
 
 
 def age_text_profile(spark: SparkSession, source: Source, count: int = 30) -> DataFrame:
-    """Rank the raw age texts, and show the most common ones and every one that mentions days."""
+    """Rank the raw age texts, and show the most common ones and every one that mentions days.
+
+    ``position`` is the rank among all of a dataset's texts, so it has gaps after the first ``count``.
+    Ages in days are rare, and are listed to confirm that the age rules must read them.
+    """
     shelter = Shelter.at(spark, source)
     texts = per_dataset(lambda dataset: shelter.raw(dataset).select(F.col(dataset.age_column).alias("age_text")))
     counts = profiles.frequencies(texts.dropna(), texts.columns)
@@ -73,12 +97,19 @@ def age_text_profile(spark: SparkSession, source: Source, count: int = 30) -> Da
 
 
 def datetime_column_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Check whether the two time columns of the intakes always agree, so that one can be dropped."""
+    """Check whether the two time columns of the intakes always agree, so that one can be dropped.
+
+    One row. The texts are compared as written, and a null on either side counts as a difference.
+    """
     return profiles.column_agreement(Shelter.at(spark, source).raw(INTAKES), "datetime", "datetime2")
 
 
 def one_sided_breeds(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the raw breeds that occur only among intakes or only among outcomes."""
+    """Find the raw breeds that occur only among intakes or only among outcomes.
+
+    One row per such breed, with its table and rows. If they are few, one set of breed rules serves
+    both.
+    """
     shelter = Shelter.at(spark, source)
     breeds = per_dataset(lambda dataset: shelter.raw(dataset).select("breed"))
     return profiles.one_sided_values(breeds, "dataset", "breed")

@@ -20,7 +20,11 @@ from kennelworks.warehouse import Warehouse
 
 
 def rejected_rows(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the quarantine with the whole raw rows whose time, birth date or age cannot be read."""
+    """Replace the quarantine with the whole raw rows whose time, birth date or age cannot be read.
+
+    The rows go to ``rejected_intakes`` and ``rejected_outcomes``, repeats kept. Returns each one's id,
+    its first ``reason`` and the offending text. Nulls and implausible values are no reasons.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
 
     def quarantine(dataset: Dataset) -> DataFrame:
@@ -31,7 +35,12 @@ def rejected_rows(spark: SparkSession, source: Source, warehouse: Warehouse | No
 
 
 def layer_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw row: rejected, an exact duplicate, merged with another, paired or unpaired."""
+    """Account for every raw row: rejected, an exact duplicate, merged with another, paired or unpaired.
+
+    One row per dataset, in which the parts add up: raw rows less the rejected, the exact duplicates and
+    the ``merged``, which differed only in what cleaning drops, are the clean rows. Each stay pairs one
+    of those.
+    """
     shelter = Shelter.at(spark, source)
 
     def ledger(dataset: Dataset) -> DataFrame:
@@ -54,7 +63,11 @@ def layer_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def silver_validation_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Validate the cleaned tables: size, filled values, leftover duplicates, and missing life stages."""
+    """Validate the cleaned tables: size, filled values, leftover duplicates, and missing life stages.
+
+    One row per table and ``measure``, with one 'non_null:' measure for each column. 'duplicate_rows'
+    must be 0, and 'dog_cat_without_age_group' shows how many ages the rules could not use.
+    """
     shelter = Shelter.at(spark, source)
     lacks_stage = F.col("animal_type").isin(*COMPANION_TYPES) & F.isnull("age_group")
 
@@ -72,7 +85,11 @@ def silver_validation_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def age_text_to_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what every distinct age text means in days, and which texts cannot be read."""
+    """Show what every distinct age text means in days, and which texts cannot be read.
+
+    One row per text of both raw tables. It is 'parsed', 'unreadable' if a known unit follows something
+    that is no whole number, which rejects its rows, or 'no_unit', which only leaves the age unknown.
+    """
     shelter = Shelter.at(spark, source)
     texts = union_all(shelter.raw(dataset).select(F.col(dataset.age_column).alias("age_text")) for dataset in DATASETS)
     text = F.col("age_text")
@@ -80,7 +97,11 @@ def age_text_to_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def age_group_crosstab(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the cleaned rows for each age text and the life stage that it ended up in."""
+    """Count the cleaned rows for each age text and the life stage that it ended up in.
+
+    This shows where the stages' limits fall, such as '12 months' being a puppy and '1 year' young. Rows
+    without an age or a stage are left out.
+    """
     shelter = Shelter.at(spark, source)
     ages = per_silver_model(
         lambda dataset: shelter.silver(dataset).select(F.col(dataset.age_column).alias("age_text"), "age_group")
@@ -89,7 +110,11 @@ def age_group_crosstab(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def age_versus_birth_date(spark: SparkSession, source: Source) -> DataFrame:
-    """Set the life stages that dogs and cats get from their age text against those from their birth date."""
+    """Set the life stages that dogs and cats get from their age text against those from their birth date.
+
+    One row per type and pair of stages among the outcomes, with the mean difference in days. A birth
+    date after the outcome gives the stage 'Unborn'.
+    """
     outcomes = dogs_and_cats(Shelter.at(spark, source).silver(OUTCOMES))
     aged = outcomes.withColumn("true_age", F.datediff("outcome_date", "date_of_birth")).where("true_age IS NOT NULL")
     true_age = F.col("true_age")

@@ -26,7 +26,11 @@ SPEC_COLUMNS = ("check_id", "target_table", "kind", "column_names", "allowed", "
 
 
 def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[str] = ()) -> DataFrame:
-    """Run the tests of the two cleaned tables: size, ids, listed types, ages and life stages."""
+    """Run the tests of the two cleaned tables: size, ids, listed types, ages and life stages.
+
+    One row per table and test. The size test is tagged 'full_data', to be left out with
+    ``exclude_tags`` when the input is a sample.
+    """
     shelter = Shelter.at(spark, source)
 
     def results(dataset: Dataset) -> DataFrame:
@@ -36,14 +40,20 @@ def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[
 
 
 def stay_checks(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the stays and test their grain, required values, length and outcome type."""
+    """Build the stays and test their grain, required values, length and outcome type.
+
+    One row per test. If pairing is right, only the outcome type can fail, as it comes from the source.
+    """
     warehouse = warehouse or Warehouse(spark)
     warehouse.replace(STAYS.name, Shelter.at(spark, source).stays())
     return check_models(warehouse, [STAYS])
 
 
 def gold_checks(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the three gold tables and test their ranges, required values and unbroken months."""
+    """Build the three gold tables and test their ranges, required values and unbroken months.
+
+    One row per table and test. A missing month matters because the running total would step over it.
+    """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
 
     def build_from_stays() -> None:
@@ -55,7 +65,11 @@ def gold_checks(spark: SparkSession, source: Source, warehouse: Warehouse | None
 
 
 def check_failing_rows(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the cleaned rows that break a test, with the offending value, for staff to correct."""
+    """Store the cleaned rows that break a test, with the offending value, for staff to correct.
+
+    One row per cleaned row and broken test: a missing id, an unlisted type or a negative age. They
+    replace the table ``failing_rows``.
+    """
     shelter = Shelter.at(spark, source)
 
     def offenders(dataset: Dataset) -> DataFrame:

@@ -16,7 +16,11 @@ def _counted_timelines(shelter: Shelter) -> DataFrame:
 
 
 def count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the animals by how many more intakes than outcomes they have."""
+    """Count the animals by how many more intakes than outcomes they have.
+
+    One row per ``difference``. Nearly all should be at 0; 1 is usually an animal still in care, and -1
+    one that came before the records begin. Larger ones point to lost or doubled records.
+    """
     shelter = Shelter.at(spark, source)
     arriving = shelter.silver(INTAKES).selectExpr("animal_id", "1 AS intakes", "0 AS outcomes")
     leaving = shelter.silver(OUTCOMES).selectExpr("animal_id", "0 AS intakes", "1 AS outcomes")
@@ -38,7 +42,11 @@ def count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def same_day_ambiguities(spark: SparkSession, source: Source) -> DataFrame:
-    """List the days with several intakes or several outcomes of one animal, and whether a stay uses one."""
+    """List the days with several intakes or several outcomes of one animal, and whether a stay uses one.
+
+    Dates cannot order the records of one day. ``affects_stay`` marks the days on which pairing had to
+    choose among them; ``stays_by_clock_time`` can tell them apart.
+    """
     return _counted_timelines(Shelter.at(spark, source)).where("intakes > 1 OR outcomes > 1").selectExpr(
         "animal_id",
         "day AS event_date",
@@ -49,7 +57,12 @@ def same_day_ambiguities(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unmatched_events(spark: SparkSession, source: Source) -> DataFrame:
-    """List the intake days that begin no stay and the outcome days that end none, with the reason."""
+    """List the intake days that begin no stay and the outcome days that end none, with the reason.
+
+    An intake has 'no_later_outcome', or is 'superseded' by a later intake. An outcome has
+    'no_earlier_intake', or is an 'extra_outcome' after one that closed the stay. Rows without an id or
+    a date are left out.
+    """
     days = _counted_timelines(Shelter.at(spark, source)).selectExpr(
         "*",
         "min(IF(intakes > 0, day, NULL)) OVER (PARTITION BY animal_id) AS first_intake",

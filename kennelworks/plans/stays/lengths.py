@@ -6,7 +6,7 @@ is bounded by the calendar and not by the number of stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import LONG_STAY_DAYS
@@ -33,7 +33,11 @@ COHORT_OUTCOMES = {
 
 
 def stay_length_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the lengths of all stays, and of the negative ones, of which there should be none."""
+    """Describe the lengths of all stays, and of the negative ones, of which there should be none.
+
+    Two rows, 'all' and 'negative', with the count, mean, sample standard deviation, extremes and
+    quartiles.
+    """
     subsets = {"all": "length_of_stay", "negative": "IF(length_of_stay < 0, length_of_stay, NULL)"}
     summaries = {
         subset: F.expr(f"""struct(
@@ -49,7 +53,10 @@ def stay_length_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def long_stay_threshold(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive the long-stay threshold as the 95th percentile, beside the share of stays that the one in use marks."""
+    """Derive the long-stay threshold as the 95th percentile, beside the share of stays that the one in use marks.
+
+    One row. If ``share_70_plus`` drifts far from 5%, the threshold in use is due for a review.
+    """
     totals = aggregate(
         Shelter.at(spark, source).stays(),
         stays="count(*)",
@@ -60,15 +67,20 @@ def long_stay_threshold(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def long_stay_rollup(spark: SparkSession, source: Source, threshold: int = LONG_STAY_DAYS) -> DataFrame:
-    """Show which types, life stages and breeds tend toward long stays, with subtotals."""
+    """Show which types, life stages and breeds tend toward long stays, with subtotals.
+
+    One row per group at four levels: all stays, by type, by type and life stage, and by type and breed.
+    Columns that a ``level`` does not group by are null.
+    """
     lengths = frequencies(Shelter.at(spark, source).stays(), [*INTAKE_ATTRIBUTES, "length_of_stay"])
     dimensions = ("animal_type", "age_group", "breed_standardized")
-    groups = (
-        F.struct(F.lit(level).alias("level"), *(F.expr(name if name in by else "NULL").alias(name) for name in dimensions))
-        for level, by in ROLLUP_LEVELS.items()
-    )
+
+    def group_at(level: str) -> Column:
+        values = (F.expr(name if name in ROLLUP_LEVELS[level] else "NULL").alias(name) for name in dimensions)
+        return F.struct(F.lit(level).alias("level"), *values)
+
     totals = aggregate(
-        lengths.select(F.inline(F.array(*groups)), "length_of_stay", "row_count"),
+        lengths.select(F.inline(F.array(*map(group_at, ROLLUP_LEVELS))), "length_of_stay", "row_count"),
         ["level", *dimensions],
         stays="sum(row_count)",
         long_stays=f"sum(IF(length_of_stay >= {threshold:d}, row_count, 0))",
@@ -80,7 +92,11 @@ def long_stay_rollup(spark: SparkSession, source: Source, threshold: int = LONG_
 
 
 def intake_cohort_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each month's arrivals: how many have left, how fast, and by which way."""
+    """Follow each month's arrivals: how many have left, how fast, and by which way.
+
+    An arrival is an animal and intake date; it is ``completed`` if it begins a stay. The ``within``
+    counts are cumulative, and the five outcome counts add up to the completed ones.
+    """
     cohorts = aggregate(
         arrivals(Shelter.at(spark, source).visit_days()),
         [month_of("intake_date").alias("cohort_month")],

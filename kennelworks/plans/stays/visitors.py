@@ -21,7 +21,11 @@ IDENTIFYING_COLUMNS = ("animal_type", "name", "color", "date_of_birth")
 
 
 def event_sequence(spark: SparkSession, source: Source) -> DataFrame:
-    """Number each animal's intakes, and its outcomes, in time order, with the days since the one before."""
+    """Number each animal's intakes, and its outcomes, in time order, with the days since the one before.
+
+    One row per cleaned row with an id. ``seq`` counts from 1 within the animal and dataset, by date and
+    then type; undated rows come last and have no ``days_since_previous``.
+    """
     shelter = Shelter.at(spark, source)
 
     def events(dataset: Dataset) -> DataFrame:
@@ -29,11 +33,17 @@ def event_sequence(spark: SparkSession, source: Source) -> DataFrame:
             "animal_id", f"{dataset.date_column} AS event_date", f"{dataset.type_column} AS event_type"
         )
 
-    return sequence_events(per_dataset(events), ["dataset", "animal_id"], "event_date", "event_type")
+    # The id leads the key because Spark sorts fastest by a first column that tells rows apart.
+    numbered = sequence_events(per_dataset(events), ["animal_id", "dataset"], "event_date", "event_type")
+    return numbered.selectExpr("dataset", "* EXCEPT (dataset)")
 
 
 def stays_by_clock_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Pair intakes and outcomes by their time of day, which tells several visits on one day apart."""
+    """Pair intakes and outcomes by their time of day, which tells several visits on one day apart.
+
+    The rule is that of ``animal_stays`` on instants as written, so an outcome stamped earlier on the
+    day of an intake does not close it. One row per stay, with its length in ``hours``.
+    """
     shelter = Shelter.at(spark, source)
 
     def timed(dataset: Dataset) -> DataFrame:
@@ -45,6 +55,9 @@ def stays_by_clock_time(spark: SparkSession, source: Source) -> DataFrame:
 def animal_history(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up each animal's completed stays in one record, with every outcome in order.
 
+    ``animal_type`` is that of the latest stay, a missing outcome type is listed as 'Unknown', and
+    ``longest_days_away`` is the longest time between two of its stays.
+
     An id begins at most one stay a day, so even a catch-all id's list is bounded by the calendar.
     """
     previous_outcome = "lag(outcome_date) OVER (PARTITION BY animal_id ORDER BY intake_date)"
@@ -64,7 +77,12 @@ def animal_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reregistered_animal_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the ids that are chained together by outcomes with the same type, name, color and birth date."""
+    """Group the ids that are chained together by outcomes with the same type, name, color and birth date.
+
+    A returning animal that gets a new id hides its repeat visit. One row per id that is linked to
+    another, with the smallest id of its group as ``group_id``. Links are followed through chains of any
+    length.
+    """
     outcomes = Shelter.at(spark, source).cleaned(OUTCOMES)
     descriptions = outcomes.select("animal_id", *IDENTIFYING_COLUMNS).dropna()
     ids = connected_components(star_links(descriptions, "animal_id", IDENTIFYING_COLUMNS))

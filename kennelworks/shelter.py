@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.operators.cleaning import clean, clean_with_repeats
 from kennelworks.operators.frames import labelled_union
-from kennelworks.operators.pairing import STAY_COLUMNS, completed_stays, visit_days
+from kennelworks.operators.pairing import completed_stays, visit_days
 from kennelworks.sources.tables import read_table
 from kennelworks.warehouse import Warehouse
 
@@ -21,12 +21,13 @@ class Shelter:
     """What a job reads: the source tables in ``folder``.
 
     Cleaned rows and stays are derived from the raw tables on demand. Given a warehouse in which
-    they are ``built`` already, jobs read them from there instead.
+    they are ``built`` already, jobs read them from there instead. Without a folder, that
+    warehouse's bronze tables are the raw tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike, built: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, folder: str | PathLike | None = None, built: Warehouse | None = None):
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = None if folder is None else str(folder)
         self.built = built
         self._tables: dict[tuple[str, ...], DataFrame] = {}
 
@@ -41,30 +42,37 @@ class Shelter:
         return self._tables[key]
 
     def raw(self, dataset: Dataset) -> DataFrame:
+        """The records as loaded: all text, with repeats."""
+        if self.folder is None and self.built is not None:
+            return self.built.read(dataset.bronze_table).select(*dataset.raw_columns)
         return self.table(dataset.raw_table, dataset.raw_columns)
 
     def feed(self, dataset: Dataset) -> DataFrame:
         """All records received since the raw table was cut, with their id and time of receipt."""
-        return self.table(dataset.feed_table, dataset.feed_columns)
+        return self.table(dataset.feed_table, list(dataset.feed_types))
 
     def silver(self, dataset: Dataset) -> DataFrame:
         """The distinct cleaned rows."""
-        return self._stored(dataset.silver_table, dataset.silver_columns) or clean(self.raw(dataset), dataset)
+        if self.is_built(dataset.silver_table):
+            return self.built.read(dataset.silver_table).select(*dataset.silver_columns)
+        return clean(self.raw(dataset), dataset)
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """The cleaned rows, perhaps with repeats: one shuffle cheaper, for work that ignores them."""
-        stored = self._stored(dataset.silver_table, dataset.silver_columns)
-        return stored or clean_with_repeats(self.raw(dataset), dataset)
+        if self.is_built(dataset.silver_table):
+            return self.silver(dataset)
+        return clean_with_repeats(self.raw(dataset), dataset)
 
     def visit_days(self, details: Sequence[str] = ()) -> DataFrame:
         """One row per animal and day with an event. Its counts may include repeated records."""
         return visit_days(self.cleaned(INTAKES), self.cleaned(OUTCOMES), details)
 
     def stays(self) -> DataFrame:
-        return self._stored(STAYS_TABLE, STAY_COLUMNS) or completed_stays(self.visit_days())
+        """One row per completed stay."""
+        return self.built.read(STAYS_TABLE) if self.is_built(STAYS_TABLE) else completed_stays(self.visit_days())
 
-    def _stored(self, table: str, columns: Sequence[str]) -> DataFrame | None:
-        return self.built.read(table).select(*columns) if self.built and self.built.exists(table) else None
+    def is_built(self, table: str) -> bool:
+        return self.built is not None and self.built.exists(table)
 
 
 Source = str | PathLike | Shelter

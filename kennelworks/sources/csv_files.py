@@ -1,4 +1,4 @@
-"""CSV as all-text tables: files that each have their own header, and large uniform files."""
+"""CSV as all-text tables: many files that each have their own header, and large uniform files."""
 
 from __future__ import annotations
 
@@ -14,24 +14,26 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quote is special only at the start of a field. Possessive quantifiers keep matching linear.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _LINE_END = r"\r?\n|\z"
-_RECORD = rf'(?<![^\n])(?![ \t]*+(?:{_LINE_END}))(?:[^"\r\n]++(?={_LINE_END})|{_FIELD}(?:,{_FIELD})*+)'
+_FILLED_LINE_START = rf"(?<![^\n])(?![ \t]*+(?:{_LINE_END}))"
+_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = rf"{_FILLED_LINE_START}(?:{_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _without_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    literals = [F.lit(token) for token in tokens]
-    return rows.withColumns({name: F.when(~F.col(name).isin(literals), F.col(name)) for name in columns})
+def _without_null_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return rows.withColumns({name: F.expr(f"IF(`{name}` IN ({tokens}), NULL, `{name}`)") for name in columns})
 
 
 def _fields(record: Column) -> Column:
@@ -45,10 +47,49 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(record, ","))
 
 
+def _is_too_wide(record: Column, width: Column | int) -> Column:
+    """Whether a record has over ``width`` fields. Counting commas clears most records cheaply."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas >= width) & (F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}")) > width)
+
+
+def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """One row per ``record`` as written, with its ``record_number``. Blank lines are no records.
+
+    ``width`` is the size of the file's header, and ``places`` tells where ``columns`` are in it.
+    Spark's CSV reader is no help here, as it wants the same header in every file.
+    """
+    text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
+    lines = files.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
+    headed = lines.withColumn("header", _fields(F.get("lines", 0)))
+    headed = headed.selectExpr(*keep, "lines", "size(header) AS width", f"array({places}) AS places")
+    # With an inner explode, Spark would cut each file a second time just to filter out empty ones.
+    records = headed.select(*keep, "width", "places", F.posexplode_outer("lines").alias("record_number", "record"))
+    return records.where("record_number > 0")
+
+
+def record_values(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The well-formed records in each row's ``csv_text``, matched to ``columns`` by its own header.
+
+    Missing fields and null tokens become null, unknown columns are ignored, nothing is trimmed.
+    """
+    records = _records(files, keep, columns).where(~_is_too_wide(F.col("record"), F.col("width")))
+    parsed = records.select(*keep, "places", _fields(F.col("record")).alias("fields"))
+    values = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    return _without_null_tokens(parsed.selectExpr(*keep, *values), columns)
+
+
+def malformed_records(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Each ``record`` with more fields than its header, as written, with its file and ``record_number``."""
+    too_wide = _records(files, keep).where(_is_too_wide(F.col("record"), F.col("width")))
+    return too_wide.select(*keep, "record_number", "record")
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV file, ``file_id`` (its path) and ``csv_text``, for ``split_records``.
+    """One row per CSV file: ``file_id``, which is its path, and ``csv_text``.
 
-    This suits many exports of modest size. Use ``read_csv`` for files of gigabytes.
+    This suits any number of exports of modest size. Use ``read_large_files`` for files of gigabytes.
     """
     files = spark.read.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
@@ -64,67 +105,39 @@ def spread_files(files: DataFrame, stored_in: int) -> DataFrame:
     return files.repartition(cores, "file_id") if stored_in < cores else files
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Cut files (``file_id``, ``csv_text`` and any other columns) into one row per record.
+def read_large_files(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The values and the malformed records of files that Spark may split between tasks.
 
-    Adds the file's ``header`` fields, the ``record_number``, the ``record`` as written, and
-    ``malformed``: whether it has more fields than the header. Blank lines are no records.
-    Spark's CSV reader is no help here, as it wants the same header in every file and cannot
-    tell an empty last field from a missing one.
+    The rules are those of ``record_values``, but no field may hold a line break, and a file with
+    another header than the rest fails the read. A split does not know its records' numbers.
     """
-    about_file = [name for name in files.columns if name != "csv_text"]
-    text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
-    lines = files.select(*about_file, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-    headed = lines.select(*about_file, "lines", _fields(F.get("lines", 0)).alias("header"))
-    # With an inner explode, Spark would cut each file a second time just to filter out empty ones.
-    records = headed.select(*about_file, "header", F.posexplode_outer("lines").alias("record_number", "record"))
-
-    record, width = F.col("record"), F.size("header")
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    malformed = (commas >= width) & (F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}")) > width)
-    return records.where("record_number > 0").withColumn("malformed", malformed)
-
-
-def record_values(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed records in an all-text schema, matched to it by each file's own header.
-
-    Missing fields and null tokens become null, unknown columns are ignored, nothing is trimmed.
-    """
-    parsed = records.where("NOT malformed").select(*keep, "header", _fields(F.col("record")).alias("fields"))
-    values = (f"get(fields, int(array_position(header, '{name}')) - 1) AS `{name}`" for name in columns)
-    return _without_tokens(parsed.selectExpr(*keep, *values), columns, NULL_TOKENS)
-
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, columnPruning=False)
+    header = reader.csv(path).columns
+    # Spark fills the extra column for every record that is shorter or longer than the header.
+    rows = reader.csv(path, schema=text_schema([*header, "_uneven"]), columnNameOfCorruptRecord="_uneven")
+    too_wide = F.isnotnull("_uneven") & _is_too_wide(F.col("_uneven"), len(header))
+    values = (F.col(name) if name in header else F.lit(None).cast("string").alias(name) for name in columns)
+    # Spark refuses to read the extra column alone, so the record's first field goes with it.
+    malformed = rows.where(too_wide).select(
+        F.col("_metadata.file_path").alias("file_id"), rows[0].alias("first_field"), F.col("_uneven").alias("record")
+    )
+    return _without_null_tokens(rows.where(~too_wide).select(*values), columns), malformed
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    """The records with more fields than their header, as written, with their file and number."""
-    return records.where("malformed").drop("malformed", "header")
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write rows with a header, in a form from which ``read_written_csv`` restores every text exactly."""
+    rows.write.options(**_DIALECT).csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    *,
-    null_tokens: Sequence[str] = (),
-    line_breaks_in_fields: bool = True,
-) -> DataFrame:
-    """Read files of any size that all have ``columns`` as their header; fail on any that do not.
 
-    An empty unquoted field is null, as is any of ``null_tokens``. Where no field holds a line
-    break, say so: Spark can then split a single file between tasks.
-    """
-    rows = spark.read.options(**_DIALECT).csv(
+def read_written_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read back what ``write_csv`` wrote, as text; fail on another header or a damaged record."""
+    return spark.read.options(**_DIALECT).csv(
         path,
         schema=text_schema(columns),
-        multiLine=line_breaks_in_fields,
+        lineSep="\n",
+        multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         # A marker that no export holds, so that a quoted empty text is not taken for null.
         nullValue="\x00null\x00",
     )
-    return _without_tokens(rows, columns, null_tokens) if null_tokens else rows
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows with a header, in a form from which ``read_csv`` restores every text exactly."""
-    rows.write.options(**_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -13,14 +13,16 @@ from kennelworks.storage import Location, MissingInputError
 MAX_SETTINGS_ROWS = 10_000
 
 
-def _locate(spark: SparkSession, folder: str, name: str) -> Location:
+def _locate(spark: SparkSession, folder: str | None, name: str) -> Location:
+    if folder is None:
+        raise MissingInputError(f"Source table '{name}' is needed, but no folder of source tables was given.")
     location = Location(spark, folder, f"{name}.parquet")
     if not location.exists():
         raise MissingInputError(f"Source table '{name}' was not found at {location.path}.")
     return location
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
+def read_table(spark: SparkSession, folder: str | None, name: str, columns: Sequence[str]) -> DataFrame:
     """Read the given columns of a source table, or stop with a message that names what is missing."""
     table = spark.read.parquet(_locate(spark, folder, name).path)
     found = table.columns
@@ -31,14 +33,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, columns: Sequence[str], files_per_batch: int
+    spark: SparkSession, folder: str | None, name: str, types: Mapping[str, str], files_per_batch: int
 ) -> DataFrame:
-    """Read a source table as a stream, in which every file that is added to it arrives once."""
-    reader = spark.readStream.schema(read_table(spark, folder, name, columns).schema)
+    """Read a source table, whose folder may still be empty, as a stream in which each file arrives once."""
     location = _locate(spark, folder, name)
+    if any(not entry.startswith((".", "_")) for entry in location.names()):
+        # A stream would read a missing column as nulls, and say nothing.
+        read_table(spark, folder, name, list(types))
     # A stream takes a folder or a pattern, so a single file is given as a pattern.
     path = location.path if location.is_folder() else posixpath.join(folder, f"{{{name}.parquet}}")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def settings_rows(table: DataFrame, name: str) -> list[Row]:

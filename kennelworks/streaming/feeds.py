@@ -28,7 +28,11 @@ QUALITY_TABLE = "feed_quality"
 def stream_silver_outcomes(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Clean the outcome feed as it arrives. A resend adds no row, however late; a correction does."""
+    """Clean the outcome feed as it arrives. A resend adds no row, however late; a correction does.
+
+    The rules are those of ``silver_outcomes``. New cleaned rows and rejected records are appended to
+    tables in the section 'live-outcomes'.
+    """
     tables = (warehouse or Warehouse(spark)).section("live-outcomes")
     feed = stream_feed(Shelter.at(spark, source), OUTCOMES, pace)
     run_streams(
@@ -43,7 +47,11 @@ def stream_silver_outcomes(
 def stream_capacity_trends(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the monthly flow of both feeds current. A late record counts in the month when it happened."""
+    """Keep the monthly flow of both feeds current. A late record counts in the month when it happened.
+
+    Records are cleaned and deduplicated across the whole stream, and undated ones are ignored. The
+    table in the section 'live-capacity' has one row per month and is replaced after every batch.
+    """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-capacity")
 
     def fingerprinted(dataset: Dataset) -> DataFrame:
@@ -68,13 +76,19 @@ def _upsert_to(warehouse: Warehouse, table: str, totals: DataFrame, key: list[st
 def stream_weekly_intake_windows(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count intakes per animal type in sliding seven-day windows. Records over 72 hours late are kept apart."""
+    """Count intakes per animal type in sliding seven-day windows. Records over 72 hours late are kept apart.
+
+    A window starts on every date. Lateness is judged by a record's own time of receipt, not by a
+    watermark, so batch sizes cannot change the counts. Resends count once. The tables are in the
+    section 'live-weeks'.
+    """
     tables = (warehouse or Warehouse(spark)).section("live-weeks")
     feed = flag_unreadable(stream_feed(Shelter.at(spark, source), INTAKES, pace), INTAKES)
     usable = feed.where("NOT unreadable AND animal_id IS NOT NULL AND datetime IS NOT NULL").drop("unreadable")
 
     timely = usable.where(~is_late()).select("animal_type", "animal_id", wall_clock(F.col("datetime")).alias("time"))
-    counts = aggregate(timely.dropDuplicates(), [F.window("time", "7 days", "1 day"), "animal_type"], intakes="count(*)")
+    week = F.window("time", "7 days", "1 day")
+    counts = aggregate(timely.dropDuplicates(), [week, "animal_type"], intakes="count(*)")
     windows = counts.selectExpr(
         "date(window.start) AS window_start", "date_sub(date(window.end), 1) AS window_end", "animal_type", "intakes"
     )
@@ -90,7 +104,11 @@ def stream_weekly_intake_windows(
 def stream_feed_quality(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count each feed's records per day of receipt: all, the unreadable, and the invalid or late among the rest."""
+    """Count each feed's records per day of receipt: all, the unreadable, and the invalid or late among the rest.
+
+    Resends count every time, and one record can add to several faults: no id, an unlisted type, a
+    negative age, or receipt over 72 hours after the event. The table is in the section 'live-quality'.
+    """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-quality")
 
     def findings(dataset: Dataset) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS
 from kennelworks.operators.frames import sum_by
-from kennelworks.plans.ingest.bronze import EXPORT_COLUMNS, EXPORTS_TABLE
+from kennelworks.plans.ingest.bronze import EXPORT_TYPES, EXPORTS_TABLE
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
-from kennelworks.sources.csv_files import malformed_records, record_values, split_records, spread_files
+from kennelworks.sources.csv_files import malformed_records, record_values, spread_files
 from kennelworks.sources.tables import stream_table
 from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from kennelworks.warehouse import Warehouse
@@ -35,17 +35,17 @@ def land_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     The log is counted from the rows as stored and is written last, so a logged file is fully loaded.
     """
     listing = files.select("file_id", "source_name", "dataset")
-    records = split_records(files)
 
     def load(source_name: str, dataset_name: str) -> DataFrame:
         dataset = _DATASETS[dataset_name]
-        own = records.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset_name))
+        own = files.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset_name))
         rows = record_values(own, dataset.raw_columns, ["file_id"])
         stored = warehouse.section(source_name).append(dataset.bronze_table, rows, label)
         return _log_entries(stored, loaded=1, nulls=" + ".join(f"int({name} IS NULL)" for name in dataset.raw_columns))
 
     def set_aside() -> DataFrame:
-        return _log_entries(warehouse.append(MALFORMED_TABLE, malformed_records(records), label), rejected=1)
+        stored = warehouse.append(MALFORMED_TABLE, malformed_records(files, listing.columns), label)
+        return _log_entries(stored, rejected=1)
 
     # One row per bronze table that this batch adds to.
     targets = listing.select("source_name", "dataset").distinct().collect()
@@ -57,9 +57,14 @@ def land_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
 def stream_csv_landing(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load every arriving CSV file exactly once, and return the log of its loaded and rejected records."""
-    tables = (warehouse or Warehouse(spark)).section("landing")
-    arriving = stream_table(spark, Shelter.at(spark, source).folder, EXPORTS_TABLE, EXPORT_COLUMNS, pace.files_per_batch)
+    """Load every arriving CSV file exactly once, and return the log of its loaded and rejected records.
+
+    Files are read by the rules of the batch load and appended to the bronze table of their source and
+    dataset; those of other datasets are ignored. The log has one row per file, also for a file without
+    records.
+    """
+    shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("landing")
+    arriving = stream_table(spark, shelter.folder, EXPORTS_TABLE, EXPORT_TYPES, pace.files_per_batch)
     # A batch can be a single Parquet file, however many the table has.
     files = spread_files(arriving.where(F.col("dataset").isin(*_DATASETS)), stored_in=1)
     run_streams(tables, pace, Sink(LOG_TABLE, files, partial(land_files, tables)))

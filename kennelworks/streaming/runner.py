@@ -48,16 +48,16 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Sink:
-    """A stream, and what to do with each of its batches, given the batch's label."""
+    """A stream, and how each of its batches, given the batch's label, is brought into a table."""
 
-    name: str
+    table: str
     rows: DataFrame
     handle: Callable[[DataFrame, str], object]
     output_mode: str = "append"
 
 
 def stream_feed(shelter: Shelter, dataset: Dataset, pace: Pace) -> DataFrame:
-    return stream_table(shelter.spark, shelter.folder, dataset.feed_table, dataset.feed_columns, pace.files_per_batch)
+    return stream_table(shelter.spark, shelter.folder, dataset.feed_table, dataset.feed_types, pace.files_per_batch)
 
 
 def is_late() -> Column:
@@ -96,7 +96,7 @@ def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     return (
         sink.rows.writeStream.outputMode(sink.output_mode)
         .foreachBatch(lambda batch, number: sink.handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.name))
+        .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.table))
         .trigger(**trigger)
         .start()
     )
@@ -115,3 +115,7 @@ def run_streams(warehouse: Warehouse, pace: Pace, *sinks: Sink) -> None:
     finally:
         for query in queries:
             query.stop()
+    for sink in sinks:
+        if not warehouse.exists(sink.table):
+            # No file has arrived yet; readers get an empty table rather than an error.
+            sink.handle(warehouse.spark.createDataFrame([], sink.rows.schema), "no-input")

@@ -49,7 +49,11 @@ def _record_events(warehouse: Warehouse, events: DataFrame, label: str) -> tuple
 def stream_animal_stays(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Pair the feeds' records into stays as they arrive, revising stored stays when late ones come."""
+    """Pair the feeds' records into stays as they arrive, revising stored stays when late ones come.
+
+    After every batch, the table in the section 'live-stays' equals ``animal_stays`` over all feed
+    records so far, in whatever order they came. An outcome may arrive before its intake.
+    """
     tables = (warehouse or Warehouse(spark)).section("live-stays")
 
     def revise(events: DataFrame, label: str) -> None:
@@ -63,7 +67,12 @@ def stream_animal_stays(
 def stream_adoption_metrics(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the adoption metrics of the raw tables current from the feeds, taking back stays that change."""
+    """Keep the adoption metrics of the raw tables current from the feeds, taking back stays that change.
+
+    Each batch subtracts its animals' old stays from the stored totals and adds their new ones, so a
+    feed outcome can close a raw intake, and a breed can fall under the minimum again. The tables are in
+    the section 'live-adoption'.
+    """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-adoption")
 
     def publish(totals: DataFrame, label: str) -> None:
@@ -105,7 +114,12 @@ def stream_long_stay_alerts(
     pace: Pace = CATCH_UP,
     threshold: int = LONG_STAY_DAYS,
 ) -> DataFrame:
-    """Keep a list of the animals still in care after ``threshold`` days, as of the latest receipt in the feeds."""
+    """Keep a list of the animals still in care after ``threshold`` days, as of the latest receipt in the feeds.
+
+    An animal is in care if its latest intake, in the raw tables or the feeds, has no outcome on or
+    after it. An outcome or a newer intake withdraws its alert, however late it comes. The tables are in
+    the section 'live-alerts'.
+    """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-alerts")
     in_care = F.expr("animal_id IS NOT NULL AND intake_date IS NOT NULL AND (outcome_date >= intake_date) IS NOT TRUE")
 

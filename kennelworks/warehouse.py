@@ -6,17 +6,20 @@ one doubles rows when the job runs again. So each write goes to a new numbered f
     <root>/silver_intakes/00000001-replace/
     <root>/silver_intakes/00000002-append-batch-7/
 
-and counts only once its ``_SUCCESS`` marker exists. Nothing is ever overwritten or deleted.
-Each table must have one writer at a time; readers need no coordination.
+and counts only once its ``_SUCCESS`` marker exists. Nothing is ever overwritten or deleted;
+``Warehouse.superseded`` lists what a retention job may remove. Each table must have one writer at
+a time; readers need no coordination.
 """
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Sequence
+from os import PathLike
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,13 @@ from kennelworks.operators.joins import lookup
 from kennelworks.operators.ranking import top_per_group
 from kennelworks.storage import Location, MissingInputError, scratch_path
 
-_FOLDER_NAME = re.compile(r"([0-9]{8})-(replace|append|upsert)(?:-(.+))?")
+logger = logging.getLogger(__name__)
+
+# Every read has to apply the upserts since the table was last written whole, so they are limited.
+MAX_PENDING_UPSERTS = 16
+
+_FOLDER_NAME = re.compile(r"([0-9]{8})-(replace|compact|append|upsert)(?:-(.+))?")
+_SECTION = "section-"
 _FINISHED = "_SUCCESS"
 
 # Column metadata that marks the key in the rows of an upsert.
@@ -39,15 +48,24 @@ class _Write(NamedTuple):
     mode: str
     label: str | None
 
+    @property
+    def is_whole_table(self) -> bool:
+        return self.mode in ("replace", "compact")
+
+    @property
+    def is_rebuild(self) -> bool:
+        return self.mode == "replace" and self.label is None
+
 
 class Warehouse:
     """The tables below one folder; without a ``root``, a new one in the cluster's shared folder.
 
     A write with a ``label`` happens once: if the table already has one with that label, the call
-    writes nothing. Jobs label their writes by batch, so a replay cannot double rows.
+    writes nothing. Jobs label their writes by batch, so a replay cannot double rows. Replacing a
+    table without a label starts it afresh, and the earlier labels can be used again.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | PathLike | None = None):
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark)
         # Reading back what this object wrote then needs no job to infer the schema.
@@ -55,7 +73,7 @@ class Warehouse:
 
     def section(self, name: str) -> Warehouse:
         """A warehouse inside this one, for the tables of one source or one stream."""
-        return Warehouse(self.spark, posixpath.join(self.root, f"section-{quote(name, safe='')}"))
+        return Warehouse(self.spark, posixpath.join(self.root, _SECTION + quote(name, safe="")))
 
     def exists(self, table: str, *, before: str | None = None) -> bool:
         return bool(self._live_writes(table, before))
@@ -69,15 +87,15 @@ class Warehouse:
         The result stays the same when the table changes afterwards.
         """
         writes = self._required_writes(table, before)
-        plain = [write for write in writes if write.mode != "upsert"]
+        rows = self._scan([write for write in writes if write.mode != "upsert"])
         upserts = [write for write in writes if write.mode == "upsert"]
         if not upserts:
-            return self._scan(plain)
+            return rows
         changes = self._scan(upserts)
         key = [field.name for field in changes.schema if _KEY_MARK in field.metadata]
         newest = top_per_group(changes, key, [F.desc("_write")], 1, "_rank") if upserts[1:] else changes
         newest = _with_metadata(newest.where("NOT _deleted").drop("_write", "_deleted", "_rank"), key, {})
-        return lookup(self._scan(plain), changes, key, "left_anti").unionByName(newest) if plain else newest
+        return lookup(rows, changes.select(*key), key, "left_anti").unionByName(newest)
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -85,8 +103,8 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        if any(write.mode == "upsert" for write in self._live_writes(table)):
-            raise ValueError(f"Table '{table}' has upserts; compact it before appending.")
+        if self._pending_upserts(table):
+            self.compact(table)
         return self._scan([self._store(table, "append", label, rows)])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
@@ -95,22 +113,47 @@ class Warehouse:
         A row with a true ``_deleted`` column only removes its key. Just these rows are written;
         reading applies them to the rest of the table.
         """
-        deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
-        marked = rows.withColumns({"_deleted": deleted, "_write": F.lit(self._next_number(table))})
-        self._store(table, "upsert", label, _with_metadata(marked, key, {_KEY_MARK: True}))
+        if "_deleted" not in rows.columns:
+            rows = rows.withColumn("_deleted", F.lit(False))
+        if not self.exists(table):
+            self._store(table, "append", label, rows.where("NOT _deleted").drop("_deleted"))
+            return
+        if self._pending_upserts(table) >= MAX_PENDING_UPSERTS:
+            self.compact(table)
+        numbered = rows.withColumn("_write", F.lit(self._next_number(table)))
+        self._store(table, "upsert", label, _with_metadata(numbered, key, {_KEY_MARK: True}))
 
     def compact(self, table: str) -> DataFrame:
         """Fold the table's appends and upserts into one folder, which is faster to read."""
-        return self.replace(table, self.read(table))
+        return self._scan([self._store(table, "compact", None, self.read(table))])
 
     def publish(self, name: str, fill: Callable[[str], None]) -> str:
         """Replace something other than a table, such as an export: ``fill`` writes a new folder."""
         return self._write(name, "replace", None, fill).path
 
     def location(self, name: str) -> str:
-        """The folder of what was last published under a name."""
+        """The folder of what was last published under a name, or of a table as last written whole."""
         return self._required_writes(name)[0].path
 
+    def superseded(self) -> list[str]:
+        """The folders, in all sections too, that no job will need again once current readers are done.
+
+        A table's version before the current one is kept for a replayed batch to read, and so is
+        every labelled folder, since it is the record that its batch is done.
+        """
+        folders = []
+        for name in Location(self.spark, self.root).names():
+            if name.startswith(_SECTION):
+                folders += self.section(unquote(name.removeprefix(_SECTION))).superseded()
+                continue
+            writes = self._writes(name)
+            versions = [write for write in writes if write.is_whole_table and self._is_finished(write)]
+            kept_from = versions[-2].number if versions[1:] else 0
+            rebuilt_at = max((write.number for write in versions if write.is_rebuild), default=0)
+            old = (write for write in writes if write.number < kept_from)
+            folders += [write.path for write in old if write.label is None or write.number < rebuilt_at]
+        return folders
+
     def _store(self, table: str, mode: str, label: str | None, rows: DataFrame) -> _Write:
         write = self._labelled(table, label)
         if write is None:
@@ -123,6 +166,7 @@ class Warehouse:
         path = posixpath.join(self.root, table, f"{number:08d}-{mode}" + (f"-{label}" if label else ""))
         fill(path)
         Location(self.spark, path, _FINISHED).touch()
+        logger.info("Wrote %s", path)
         return _Write(path, number, mode, label)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
@@ -143,17 +187,25 @@ class Warehouse:
         return Location(self.spark, write.path, _FINISHED).exists()
 
     def _labelled(self, table: str, label: str | None) -> _Write | None:
-        candidates = (write for write in self._writes(table) if write.label == label) if label else ()
-        return next(filter(self._is_finished, candidates), None)
+        """The finished write with a label, unless the table has been rebuilt since."""
+        for write in reversed(self._writes(table) if label else []):
+            if (write.label == label or write.is_rebuild) and self._is_finished(write):
+                return None if write.is_rebuild else write
+        return None
+
+    def _pending_upserts(self, table: str) -> int:
+        """The number of upserts at the table's end, which is the only place where they can be."""
+        newest_first = filter(self._is_finished, reversed(self._writes(table)))
+        return next((count for count, write in enumerate(newest_first) if write.mode != "upsert"), 0)
 
     def _live_writes(self, table: str, before: str | None = None) -> list[_Write]:
-        """The finished writes that make up a table, from its last replacement on."""
+        """The finished writes that make up a table, from the last time it was written whole."""
         limit = self._labelled(table, before)
         live: list[_Write] = []
         for write in reversed(self._writes(table)):
             if (limit is None or write.number < limit.number) and self._is_finished(write):
                 live.insert(0, write)
-                if write.mode == "replace":
+                if write.is_whole_table:
                     break
         return live
 
@@ -161,8 +213,8 @@ class Warehouse:
         live = self._live_writes(table, before)
         if not live:
             raise MissingInputError(
-                f"Table '{table}' was not found in the warehouse at {self.root}. "
-                "Build it first, for example with 'python -m kennelworks build'."
+                f"Table '{table}' was not found in the warehouse at {self.root}. Run the job that writes it "
+                "first: 'kennelworks load' for the bronze tables, 'kennelworks build' for the models."
             )
         return live
 
