@@ -28,8 +28,8 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def named_values(rows: DataFrame, values: Mapping[str, Column], name: str, value: str) -> DataFrame:
     """Compute many aggregates of one type in a single pass, and return one row for each."""
-    entries = [entry for label, measure in values.items() for entry in (F.lit(label), measure)]
-    return rows.agg(F.create_map(*entries).alias("entries")).select(F.explode_outer("entries").alias(name, value))
+    entries = F.create_map(*(entry for label, measure in values.items() for entry in (F.lit(label), measure)))
+    return rows.agg(entries.alias("entries")).select(F.explode("entries").alias(name, value))
 
 
 def sum_by(parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:

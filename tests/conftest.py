@@ -50,3 +50,8 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample_tables", "awkward_tables", "empty_tables"])
+def any_tables(request: pytest.FixtureRequest) -> Path:
+    return request.getfixturevalue(request.param)
