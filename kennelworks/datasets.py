@@ -36,6 +36,11 @@ class Dataset:
     def date_columns(self) -> tuple[str, ...]:
         return tuple(cleaned for _, cleaned in self.time_columns)
 
+    @property
+    def identity_columns(self) -> tuple[str, ...]:
+        """The cleaned columns that tell rows apart; the derived ones follow from them."""
+        return self.copied_columns + self.date_columns
+
     @property
     def silver_columns(self) -> tuple[str, ...]:
         return self.copied_columns + DERIVED_COLUMNS + self.date_columns

@@ -24,11 +24,16 @@ def _outside(value: Column, low: int | float | None, high: int | float | None) -
     return reduce(or_, broken)
 
 
+def _unlisted(column: str, values: Sequence[str]) -> Column:
+    return F.isnotnull(column) & ~F.col(column).isin(list(values))
+
+
 @dataclass(frozen=True)
 class Check:
-    """A named test. ``only`` limits it to the rows in which a column has a given value."""
+    """A named test of some ``columns``. ``only`` limits it to the rows in which a column has a given value."""
 
     name: str
+    columns: Sequence[str]
     _: KW_ONLY
     tag: str | None = None
     only: tuple[str, str] | None = None
@@ -53,8 +58,6 @@ class Check:
 class GroupCheck(Check):
     """A test whose failures are combinations of ``columns`` among the counted rows."""
 
-    columns: Sequence[str]
-
     # A combination fails when it occurs at least this often.
     min_occurrences = 1
 
@@ -66,33 +69,29 @@ class GroupCheck(Check):
 class NotNull(Check):
     """Fails once per row with a null in any of the columns."""
 
-    columns: Sequence[str]
-
     def breaks(self) -> Column:
         return reduce(or_, map(F.isnull, self.columns))
 
 
 @dataclass(frozen=True)
 class Between(Check):
-    """Fails once per row whose value is outside the inclusive limits."""
+    """Fails once per row whose first column is outside the inclusive limits."""
 
-    column: str
     low: int | float | None = None
     high: int | float | None = None
 
     def breaks(self) -> Column:
-        return _outside(F.col(self.column), self.low, self.high)
+        return _outside(F.col(self.columns[0]), self.low, self.high)
 
 
 @dataclass(frozen=True)
 class InSet(Check):
-    """Fails once per row whose value is not null and not listed."""
+    """Fails once per row whose first column is not null and not listed."""
 
-    column: str
     values: Sequence[str]
 
     def breaks(self) -> Column:
-        return F.isnotnull(self.column) & ~F.col(self.column).isin(list(self.values))
+        return _unlisted(self.columns[0], self.values)
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,7 @@ class AcceptedValues(GroupCheck):
     values: Sequence[str]
 
     def breaks(self) -> Column:
-        return InSet(self.name, self.columns[0], self.values).breaks()
+        return _unlisted(self.columns[0], self.values)
 
 
 @dataclass(frozen=True)
@@ -132,10 +131,8 @@ class RowCount(Check):
 class NoMonthGaps(Check):
     """Fails once unless there is exactly one row per month from the first to the last."""
 
-    column: str
-
     def failures(self) -> Column:
-        spanned = months_spanned(F.when(self.counted(), F.col(self.column)))
+        spanned = months_spanned(F.when(self.counted(), F.col(self.columns[0])))
         return F.coalesce(super().failures() != spanned, F.lit(False)).cast("long")
 
 
@@ -143,6 +140,11 @@ def without_tags(checks: Sequence[Check], tags: Collection[str]) -> list[Check]:
     return [check for check in checks if check.tag not in tags]
 
 
+def columns_read(checks: Sequence[Check]) -> list[str]:
+    tested = {column for check in checks for column in check.columns}
+    return sorted(tested | {check.only[0] for check in checks if check.only})
+
+
 def _failing_groups(table: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
     """One row per failing combination of any of the tests, all found in one aggregation."""
     combinations = (

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate, literal_table
 from kennelworks.storage import materialize
 
@@ -48,7 +49,8 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def duplicate_summary(table: DataFrame, key: str) -> DataFrame:
     """One row: the table's size, its surplus equal rows, and its surplus rows with an equal ``key``."""
-    per_key = aggregate(frequencies(table, table.columns), [key], copies="sum(row_count)", variants="count(*)")
+    records = frequencies(table.select(key, fingerprint(table.columns).alias("record")), [key, "record"])
+    per_key = aggregate(records, [key], copies="sum(row_count)", variants="count(*)")
     return aggregate(
         per_key, row_count="sum(copies)", duplicate_rows="sum(copies - variants)", repeated_ids="sum(copies - 1)"
     ).fillna(0)

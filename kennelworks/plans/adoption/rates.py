@@ -20,8 +20,8 @@ def december_adoption_uplift(spark: SparkSession, source: Source) -> DataFrame:
     One row per year in which all three months have outcomes. ``december_share`` and ``neighbour_share``
     relate the adoptions to all outcomes, which tells a real holiday effect from a busier shelter.
     """
-    uplift = metrics.seasonal_uplift(Shelter.at(spark, source).silver(OUTCOMES), ADOPTION, month=12)
-    return uplift.withColumnsRenamed(
+    outcomes = Shelter.at(spark, source).silver(OUTCOMES, reads=["outcome_date", "outcome_type"])
+    return metrics.seasonal_uplift(outcomes, ADOPTION, month=12).withColumnsRenamed(
         {"before": "november", "during": "december", "after": "january", "share": "december_share"}
     )
 

@@ -102,15 +102,19 @@ def _lookalikes(names: DataFrame) -> DataFrame:
 
 def _given_to_same_animals(records: DataFrame) -> DataFrame:
     """Links from each ``name`` to the ``other`` that its animals mostly have on their other records."""
-    named = records.where(~cleaned_breed(F.col("breed")).contains("/") & F.isnotnull("animal_id"))
-    named = named.select("animal_id", F.lower(_tidy_name(F.col("breed"))).alias("name"))
-    counted = aggregate(named, ["animal_id", "name"], records="count(*)")
-    animals = aggregate(counted, ["animal_id"], names="count(*)", records="sum(records)", a="min(name)", b="max(name)")
-    # An id with three names or more is shared by several animals and says nothing about any one name.
-    witnesses = animals.where("names <= 2 AND records > 1")
-    pairs = witnesses.selectExpr("inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b)))) AS (name, other)")
+    single_breeds = records.where(~cleaned_breed(F.col("breed")).contains("/") & F.isnotnull("animal_id"))
+    animals = aggregate(
+        frequencies(single_breeds, ["animal_id", "breed"]),
+        ["animal_id"],
+        breeds="count(*)", records="sum(row_count)", a="min(breed)", b="max(breed)",
+    )
+    # An id with three breeds or more is shared by several animals and says nothing about any one name.
+    typed = frequencies(animals.where("breeds <= 2 AND records > 1"), ["a", "b"])
+    pairs = typed.withColumns({end: F.lower(_tidy_name(F.col(end))) for end in ("a", "b")}).selectExpr(
+        "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b)))) AS (name, other)", "row_count"
+    )
     partners = aggregate(
-        aggregate(pairs, ["name", "other"], animals="count(*)"),
+        aggregate(pairs, ["name", "other"], animals="sum(row_count)"),
         ["name"],
         best="max(struct(animals, other))",
         confidence="max(animals) / sum(animals)",

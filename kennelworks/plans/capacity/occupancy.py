@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
+from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.functions.times import month_number, month_of, month_start, wall_clock
 from kennelworks.operators.cleaning import readable
 from kennelworks.operators.frames import aggregate, sum_by
@@ -51,7 +51,8 @@ def capacity_by_animal_type(spark: SparkSession, source: Source) -> DataFrame:
     """
     shelter = Shelter.at(spark, source)
     key = ["animal_type", "month"]
-    events = monthly_events(shelter.silver(INTAKES), shelter.silver(OUTCOMES), ["animal_type"])
+    intakes, outcomes = (shelter.silver(dataset, reads=["animal_type", dataset.date_column]) for dataset in DATASETS)
+    events = monthly_events(intakes, outcomes, ["animal_type"])
     counts = materialize(sum_events(events, key)).where("month IS NOT NULL")
 
     calendar = counts.select(F.sequence(month_number(F.min("month")), month_number(F.max("month")))).scalar()

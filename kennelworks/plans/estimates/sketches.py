@@ -103,9 +103,9 @@ def approx_distinct_animals(spark: SparkSession, source: Source, warehouse: Ware
     Distinct counts of months do not add up, since animals come back, but their sketches can be merged.
     So years and the total come from ``monthly_animal_sketches`` without reading the intakes again.
     """
-    intakes = Shelter.at(spark, source).silver(INTAKES).where("animal_id IS NOT NULL AND intake_date IS NOT NULL")
+    intakes = Shelter.at(spark, source).silver(INTAKES, reads=["animal_id", "intake_date"])
     monthly = aggregate(
-        intakes,
+        intakes.where("animal_id IS NOT NULL AND intake_date IS NOT NULL"),
         [month_of("intake_date").alias("month")],
         intakes="count(*)",
         animals=_distinct_sketch("animal_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.operators.cleaning import clean_with_repeats, readable
+from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import changed_rows, lookup
 from kennelworks.operators.metrics import flow_of, monthly_events, sum_events
@@ -68,7 +69,8 @@ def capacity_restatement(spark: SparkSession, source: Source, warehouse: Warehou
     def distinct_rows(dataset: Dataset) -> DataFrame:
         old = readable(shelter.raw(dataset), dataset, [F.lit(False).alias("added")])
         new = readable(shelter.feed(dataset), dataset, [F.lit(True).alias("added")])
-        return aggregate(old.union(new), dataset.copied_columns + dataset.date_columns, added="every(added)")
+        row = [fingerprint(dataset.identity_columns).alias("row"), dataset.date_column]
+        return aggregate(old.union(new), row, added="every(added)")
 
     events = monthly_events(distinct_rows(INTAKES), distinct_rows(OUTCOMES), ["added"])
     counts = materialize(sum_events(events, ["month", "added", F.col("intakes").alias("kind")]))

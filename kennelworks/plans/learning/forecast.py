@@ -52,7 +52,7 @@ def monthly_intake_forecast(spark: SparkSession, source: Source, cutoff: datetim
     ``forecast``, so ``actual`` is a fair test of it; for months still to come it is 0.
     """
     first_month = month_number(F.lit(cutoff))
-    intakes = dogs_and_cats(Shelter.at(spark, source).silver(INTAKES))
+    intakes = dogs_and_cats(Shelter.at(spark, source).silver(INTAKES, reads=["animal_type", "intake_date"]))
     placed = intakes.withColumn("ahead", month_number("intake_date") - first_month)
     key = ["animal_type", "ahead"]
     counts = aggregate(placed.where(F.col("ahead").between(-12 * YEARS_OF_HISTORY, 11)), key, actual="count(*)")

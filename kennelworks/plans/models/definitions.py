@@ -46,7 +46,7 @@ def _not_null(*columns: str) -> list[Check]:
 
 
 def _at_least(column: str, low: int) -> Check:
-    return Between(f"{column}_min", column, low=low)
+    return Between(f"{column}_min", [column], low=low)
 
 
 def _silver_model(dataset: Dataset) -> Model:
@@ -55,11 +55,11 @@ def _silver_model(dataset: Dataset) -> Model:
         inputs=[dataset.bronze_table],
         build=partial(clean, dataset=dataset),
         checks=[
-            RowCount("row_count", *FULL_LOAD_ROWS, tag=FULL_DATA),
+            RowCount("row_count", [], *FULL_LOAD_ROWS, tag=FULL_DATA),
             *_not_null("animal_id"),
             AcceptedValues("type_accepted", [dataset.type_column], dataset.listed_types),
             _at_least("age_in_days", 0),
-            InSet("age_group_in_set", "age_group", LIFE_STAGES),
+            InSet("age_group_in_set", ["age_group"], LIFE_STAGES),
         ],
         side_tables={dataset.rejected_table: partial(rejected, dataset=dataset)},
     )
@@ -85,7 +85,7 @@ ADOPTION_METRICS = Model(
     build=lambda stays: metrics.adoption_metrics(metrics.adoption_totals(stays)),
     checks=[
         _at_least("total_stays", metrics.MIN_SEGMENT_STAYS),
-        Between("adoption_rate_range", "adoption_rate", 0, 1),
+        Between("adoption_rate_range", ["adoption_rate"], 0, 1),
     ],
 )
 
@@ -106,7 +106,7 @@ CAPACITY_TRENDS = Model(
         _at_least("intakes", 0),
         _at_least("outcomes", 0),
         Unique("month_unique", ["month"], skip_nulls=True),
-        NoMonthGaps("no_month_gaps", "month"),
+        NoMonthGaps("no_month_gaps", ["month"]),
     ],
 )
 

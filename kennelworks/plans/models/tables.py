@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES
 from kennelworks.operators.metrics import long_stays
-from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, LONG_STAYS, MODELS, SILVER, STAYS
+from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, GOLD, LONG_STAYS, SILVER, STAYS
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
@@ -82,26 +82,20 @@ def gold_capacity_trends(spark: SparkSession, source: Source, warehouse: Warehou
     care. Undated intakes and undated outcomes each get a row with a null month.
     """
     shelter = Shelter.at(spark, source)
-    return CAPACITY_TRENDS.store(warehouse or Warehouse(spark), shelter.silver(INTAKES), shelter.silver(OUTCOMES))
-
-
-def model_rows(shelter: Shelter, name: str) -> DataFrame:
-    """The rows of the named model: as built if the shelter has it, else derived when they are read."""
-    if shelter.is_built(name):
-        return shelter.built.read(name)
-    for dataset in DATASETS:
-        if name == dataset.silver_table:
-            return shelter.silver(dataset)
-    if name == STAYS.name:
-        return shelter.stays()
-    model = MODELS[name]
-    return model.build(*(model_rows(shelter, table) for table in model.inputs))
+    events = (shelter.silver(dataset, reads=[dataset.date_column]) for dataset in DATASETS)
+    return CAPACITY_TRENDS.store(warehouse or Warehouse(spark), *events)
 
 
 def register_models(shelter: Shelter) -> None:
-    """Make all six models readable by name in SQL."""
-    for name in MODELS:
-        model_rows(shelter, name).createOrReplaceTempView(name)
+    """Make all six models readable by name in SQL. One that is not built is derived when it is read."""
+    tables = {dataset.silver_table: shelter.silver(dataset) for dataset in DATASETS} | {STAYS.name: shelter.stays()}
+    for model in GOLD:
+        if shelter.is_built(model.name):
+            tables[model.name] = shelter.built.read(model.name)
+        else:
+            tables[model.name] = model.build(*(tables[name] for name in model.inputs))
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
 
 
 def run_sql(shelter: Shelter, sql: str, limit: int) -> DataFrame:

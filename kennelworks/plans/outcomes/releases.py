@@ -24,7 +24,8 @@ def live_release_rate(spark: SparkSession, source: Source) -> DataFrame:
     One row per type and month with a live outcome or a loss; other and unlisted outcomes do not
     count. The trailing rate covers that month and the eleven before, which evens out the seasons.
     """
-    outcomes = dogs_and_cats(Shelter.at(spark, source).silver(OUTCOMES)).where("outcome_date IS NOT NULL")
+    outcomes = Shelter.at(spark, source).silver(OUTCOMES, reads=["animal_type", "outcome_date", "outcome_type"])
+    outcomes = dogs_and_cats(outcomes).where("outcome_date IS NOT NULL")
     ending = F.col("outcome_type")
     months = aggregate(
         outcomes.where(ending.isin(*LIVE_OUTCOMES, *LOSSES)).withColumn("alive", ending.isin(*LIVE_OUTCOMES)),

@@ -11,6 +11,7 @@ from kennelworks.datasets import COMPANION_TYPES, DATASETS, OUTCOMES, Dataset
 from kennelworks.functions.ages import age_in_days, age_status, life_stage
 from kennelworks.functions.times import date_part
 from kennelworks.operators.cleaning import flag_unreadable, rejected
+from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate, named_values, union_all
 from kennelworks.operators.metrics import dogs_and_cats
 from kennelworks.operators.profiles import frequencies
@@ -44,13 +45,12 @@ def layer_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
     shelter = Shelter.at(spark, source)
 
     def ledger(dataset: Dataset) -> DataFrame:
-        records = flag_unreadable(frequencies(shelter.raw(dataset), dataset.raw_columns), dataset)
-        dates = [date_part(F.col(text)).alias(date) for text, date in dataset.time_columns]
-        cleaned_rows = aggregate(
-            records, ["unreadable", *dataset.copied_columns, *dates], copies="sum(row_count)", variants="count(*)"
-        )
+        raw = flag_unreadable(shelter.raw(dataset), dataset).withColumn("as_raw", fingerprint(dataset.raw_columns))
+        dated = raw.withColumns({date: date_part(F.col(text)) for text, date in dataset.time_columns})
+        marked = dated.withColumn("as_cleaned", fingerprint(dataset.identity_columns))
+        records = frequencies(marked, ["unreadable", "as_cleaned", "as_raw"])
         return aggregate(
-            cleaned_rows,
+            aggregate(records, ["unreadable", "as_cleaned"], copies="sum(row_count)", variants="count(*)"),
             raw_rows="sum(copies)",
             rejected="sum(copies) FILTER (WHERE unreadable)",
             exact_duplicates="sum(copies - variants) FILTER (WHERE NOT unreadable)",
@@ -72,16 +72,15 @@ def silver_validation_report(spark: SparkSession, source: Source) -> DataFrame:
     lacks_stage = F.col("animal_type").isin(*COMPANION_TYPES) & F.isnull("age_group")
 
     def report(dataset: Dataset) -> DataFrame:
-        columns = dataset.silver_columns
         measures = {
-            "rows": F.sum("row_count"),
-            "duplicate_rows": F.expr("sum(row_count - 1)"),
-            "dog_cat_without_age_group": F.sum(F.when(lacks_stage, F.col("row_count"))),
-            **{f"non_null:{name}": F.expr(f"sum(nvl2({name}, row_count, 0))") for name in columns},
+            "rows": F.count("*"),
+            "duplicate_rows": F.count("*") - F.count_distinct(fingerprint(dataset.silver_columns)),
+            "dog_cat_without_age_group": F.count_if(lacks_stage),
+            **{f"non_null:{name}": F.count(name) for name in dataset.silver_columns},
         }
-        return named_values(frequencies(shelter.silver(dataset), columns), measures, "measure", "amount")
+        return named_values(shelter.silver(dataset), measures, "measure", "amount")
 
-    return per_silver_model(report).fillna(0)
+    return per_silver_model(report)
 
 
 def age_text_to_days(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,10 +102,13 @@ def age_group_crosstab(spark: SparkSession, source: Source) -> DataFrame:
     without an age or a stage are left out.
     """
     shelter = Shelter.at(spark, source)
-    ages = per_silver_model(
-        lambda dataset: shelter.silver(dataset).select(F.col(dataset.age_column).alias("age_text"), "age_group")
-    )
-    return frequencies(ages.dropna(), ages.columns)
+
+    def counts(dataset: Dataset) -> DataFrame:
+        columns = [dataset.age_column, "age_group"]
+        counted = frequencies(shelter.silver(dataset, reads=columns), columns)
+        return counted.withColumnRenamed(dataset.age_column, "age_text")
+
+    return per_silver_model(counts).dropna()
 
 
 def age_versus_birth_date(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +25,10 @@ SPECS_TABLE = "check_specs"
 SPEC_COLUMNS = ("check_id", "target_table", "kind", "column_names", "allowed", "bounds", "only_animal_type", "tag")
 
 
+def _run_on_silver(shelter: Shelter, dataset: Dataset, tests: Sequence[checks.Check]) -> DataFrame:
+    return checks.run_checks(shelter.silver(dataset, reads=checks.columns_read(tests)), tests)
+
+
 def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[str] = ()) -> DataFrame:
     """Run the tests of the two cleaned tables: size, ids, listed types, ages and life stages.
 
@@ -34,7 +38,7 @@ def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[
     shelter = Shelter.at(spark, source)
 
     def results(dataset: Dataset) -> DataFrame:
-        return checks.run_checks(shelter.silver(dataset), checks.without_tags(SILVER[dataset].checks, exclude_tags))
+        return _run_on_silver(shelter, dataset, checks.without_tags(SILVER[dataset].checks, exclude_tags))
 
     return per_silver_model(results)
 
@@ -98,7 +102,7 @@ def _declared_check(spec: Row, column_types: Mapping[str, str]) -> checks.Check
     low, high = (spec.bounds.low, spec.bounds.high) if spec.bounds else (None, None)
     match spec.kind, types:
         case "row_count", _:
-            return checks.RowCount(name, low, high, only=only)
+            return checks.RowCount(name, [], low, high, only=only)
         case "not_null", [_, *_] if all(types):
             return checks.NotNull(name, columns, only=only)
         case "unique", [_, *_] if all(types):
@@ -107,7 +111,7 @@ def _declared_check(spec: Row, column_types: Mapping[str, str]) -> checks.Check
             allowed = [value for value in spec.allowed or () if value is not None]
             return checks.AcceptedValues(name, columns[:1], allowed, only=only)
         case "between", ["int", *_]:
-            return checks.Between(name, columns[0], low, high, only=only)
+            return checks.Between(name, columns[:1], low, high, only=only)
     return None
 
 
@@ -117,21 +121,22 @@ def declared_checks(spark: SparkSession, source: Source, exclude_tags: Collectio
     Each is 'passed' or 'failed', 'skipped' for its tag, or 'invalid' if it cannot be run as written.
     """
     shelter = Shelter.at(spark, source)
-    tables = {dataset.name: shelter.silver(dataset) for dataset in DATASETS}
+    types = {dataset.name: dict(shelter.cleaned(dataset).dtypes) for dataset in DATASETS}
     runnable: dict[str, list[checks.Check]] = {}
     not_run = []
     for spec in settings_rows(shelter.table(SPECS_TABLE, SPEC_COLUMNS), SPECS_TABLE):
         if spec.tag in exclude_tags:
             not_run.append((spec.check_id, "skipped", None))
-        elif spec.target_table in tables and (check := _declared_check(spec, dict(tables[spec.target_table].dtypes))):
+        elif spec.target_table in types and (check := _declared_check(spec, types[spec.target_table])):
             runnable.setdefault(spec.target_table, []).append(check)
         else:
             not_run.append((spec.check_id, "invalid", None))
 
     measured = (
-        checks.run_checks(tables[target], tests).selectExpr(
+        _run_on_silver(shelter, dataset, runnable[dataset.name]).selectExpr(
             "bigint(test_name) AS check_id", "IF(passed, 'passed', 'failed') AS status", "failures"
         )
-        for target, tests in runnable.items()
+        for dataset in DATASETS
+        if dataset.name in runnable
     )
     return union_all([literal_table(spark, not_run, "check_id bigint, status string, failures bigint"), *measured])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennelworks.datasets import INTAKES, OUTCOMES
+from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES
 from kennelworks.operators.frames import aggregate, sum_by
 from kennelworks.operators.pairing import timelines, visit_days
 from kennelworks.shelter import Shelter, Source
@@ -12,7 +12,8 @@ from kennelworks.shelter import Shelter, Source
 
 def _counted_timelines(shelter: Shelter) -> DataFrame:
     """Timelines whose daily counts are of distinct cleaned rows."""
-    return timelines(visit_days(shelter.silver(INTAKES), shelter.silver(OUTCOMES)))
+    intakes, outcomes = (shelter.silver(dataset, reads=["animal_id", dataset.date_column]) for dataset in DATASETS)
+    return timelines(visit_days(intakes, outcomes))
 
 
 def count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,8 +23,8 @@ def count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     one that came before the records begin. Larger ones point to lost or doubled records.
     """
     shelter = Shelter.at(spark, source)
-    arriving = shelter.silver(INTAKES).selectExpr("animal_id", "1 AS intakes", "0 AS outcomes")
-    leaving = shelter.silver(OUTCOMES).selectExpr("animal_id", "0 AS intakes", "1 AS outcomes")
+    arriving = shelter.silver(INTAKES, reads=["animal_id"]).selectExpr("animal_id", "1 AS intakes", "0 AS outcomes")
+    leaving = shelter.silver(OUTCOMES, reads=["animal_id"]).selectExpr("animal_id", "0 AS intakes", "1 AS outcomes")
     animals = sum_by([arriving, leaving], ["animal_id"]).where("animal_id IS NOT NULL")
     differences = aggregate(
         animals.selectExpr("*", "intakes - outcomes AS difference"),

@@ -29,9 +29,9 @@ def event_sequence(spark: SparkSession, source: Source) -> DataFrame:
     shelter = Shelter.at(spark, source)
 
     def events(dataset: Dataset) -> DataFrame:
-        return shelter.silver(dataset).where("animal_id IS NOT NULL").selectExpr(
-            "animal_id", f"{dataset.date_column} AS event_date", f"{dataset.type_column} AS event_type"
-        )
+        columns = ["animal_id", dataset.date_column, dataset.type_column]
+        rows = shelter.silver(dataset, reads=columns).select(columns).where("animal_id IS NOT NULL")
+        return rows.toDF("animal_id", "event_date", "event_type")
 
     # The id leads the key because Spark sorts fastest by a first column that tells rows apart.
     numbered = sequence_events(per_dataset(events), ["animal_id", "dataset"], "event_date", "event_type")

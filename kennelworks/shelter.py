@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.operators.cleaning import clean, clean_with_repeats
+from kennelworks.operators.fingerprints import drop_repeats
 from kennelworks.operators.frames import labelled_union
 from kennelworks.operators.pairing import completed_stays, visit_days
 from kennelworks.sources.tables import read_table
@@ -51,11 +52,13 @@ class Shelter:
         """All records received since the raw table was cut, with their id and time of receipt."""
         return self.table(dataset.feed_table, list(dataset.feed_types))
 
-    def silver(self, dataset: Dataset) -> DataFrame:
-        """The distinct cleaned rows."""
+    def silver(self, dataset: Dataset, reads: Sequence[str] | None = None) -> DataFrame:
+        """The distinct cleaned rows. A job that says which few columns it ``reads`` shuffles no others."""
         if self.is_built(dataset.silver_table):
             return self.built.read(dataset.silver_table).select(*dataset.silver_columns)
-        return clean(self.raw(dataset), dataset)
+        if reads is None:
+            return clean(self.raw(dataset), dataset)
+        return drop_repeats(self.cleaned(dataset), dataset.identity_columns, reads)
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """The cleaned rows, perhaps with repeats: one shuffle cheaper, for work that ignores them."""

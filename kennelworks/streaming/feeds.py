@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
 from kennelworks.functions.ages import age_in_days
 from kennelworks.functions.times import wall_clock
-from kennelworks.operators.cleaning import clean, flag_unreadable, readable, rejected
+from kennelworks.operators.cleaning import flag_unreadable, readable, rejected, standardize
+from kennelworks.operators.fingerprints import drop_repeats, fingerprint
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.metrics import monthly_events, sum_events, with_net_change
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS
@@ -35,10 +36,11 @@ def stream_silver_outcomes(
     """
     tables = (warehouse or Warehouse(spark)).section("live-outcomes")
     feed = stream_feed(Shelter.at(spark, source), OUTCOMES, pace)
+    unseen = drop_repeats(readable(feed, OUTCOMES), OUTCOMES.identity_columns)
     run_streams(
         tables,
         pace,
-        append_to(tables, OUTCOMES.silver_table, clean(feed, OUTCOMES)),
+        append_to(tables, OUTCOMES.silver_table, standardize(unseen, OUTCOMES)),
         append_to(tables, OUTCOMES.rejected_table, rejected(feed, OUTCOMES)),
     )
     return tables.read(OUTCOMES.silver_table)
@@ -55,9 +57,8 @@ def stream_capacity_trends(
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-capacity")
 
     def fingerprinted(dataset: Dataset) -> DataFrame:
-        # Only the count matters, so the state holds a digest of each row instead of its texts.
         rows = readable(stream_feed(shelter, dataset, pace), dataset)
-        return rows.withColumn("fingerprint", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+        return rows.withColumn("fingerprint", fingerprint(dataset.identity_columns))
 
     def publish(months: DataFrame, _: str) -> None:
         tables.replace(CAPACITY_TRENDS.name, with_net_change(months))

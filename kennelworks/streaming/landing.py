@@ -14,6 +14,7 @@ from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.sources.csv_files import malformed_records, record_values, spread_files
 from kennelworks.sources.tables import stream_table
+from kennelworks.storage import materialize
 from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from kennelworks.warehouse import Warehouse
 
@@ -21,11 +22,12 @@ LOG_TABLE = "load_log"
 MALFORMED_TABLE = "malformed_records"
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
+_ABOUT_FILE = ("file_id", "source_name", "dataset")
 
 
 def _log_entries(rows: DataFrame, loaded: int = 0, rejected: int = 0, nulls: str = "0") -> DataFrame:
     return rows.selectExpr(
-        "file_id", f"{loaded} AS loaded_records", f"{rejected} AS rejected_records", f"{nulls} AS null_fields"
+        *_ABOUT_FILE, f"{loaded} AS loaded_records", f"{rejected} AS rejected_records", f"{nulls} AS null_fields"
     )
 
 
@@ -34,24 +36,24 @@ def land_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
 
     The log is counted from the rows as stored and is written last, so a logged file is fully loaded.
     """
-    listing = files.select("file_id", "source_name", "dataset")
+    listing = materialize(files.select(*_ABOUT_FILE))
 
     def load(source_name: str, dataset_name: str) -> DataFrame:
         dataset = _DATASETS[dataset_name]
         own = files.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset_name))
         rows = record_values(own, dataset.raw_columns, ["file_id"])
         stored = warehouse.section(source_name).append(dataset.bronze_table, rows, label)
-        return _log_entries(stored, loaded=1, nulls=" + ".join(f"int({name} IS NULL)" for name in dataset.raw_columns))
+        placed = stored.withColumns({"source_name": F.lit(source_name), "dataset": F.lit(dataset_name)})
+        return _log_entries(placed, loaded=1, nulls=" + ".join(f"int({name} IS NULL)" for name in dataset.raw_columns))
 
     def set_aside() -> DataFrame:
-        stored = warehouse.append(MALFORMED_TABLE, malformed_records(files, listing.columns), label)
+        stored = warehouse.append(MALFORMED_TABLE, malformed_records(files, _ABOUT_FILE), label)
         return _log_entries(stored, rejected=1)
 
     # One row per bronze table that this batch adds to.
     targets = listing.select("source_name", "dataset").distinct().collect()
     entries = run_together(warehouse.spark, [set_aside, *(partial(load, *target) for target in targets)])
-    counts = sum_by([*entries, _log_entries(listing)], ["file_id"])
-    warehouse.append(LOG_TABLE, listing.join(counts, "file_id"), label)
+    warehouse.append(LOG_TABLE, sum_by([*entries, _log_entries(listing)], _ABOUT_FILE), label)
 
 
 def stream_csv_landing(

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kennelworks.datasets import Dataset
 from kennelworks.functions.times import wall_clock
+from kennelworks.operators.frames import literal_table
 from kennelworks.shelter import Shelter
 from kennelworks.sources.tables import stream_table
 from kennelworks.warehouse import Warehouse
@@ -118,4 +119,4 @@ def run_streams(warehouse: Warehouse, pace: Pace, *sinks: Sink) -> None:
     for sink in sinks:
         if not warehouse.exists(sink.table):
             # No file has arrived yet; readers get an empty table rather than an error.
-            sink.handle(warehouse.spark.createDataFrame([], sink.rows.schema), "no-input")
+            sink.handle(literal_table(warehouse.spark, [], sink.rows.schema.toDDL()), "no-input")
