@@ -13,16 +13,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
+from kennelworks.datasets import DATASETS, INTAKES, Dataset
 from kennelworks.functions.breeds import BLACK_AND_TAN
 from kennelworks.functions.times import leading_date, month_of, months_spanned
-from kennelworks.operators.frames import aggregate, labelled_union, sum_by, union_all
+from kennelworks.operators.frames import aggregate, labelled_union, sum_by
 from kennelworks.operators.joins import lookup
-from kennelworks.operators.profiles import value_counts
+from kennelworks.operators.profiles import frequencies, value_counts
 from kennelworks.operators.sampling import sample_entities
 from kennelworks.plans.ingest.bronze import FIXTURE
 from kennelworks.session import run_together
-from kennelworks.shelter import Shelter, Source
+from kennelworks.shelter import Shelter, Source, per_dataset
 from kennelworks.sources.csv_files import read_written_csv, write_csv
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
@@ -63,20 +63,27 @@ def read_export(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     return read_written_csv(warehouse.spark, path, dataset.raw_columns)
 
 
-def _month_coverage(records: DataFrame) -> DataFrame:
-    months = records.select(month_of(leading_date(F.col("datetime"))).alias("month")).distinct()
+def count_export(warehouse: Warehouse) -> DataFrame:
+    """Read the written files once, and store their ``row_count`` per dataset, animal and month."""
+    month = month_of(leading_date(F.col("datetime"))).alias("month")
+    records = per_dataset(lambda dataset: read_export(warehouse, dataset).select("animal_id", month))
+    return materialize(frequencies(records, records.columns))
+
+
+def _month_coverage(counts: DataFrame) -> DataFrame:
+    months = counts.select("month").distinct()
     return months.agg(F.count("month").alias("actual"), F.zeroifnull(months_spanned("month")).alias("expected"))
 
 
-def verify_export(shelter: Shelter, warehouse: Warehouse, size: int = SAMPLE_ANIMALS) -> DataFrame:
-    """Check the written files: their number of animals, the forced ones, and their months."""
-    exported = {dataset: read_export(warehouse, dataset) for dataset in DATASETS}
+def verify_export(shelter: Shelter, counts: DataFrame, size: int) -> DataFrame:
+    """Check the counts of the written files: their number of animals, the forced ones, and their months."""
+    exported = {dataset: counts.where(F.col("dataset") == dataset.name) for dataset in DATASETS}
     present = exported[INTAKES].select("animal_id").dropna().distinct()
     forced = shelter.raw(INTAKES).where(_is_rare_breed()).select("animal_id").dropna().distinct()
     checks = {
         "size": aggregate(present, actual="count(*)", expected=f"{size}L"),
         "coverage": aggregate(forced.join(present, "animal_id", "left_anti"), actual="count(*)", expected="0"),
-        **{f"{dataset.event}_months": _month_coverage(records) for dataset, records in exported.items()},
+        **{f"{dataset.event}_months": _month_coverage(exported[dataset]) for dataset in DATASETS},
     }
     return labelled_union("check_name", checks).withColumn("passed", F.expr("actual = expected"))
 
@@ -96,13 +103,10 @@ def fixture_sample_export(
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     animals = export_sample(shelter, warehouse, size, seed)
-    warehouse.replace(CHECKS_TABLE, verify_export(shelter, warehouse, size))
-    rows = union_all([
-        animals.selectExpr("animal_id", "forced", "0 AS intake", "0 AS outcome"),
-        read_export(warehouse, INTAKES).selectExpr("animal_id", "false AS forced", "1 AS intake", "0 AS outcome"),
-        read_export(warehouse, OUTCOMES).selectExpr("animal_id", "false AS forced", "0 AS intake", "1 AS outcome"),
-    ])
-    return aggregate(rows, ["animal_id"], forced="any(forced)", intake_rows="sum(intake)", outcome_rows="sum(outcome)")
+    counts = count_export(warehouse)
+    warehouse.replace(CHECKS_TABLE, verify_export(shelter, counts, size))
+    rows = {f"{dataset.event}_rows": f"sum(IF(dataset = '{dataset.name}', row_count, 0))" for dataset in DATASETS}
+    return aggregate(animals.unionByName(counts, allowMissingColumns=True), ["animal_id"], forced="any(forced)", **rows)
 
 
 def fixture_sample_verify(
@@ -117,7 +121,7 @@ def fixture_sample_verify(
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(EXPORT):
         export_sample(shelter, warehouse, size, SAMPLE_SEED)
-    return verify_export(shelter, warehouse, size)
+    return verify_export(shelter, count_export(warehouse), size)
 
 
 def fixture_sample_bias(

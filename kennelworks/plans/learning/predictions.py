@@ -120,18 +120,19 @@ def _examples(stays: DataFrame, target: Target) -> DataFrame:
 
 def fit(stays: DataFrame, target: Target) -> PipelineModel:
     """Learn a target from described stays."""
-    examples = _examples(stays, target).persist()
+    examples = materialize(_examples(stays, target))
+    (total_stays,) = examples.agg(F.sum("stays")).first()
+    values = aggregate(examples.selectExpr("explode(traits) AS value", "stays"), ["value"], stays="sum(stays)")
+    common = [row.value for row in values.orderBy(F.desc("stays"), "value").take(TRAIT_VALUES)]
+    encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family=target.family, weightCol="stays", regParam=PRIOR_STAYS / total_stays, tol=1e-2
+    )
+    encoded = encoder.transform(examples).drop("traits").persist()
     try:
-        (total_stays,) = examples.agg(F.sum("stays")).first()
-        values = aggregate(examples.selectExpr("explode(traits) AS value", "stays"), ["value"], stays="sum(stays)")
-        common = [row.value for row in values.orderBy(F.desc("stays"), "value").take(TRAIT_VALUES)]
-        encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family=target.family, weightCol="stays", regParam=PRIOR_STAYS / total_stays, tol=1e-2
-        )
-        return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
+        return PipelineModel([encoder, regression.fit(encoded)])
     finally:
-        examples.unpersist()
+        encoded.unpersist()
 
 
 def _predict(model: PipelineModel, described: DataFrame) -> DataFrame:

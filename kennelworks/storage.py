@@ -44,12 +44,16 @@ class Location:
         self._files.createNewFile(self._path)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. A local session without one gets its own."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kennelworks-"))
     return spark.sparkContext.getCheckpointDir()

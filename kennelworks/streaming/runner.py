@@ -8,6 +8,7 @@ was cut short, so whatever handles batches must either label its writes or write
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,11 +22,9 @@ from kennelworks.functions.times import wall_clock
 from kennelworks.operators.frames import literal_table
 from kennelworks.shelter import Shelter
 from kennelworks.sources.tables import stream_table
+from kennelworks.storage import is_local
 from kennelworks.warehouse import Warehouse
 
-# The label under which a job stores the state that it starts from.
-START = "start"
-
 LATE_AFTER_HOURS = 72
 
 # A resend may come at any time, so de-duplication state never expires and must live off the heap.
@@ -34,6 +33,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -82,14 +82,19 @@ def append_to(warehouse: Warehouse, table: str, rows: DataFrame) -> Sink:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the user has not, just long enough for starting streams to take it over."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine would spend its time committing 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:

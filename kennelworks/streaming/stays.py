@@ -22,7 +22,7 @@ from kennelworks.plans.incremental.restatements import apply_stay_changes
 from kennelworks.plans.models.definitions import ADOPTION_METRICS, STAYS
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
-from kennelworks.streaming.runner import CATCH_UP, START, Pace, Sink, run_streams, stream_feed
+from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams, stream_feed
 from kennelworks.warehouse import Warehouse
 
 VISIT_DAYS_TABLE = "visit_days"
@@ -38,6 +38,7 @@ def _live_events(shelter: Shelter, pace: Pace) -> DataFrame:
 
 def _record_events(warehouse: Warehouse, events: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """Add a batch to the stored histories, and return its animals' stays before and after it."""
+    warehouse.compact_if_fragmented(VISIT_DAYS_TABLE)
     new = warehouse.append(VISIT_DAYS_TABLE, merge_days(events), label)
     if not warehouse.exists(VISIT_DAYS_TABLE, before=label):
         return completed_stays(new.limit(0)), completed_stays(new)
@@ -75,7 +76,7 @@ def stream_adoption_metrics(
     """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-adoption")
 
-    def publish(totals: DataFrame, label: str) -> None:
+    def publish(totals: DataFrame, label: str | None = None) -> None:
         tables.replace(ADOPTION_METRICS.name, adoption_metrics(tables.replace(TOTALS_TABLE, totals, label)), label)
 
     def revise(events: DataFrame, label: str) -> None:
@@ -84,7 +85,8 @@ def stream_adoption_metrics(
         totals = sum_by([tables.read(TOTALS_TABLE, before=label), taken_back, after], SEGMENT)
         publish(totals.where("total_stays > 0"), label)
 
-    publish(adoption_totals(completed_stays(tables.append(VISIT_DAYS_TABLE, shelter.visit_days(), START))), START)
+    if not tables.exists(ADOPTION_METRICS.name):
+        publish(adoption_totals(completed_stays(tables.replace(VISIT_DAYS_TABLE, shelter.visit_days()))))
     run_streams(tables, pace, Sink(ADOPTION_METRICS.name, _live_events(shelter, pace), revise))
     return tables.read(ADOPTION_METRICS.name)
 
@@ -124,6 +126,7 @@ def stream_long_stay_alerts(
     in_care = F.expr("animal_id IS NOT NULL AND intake_date IS NOT NULL AND (outcome_date >= intake_date) IS NOT TRUE")
 
     def revise(sightings: DataFrame, label: str) -> None:
+        tables.compact_if_fragmented(LAST_SEEN_TABLE)
         new = tables.append(LAST_SEEN_TABLE, _latest(sightings), label)
         seen = tables.read(LAST_SEEN_TABLE)
         touched = _latest(rows_touched_by(seen, new, ["animal_id"]))
@@ -137,10 +140,11 @@ def stream_long_stay_alerts(
         })
         tables.replace(ALERTS_TABLE, waiting.where(F.col("days_in_care") >= threshold), label)
 
-    never_received = F.lit(None).cast("timestamp_ntz")
-    history = _sightings(*(shelter.raw(dataset).withColumn("received_at", never_received) for dataset in DATASETS))
-    at_start = tables.append(LAST_SEEN_TABLE, _latest(history), START)
-    tables.replace(OPEN_VISITS_TABLE, at_start.where(in_care).select("animal_id", "intake_date"), START)
+    if not tables.exists(OPEN_VISITS_TABLE):
+        never = F.lit(None).cast("timestamp_ntz")
+        history = _sightings(*(shelter.raw(dataset).withColumn("received_at", never) for dataset in DATASETS))
+        at_start = tables.replace(LAST_SEEN_TABLE, _latest(history))
+        tables.replace(OPEN_VISITS_TABLE, at_start.where(in_care).select("animal_id", "intake_date"))
     live = _sightings(*(stream_feed(shelter, dataset, pace) for dataset in DATASETS))
     run_streams(tables, pace, Sink(ALERTS_TABLE, live, revise))
     return tables.read(ALERTS_TABLE)

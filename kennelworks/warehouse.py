@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from os import PathLike
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -31,8 +31,8 @@ from kennelworks.storage import Location, MissingInputError, scratch_path
 
 logger = logging.getLogger(__name__)
 
-# Every read has to apply the upserts since the table was last written whole, so they are limited.
-MAX_PENDING_UPSERTS = 16
+# A table that is read after every change is rewritten once it is spread over this many folders.
+MAX_FOLDERS = 32
 
 _FOLDER_NAME = re.compile(r"([0-9]{8})-(replace|compact|append|upsert)(?:-(.+))?")
 _SECTION = "section-"
@@ -103,7 +103,9 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        if self._pending_upserts(table):
+        last = next(self._finished_writes(table), None)
+        if last and last.mode == "upsert":
+            # Reading applies upserts to all other rows, which must therefore be older.
             self.compact(table)
         return self._scan([self._store(table, "append", label, rows)])
 
@@ -118,8 +120,7 @@ class Warehouse:
         if not self.exists(table):
             self._store(table, "append", label, rows.where("NOT _deleted").drop("_deleted"))
             return
-        if self._pending_upserts(table) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
+        self.compact_if_fragmented(table)
         numbered = rows.withColumn("_write", F.lit(self._next_number(table)))
         self._store(table, "upsert", label, _with_metadata(numbered, key, {_KEY_MARK: True}))
 
@@ -127,6 +128,10 @@ class Warehouse:
         """Fold the table's appends and upserts into one folder, which is faster to read."""
         return self._scan([self._store(table, "compact", None, self.read(table))])
 
+    def compact_if_fragmented(self, table: str) -> None:
+        if len(self._live_writes(table)) >= MAX_FOLDERS:
+            self.compact(table)
+
     def publish(self, name: str, fill: Callable[[str], None]) -> str:
         """Replace something other than a table, such as an export: ``fill`` writes a new folder."""
         return self._write(name, "replace", None, fill).path
@@ -138,20 +143,16 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """The folders, in all sections too, that no job will need again once current readers are done.
 
-        A table's version before the current one is kept for a replayed batch to read, and so is
-        every labelled folder, since it is the record that its batch is done.
+        A table's last labelled write may be replayed, so it is kept, with the table as it was before.
         """
         folders = []
         for name in Location(self.spark, self.root).names():
             if name.startswith(_SECTION):
                 folders += self.section(unquote(name.removeprefix(_SECTION))).superseded()
-                continue
-            writes = self._writes(name)
-            versions = [write for write in writes if write.is_whole_table and self._is_finished(write)]
-            kept_from = versions[-2].number if versions[1:] else 0
-            rebuilt_at = max((write.number for write in versions if write.is_rebuild), default=0)
-            old = (write for write in writes if write.number < kept_from)
-            folders += [write.path for write in old if write.label is None or write.number < rebuilt_at]
+            elif self.exists(name):
+                last_label = next((write.label for write in self._finished_writes(name) if write.label), None)
+                oldest_needed, *_ = self._live_writes(name, before=last_label) or [self._labelled(name, last_label)]
+                folders += [write.path for write in self._writes(name) if write.number < oldest_needed.number]
         return folders
 
     def _store(self, table: str, mode: str, label: str | None, rows: DataFrame) -> _Write:
@@ -183,6 +184,10 @@ class Warehouse:
     def _next_number(self, table: str) -> int:
         return 1 + max((write.number for write in self._writes(table)), default=0)
 
+    def _finished_writes(self, table: str) -> Iterator[_Write]:
+        """The finished writes, newest first. Their markers are looked up only as far as the caller goes."""
+        return filter(self._is_finished, reversed(self._writes(table)))
+
     def _is_finished(self, write: _Write) -> bool:
         return Location(self.spark, write.path, _FINISHED).exists()
 
@@ -193,17 +198,12 @@ class Warehouse:
                 return None if write.is_rebuild else write
         return None
 
-    def _pending_upserts(self, table: str) -> int:
-        """The number of upserts at the table's end, which is the only place where they can be."""
-        newest_first = filter(self._is_finished, reversed(self._writes(table)))
-        return next((count for count, write in enumerate(newest_first) if write.mode != "upsert"), 0)
-
     def _live_writes(self, table: str, before: str | None = None) -> list[_Write]:
         """The finished writes that make up a table, from the last time it was written whole."""
         limit = self._labelled(table, before)
         live: list[_Write] = []
-        for write in reversed(self._writes(table)):
-            if (limit is None or write.number < limit.number) and self._is_finished(write):
+        for write in self._finished_writes(table):
+            if limit is None or write.number < limit.number:
                 live.insert(0, write)
                 if write.is_whole_table:
                     break

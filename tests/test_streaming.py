@@ -36,6 +36,11 @@ STOPS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr("kennelworks.warehouse.MAX_FOLDERS", 2)
+
+
 def run_in_pieces(spark, name, folder, warehouse):
     """Deliver the awkward feeds shuffled in three files, with a stop in the second batch."""
     tables = odd_tables()

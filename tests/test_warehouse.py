@@ -68,7 +68,7 @@ def test_upserts_replace_insert_and_delete_by_key(spark, warehouse, rows):
 
 
 def test_upserts_do_not_pile_up(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     for size in range(6):
         warehouse.upsert("kennels", rows(("a", size), (f"new {size}", 0)), ["id"])
     table = warehouse.read("kennels")
@@ -76,18 +76,23 @@ def test_upserts_do_not_pile_up(warehouse, rows, monkeypatch):
     assert_same_rows(table, [("a", 5), *((f"new {size}", 0) for size in range(6))])
 
 
-def test_superseded_folders_can_go_without_harm(warehouse, rows):
+def test_superseded_folders_can_go_without_harming_a_replay(warehouse, rows):
     section = warehouse.section("../north side")
+    section.append("visits", rows(("v", 1)), "may")
     section.replace("kennels", rows(("a", 1)))
     section.append("kennels", rows(("b", 2)), "may")
     section.compact("kennels")
+    section.append("kennels", rows(("c", 3)), "june")
     section.compact("kennels")
 
-    (folder,) = warehouse.superseded()
-    assert Path(folder).resolve().is_relative_to(warehouse.root) and folder.endswith("00000001-replace")
-    shutil.rmtree(folder)
-    section.append("kennels", rows(("b", 2)), "may")
-    assert_same_rows(section.read("kennels"), [("a", 1), ("b", 2)])
+    folders = warehouse.superseded()
+    assert [Path(folder).name for folder in folders] == ["00000001-replace", "00000002-append-may"]
+    for folder in folders:
+        assert Path(folder).resolve().is_relative_to(warehouse.root)
+        shutil.rmtree(folder)
+    section.append("kennels", rows(("c", 3)), "june")
+    assert_same_rows(section.read("kennels", before="june"), [("a", 1), ("b", 2)])
+    assert_same_rows(section.read("kennels"), [("a", 1), ("b", 2), ("c", 3)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
