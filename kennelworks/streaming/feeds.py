@@ -6,6 +6,9 @@ they arrive, and a watermark would drop late ones and let late resends through.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,12 @@ from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
 from kennelworks.functions.ages import age_in_days
 from kennelworks.functions.times import wall_clock
 from kennelworks.operators.cleaning import flag_unreadable, readable, rejected, standardize
-from kennelworks.operators.fingerprints import drop_repeats, fingerprint
-from kennelworks.operators.frames import aggregate
-from kennelworks.operators.metrics import monthly_events, sum_events, with_net_change
+from kennelworks.operators.fingerprints import fingerprint
+from kennelworks.operators.frames import aggregate, sum_by
+from kennelworks.operators.metrics import monthly_events, with_net_change
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS
 from kennelworks.shelter import Shelter, Source, per_dataset
-from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, append_to, is_late, run_streams, stream_feed
+from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, is_late, run_streams, stream_feed
 from kennelworks.warehouse import Warehouse
 
 WINDOWS_TABLE = "weekly_intakes"
@@ -26,6 +29,22 @@ TOO_LATE_TABLE = "too_late_intakes"
 QUALITY_TABLE = "feed_quality"
 
 
+def unseen(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch where it first occurs. Needs update mode.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregation merges the
+    copies in the map tasks, so a record that is resent without end overloads none.
+    """
+    # In a stream, the current time is that of the batch, also when the batch is replayed.
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return aggregate(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)").where("is_new").drop("is_new")
+
+
+def _plus_stored(counts: DataFrame, key: Sequence[str], warehouse: Warehouse, table: str) -> DataFrame:
+    stored = [warehouse.read(table).select(*counts.columns)] if warehouse.exists(table) else []
+    return sum_by([counts, *stored], key)
+
+
 def stream_silver_outcomes(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -36,12 +55,12 @@ def stream_silver_outcomes(
     """
     tables = (warehouse or Warehouse(spark)).section("live-outcomes")
     feed = stream_feed(Shelter.at(spark, source), OUTCOMES, pace)
-    unseen = drop_repeats(readable(feed, OUTCOMES), OUTCOMES.identity_columns)
+    cleaned = standardize(unseen(readable(feed, OUTCOMES)), OUTCOMES)
     run_streams(
         tables,
         pace,
-        append_to(tables, OUTCOMES.silver_table, standardize(unseen, OUTCOMES)),
-        append_to(tables, OUTCOMES.rejected_table, rejected(feed, OUTCOMES)),
+        Sink(OUTCOMES.silver_table, cleaned, partial(tables.append, OUTCOMES.silver_table)),
+        Sink(OUTCOMES.rejected_table, rejected(feed, OUTCOMES), partial(tables.append, OUTCOMES.rejected_table)),
     )
     return tables.read(OUTCOMES.silver_table)
 
@@ -55,23 +74,18 @@ def stream_capacity_trends(
     table in the section 'live-capacity' has one row per month and is replaced after every batch.
     """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-capacity")
+    table = CAPACITY_TRENDS.name
 
     def fingerprinted(dataset: Dataset) -> DataFrame:
         rows = readable(stream_feed(shelter, dataset, pace), dataset)
         return rows.withColumn("fingerprint", fingerprint(dataset.identity_columns))
 
-    def publish(months: DataFrame, _: str) -> None:
-        tables.replace(CAPACITY_TRENDS.name, with_net_change(months))
+    def count(events: DataFrame, label: str) -> None:
+        tables.replace(table, with_net_change(_plus_stored(events, ["month"], tables, table)), label)
 
     events = monthly_events(fingerprinted(INTAKES), fingerprinted(OUTCOMES), ["fingerprint"])
-    months = sum_events(events.where("month IS NOT NULL").dropDuplicates(), ["month"])
-    run_streams(tables, pace, Sink(CAPACITY_TRENDS.name, months, publish, "complete"))
-    return tables.read(CAPACITY_TRENDS.name)
-
-
-def _upsert_to(warehouse: Warehouse, table: str, totals: DataFrame, key: list[str]) -> Sink:
-    """A sink that stores the totals that each batch has changed."""
-    return Sink(table, totals, lambda changed, _: warehouse.upsert(table, changed, key), "update")
+    run_streams(tables, pace, Sink(table, unseen(events.where("month IS NOT NULL")).drop("fingerprint"), count))
+    return tables.read(table)
 
 
 def stream_weekly_intake_windows(
@@ -86,18 +100,20 @@ def stream_weekly_intake_windows(
     tables = (warehouse or Warehouse(spark)).section("live-weeks")
     feed = flag_unreadable(stream_feed(Shelter.at(spark, source), INTAKES, pace), INTAKES)
     usable = feed.where("NOT unreadable AND animal_id IS NOT NULL AND datetime IS NOT NULL").drop("unreadable")
-
     timely = usable.where(~is_late()).select("animal_type", "animal_id", wall_clock(F.col("datetime")).alias("time"))
-    week = F.window("time", "7 days", "1 day")
-    counts = aggregate(timely.dropDuplicates(), [week, "animal_type"], intakes="count(*)")
-    windows = counts.selectExpr(
-        "date(window.start) AS window_start", "date_sub(date(window.end), 1) AS window_end", "animal_type", "intakes"
-    )
+
+    def count(arrivals: DataFrame, label: str) -> None:
+        weeks = aggregate(arrivals, [F.window("time", "7 days", "1 day"), "animal_type"], intakes="count(*)")
+        dates = ("date(window.start) AS window_start", "date_sub(date(window.end), 1) AS window_end")
+        added = weeks.selectExpr(*dates, "animal_type", "intakes")
+        key = ["window_start", "window_end", "animal_type"]
+        tables.replace(WINDOWS_TABLE, _plus_stored(added, key, tables, WINDOWS_TABLE), label)
+
     run_streams(
         tables,
         pace,
-        _upsert_to(tables, WINDOWS_TABLE, windows, ["window_start", "animal_type"]),
-        append_to(tables, TOO_LATE_TABLE, usable.where(is_late())),
+        Sink(WINDOWS_TABLE, unseen(timely), count),
+        Sink(TOO_LATE_TABLE, usable.where(is_late()), partial(tables.append, TOO_LATE_TABLE)),
     )
     return tables.read(WINDOWS_TABLE)
 
@@ -111,6 +127,7 @@ def stream_feed_quality(
     negative age, or receipt over 72 hours after the event. The table is in the section 'live-quality'.
     """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-quality")
+    key = ["dataset", "received_date"]
 
     def findings(dataset: Dataset) -> DataFrame:
         return flag_unreadable(stream_feed(shelter, dataset, pace), dataset).select(
@@ -122,7 +139,9 @@ def stream_feed_quality(
             is_late().alias("late"),
         )
 
-    key = ["dataset", "received_date"]
+    def store(changed_days: DataFrame, label: str) -> None:
+        tables.upsert(QUALITY_TABLE, changed_days, key, label)
+
     faults = ("null_ids", "unlisted_types", "negative_ages", "late")
     days = aggregate(
         per_dataset(findings),
@@ -131,5 +150,5 @@ def stream_feed_quality(
         rejected="count_if(unreadable)",
         **{fault: f"count_if({fault} AND NOT unreadable)" for fault in faults},
     )
-    run_streams(tables, pace, _upsert_to(tables, QUALITY_TABLE, days, key))
+    run_streams(tables, pace, Sink(QUALITY_TABLE, days, store))
     return tables.read(QUALITY_TABLE)

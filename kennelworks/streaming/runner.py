@@ -2,7 +2,7 @@
 
 Each streaming job has a warehouse section to itself, which also holds its checkpoints. Started
 again on the same warehouse, it goes on after the last finished batch. Spark replays a batch that
-was cut short, so whatever handles batches must either label its writes or write absolute values.
+was cut short, and the batch's label keeps each of its writes from happening twice.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a further lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -49,12 +51,14 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Sink:
-    """A stream, and how each of its batches, given the batch's label, is brought into a table."""
+    """A stream, and how each of its batches is brought into a table.
+
+    ``handle`` takes the batch and its label. It must label all its writes and write ``table`` last.
+    """
 
     table: str
     rows: DataFrame
     handle: Callable[[DataFrame, str], object]
-    output_mode: str = "append"
 
 
 def stream_feed(shelter: Shelter, dataset: Dataset, pace: Pace) -> DataFrame:
@@ -66,19 +70,6 @@ def is_late() -> Column:
     return F.col("received_at") > wall_clock(F.col("datetime")) + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
-def append_to(warehouse: Warehouse, table: str, rows: DataFrame) -> Sink:
-    """A sink that adds every row of the stream to a table exactly once."""
-
-    def append(batch: DataFrame, label: str) -> None:
-        if warehouse.has_label(table, label):
-            # A replayed batch must still be computed, or Spark would not save the stream's state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            warehouse.append(table, batch, label)
-
-    return Sink(table, rows, append)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the user has not, just long enough for starting streams to take it over."""
@@ -98,10 +89,18 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
+    def handle_once(batch: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if warehouse.has_label(sink.table, label):
+            # A replayed batch must still be computed, or Spark would not save the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            sink.handle(batch, label)
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     return (
-        sink.rows.writeStream.outputMode(sink.output_mode)
-        .foreachBatch(lambda batch, number: sink.handle(batch, f"batch-{number}"))
+        sink.rows.writeStream.outputMode("update")
+        .foreachBatch(handle_once)
         .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.table))
         .trigger(**trigger)
         .start()

@@ -71,7 +71,9 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), files / f"part-{number:04d}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), files / ".arriving")
+    (files / ".arriving").rename(files / f"part-{number:04d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> Path:

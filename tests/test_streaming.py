@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -89,6 +91,28 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
     assert jobs()[name](spark, tmp_path).collect() == []
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, warehouse, tmp_path):
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not tables.has_label("silver_outcomes", label):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    tables = warehouse.section("live-outcomes")
+    write_tables(tmp_path, outcome_feed=[received(outcome("A1"), number, on=1) for number in range(500)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_silver_outcomes, spark, tmp_path, warehouse, Pace(poll_every="1 second"))
+        try:
+            wait_for("batch-0")
+            add_file(tmp_path, "outcome_feed", [received(outcome("A1"), 500, on=900), received(outcome("A2"), 501, on=2)])
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("animal_id"), [("A1",), ("A2",)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_an_alert_is_raised_as_time_passes_and_withdrawn_by_a_late_outcome(spark, warehouse, tmp_path):
     run = partial(stream_long_stay_alerts, spark, tmp_path, warehouse)
     write_tables(tmp_path, raw_intakes=[intake("A1", 1)], intake_feed=[received(intake("A2", 70), 1, on=70)])
