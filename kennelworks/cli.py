@@ -48,7 +48,7 @@ def _shelter(args: argparse.Namespace) -> Shelter:
 def _report(args: argparse.Namespace, rows: DataFrame) -> None:
     if args.save_as:
         rows = _warehouse(args).replace(args.save_as, rows)
-    rows.show(args.limit, truncate=60)
+    (rows.orderBy(*args.order_by) if args.order_by else rows).show(args.limit, truncate=60)
 
 
 def _option_value(text: str, default: object) -> object:
@@ -174,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--limit", type=int, default=20, help="how many rows to show (default: 20)")
     result = argparse.ArgumentParser(add_help=False, parents=[shown])
     result.add_argument("--save-as", metavar="TABLE", help="also store the whole result in the warehouse")
+    result.add_argument("--order-by", action="append", metavar="COLUMN", help="sort the rows that are shown")
     tested = argparse.ArgumentParser(add_help=False)
     tested.add_argument("--exclude-tag", action="append", default=[], metavar="TAG", help="such as full_data")
 

@@ -47,7 +47,8 @@ def breed_names(records: DataFrame) -> DataFrame:
     parents = F.split(F.regexp_replace("breed", f"(?i){BLACK_AND_TAN}", BLACK_AND_TAN_CLEANED), "/")
     typed = frequencies(records, ["animal_type", "breed"]).withColumn("parent", F.explode(parents))
     spellings = F.array_distinct(F.array(_tidy_name(F.col("parent")), _tidy_name(standard_breed(F.col("parent")))))
-    uses = aggregate(typed.withColumn("written", F.explode(spellings)), ["written", "animal_type"], rows="sum(row_count)")
+    written = typed.withColumn("written", F.explode(spellings))
+    uses = aggregate(written, ["written", "animal_type"], rows="sum(row_count)")
     names = aggregate(
         uses.where("written <> ''"),
         [F.lower("written").alias("name")],
@@ -124,7 +125,7 @@ def _given_to_same_animals(records: DataFrame) -> DataFrame:
 
 
 def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Propose alias rules for staff to review: one row per ``alias``, with the ``canonical`` name to give it.
+    """Propose alias rules for staff to confirm: one row per ``alias``, with the ``canonical`` name to give it.
 
     An abbreviation takes the full name; otherwise the rarer name takes the more common one.
     ``evidence`` tells how the two are related, and ``is_new`` that cleaning does not unify them yet.

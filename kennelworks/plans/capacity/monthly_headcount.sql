@@ -5,7 +5,8 @@ early_exits AS (
 ),
 counts AS (
     SELECT month,
-        (SELECT count(*) FROM ${animal_stays} WHERE intake_date <= night AND outcome_date > night) AS in_completed_stays,
+        (SELECT count(*) FROM ${animal_stays} WHERE intake_date <= night AND outcome_date > night)
+            AS in_completed_stays,
         (SELECT count(*) FROM ${open_visits} WHERE intake_date <= night) AS in_open_visits,
         (SELECT count(*) FROM early_exits WHERE outcome_date > night) AS from_before_records
     FROM (SELECT DISTINCT month, last_day(month) AS night FROM events)

@@ -18,8 +18,8 @@ from kennelworks.operators.metrics import SEGMENT
 from kennelworks.operators.profiles import cells
 from kennelworks.operators.ranking import number_rows, top_per_group
 from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, LONG_STAYS, Model
-from kennelworks.plans.models.tables import gold_adoption_metrics, gold_capacity_trends, gold_long_stay_animals
-from kennelworks.shelter import Source
+from kennelworks.plans.models.tables import build_missing
+from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
 # Below this many stays an adoption rate is too noisy to rank by.
@@ -30,17 +30,11 @@ FILTERS = ("animal_type", "outcome_type")
 # The values chosen in a filter. None stands for all of its choices, which never include null.
 Selection = Sequence[str] | None
 
-_BUILDERS = {
-    ADOPTION_METRICS.name: gold_adoption_metrics,
-    LONG_STAYS.name: gold_long_stay_animals,
-    CAPACITY_TRENDS.name: gold_capacity_trends,
-}
-
 
 def _gold_table(spark: SparkSession, source: Source, warehouse: Warehouse | None, model: Model) -> DataFrame:
     if warehouse is None:
         warehouse = Warehouse(spark)
-        _BUILDERS[model.name](spark, source, warehouse)
+        build_missing(Shelter.at(spark, source), warehouse, [model])
     return warehouse.read(model.name)
 
 
@@ -100,7 +94,8 @@ def long_stay_detail(
     intake date, so a page of the list is a range of positions.
     """
     stays = _selected(_gold_table(spark, source, warehouse, LONG_STAYS), animal_types, outcome_types)
-    return number_rows(stays, [F.desc("length_of_stay"), "animal_id", "intake_date"]).select("position", *stays.columns)
+    numbered = number_rows(stays, [F.desc("length_of_stay"), "animal_id", "intake_date"])
+    return numbered.select("position", *stays.columns).orderBy("position")
 
 
 def long_stay_histogram(

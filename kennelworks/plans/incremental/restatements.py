@@ -61,8 +61,8 @@ def capacity_restatement(spark: SparkSession, source: Source, warehouse: Warehou
     A resent record counts once and a corrected one as a further row. Each month is 'new', 'restated' or
     'unchanged'; a late record restates all later months too, through the running total.
 
-    One pass gives the figures with and without the feeds. Months are stored with their totals and not
-    as increments, so another run leaves the table as it is.
+    One pass gives the figures with and without the feeds. The months that differ from the stored table
+    are upserted into it, so another run leaves the table as it is.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
 
@@ -87,5 +87,6 @@ def capacity_restatement(spark: SparkSession, source: Source, warehouse: Warehou
 
     if not warehouse.exists(CAPACITY_TRENDS.name):
         warehouse.replace(CAPACITY_TRENDS.name, before)
-    warehouse.upsert(CAPACITY_TRENDS.name, report.where("status <> 'unchanged'").select(*after.columns), ["month"])
+    outdated = report.select(*after.columns).subtract(warehouse.read(CAPACITY_TRENDS.name))
+    warehouse.upsert(CAPACITY_TRENDS.name, outdated, ["month"])
     return report

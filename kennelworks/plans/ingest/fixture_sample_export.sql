@@ -1,4 +1,6 @@
-WITH forced AS (SELECT DISTINCT animal_id FROM raw_intakes WHERE animal_id IS NOT NULL AND contains(breed, 'Black/Tan')),
+WITH forced AS (
+    SELECT DISTINCT animal_id FROM raw_intakes WHERE animal_id IS NOT NULL AND contains(breed, 'Black/Tan')
+),
 candidates AS (SELECT animal_id FROM raw_intakes WHERE animal_id IS NOT NULL AND breed IS NOT NULL EXCEPT FROM forced),
 chosen AS (
     SELECT animal_id, true AS forced FROM forced

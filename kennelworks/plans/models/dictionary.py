@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import DATASETS
 from kennelworks.operators.frames import labelled_union, named_values
-from kennelworks.plans.models.builds import build_models
 from kennelworks.plans.models.definitions import MODELS
+from kennelworks.plans.models.tables import build_missing
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
@@ -32,6 +31,7 @@ MEANINGS = {
     "age_group": "The life stage of a dog or cat; in a stay, the one on arrival.",
     "date_of_birth": "The recorded birth date, often an estimate.",
     "intake_date": "The day of arrival.",
+    "load_month": "The delivery that brought the row; null if it came with the last full build.",
     "outcome_date": "The day of leaving.",
     "outcome_type": "How the animal left.",
     "outcome_subtype": "Detail on how it left, as typed.",
@@ -65,9 +65,8 @@ def _entries(table: DataFrame) -> DataFrame:
 def model_dictionary(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Describe every column of the stored models: its place, type and meaning, and how often it is filled.
 
-    The models are built first unless the warehouse has all of them.
+    One row per model and column. Models that the warehouse lacks are built first.
     """
-    shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-    if not all(map(warehouse.exists, MODELS)):
-        build_models({dataset: shelter.raw(dataset) for dataset in DATASETS}, warehouse)
+    warehouse = warehouse or Warehouse(spark)
+    build_missing(Shelter.at(spark, source), warehouse, MODELS.values())
     return labelled_union("model", {name: _entries(warehouse.read(name)) for name in MODELS})

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES
 from kennelworks.operators.metrics import long_stays
-from kennelworks.plans.models.definitions import ADOPTION_METRICS, CAPACITY_TRENDS, GOLD, LONG_STAYS, SILVER, STAYS
+from kennelworks.plans.models.definitions import (
+    ADOPTION_METRICS,
+    CAPACITY_TRENDS,
+    GOLD,
+    LONG_STAYS,
+    SILVER,
+    STAGES,
+    STAYS,
+    Model,
+)
+from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
@@ -86,6 +99,22 @@ def gold_capacity_trends(spark: SparkSession, source: Source, warehouse: Warehou
     return CAPACITY_TRENDS.store(warehouse or Warehouse(spark), *events)
 
 
+def build_missing(shelter: Shelter, warehouse: Warehouse, models: Collection[Model]) -> None:
+    """Build those of the models that the warehouse lacks. Later ones read the earlier ones as stored."""
+    builders = {
+        INTAKES.silver_table: silver_intakes,
+        OUTCOMES.silver_table: silver_outcomes,
+        STAYS.name: animal_stays,
+        ADOPTION_METRICS.name: gold_adoption_metrics,
+        LONG_STAYS.name: gold_long_stay_animals,
+        CAPACITY_TRENDS.name: gold_capacity_trends,
+    }
+    spark, source = shelter.spark, Shelter(shelter.spark, shelter.folder, shelter.built or warehouse)
+    for stage in STAGES:
+        missing = [model.name for model in stage if model in models and not warehouse.exists(model.name)]
+        run_together(spark, [partial(builders[name], spark, source, warehouse) for name in missing])
+
+
 def register_models(shelter: Shelter) -> None:
     """Make all six models readable by name in SQL. One that is not built is derived when it is read."""
     tables = {dataset.silver_table: shelter.silver(dataset) for dataset in DATASETS} | {STAYS.name: shelter.stays()}

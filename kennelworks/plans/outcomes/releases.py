@@ -10,6 +10,7 @@ from kennelworks.functions.times import month_number, month_of
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.metrics import dogs_and_cats
 from kennelworks.operators.pairing import completed_stays
+from kennelworks.operators.profiles import frequencies
 from kennelworks.shelter import Shelter, Source
 
 # The outcomes in which an animal leaves alive, and those in which it dies or is lost in care.
@@ -50,6 +51,11 @@ def intake_outcome_flows(spark: SparkSession, source: Source) -> DataFrame:
     details = ["intake_type", "intake_condition"]
     stays = dogs_and_cats(completed_stays(Shelter.at(spark, source).visit_days(details), details))
     way_in = ["animal_type", *details]
-    flows = aggregate(stays, [*way_in, "outcome_type"], stays="count(*)", median_days="median(length_of_stay)")
+    flows = aggregate(
+        frequencies(stays, [*way_in, "outcome_type", "length_of_stay"]),
+        [*way_in, "outcome_type"],
+        stays="sum(row_count)",
+        median_days="percentile(length_of_stay, 0.5, row_count)",
+    )
     # The window holds one row per outcome type.
     return flows.withColumn("share", F.col("stays") / F.sum("stays").over(Window.partitionBy(*way_in)))

@@ -5,6 +5,7 @@ FROM unnest([
     'domestic long hair', 'domestic medium hair', 'domestic mediumhair', ' sh ', 'oriental'
 ]) patterns(pattern)
 LEFT JOIN (
-    SELECT breed, translate(breed, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded FROM raw_intakes
+    SELECT breed, translate(breed, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM raw_intakes
 ) ON IF(pattern[1] = '^', starts_with(folded, pattern[2:]), contains(folded, pattern))
 GROUP BY ALL

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from kennelworks.datasets import DATASETS, Dataset
 from kennelworks.operators import checks
 from kennelworks.operators.frames import literal_table, union_all
 from kennelworks.plans.models.builds import check_models
-from kennelworks.plans.models.definitions import ADOPTION_METRICS, FULL_DATA, GOLD, LONG_STAYS, SILVER, STAYS
-from kennelworks.plans.models.tables import gold_capacity_trends
-from kennelworks.session import run_together
+from kennelworks.plans.models.definitions import FULL_DATA, GOLD, SILVER, STAYS
+from kennelworks.plans.models.tables import build_missing
 from kennelworks.shelter import Shelter, Source, per_silver_model
 from kennelworks.sources.tables import settings_rows
 from kennelworks.warehouse import Warehouse
@@ -44,27 +42,24 @@ def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[
 
 
 def stay_checks(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the stays and test their grain, required values, length and outcome type.
+    """Test the stored stays for their grain, required values, length and outcome type.
 
     One row per test. If pairing is right, only the outcome type can fail, as it comes from the source.
+    The stays are built first if the warehouse lacks them.
     """
     warehouse = warehouse or Warehouse(spark)
-    warehouse.replace(STAYS.name, Shelter.at(spark, source).stays())
+    build_missing(Shelter.at(spark, source), warehouse, [STAYS])
     return check_models(warehouse, [STAYS])
 
 
 def gold_checks(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the three gold tables and test their ranges, required values and unbroken months.
+    """Test the three stored gold tables for their ranges, required values and unbroken months.
 
     One row per table and test. A missing month matters because the running total would step over it.
+    Tables that the warehouse lacks are built first.
     """
-    shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-
-    def build_from_stays() -> None:
-        stays = warehouse.replace(STAYS.name, shelter.stays())
-        run_together(spark, [partial(model.store, warehouse, stays) for model in (ADOPTION_METRICS, LONG_STAYS)])
-
-    run_together(spark, [build_from_stays, partial(gold_capacity_trends, spark, shelter, warehouse)])
+    warehouse = warehouse or Warehouse(spark)
+    build_missing(Shelter.at(spark, source), warehouse, [STAYS, *GOLD])
     return check_models(warehouse, GOLD)
 
 

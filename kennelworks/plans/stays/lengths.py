@@ -55,7 +55,7 @@ def stay_length_summary(spark: SparkSession, source: Source) -> DataFrame:
 def long_stay_threshold(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the long-stay threshold as the 95th percentile, beside the share of stays that the one in use marks.
 
-    One row. If ``share_70_plus`` drifts far from 5%, the threshold in use is due for a review.
+    One row. If ``share_70_plus`` drifts far from 5%, the threshold in use should be changed.
     """
     totals = aggregate(
         Shelter.at(spark, source).stays(),

@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT DISTINCT animal_id, instant AS intake_time FROM ${judged_intakes} WHERE reason IS NULL AND instant IS NOT NULL
+    SELECT DISTINCT animal_id, instant AS intake_time FROM ${judged_intakes}
+    WHERE reason IS NULL AND instant IS NOT NULL
 ),
 exits AS (
     SELECT animal_id, instant AS outcome_time, min(outcome_type) AS outcome_type

@@ -108,25 +108,32 @@ def spread_files(files: DataFrame, stored_in: int) -> DataFrame:
 def read_large_files(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The values and the malformed records of files that Spark may split between tasks.
 
-    The rules are those of ``record_values``, but no field may hold a line break, and a file with
-    another header than the rest fails the read. A split does not know its records' numbers.
+    The rules are those of ``record_values``, but a line break within a field fails the read, and so
+    does a file with another header than the rest. A split does not know its records' numbers.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, columnPruning=False)
     header = reader.csv(path).columns
     # Spark fills the extra column for every record that is shorter or longer than the header.
     rows = reader.csv(path, schema=text_schema([*header, "_uneven"]), columnNameOfCorruptRecord="_uneven")
-    too_wide = F.isnotnull("_uneven") & _is_too_wide(F.col("_uneven"), len(header))
+    uneven = F.col("_uneven")
+    cut_short = F.raise_error(F.concat(F.lit("A quoted field spans lines, so its file cannot be split: "), uneven))
+    too_wide = (
+        F.when(uneven.isNull(), False)
+        .when(F.regexp_count(uneven, F.lit('"')) % 2 == 1, cut_short)
+        .otherwise(_is_too_wide(uneven, len(header)))
+    )
     values = (F.col(name) if name in header else F.lit(None).cast("string").alias(name) for name in columns)
     # Spark refuses to read the extra column alone, so the record's first field goes with it.
     malformed = rows.where(too_wide).select(
-        F.col("_metadata.file_path").alias("file_id"), rows[0].alias("first_field"), F.col("_uneven").alias("record")
+        F.col("_metadata.file_path").alias("file_id"), rows[0].alias("first_field"), uneven.alias("record")
     )
     return _without_null_tokens(rows.where(~too_wide).select(*values), columns), malformed
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows with a header, in a form from which ``read_written_csv`` restores every text exactly."""
-    rows.write.options(**_DIALECT).csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = rows.write.options(**_DIALECT, lineSep="\n")
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

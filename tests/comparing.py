@@ -10,8 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from kennelworks.statements import statement
-
-SOURCE_TABLES = ("raw_intakes", "raw_outcomes", "intake_feed", "outcome_feed", "csv_exports", "breed_rules", "check_specs")
+from tests.records import SCHEMAS
 
 SPARK_TYPES = {
     "VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
@@ -22,7 +21,7 @@ SPARK_TYPES = {
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each source table that the folder has."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
+    for table in SCHEMAS:
         path = Path(folder, f"{table}.parquet")
         if path.exists():
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

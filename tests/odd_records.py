@@ -102,7 +102,8 @@ def _csv_text(draw: random.Random, dataset: Dataset) -> str:
         fields = [record.get(name) or draw.choice(["", "NULL", "n/a", "#N/A N/A", " NA"]) for name in header]
         writer.writerow(draw.choices([fields, fields[:4], [*fields, ""], [*fields, "a,b", "c"]], [17, 1, 1, 1])[0])
         text.write(draw.choices(["", line_end, f"  {line_end}"], [18, 1, 1])[0])
-    return draw.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text.getvalue().removesuffix(draw.choice(["", line_end]))
+    byte_order_mark = draw.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"])
+    return byte_order_mark + text.getvalue().removesuffix(draw.choice(["", line_end]))
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:

@@ -11,7 +11,7 @@ from kennelworks.datasets import DATASETS
 from kennelworks.operators.checks import run_checks
 from kennelworks.operators.frames import literal_table
 from kennelworks.plans.models.definitions import MODELS
-from kennelworks.plans.quality.data_tests import declared_checks, silver_checks
+from kennelworks.plans.quality.data_tests import declared_checks, silver_checks, stay_checks
 from tests.comparing import assert_same_rows, stated_rows
 from tests.records import day, intake, read_rows, write_tables
 
@@ -57,6 +57,12 @@ def test_each_test_of_a_model_can_fail(spark, model):
     assert_same_rows(results, [(name, count, False) for name, count in failures.items()])
 
 
+def test_a_stored_model_is_tested_as_it_is(spark, warehouse, empty_tables):
+    schema, rows, failures = BROKEN_MODELS["animal_stays"]
+    warehouse.replace("animal_stays", literal_table(spark, rows, schema))
+    assert_same_rows(stay_checks(spark, empty_tables, warehouse).select("test_name", "failures"), failures.items())
+
+
 def test_no_tests_give_no_results(spark):
     assert run_checks(spark.range(3), []).collect() == []
 

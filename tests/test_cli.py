@@ -41,8 +41,10 @@ def test_load_build_test_and_query(command, warehouse, tmp_path):
     assert "17|" in command("sql 'SELECT length_of_stay FROM animal_stays'")[1]
     assert "2022-02-01" in command("show gold_capacity_trends")[1]
     assert "outcomes" in command("run capacity_series_long")[1]
-    assert command("compact animal_stays")[1].startswith(warehouse.location("animal_stays"))
     assert command("superseded") == (0, "")
+    as_built = warehouse.location("animal_stays")
+    assert command("compact animal_stays")[1].startswith(warehouse.location("animal_stays"))
+    assert command("superseded") == (0, f"{as_built}\n")
 
 
 def test_a_job_takes_options_and_saves_its_result(command, warehouse, tmp_path):

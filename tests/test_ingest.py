@@ -6,6 +6,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES
 from kennelworks.operators.frames import literal_table
@@ -23,8 +24,11 @@ LOADS = {INTAKES: bronze.bronze_load_intakes, OUTCOMES: bronze.bronze_load_outco
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_loads_match_pythons_csv_reader(spark, warehouse, any_tables, dataset):
-    files = [file for file in read_rows(any_tables, "csv_exports") if file["source_name"] == "full"]
-    parsed = {f["file_id"]: parse_csv(f["csv_text"], dataset.raw_columns) for f in files if f["dataset"] == dataset.name}
+    parsed = {
+        file["file_id"]: parse_csv(file["csv_text"], dataset.raw_columns)
+        for file in read_rows(any_tables, "csv_exports")
+        if (file["source_name"], file["dataset"]) == ("full", dataset.name)
+    }
     loaded = LOADS[dataset](spark, any_tables, warehouse)
     assert loaded.dtypes == [(name, "string") for name in dataset.raw_columns]
     assert_same_rows(loaded, [row for rows, _ in parsed.values() for row in rows])
@@ -67,6 +71,14 @@ def test_files_in_a_folder_are_loaded(spark, tmp_path, large_files):
     assert sorted(malformed) == [("north_intakes.csv", "Tom,6,A3,"), ("south_intakes.csv", "Tom,6,A3,")]
 
 
+def test_a_file_that_cannot_be_split_is_refused_rather_than_garbled(warehouse, tmp_path):
+    (tmp_path / "full").mkdir()
+    (tmp_path / "full" / "intakes.csv").write_text('animal_id,found_location\nA1,"By the mill\nin a box"\n')
+    with pytest.raises(PySparkException, match="cannot be split"):
+        bronze.load_folder(str(tmp_path), "full", INTAKES, warehouse, large_files=True)
+    assert not warehouse.exists("bronze_intakes")
+
+
 def test_a_load_needs_a_known_source_with_files(spark, warehouse, empty_tables):
     with pytest.raises(ValueError, match="full, fixture"):
         bronze.load_exports(Shelter(spark, empty_tables), "latest", INTAKES, warehouse)
@@ -97,5 +109,8 @@ def test_verification_reports_each_flaw_of_an_outdated_export(spark, warehouse,
     after = write_tables(tmp_path / "after", raw_intakes=[*intakes, intake("A3", breed="Black/Tan Hound")])
     fixture.export_sample(Shelter(spark, before), warehouse, size=3, seed=42)
     assert_same_rows(fixture.fixture_sample_verify(spark, after, warehouse, size=3), [
-        ("size", 2, 3, False), ("coverage", 1, 0, False), ("intake_months", 2, 3, False), ("outcome_months", 1, 1, True),
+        ("size", 2, 3, False),
+        ("coverage", 1, 0, False),
+        ("intake_months", 2, 3, False),
+        ("outcome_months", 1, 1, True),
     ])

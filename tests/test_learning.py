@@ -49,7 +49,8 @@ def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
 
 
 def test_adoption_predictions_rank_well_and_are_calibrated(spark, sample_tables):
-    scored, stays = predictions.adoption_likelihood_model(spark, sample_tables).toPandas(), companion_stays(sample_tables)
+    scored = predictions.adoption_likelihood_model(spark, sample_tables).toPandas()
+    stays = companion_stays(sample_tables)
     assert_covers(scored, stays[stays.intake_date >= CUTOFF])
     assert area_under_curve(scored.adopted, scored.probability) >= 0.70
     assert scored.probability.mean() == pytest.approx(scored.adopted.mean(), abs=0.05)
@@ -147,7 +148,8 @@ def log_likelihood(breeds, strength, rate):
 def test_rates_are_shrunk_by_the_most_likely_prior(spark, any_tables):
     shrunk = adoption_rate_shrinkage(spark, any_tables).collect()
     assert_same_rows([row[:4] for row in shrunk], [
-        (kind, breed, len(stays), int(stays.adopted.sum())) for kind, breed, stays in per_breed(companion_stays(any_tables))
+        (kind, breed, len(stays), int(stays.adopted.sum()))
+        for kind, breed, stays in per_breed(companion_stays(any_tables))
     ])
     for kind in {row.animal_type for row in shrunk}:
         breeds = [row for row in shrunk if row.animal_type == kind]

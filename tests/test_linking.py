@@ -36,7 +36,8 @@ def test_spelling_clusters_match_comparing_all_pairs(spark, any_tables):
 
 def test_a_slip_counts_anywhere_in_a_long_text_but_a_swap_is_two(spark, tmp_path):
     note = "brown dog with a long story " * 40 + "end"
-    breeds = [note, note + "s", "x" + note[1:], note[:500] + note[501:], "dachshund", "dachsuhnd", "bulldog", "bulldogs"]
+    slips = [note + "s", "x" + note[1:], note[:500] + note[501:]]
+    breeds = [note, *slips, "dachshund", "dachsuhnd", "bulldog", "bulldogs"]
     write_tables(tmp_path, raw_intakes=[intake(breed=breed) for breed in breeds])
     clusters = breed_spelling_clusters(spark, tmp_path).collect()
     assert_same_rows(clusters, expected_clusters(tmp_path))

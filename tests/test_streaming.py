@@ -13,7 +13,6 @@ from kennelworks.catalog import jobs
 from kennelworks.datasets import DATASETS
 from kennelworks.statements import statement_files
 from kennelworks.streaming.feeds import stream_silver_outcomes, stream_weekly_intake_windows
-from kennelworks.streaming.landing import stream_csv_landing
 from kennelworks.streaming.runner import Pace
 from kennelworks.streaming.stays import stream_adoption_metrics, stream_long_stay_alerts
 from kennelworks.warehouse import Warehouse
@@ -104,7 +103,8 @@ def test_a_polling_stream_takes_files_as_they_come(spark, warehouse, tmp_path):
         running = pool.submit(stream_silver_outcomes, spark, tmp_path, warehouse, Pace(poll_every="1 second"))
         try:
             wait_for("batch-0")
-            add_file(tmp_path, "outcome_feed", [received(outcome("A1"), 500, on=900), received(outcome("A2"), 501, on=2)])
+            resent, new = received(outcome("A1"), 500, on=900), received(outcome("A2"), 501, on=2)
+            add_file(tmp_path, "outcome_feed", [resent, new])
             wait_for("batch-1")
         finally:
             for query in spark.streams.active:
