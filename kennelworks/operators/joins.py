@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennelworks.storage import materialize, stored_bytes
@@ -19,6 +19,9 @@ BROADCAST_HASHES = 2_000_000
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 50_000
 
+# Hot keys are spotted in a sample that holds about this many rows of the smallest of them.
+_SIGHTINGS = 100
+
 
 def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, nulls being equal. The left side's key is kept."""
@@ -27,11 +30,18 @@ def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The stored hashes of the most frequent keys. They decide only which way a row takes to its join."""
+    fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
+    sizes = rows.select(key_hash.alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
+    largest = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return materialize(largest.select("_hot"))
+
+
 def _join_around_hot_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle only the rows of ordinary keys. The few hot keys' facts are broadcast to their rows."""
+    """Join every row: those of ordinary keys by a shuffle, the others by broadcasting their few facts."""
     key_hash = F.xxhash64(*on)
-    sizes = rows.groupBy(key_hash.alias("_hot")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
+    hot_keys = _hot_keys(rows, key_hash)
     if hot_keys.isEmpty():
         return join_equal(rows, facts, on, how)
 

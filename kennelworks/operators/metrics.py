@@ -14,6 +14,9 @@ from kennelworks.operators.frames import aggregate
 
 SEGMENT = ("animal_type", "breed_standardized")
 
+# What the adoption figures need to know of a stay, beside its length.
+ADOPTION_ATTRIBUTES = (*SEGMENT, "outcome_type")
+
 # Rates of smaller segments are mostly noise.
 MIN_SEGMENT_STAYS = 10
 

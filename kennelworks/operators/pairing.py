@@ -23,6 +23,7 @@ from kennelworks.operators.frames import aggregate
 STAY_KEY = ("animal_id", "intake_date")
 INTAKE_ATTRIBUTES = ("animal_type", "breed_standardized", "age_group")
 OUTCOME_ATTRIBUTES = ("outcome_type", "outcome_subtype")
+STAY_ATTRIBUTES = INTAKE_ATTRIBUTES + OUTCOME_ATTRIBUTES
 
 # Of several intakes on one day, a stay takes the smallest by these columns, nulls last.
 _INTAKE_ORDER = INTAKE_ATTRIBUTES + tuple(
@@ -38,6 +39,15 @@ def _nulls_last(name: str, columns: Sequence[str]) -> str:
     return f"struct({fields}) AS {name}"
 
 
+def _leading(order: Sequence[str], attributes: Sequence[str]) -> Sequence[str]:
+    """The start of a sort order that covers the attributes; later columns cannot change their values."""
+    return order[: 1 + max((order.index(name) for name in attributes if name in order), default=0)]
+
+
+def _carried(days: DataFrame, struct: str, order: Sequence[str]) -> list[str]:
+    return [f"{struct}.{name}" for name in order if name in days.schema[struct].dataType.names]
+
+
 def merge_days(days: DataFrame) -> DataFrame:
     """Combine visit days that cover the same animal and day, such as stored and new ones."""
     return aggregate(
@@ -46,28 +56,27 @@ def merge_days(days: DataFrame) -> DataFrame:
     )
 
 
-def visit_events(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def visit_events(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
     """Each cleaned row that has an id and a date as a visit day of its own. Works on streams too."""
-    needed = 1 + max(_INTAKE_ORDER.index(name) for name in (*INTAKE_ATTRIBUTES, *details))
     arriving = intakes.selectExpr(
         "animal_id", "intake_date AS day", "1 AS intakes", "0 AS outcomes",
-        _nulls_last("intake", _INTAKE_ORDER[:needed]),
+        _nulls_last("intake", _leading(_INTAKE_ORDER, attributes)),
     )
     leaving = outcomes.selectExpr(
         "animal_id", "outcome_date AS day", "0 AS intakes", "1 AS outcomes",
-        _nulls_last("outcome", OUTCOME_ATTRIBUTES),
+        _nulls_last("outcome", _leading(OUTCOME_ATTRIBUTES, attributes)),
     )
     return arriving.unionByName(leaving, allowMissingColumns=True).where("animal_id IS NOT NULL AND day IS NOT NULL")
 
 
-def visit_days(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def visit_days(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
     """One row per animal and day with an event, from cleaned rows that have an id and a date.
 
     ``intakes`` and ``outcomes`` count the day's rows. The structs ``intake`` and ``outcome`` hold
-    the row that a stay would take. ``details`` names further intake columns to carry; the
-    choice among a day's rows does not depend on it.
+    the row that a stay would take, or at least its ``attributes``: any intake columns, the outcome
+    type and its subtype. Fewer make pairing cheaper and never change which row is taken.
     """
-    return merge_days(visit_events(intakes, outcomes, details))
+    return merge_days(visit_events(intakes, outcomes, attributes))
 
 
 def timelines(days: DataFrame) -> DataFrame:
@@ -97,27 +106,27 @@ def timelines(days: DataFrame) -> DataFrame:
     )
 
 
-def arrivals(days: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """One row per animal and intake date in the columns of a stay; unpaired ones have no outcome."""
-    return timelines(days).where("intakes > 0").selectExpr(
+def arrivals(days: DataFrame) -> DataFrame:
+    """One row per animal and intake date, with the attributes that the days carry; unpaired ones have no outcome."""
+    arriving = timelines(days).where("intakes > 0")
+    return arriving.selectExpr(
         "animal_id",
-        *(f"intake.{name}" for name in INTAKE_ATTRIBUTES),
+        *_carried(arriving, "intake", _INTAKE_ORDER),
         "day AS intake_date",
         "outcome_date",
-        *(f"closing.{name}" for name in OUTCOME_ATTRIBUTES),
+        *_carried(arriving, "closing", OUTCOME_ATTRIBUTES),
         "CAST(datediff(outcome_date, day) AS BIGINT) AS length_of_stay",
-        *(f"intake.{name}" for name in details),
     )
 
 
-def completed_stays(days: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def completed_stays(days: DataFrame) -> DataFrame:
     """One row per stay in the given visit days."""
-    return arrivals(days, details).where("outcome_date IS NOT NULL")
+    return arrivals(days).where("outcome_date IS NOT NULL")
 
 
-def pair_stays(intakes: DataFrame, outcomes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def pair_stays(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
     """One row per completed stay, from cleaned rows. Repeated rows change nothing."""
-    return completed_stays(visit_days(intakes, outcomes, details), details)
+    return completed_stays(visit_days(intakes, outcomes, attributes))
 
 
 def _second_of(time: str) -> str:

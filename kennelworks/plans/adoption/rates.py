@@ -9,7 +9,7 @@ from kennelworks.datasets import ADOPTION, COMPANION_TYPES, OUTCOMES
 from kennelworks.operators import metrics
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import join_equal
-from kennelworks.operators.pairing import arrivals, completed_stays, timelines
+from kennelworks.operators.pairing import arrivals, timelines
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 
@@ -35,7 +35,7 @@ def adoption_by_breed_and_color(
     under ``min_stays`` stays get no row, but still count in ``breed_adoption_rate``. The color is that
     at intake.
     """
-    stays = completed_stays(Shelter.at(spark, source).visit_days(["color"]), ["color"])
+    stays = Shelter.at(spark, source).stays([*metrics.ADOPTION_ATTRIBUTES, "color"])
     colors = materialize(metrics.adoption_totals(stays, [*metrics.SEGMENT, "color"]).drop("days_to_adoption"))
     # Colors are free text, so a window over a common breed could hold any number of them.
     breeds = aggregate(colors, metrics.SEGMENT, breed_adoption_rate="sum(adoptions) / sum(total_stays)")
@@ -51,7 +51,7 @@ def returns_after_adoption(spark: SparkSession, source: Source) -> DataFrame:
     """
     # No intake falls within a stay, so the next arrival is also the first after the adoption.
     next_arrival = "lead(intake_date) OVER (PARTITION BY animal_id ORDER BY intake_date)"
-    visits = arrivals(Shelter.at(spark, source).visit_days())
+    visits = arrivals(Shelter.at(spark, source).visit_days(["animal_type", "age_group", "outcome_type"]))
     visits = visits.selectExpr("*", f"datediff({next_arrival}, outcome_date) AS days_to_return")
     return aggregate(
         visits.where(metrics.is_adoption()),
@@ -71,7 +71,7 @@ def time_to_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
     last day of the records, count for as long as they were observed. Completed stays alone would make
     the wait look shorter than it is. One row per type and number of days at which an adoption happened.
     """
-    days = timelines(Shelter.at(spark, source).visit_days())
+    days = timelines(Shelter.at(spark, source).visit_days(["animal_type", "outcome_type"]))
     kind = F.col("intake.animal_type")
     # All days are kept, in a few groups per calendar day, so the same pass finds the last one.
     groups = aggregate(

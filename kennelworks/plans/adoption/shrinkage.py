@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kennelworks.functions.numbers import log_gamma
 from kennelworks.operators.frames import aggregate, literal_table
-from kennelworks.operators.metrics import adoption_totals
+from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, adoption_totals
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 
@@ -77,7 +77,8 @@ def adoption_rate_shrinkage(spark: SparkSession, source: Source) -> DataFrame:
     ``prior_strength`` further stays at its type's overall rate. The strength is fitted by maximum
     likelihood, so it is high where breeds differ little.
     """
-    breeds = materialize(adoption_totals(Shelter.at(spark, source).stays()).drop("days_to_adoption"))
+    stays = Shelter.at(spark, source).stays(ADOPTION_ATTRIBUTES)
+    breeds = materialize(adoption_totals(stays).drop("days_to_adoption"))
     # One row for dogs and one for cats.
     rates = dict(aggregate(breeds, ["animal_type"], rate="sum(adoptions) / sum(total_stays)").collect())
     fitted = [(kind, rates[kind], strength) for kind, strength in fit_prior_strengths(breeds, rates).items()]

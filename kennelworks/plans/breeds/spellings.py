@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.operators.components import connected_components, star_links
+from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import lookup
 from kennelworks.plans.breeds.standardization import raw_breeds
@@ -21,14 +22,14 @@ def slip_patterns(spellings: DataFrame) -> DataFrame:
 
     A pattern is the text with a gap, either in the place of a character or between two. Sharing
     one means differing by a replacement, or by an insertion, so no pairs need to be compared.
-    Patterns are kept as digests, which keeps the shuffle linear in the length of a text.
+    Patterns are kept as fingerprints, which keeps the shuffle linear in the length of a text.
     """
     # Each row is about to become dozens, so the rows are dealt out first.
     spread = spellings.repartition(spellings.sparkSession.sparkContext.defaultParallelism, "item")
     gaps = spread.withColumn("gap", F.expr("explode(sequence(0, length(spelling)))"))
     gaps = gaps.withColumn("width", F.expr("explode(array(0, 1))")).where("gap + width <= length(spelling)")
-    around = "concat(left(spelling, gap), substring(spelling, gap + width + 1))"
-    return gaps.selectExpr("item", "gap", f"unhex(md5({around})) AS around")
+    sides = gaps.selectExpr("item", "left(spelling, gap) AS head", "substring(spelling, gap + width + 1) AS tail")
+    return sides.select("item", fingerprint(["head", "tail"]).alias("pattern"))
 
 
 def breed_spelling_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +43,7 @@ def breed_spelling_clusters(spark: SparkSession, source: Source) -> DataFrame:
     spellings = materialize(counted.withColumn("item", F.monotonically_increasing_id()))
 
     patterns = slip_patterns(spellings.where(F.length("spelling") >= MIN_LINKED_LENGTH))
-    components = connected_components(star_links(patterns, "item", ["gap", "around"]))
+    components = connected_components(star_links(patterns, "item", ["pattern"]))
     clustered = lookup(spellings, components, ["item"], "left").withColumn("component", F.coalesce("component", "item"))
     clusters = materialize(aggregate(
         clustered, ["component"], proposed="min_by(spelling, struct(-row_count, spelling))", cluster_size="count(*)"

@@ -23,7 +23,7 @@ def daily_census(spark: SparkSession, source: Source) -> DataFrame:
 
     A stay counts on just two days, its first and its last; a running sum gives the nights between.
     """
-    moves = Shelter.at(spark, source).stays().selectExpr(
+    moves = Shelter.at(spark, source).stays(["animal_type"]).selectExpr(
         "animal_type", "stack(2, intake_date, 1, 0, outcome_date, 0, 1) AS (day, admitted, released)"
     )
     busy_days = aggregate(moves, ["animal_type", "day"], admitted="sum(admitted)", released="sum(released)")

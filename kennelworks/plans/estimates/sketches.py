@@ -55,7 +55,7 @@ def approx_stay_percentiles(spark: SparkSession, source: Source, percentiles: Se
         )
         for segment, days in segments.items()
     }
-    estimates = named_values(Shelter.at(spark, source).stays(), summaries, "segment", "summary")
+    estimates = named_values(Shelter.at(spark, source).stays(["animal_type"]), summaries, "segment", "summary")
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "summary.days")).alias("percentile", "days")
     return estimates.select("*", by_percentile).select("segment", "percentile", "summary.stays", "days")
 

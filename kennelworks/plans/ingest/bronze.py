@@ -59,12 +59,12 @@ def load_folder(
     """
     _require_known(source_name)
     spark, exports = warehouse.spark, Location(warehouse.spark, folder, source_name)
-    if not any(dataset.name in name for name in exports.names()):
+    paths = [posixpath.join(exports.path, name) for name in exports.names() if dataset.name in name]
+    if not paths:
         raise MissingInputError(f"No file with '{dataset.name}' in its name was found in {exports.path}.")
-    pattern = posixpath.join(exports.path, f"*{dataset.name}*")
     if large_files:
-        return _replace_bronze(warehouse, dataset, *csv_files.read_large_files(spark, pattern, dataset.raw_columns))
-    return load_files(csv_files.read_whole_files(spark, pattern), dataset, warehouse)
+        return _replace_bronze(warehouse, dataset, *csv_files.read_large_files(spark, paths, dataset.raw_columns))
+    return load_files(csv_files.read_whole_files(spark, paths), dataset, warehouse)
 
 
 def load_exports(shelter: Shelter, source_name: str, dataset: Dataset, warehouse: Warehouse) -> DataFrame:

@@ -53,6 +53,7 @@ def breed_outcome_clusters(spark: SparkSession, source: Source, clusters: int =
     cluster fare alike, so what helps one may help the others. The numbering means nothing.
     """
     shares = {name: f"count_if({condition}) / count(*)" for name, condition in SHARES.items()}
-    breeds = aggregate(dogs_and_cats(Shelter.at(spark, source).stays()), SEGMENT, stays="count(*)", **shares)
+    stays = Shelter.at(spark, source).stays([*SEGMENT, "outcome_type"])
+    breeds = aggregate(dogs_and_cats(stays), SEGMENT, stays="count(*)", **shares)
     profiles = materialize(breeds.where(F.col("stays") >= MIN_SEGMENT_STAYS).drop("stays"))
     return assign_clusters(profiles.withColumn("point", F.array(*SHARES)), clusters).drop("point")

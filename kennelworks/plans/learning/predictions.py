@@ -20,7 +20,7 @@ from kennelworks.datasets import ADOPTION, LONG_STAY_DAYS
 from kennelworks.functions.ages import age_in_days
 from kennelworks.operators.frames import aggregate, literal_table
 from kennelworks.operators.metrics import dogs_and_cats
-from kennelworks.operators.pairing import STAY_KEY, arrivals
+from kennelworks.operators.pairing import INTAKE_ATTRIBUTES, STAY_KEY, arrivals
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
@@ -40,7 +40,7 @@ TRAITS = {
     "season": "quarter(intake_date)",
     "visit": "least(floor(log2(visit_number)), 4)",
 }
-_INTAKE_DETAILS = ("intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake")
+_KNOWN_AT_INTAKE = (*INTAKE_ATTRIBUTES, "intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake")
 
 # The most common trait values get an effect of their own; rarer and unseen ones count as average.
 TRAIT_VALUES = 400
@@ -94,7 +94,7 @@ TARGETS = {target.model_name: target for target in (ADOPTED, LONG_STAY, LENGTH)}
 
 def described_arrivals(shelter: Shelter) -> DataFrame:
     """Every arrival of a dog or cat with a column per trait, and the end of its stay if it has one."""
-    visits = arrivals(shelter.visit_days(_INTAKE_DETAILS), _INTAKE_DETAILS).withColumns({
+    visits = arrivals(shelter.visit_days([*_KNOWN_AT_INTAKE, "outcome_type"])).withColumns({
         "visit_number": F.expr("row_number() OVER (PARTITION BY animal_id ORDER BY intake_date)"),
         "age_in_days": age_in_days(F.col("age_upon_intake")),
     })

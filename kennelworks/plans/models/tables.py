@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES
-from kennelworks.operators.metrics import long_stays
+from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, long_stays
 from kennelworks.plans.models.definitions import (
     ADOPTION_METRICS,
     CAPACITY_TRENDS,
@@ -72,7 +72,7 @@ def gold_adoption_metrics(spark: SparkSession, source: Source, warehouse: Wareho
     Only the outcome 'Adoption' counts as one; every completed stay counts toward the total. Breeds with
     under ten stays are left out, as their rates would be noise.
     """
-    return ADOPTION_METRICS.store(warehouse or Warehouse(spark), Shelter.at(spark, source).stays())
+    return ADOPTION_METRICS.store(warehouse or Warehouse(spark), Shelter.at(spark, source).stays(ADOPTION_ATTRIBUTES))
 
 
 def gold_long_stay_animals(

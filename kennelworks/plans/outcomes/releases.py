@@ -9,7 +9,6 @@ from kennelworks.datasets import OUTCOMES
 from kennelworks.functions.times import month_number, month_of
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.metrics import dogs_and_cats
-from kennelworks.operators.pairing import completed_stays
 from kennelworks.operators.profiles import frequencies
 from kennelworks.shelter import Shelter, Source
 
@@ -48,9 +47,8 @@ def intake_outcome_flows(spark: SparkSession, source: Source) -> DataFrame:
     One row per type, intake type, condition and outcome type, nulls being values of their own.
     ``share`` is that outcome's part of the stays that began alike, and ``median_days`` is exact.
     """
-    details = ["intake_type", "intake_condition"]
-    stays = dogs_and_cats(completed_stays(Shelter.at(spark, source).visit_days(details), details))
-    way_in = ["animal_type", *details]
+    way_in = ["animal_type", "intake_type", "intake_condition"]
+    stays = dogs_and_cats(Shelter.at(spark, source).stays([*way_in, "outcome_type"]))
     flows = aggregate(
         frequencies(stays, [*way_in, "outcome_type", "length_of_stay"]),
         [*way_in, "outcome_type"],

@@ -72,7 +72,7 @@ def long_stay_rollup(spark: SparkSession, source: Source, threshold: int = LONG_
     One row per group at four levels: all stays, by type, by type and life stage, and by type and breed.
     Columns that a ``level`` does not group by are null.
     """
-    lengths = frequencies(Shelter.at(spark, source).stays(), [*INTAKE_ATTRIBUTES, "length_of_stay"])
+    lengths = frequencies(Shelter.at(spark, source).stays(INTAKE_ATTRIBUTES), [*INTAKE_ATTRIBUTES, "length_of_stay"])
     dimensions = ("animal_type", "age_group", "breed_standardized")
 
     def group_at(level: str) -> Column:
@@ -98,7 +98,7 @@ def intake_cohort_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     counts are cumulative, and the five outcome counts add up to the completed ones.
     """
     cohorts = aggregate(
-        arrivals(Shelter.at(spark, source).visit_days()),
+        arrivals(Shelter.at(spark, source).visit_days(["outcome_type"])),
         [month_of("intake_date").alias("cohort_month")],
         arrivals="count(*)",
         completed="count(outcome_date)",

@@ -61,9 +61,9 @@ def animal_history(spark: SparkSession, source: Source) -> DataFrame:
     An id begins at most one stay a day, so even a catch-all id's list is bounded by the calendar.
     """
     previous_outcome = "lag(outcome_date) OVER (PARTITION BY animal_id ORDER BY intake_date)"
-    stays = Shelter.at(spark, source).stays().selectExpr("*", f"datediff(intake_date, {previous_outcome}) AS days_away")
+    stays = Shelter.at(spark, source).stays(["animal_type", "outcome_type"])
     histories = aggregate(
-        stays,
+        stays.selectExpr("*", f"datediff(intake_date, {previous_outcome}) AS days_away"),
         ["animal_id"],
         animal_type="max_by(animal_type, intake_date)",
         stays="count(*)",

@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their cleaning and pairing steps, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

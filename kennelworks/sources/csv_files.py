@@ -86,12 +86,12 @@ def malformed_records(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> D
     return too_wide.select(*keep, "record_number", "record")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per CSV file: ``file_id``, which is its path, and ``csv_text``.
 
     This suits any number of exports of modest size. Use ``read_large_files`` for files of gigabytes.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.text(paths, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
 
 
@@ -105,16 +105,16 @@ def spread_files(files: DataFrame, stored_in: int) -> DataFrame:
     return files.repartition(cores, "file_id") if stored_in < cores else files
 
 
-def read_large_files(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_large_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The values and the malformed records of files that Spark may split between tasks.
 
     The rules are those of ``record_values``, but a line break within a field fails the read, and so
     does a file with another header than the rest. A split does not know its records' numbers.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, columnPruning=False)
-    header = reader.csv(path).columns
+    header = reader.csv(paths).columns
     # Spark fills the extra column for every record that is shorter or longer than the header.
-    rows = reader.csv(path, schema=text_schema([*header, "_uneven"]), columnNameOfCorruptRecord="_uneven")
+    rows = reader.csv(paths, schema=text_schema([*header, "_uneven"]), columnNameOfCorruptRecord="_uneven")
     uneven = F.col("_uneven")
     cut_short = F.raise_error(F.concat(F.lit("A quoted field spans lines, so its file cannot be split: "), uneven))
     too_wide = (

@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from kennelworks.storage import Location, MissingInputError
 
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, folder: str | None, name: str, columns: Sequ
     return table if found == list(columns) else table.select(*columns)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those stamped a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, folder: str | None, name: str, types: Mapping[str, str], files_per_batch: int
 ) -> DataFrame:
@@ -43,7 +49,7 @@ def stream_table(
     # A stream takes a folder or a pattern, so a single file is given as a pattern.
     path = location.path if location.is_folder() else posixpath.join(folder, f"{{{name}.parquet}}")
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def settings_rows(table: DataFrame, name: str) -> list[Row]:

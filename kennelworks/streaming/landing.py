@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from kennelworks.plans.ingest.bronze import EXPORT_TYPES, EXPORTS_TABLE
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.sources.csv_files import malformed_records, record_values, spread_files
-from kennelworks.sources.tables import stream_table
+from kennelworks.sources.tables import file_stream, stream_table
 from kennelworks.storage import materialize
 from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from kennelworks.warehouse import Warehouse
@@ -56,18 +57,34 @@ def land_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     warehouse.append(LOG_TABLE, sum_by([*entries, _log_entries(listing)], _ABOUT_FILE), label)
 
 
+def _arriving_files(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The CSV files in ``<folder>/<source name>/`` that have a dataset in their name, as a stream."""
+    reader = file_stream(spark, pace.files_per_batch)
+    path = F.col("_metadata.file_path")
+    return reader.text(posixpath.join(folder, "*"), wholetext=True, pathGlobFilter="*.csv").select(
+        path.alias("file_id"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("source_name"),
+        F.regexp_extract("_metadata.file_name", "|".join(_DATASETS), 0).alias("dataset"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def stream_csv_landing(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP, csv_folder: str = ""
 ) -> DataFrame:
     """Load every arriving CSV file exactly once, and return the log of its loaded and rejected records.
 
-    Files are read by the rules of the batch load and appended to the bronze table of their source and
-    dataset; those of other datasets are ignored. The log has one row per file, also for a file without
-    records.
+    Files arrive as rows of ``csv_exports``, or are moved into ``<csv_folder>/<source name>/``. They
+    are read by the rules of the batch load and appended to the bronze table of their source and
+    dataset; those of other datasets are ignored. The log has a row also for a file without records.
     """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("landing")
-    arriving = stream_table(spark, shelter.folder, EXPORTS_TABLE, EXPORT_TYPES, pace.files_per_batch)
-    # A batch can be a single Parquet file, however many the table has.
-    files = spread_files(arriving.where(F.col("dataset").isin(*_DATASETS)), stored_in=1)
+    if csv_folder:
+        arriving = _arriving_files(spark, csv_folder, pace)
+    else:
+        exports = stream_table(spark, shelter.folder, EXPORTS_TABLE, EXPORT_TYPES, pace.files_per_batch)
+        # A batch can be a single Parquet file, however many the table has.
+        arriving = spread_files(exports, stored_in=1)
+    files = arriving.where(F.col("dataset").isin(*_DATASETS))
     run_streams(tables, pace, Sink(LOG_TABLE, files, partial(land_files, tables)))
     return tables.read(LOG_TABLE)

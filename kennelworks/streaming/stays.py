@@ -8,6 +8,8 @@ of the animals that it names are looked at again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from kennelworks.functions.times import date_part
 from kennelworks.operators.cleaning import clean_with_repeats, flag_unreadable
 from kennelworks.operators.frames import aggregate, sum_by
 from kennelworks.operators.joins import changed_rows, rows_touched_by
-from kennelworks.operators.metrics import SEGMENT, adoption_metrics, adoption_totals
-from kennelworks.operators.pairing import STAY_KEY, completed_stays, merge_days, visit_events
+from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, SEGMENT, adoption_metrics, adoption_totals
+from kennelworks.operators.pairing import STAY_ATTRIBUTES, STAY_KEY, completed_stays, merge_days, visit_events
 from kennelworks.plans.incremental.restatements import apply_stay_changes
 from kennelworks.plans.models.definitions import ADOPTION_METRICS, STAYS
 from kennelworks.shelter import Shelter, Source
@@ -32,8 +34,9 @@ OPEN_VISITS_TABLE = "open_visits"
 ALERTS_TABLE = "long_stay_alerts"
 
 
-def _live_events(shelter: Shelter, pace: Pace) -> DataFrame:
-    return visit_events(*(clean_with_repeats(stream_feed(shelter, dataset, pace), dataset) for dataset in DATASETS))
+def _live_events(shelter: Shelter, pace: Pace, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
+    intakes, outcomes = (clean_with_repeats(stream_feed(shelter, dataset, pace), dataset) for dataset in DATASETS)
+    return visit_events(intakes, outcomes, attributes)
 
 
 def _record_events(warehouse: Warehouse, events: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -86,8 +89,9 @@ def stream_adoption_metrics(
         publish(totals.where("total_stays > 0"), label)
 
     if not tables.exists(ADOPTION_METRICS.name):
-        publish(adoption_totals(completed_stays(tables.replace(VISIT_DAYS_TABLE, shelter.visit_days()))))
-    run_streams(tables, pace, Sink(ADOPTION_METRICS.name, _live_events(shelter, pace), revise))
+        history = tables.replace(VISIT_DAYS_TABLE, shelter.visit_days(ADOPTION_ATTRIBUTES))
+        publish(adoption_totals(completed_stays(history)))
+    run_streams(tables, pace, Sink(ADOPTION_METRICS.name, _live_events(shelter, pace, ADOPTION_ATTRIBUTES), revise))
     return tables.read(ADOPTION_METRICS.name)
 
 

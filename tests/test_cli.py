@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 import shlex
 from pathlib import Path
 
@@ -56,6 +57,14 @@ def test_a_job_takes_options_and_saves_its_result(command, warehouse, tmp_path):
         assert command(f"run gold_long_stay_animals --tables {tmp_path} --set {setting}")[0] == 2
 
 
+def test_a_trained_model_scores_later_intakes(command, tmp_path):
+    write_tables(tmp_path, raw_intakes=[intake("A1"), intake("A2", 601), intake("A3", 600)], raw_outcomes=[outcome()])
+    score = f"score stay_length_model --tables {tmp_path} --since 2023-01-01 --order-by intake_date"
+    assert command(score)[0] == 2
+    assert command(f"run stay_length_model --tables {tmp_path} --set cutoff=2022-06-01")[0] == 0
+    assert re.findall(r"A\d", command(score)[1]) == ["A3", "A2"]
+
+
 def test_a_strict_build_stops_at_an_unreadable_row(command, warehouse, tmp_path):
     write_tables(tmp_path, raw_outcomes=[outcome(age_upon_outcome="two years")])
     code, printed = command(f"build --strict --tables {tmp_path}")

@@ -14,6 +14,7 @@ from kennelworks.functions.numbers import log_gamma, rounded_ratio
 from kennelworks.operators import joins, ranking
 from kennelworks.operators.components import connected_components, star_links
 from kennelworks.operators.distributions import histogram
+from kennelworks.operators.fingerprints import drop_repeats
 from kennelworks.operators.frames import literal_table
 from kennelworks.operators.sampling import sample_entities
 from kennelworks.storage import materialize
@@ -73,6 +74,13 @@ def test_every_join_strategy_gives_the_same_rows(spark):
     assert_same_rows(joins.rows_touched_by(table, facts, ["id"]), expected["left_semi"])
 
 
+def test_fingerprints_tell_apart_rows_that_would_concatenate_alike(spark):
+    different = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    rows = literal_table(spark, different * 3, "a string, b string")
+    assert_same_rows(drop_repeats(rows, ["a", "b"]), different)
+    assert_same_rows(drop_repeats(rows, ["a", "b"], reads=["b"]), different)
+
+
 def test_missing_rows_are_exact_where_hashes_collide(spark):
     # Spark's hash skips nulls, so these two rows have the same one.
     batch = materialize(literal_table(spark, [("x", None), (None, "x")], "a string, b string"))

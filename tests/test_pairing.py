@@ -8,16 +8,16 @@ from datetime import datetime
 
 from kennelworks.datasets import INTAKES, OUTCOMES
 from kennelworks.operators.cleaning import clean
-from kennelworks.operators.pairing import pair_stays
+from kennelworks.operators.pairing import STAY_ATTRIBUTES, pair_stays
 from kennelworks.plans.models.tables import animal_stays
 from kennelworks.plans.stays.visitors import stays_by_clock_time
 from tests.comparing import assert_same_rows
 from tests.records import day, intake, outcome, raw_frame, write_tables
 
 
-def stays_of(spark, intakes, outcomes, details=()):
+def stays_of(spark, intakes, outcomes, attributes=STAY_ATTRIBUTES):
     cleaned = (clean(raw_frame(spark, kind, rows), kind) for kind, rows in ((INTAKES, intakes), (OUTCOMES, outcomes)))
-    return pair_stays(*cleaned, details)
+    return pair_stays(*cleaned, attributes)
 
 
 def mutually_nearest(starts: Collection, ends: Collection) -> set[tuple]:
@@ -74,7 +74,7 @@ def test_a_stay_takes_the_smallest_whole_row_of_its_day_with_nulls_last(spark):
         intake(animal_type="Cat", breed="Manx", intake_type="Public Assist", color="White"),
     ]
     outcomes = [outcome(outcome_type=None, outcome_subtype="A"), outcome(), outcome(outcome_subtype="Z")]
-    stays = stays_of(spark, intakes, outcomes, ["color"])
+    stays = stays_of(spark, intakes, outcomes, [*STAY_ATTRIBUTES, "color"])
     chosen = stays.select("animal_type", "breed_standardized", "color", "outcome_type", "outcome_subtype")
     assert_same_rows(chosen, [("Cat", "Manx", "White", "Adoption", "Z")])
 

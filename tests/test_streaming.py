@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from kennelworks.catalog import jobs
 from kennelworks.datasets import DATASETS
 from kennelworks.statements import statement_files
 from kennelworks.streaming.feeds import stream_silver_outcomes, stream_weekly_intake_windows
+from kennelworks.streaming.landing import stream_csv_landing
 from kennelworks.streaming.runner import Pace
 from kennelworks.streaming.stays import stream_adoption_metrics, stream_long_stay_alerts
 from kennelworks.warehouse import Warehouse
@@ -81,6 +83,31 @@ def test_each_csv_file_lands_exactly_once(spark, warehouse, awkward_tables, tmp_
     assert landing.read("malformed_records").count() == sum(entry[4] for entry in entries)
 
 
+def test_csv_files_land_from_a_folder(spark, warehouse, tmp_path):
+    def deliver(name, text):
+        path = tmp_path / "inbox" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+    land = partial(stream_csv_landing, spark, tmp_path, warehouse, csv_folder=str(tmp_path / "inbox"))
+    deliver("full/may_intakes.csv", "name,animal_id\nRex,A1\nTom,A2,too many\n")
+    deliver("full/licences.csv", "tag\n17\n")
+    land()
+    deliver("fixture/outcomes.csv", "animal_id\nA3\n")
+    assert_same_rows(land().drop("file_id"), [("full", "intakes", 1, 1, 10), ("fixture", "outcomes", 1, 0, 11)])
+    bronze = warehouse.section("landing").section("full").read("bronze_intakes")
+    assert_same_rows(bronze.select("animal_id", "name"), [("A1", "Rex")])
+
+
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, warehouse, tmp_path):
+    write_tables(tmp_path, outcome_feed=[received(outcome("A1"), 1, on=1)])
+    stream_silver_outcomes(spark, tmp_path, warehouse)
+    add_file(tmp_path, "outcome_feed", [received(outcome("A2"), 2, on=1)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "outcome_feed.parquet" / "part-0001.parquet", (a_year_ago, a_year_ago))
+    assert stream_silver_outcomes(spark, tmp_path, warehouse).count() == 2
+
+
 @pytest.mark.parametrize("name", STOPS)
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
     for dataset in DATASETS:
