@@ -33,6 +33,7 @@ def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Wa
     A late record can shorten, split or remove an old stay, so such an animal's whole history is
     paired again. One row per stay that is 'inserted', 'updated' or, with its old values, 'deleted'.
     The changes are found against the stored stays and then applied to them, so another run finds none.
+    ``animal_stay_changes`` keeps the last that were found, in case a run stops before reporting them.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
 
@@ -50,8 +51,10 @@ def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Wa
     old_days, (new_days, touched) = run_together(spark, [history, news])
     before = lookup(warehouse.read(STAYS.name), touched, ["animal_id"], "left_semi")
     after = completed_stays(merge_days(lookup(old_days, touched, ["animal_id"], "left_semi").unionByName(new_days)))
-    changes = warehouse.replace(STAY_CHANGES_TABLE, changed_rows(before, after, STAY_KEY))
-    apply_stay_changes(changes, warehouse)
+    changes = materialize(changed_rows(before, after, STAY_KEY))
+    if not changes.isEmpty():
+        warehouse.replace(STAY_CHANGES_TABLE, changes)
+        apply_stay_changes(changes, warehouse)
     return changes
 
 

@@ -66,6 +66,7 @@ def test_refreshed_stays_equal_a_full_rebuild(spark, warehouse, awkward_tables,
     changes = stays_incremental_refresh(spark, awkward_tables, warehouse)
     assert_as_stated(changes, awkward_tables, "stays_incremental_refresh")
     assert stays_incremental_refresh(spark, awkward_tables, warehouse).isEmpty()
+    assert_same_rows(warehouse.read("animal_stay_changes"), changes)
     assert_as_stated(warehouse.read("animal_stays"), caught_up_tables, "animal_stays")
 
 
