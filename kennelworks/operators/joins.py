@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from kennelworks.storage import materialize, stored_bytes
 
-# Stored rows up to this size are broadcast. It is Spark's own default limit for Parquet.
-BROADCAST_BYTES = 10 * 1024**2
+# Rows are broadcast if they take up to this much memory, counting a hash table's overhead for each.
+BROADCAST_BYTES = 100 * 1024**2
+_ROW_OVERHEAD_BYTES = 64
+
+# Files under this fraction of the limit are not worth a job to measure what they unpack to.
+_TINY_FRACTION = 1 / 200
 
 # Up to this many 8-byte key hashes are broadcast.
 BROADCAST_HASHES = 2_000_000
@@ -30,6 +34,17 @@ def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Whether stored rows are within the broadcast limit, both as files and unpacked."""
+    size = stored_bytes(facts)
+    if size is None or size > BROADCAST_BYTES:
+        return False
+    if size <= BROADCAST_BYTES * _TINY_FRACTION:
+        return True
+    unpacked = f"zeroifnull(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}))"
+    return facts.selectExpr(unpacked).first()[0] <= BROADCAST_BYTES
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The stored hashes of the most frequent keys. They decide only which way a row takes to its join."""
     fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
@@ -57,10 +72,9 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     """Join rows to stored facts with one row per key, however many rows share a key.
 
     Nulls are equal. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. The facts are
-    broadcast only if their files are measured to be small.
+    broadcast only if they are measured to be small.
     """
-    size = stored_bytes(facts)
-    if size is not None and size <= BROADCAST_BYTES:
+    if fits_broadcast(facts):
         return join_equal(rows, F.broadcast(facts), on, how)
     return _join_around_hot_keys(rows, facts, on, how)
 

@@ -46,8 +46,10 @@ def export_sample(shelter: Shelter, warehouse: Warehouse, size: int, seed: int)
     animals = materialize(sample_entities(with_breed, "animal_id", _is_rare_breed(), size, seed))
 
     def write(dataset: Dataset, folder: str) -> None:
-        rows = lookup(shelter.raw(dataset), animals, ["animal_id"], "left_semi")
-        in_order = rows.orderBy("animal_id", F.asc_nulls_last("datetime"))
+        # A row's place in its file breaks ties, so the sort can split even many copies of one record.
+        placed = shelter.raw(dataset).select("*", "_metadata.row_index")
+        rows = lookup(placed, animals, ["animal_id"], "left_semi")
+        in_order = rows.orderBy("animal_id", F.asc_nulls_last("datetime"), "row_index").drop("row_index")
         write_csv(in_order, posixpath.join(folder, FIXTURE, dataset.name))
 
     def write_both(folder: str) -> None:

@@ -11,13 +11,13 @@ from tests.records import day, received
 
 CATCH_ALL_ID = "A000000000"
 
-ODD_IDS = [None, "", "a7", "A7 ", "Ä7", "\U0001f415", "Ａ"]
+ODD_IDS = [None, "", "a7", "A7 ", "Ä7", "\U0001f415", "Ａ", "#7", '"', "A,7", "A\n7", "NULL"]
 TYPES = ["Dog"] * 8 + ["Cat"] * 6 + ["Bird", "dog", "Cat ", "", None]
 BREEDS = ["Pit Bull Mix"] * 9 + ["Pug"] * 8 + [None] * 6 + [
     "", "/", "/Pug", "Pug/", "Pug/Beagle/Boxer", "Black/Tan Hound", "Black/Tan Hound/Beagle", "black/tan hound",
     "AMERICAN PIT BULL TERRIER", "American Pit Bull Terrier/Boxer", "Queensland Heeler Mixed", "Oriental Sh Mix",
     "Oriental Sh", " Pit Bull Mix ", "Pit Bul Mix", "Pit Bul Mx", "Lab Mix", "Ratón Terrier", "Raton Terrier",
-    "100% Pug", "Pug's \\ \"kin\"", "Pit Bull Mi\U0001f415",
+    "100% Pug", "Pug's \\ \"kin\"", "Pit Bull Mi\U0001f415", "x\nlab mix",
 ]
 AGES = ["2 years"] * 12 + ["3 months"] * 12 + [
     None, "", " ", "1 year", "12 months", "3 years", "8 Years", "-1 years", "+3 WEEKS", "0 days", "1  year", "5",
@@ -112,7 +112,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     files = [("full", "intakes", ""), ("full", "licences", "tag\n17\n")]
     for dataset in DATASETS:
         raw = [_record(draw, dataset) for _ in range(2000)]
-        raw += _entered_again(draw, raw, 200)
+        raw += _entered_again(draw, raw, 200) + [(dict.fromkeys(dataset.raw_columns), 1)] * 2
         fed = [_record(draw, dataset) for _ in range(500)]
         fed += _entered_again(draw, fed + raw[:500], 200)
         record_ids = draw.sample(range(10_000), len(fed))
