@@ -28,6 +28,9 @@ MIN_SHARED_ANIMALS = 3
 # A name with fewer rows is more likely a slip than something to be shortened.
 MIN_FULL_NAME_ROWS = 3
 
+# A name with words left out is preferred to the full one only if it is this many times as common.
+USUAL_NAME_FACTOR = 3
+
 # A word is shortened to this many letters, and loses at least two.
 ABBREVIATION_LETTERS = (2, 3, 4, 5)
 
@@ -127,8 +130,9 @@ def _given_to_same_animals(records: DataFrame) -> DataFrame:
 def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Propose alias rules for staff to confirm: one row per ``alias``, with the ``canonical`` name to give it.
 
-    An abbreviation takes the full name; otherwise the rarer name takes the more common one.
-    ``evidence`` tells how the two are related, and ``is_new`` that cleaning does not unify them yet.
+    A shortened name takes the full one, unless it is clearly the usual name; otherwise the rarer
+    takes the more common. ``evidence`` tells how the two are related, ``confidence`` how much of that
+    evidence agrees, and ``is_new`` that cleaning does not unify them yet.
     """
     shelter = Shelter.at(spark, source)
     records = union_all(shelter.raw(dataset).select("animal_id", "animal_type", "breed") for dataset in DATASETS)
@@ -138,7 +142,10 @@ def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: f
     for end in ("name", "other"):
         links = lookup(links, names.selectExpr(f"name AS {end}", f"struct(rows, written) AS {end}_use"), [end])
 
-    forward = "evidence = 'abbreviation' OR name_use < other_use"
+    forward = f"""CASE evidence
+        WHEN 'abbreviation' THEN true
+        WHEN 'dropped_words' THEN name_use.rows < {USUAL_NAME_FACTOR} * other_use.rows
+        ELSE name_use < other_use END"""
     directed = links.selectExpr(
         "*", f"IF({forward}, name_use, other_use) AS old", f"IF({forward}, other_use, name_use) AS new"
     )
@@ -146,5 +153,6 @@ def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: f
         "old.written AS alias", "new.written AS canonical", "evidence", "confidence",
         "old.rows AS alias_rows", "new.rows AS canonical_rows",
     )
-    best = top_per_group(proposals, ["alias"], [F.desc("confidence"), "canonical", "evidence"], 1).drop("position")
+    most_used_first = [F.desc("canonical_rows"), F.desc("confidence"), "canonical", "evidence"]
+    best = top_per_group(proposals, ["alias"], most_used_first, 1).drop("position")
     return best.withColumn("is_new", standard_breed(F.col("alias")) != standard_breed(F.col("canonical")))

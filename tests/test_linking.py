@@ -57,7 +57,8 @@ def test_reregistered_groups_match_brute_force(spark, any_tables):
 def test_planted_aliases_are_found_and_lookalikes_left_alone(spark, tmp_path):
     common = ["Labrador Retriever Mix", "Pit Bull", "German Shepherd", "Fox Terrier", "Rat Terrier", "Dwarf Spitz"]
     rare = ["Lab Mix", "Pitbull/Pug", "Shepherd, German", "American Pit Bull Terrier", "Terrier"]
-    intakes = [intake(f"A{number}", breed=breed) for number, breed in enumerate(common * 30 + rare * 3)]
+    breeds = common * 30 + rare * 3 + ["Staffordshire"] * 5 + ["American Staffordshire Terrier"] * 4
+    intakes = [intake(f"A{number}", breed=breed) for number, breed in enumerate(breeds)]
     renamed = [f"B{number}" for number in range(4)]
     write_tables(
         tmp_path,
@@ -73,5 +74,6 @@ def test_planted_aliases_are_found_and_lookalikes_left_alone(spark, tmp_path):
         ("Pitbull", "Pit Bull", "spacing", True),
         ("Shepherd, German", "German Shepherd", "word_order", True),
         ("American Pit Bull Terrier", "Pit Bull", "dropped_words", False),
+        ("Staffordshire", "American Staffordshire Terrier", "dropped_words", True),
         ("Alsatian", "German Shepherd", "same_animals", True),
     ])

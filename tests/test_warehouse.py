@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -99,3 +100,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     stored = materialize(rows(("a", 1)))
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
     assert_same_rows(stored, [("a", 1)])
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///scratch"
