@@ -62,6 +62,7 @@ class GroupCheck(Check):
     min_occurrences = 1
 
     def failures(self) -> Column:
+        """Zero, to which ``run_checks`` adds the failing combinations from a grouping of their own."""
         return F.lit(0).cast("long")
 
 

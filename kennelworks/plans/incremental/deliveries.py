@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kennelworks.datasets import INTAKES, Dataset
 from kennelworks.functions.times import month_of
-from kennelworks.operators.cleaning import clean_with_repeats, rejected
+from kennelworks.operators.cleaning import readable, rejected, standardize
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import missing_rows
 from kennelworks.operators.profiles import frequencies
@@ -36,12 +36,15 @@ def merge_deliveries(feed: DataFrame, dataset: Dataset, warehouse: Warehouse) ->
     if not due:
         return []
 
-    cleaned = clean_with_repeats(feed.where(F.col("load_month").isin(list(due))), dataset, ["load_month"])
+    # The filter on the time of receipt reaches the scan, so the files of earlier deliveries are skipped.
+    records = feed.where(f"received_at >= TIMESTAMP_NTZ '{min(due)}'").where(F.col("load_month").isin(list(due)))
+    usable = readable(records, dataset, ["load_month"])
     first_delivered, _ = run_together(warehouse.spark, [
-        partial(materialize, aggregate(cleaned, dataset.silver_columns, load_month="min(load_month)")),
-        partial(warehouse.replace, f"rejected_{dataset.feed_table}", rejected(feed, dataset)),
+        partial(materialize, aggregate(usable, dataset.identity_columns, load_month="min(load_month)")),
+        partial(warehouse.upsert, f"rejected_{dataset.feed_table}", rejected(records, dataset), ["record_id"]),
     ])
-    new_rows = materialize(missing_rows(first_delivered, warehouse.read(table), dataset.silver_columns))
+    missing = materialize(missing_rows(first_delivered, warehouse.read(table), dataset.identity_columns))
+    new_rows = standardize(missing, dataset, ["load_month"])
     for month, label in due.items():
         warehouse.append(table, new_rows.where(F.col("load_month") == month), label)
     return list(due.values())

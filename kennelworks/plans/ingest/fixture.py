@@ -30,6 +30,7 @@ from kennelworks.warehouse import Warehouse
 EXPORT = "fixture_export"
 CHECKS_TABLE = "fixture_checks"
 
+# The sample's usual size, and the seed that makes every export draw the same animals.
 SAMPLE_ANIMALS = 3000
 SAMPLE_SEED = 42
 

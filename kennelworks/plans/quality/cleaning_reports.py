@@ -117,7 +117,8 @@ def age_versus_birth_date(spark: SparkSession, source: Source) -> DataFrame:
     One row per type and pair of stages among the outcomes, with the mean difference in days. A birth
     date after the outcome gives the stage 'Unborn'.
     """
-    outcomes = dogs_and_cats(Shelter.at(spark, source).silver(OUTCOMES))
+    columns = ["animal_type", "age_in_days", "age_group", *OUTCOMES.date_columns]
+    outcomes = dogs_and_cats(Shelter.at(spark, source).silver(OUTCOMES, reads=columns))
     aged = outcomes.withColumn("true_age", F.datediff("outcome_date", "date_of_birth")).where("true_age IS NOT NULL")
     true_age = F.col("true_age")
     by_birth = F.when(true_age < 0, "Unborn").otherwise(life_stage(F.col("animal_type"), true_age))

@@ -23,7 +23,7 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the shelter jobs; any other Spark 4.1 session works as well."""
+    """Return a session for the shelter jobs; any other Spark 4.1 session works too, but not Spark Connect."""
     builder = SparkSession.builder.appName("kennelworks").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

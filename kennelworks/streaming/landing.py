@@ -27,6 +27,7 @@ _ABOUT_FILE = ("file_id", "source_name", "dataset")
 
 
 def _log_entries(rows: DataFrame, loaded: int = 0, rejected: int = 0, nulls: str = "0") -> DataFrame:
+    """What each row adds to the counts of its file; ``nulls`` is a SQL expression."""
     return rows.selectExpr(
         *_ABOUT_FILE, f"{loaded} AS loaded_records", f"{rejected} AS rejected_records", f"{nulls} AS null_fields"
     )
