@@ -136,8 +136,9 @@ def stream_long_stay_alerts(
         touched = _latest(rows_touched_by(seen, new, ["animal_id"]))
         visits = touched.select("animal_id", "intake_date", (~in_care).alias("_deleted"))
         tables.upsert(OPEN_VISITS_TABLE, visits, ["animal_id"], label)
+        # The filter lets the scan skip the files of the raw history, which has no receipts.
+        today = seen.where("received_date IS NOT NULL").select(F.max("received_date")).scalar()
         # Time passes for the animals that the batch does not name, too.
-        today = seen.select(F.max("received_date")).scalar()
         waiting = tables.read(OPEN_VISITS_TABLE).withColumns({
             "alert_date": F.date_add("intake_date", threshold),
             "days_in_care": F.datediff(today, "intake_date"),
