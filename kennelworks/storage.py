@@ -17,7 +17,7 @@ class MissingInputError(RuntimeError):
 
 
 class Location:
-    """A file or folder on any file system that Spark is set up to reach. Never deletes."""
+    """A file or folder on any file system that Spark is set up to reach."""
 
     def __init__(self, spark: SparkSession, *parts: str):
         self.path = posixpath.join(*map(str, parts))
@@ -43,6 +43,24 @@ class Location:
         """Create this file, empty, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def create(self, content: bytes) -> None:
+        """Write this file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+class OwnFolder(Location):
+    """A folder with a fresh random name for this run to fill. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, parent, prefix + uuid.uuid4().hex)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
