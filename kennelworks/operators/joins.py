@@ -6,26 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, DateType, NumericType, StructType
 
+from kennelworks.session import shuffle_partitions
 from kennelworks.storage import materialize, stored_bytes
 
 # Rows are broadcast if they take up to this much memory, counting a hash table's overhead for each.
 BROADCAST_BYTES = 100 * 1024**2
 _ROW_OVERHEAD_BYTES = 64
-
-# Files under this fraction of the limit are not worth a job to measure what they unpack to.
-_TINY_FRACTION = 1 / 200
+_SLOT_BYTES = 8
 
 # Up to this many 8-byte key hashes are broadcast.
 BROADCAST_HASHES = 2_000_000
 
-# Keys with this many rows are kept out of a shuffled join, the largest first, up to this number.
+# Keys with this many rows are kept out of a shuffled join.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 50_000
 
 # Hot keys are spotted in a sample that holds about this many rows of the smallest of them.
 _SIGHTINGS = 100
 
+_SALTS_PER_PARTITION = 8
+
 
 def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, nulls being equal. The left side's key is kept."""
@@ -34,28 +35,57 @@ def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """The memory that a value takes in a row: one slot, and whatever does not fit in it."""
+    if isinstance(kind, StructType):
+        parts = [_unpacked_bytes(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        start = F.lit(0).cast("long")
+        parts = [F.aggregate(value, start, lambda total, item: total + _unpacked_bytes(item, kind.elementType))]
+    elif isinstance(kind, (NumericType, BooleanType, DateType)):
+        parts = []
+    else:
+        parts = [F.octet_length(value if isinstance(kind, BinaryType) else value.cast("string"))]
+    return sum(map(F.zeroifnull, parts), F.lit(_SLOT_BYTES).cast("long"))
+
+
 def fits_broadcast(facts: DataFrame) -> bool:
-    """Whether stored rows are within the broadcast limit, both as files and unpacked."""
+    """Whether stored rows are within the broadcast limit, both as files and, measured, when unpacked."""
     size = stored_bytes(facts)
     if size is None or size > BROADCAST_BYTES:
         return False
-    if size <= BROADCAST_BYTES * _TINY_FRACTION:
-        return True
-    unpacked = f"zeroifnull(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}))"
-    return facts.selectExpr(unpacked).first()[0] <= BROADCAST_BYTES
+    row = sum((_unpacked_bytes(facts[index], field.dataType) for index, field in enumerate(facts.schema)),
+              F.lit(_ROW_OVERHEAD_BYTES))
+    # The files are small by now, so one task reads them and the sum needs no shuffle.
+    return facts.coalesce(1).agg(F.zeroifnull(F.sum(row))).first()[0] <= BROADCAST_BYTES
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The stored hashes of the most frequent keys. They decide only which way a row takes to its join."""
+    """The stored hashes of the most frequent keys. They decide only which way a row takes to its join.
+
+    No more are listed than may be broadcast, so a key left out holds under one row in ``BROADCAST_HASHES``.
+    """
     fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
     sizes = rows.select(key_hash.alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
-    largest = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return materialize(largest.select("_hot"))
+    largest = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    return materialize(largest.limit(max(BROADCAST_HASHES, 1)).select("_hot"))
+
+
+def _join_hot(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Broadcast the stored facts of hot keys or, if they are too wide for that, salt the keys."""
+    if fits_broadcast(facts):
+        return join_equal(rows, F.broadcast(facts), on, how)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # Equal rows differ only in their place, which is stored so that a retried task sees the same salts.
+    spread = materialize(rows.withColumn("_salt", F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {salts})")))
+    repeated = facts.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}L))")).hint("merge")
+    return join_equal(spread, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def _join_around_hot_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join every row: those of ordinary keys by a shuffle, the others by broadcasting their few facts."""
-    key_hash = F.xxhash64(*on)
+    """Join every row: those of ordinary keys by a shuffle, the others apart from them."""
+    # Without the hint, Spark would itself broadcast facts whose files are small.
+    facts, key_hash = facts.hint("merge"), F.xxhash64(*on)
     hot_keys = _hot_keys(rows, key_hash)
     if hot_keys.isEmpty():
         return join_equal(rows, facts, on, how)
@@ -63,8 +93,7 @@ def _join_around_hot_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str],
     def split_off(table: DataFrame, kind: str) -> DataFrame:
         return table.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), kind)
 
-    hot_facts = F.broadcast(split_off(facts, "left_semi").distinct())
-    hot = join_equal(split_off(rows, "left_semi"), hot_facts, on, how)
+    hot = _join_hot(split_off(rows, "left_semi"), materialize(split_off(facts, "left_semi").distinct()), on, how)
     return hot.unionByName(join_equal(split_off(rows, "left_anti"), facts, on, how))
 
 
