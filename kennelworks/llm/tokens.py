@@ -52,10 +52,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
-        probes = pa.array(_PROBES)
-        self.by_word = self._encode_by_word(probes).equals(self._encode_whole(list(_PROBES)))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [*_PROBES, *(f"a {token} {token.swapcase()} b{token}c" for token in added)]
+        self.by_word = self._encode_by_word(pa.array(probes)).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each has. A null text is empty."""
@@ -65,35 +65,28 @@ class TextEncoder:
         return np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id), lengths + 1
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode_whole(self, texts: list[str]) -> pa.ListArray:
         encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return list_array(np.fromiter(map(len, encoded), np.int64), np.fromiter(chain.from_iterable(encoded), ID_TYPE))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words(texts, WHITE_SPACE)
+        words = Words(texts, WHITE_SPACE, lower=False)
         # A closing mark is split from its word, which would otherwise be remembered once for each mark.
         marked = np.flatnonzero(_CLOSING_MARKS[words.data[words.ends - 1]])
         marked = marked[_LETTERS[words.data[words.ends[marked] - 2]]]
         lengths = words.ends - words.starts
         lengths[marked] -= 1
         pieces = binary_array(np.insert(lengths, marked + 1, 1), words.data[words.in_word]).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        written = pieces.dictionary.cast(pa.string())
+        # Only plain words are folded: case matters to added tokens, and to which accents combine.
+        folded = pc.if_else(pc.ascii_is_alpha(written), pc.ascii_lower(written), written).dictionary_encode()
+        ids = self._ids_of(folded.dictionary).take(folded.indices).take(pieces.indices)
         first_pieces = words.offsets + np.searchsorted(marked, words.offsets)
-        encoded = pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
-
-        # Added tokens such as <|endoftext|> depend on case, so the few texts that may hold one are encoded whole.
-        folded, special = words.data.tobytes(), np.zeros(len(texts), bool)
-        for token in self._added_tokens:
-            if token.encode().lower() in folded:
-                special |= pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
-        if not special.any():
-            return encoded
-        both = pa.concat_arrays([encoded, self._encode_whole(texts.filter(special).to_pylist())])
-        return both.take(np.where(special, len(texts) - 1 + np.cumsum(special), np.arange(len(texts))))
-
-    def _ids_of(self, vocabulary: pa.BinaryArray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+
+    def _ids_of(self, vocabulary: pa.StringArray) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         asked = pc.index_in(self._words, value_set=vocabulary)
@@ -102,7 +95,7 @@ class TextEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(vocabulary.take(new).cast(pa.string()))])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(vocabulary.take(new))])
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
