@@ -29,7 +29,7 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
 
 # A word is tried as a term if this many toxic examples hold it, and they are this share of all that do.
-MIN_TOXIC_EXAMPLES, MIN_TOXIC_SHARE = 2, 0.7
+MIN_TOXIC_EXAMPLES, MIN_TOXIC_SHARE = 3, 0.8
 
 # Everyday English words that are one edit away from an insult.
 LOOKALIKES = (
