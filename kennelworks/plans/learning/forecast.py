@@ -14,31 +14,34 @@ from kennelworks.operators.metrics import dogs_and_cats
 from kennelworks.plans.learning.predictions import CUTOFF
 from kennelworks.shelter import Shelter, Source
 
-YEARS_OF_HISTORY = 5
+# Each year counts this much of the year after it.
+YEARLY_WEIGHT = 0.8
 
-# A month with under this share of the same month's best year is a hole in the records, not low demand.
-MIN_RECORDED_SHARE = 0.25
+# Growth is carried this much less far with each further year, so a trend cannot run away over decades.
+TREND_DAMPING = 0.95
 
-# Yearly growth beyond these factors is not carried forward.
-GROWTH_LIMITS = (0.5, 2.0)
+# A month counts half if the logarithm of its count is this far from the median of its season.
+OUTLIER_SCALE = 0.5
 
 
 def _with_forecast(months: DataFrame) -> DataFrame:
-    """Add to each month the mean of the same month in past years, each grown to the forecast year.
+    """Add to each month the weighted geometric mean of that month in all past years, grown to the forecast year.
 
-    ``ahead`` counts months from the cutoff, so the past is negative. Growth is the ratio of all
-    past months to the same months a year earlier. Every window holds one type's months at most.
+    ``ahead`` counts months from the cutoff, so the past is negative. Growth is the median yearly change
+    of a month. Old years count less, and so do spikes and holes, but no recorded month is left out.
+    Every window holds one type's months at most.
     """
     of_type, of_season = "PARTITION BY animal_type", "PARTITION BY animal_type, pmod(ahead, 12)"
-    a_year_before = f"{of_season} ORDER BY ahead RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING"
-    low, high = GROWTH_LIMITS
+    earlier = f"OVER ({of_season} ORDER BY ahead)"
     steps = {
-        "past": "IF(ahead < 0, actual, NULL)",
-        "known": f"IF(past >= {MIN_RECORDED_SHARE} * max(past) OVER ({of_season}), past, NULL)",
-        "earlier": f"nvl2(known, max(known) OVER ({a_year_before}), NULL)",
-        "ratio": f"sum(nvl2(earlier, known, NULL)) OVER ({of_type}) / sum(earlier) OVER ({of_type})",
-        "growth": f"least(greatest(coalesce(ratio, 1), {low}), {high})",
-        "forecast": f"coalesce(avg(known * pow(growth, ceil(-ahead / 12))) OVER ({of_season}), 0)",
+        "years_ago": "IF(ahead < 0, ceil(-ahead / 12), NULL)",
+        "level": "IF(ahead < 0, ln(actual), NULL)",
+        "change": f"(level - lag(level) {earlier}) / (lag(years_ago) {earlier} - years_ago)",
+        "growth": f"zeroifnull(median(change) OVER ({of_type}))",
+        "grown": f"level + growth * (1 - pow({TREND_DAMPING}, years_ago)) / (1 - {TREND_DAMPING})",
+        "oddness": f"(grown - median(grown) OVER ({of_season})) / {OUTLIER_SCALE}",
+        "weight": f"pow({YEARLY_WEIGHT}, years_ago - min(years_ago) OVER ({of_season})) / (1 + oddness * oddness)",
+        "forecast": f"zeroifnull(exp(sum(weight * grown) OVER ({of_season}) / sum(weight) OVER ({of_season})))",
     }
     for name, expression in steps.items():
         months = months.withColumn(name, F.expr(expression))
@@ -55,7 +58,7 @@ def monthly_intake_forecast(spark: SparkSession, source: Source, cutoff: datetim
     intakes = dogs_and_cats(Shelter.at(spark, source).silver(INTAKES, reads=["animal_type", "intake_date"]))
     placed = intakes.withColumn("ahead", month_number("intake_date") - first_month)
     key = ["animal_type", "ahead"]
-    counts = aggregate(placed.where(F.col("ahead").between(-12 * YEARS_OF_HISTORY, 11)), key, actual="count(*)")
+    counts = aggregate(placed.where("ahead < 12"), key, actual="count(*)")
     coming = [(kind, ahead, 0) for kind in COMPANION_TYPES for ahead in range(12)]
     months = sum_by([counts, literal_table(spark, coming, "animal_type string, ahead int, actual bigint")], key)
     forecasts = _with_forecast(months).withColumn("month", month_start(first_month + F.col("ahead")))
