@@ -1,17 +1,18 @@
 """Predicting at intake how the stay of a dog or cat will go.
 
-All three predictions are ridge-penalized generalized linear models over the same traits. Stays with
-equal traits are summed up first and enter the fit as one weighted example. That gives the same
-model, and its passes read the combinations of traits instead of the stays.
+All three predictions are generalized linear models in which every value of every trait has an effect
+of its own, however rare it is. A model is just the table of these effects, so it is fitted with
+aggregations and applied with a join, and no list of values passes through one machine. Stays with equal
+traits are summed up first and enter the fit as one weighted example.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from kennelworks.datasets import ADOPTION, LONG_STAY_DAYS
 from kennelworks.functions.ages import age_in_days
 from kennelworks.operators.frames import aggregate, literal_table
+from kennelworks.operators.joins import lookup
 from kennelworks.operators.metrics import dogs_and_cats
 from kennelworks.operators.pairing import INTAKE_ATTRIBUTES, STAY_KEY, arrivals
 from kennelworks.shelter import Shelter, Source
@@ -42,12 +44,12 @@ TRAITS = {
 }
 _KNOWN_AT_INTAKE = (*INTAKE_ATTRIBUTES, "intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake")
 
-# The most common trait values get an effect of their own; rarer and unseen ones count as average.
-TRAIT_VALUES = 400
-
 # Each effect is pulled toward zero as if this many further stays had shown none.
 PRIOR_STAYS = 30
 
+# The effect that every stay has. A value that no stay has shown adds nothing to it.
+_BASE = "base"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -92,71 +94,97 @@ LENGTH = Target(
 TARGETS = {target.model_name: target for target in (ADOPTED, LONG_STAY, LENGTH)}
 
 
+def with_traits(visits: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The dogs and cats among cleaned intakes with a ``visit_number``: the ``keep`` columns, and one per trait."""
+    return dogs_and_cats(visits).selectExpr(*keep, *(f"{value} AS {name}" for name, value in TRAITS.items()))
+
+
 def described_arrivals(shelter: Shelter) -> DataFrame:
     """Every arrival of a dog or cat with a column per trait, and the end of its stay if it has one."""
     visits = arrivals(shelter.visit_days([*_KNOWN_AT_INTAKE, "outcome_type"])).withColumns({
         "visit_number": F.expr("row_number() OVER (PARTITION BY animal_id ORDER BY intake_date)"),
         "age_in_days": age_in_days(F.col("age_upon_intake")),
     })
-    traits = (f"{value} AS {name}" for name, value in TRAITS.items())
-    return dogs_and_cats(visits).selectExpr(*STAY_KEY, "outcome_date", "outcome_type", "length_of_stay", *traits)
+    return with_traits(visits, [*STAY_KEY, "outcome_date", "outcome_type", "length_of_stay"])
 
 
 def _trait_values() -> Column:
     """A row's traits as texts such as 'health=Sick', which is what a model reads. Null is a value too."""
-    texts = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in TRAITS)
-    return F.expr(f"array({texts}) AS traits")
+    return F.array(*(F.expr(f"concat_ws('=', '{name}', string({name}))") for name in TRAITS))
 
 
 def _examples(stays: DataFrame, target: Target) -> DataFrame:
-    """One row per combination of ``traits``, with its number of ``stays`` and their mean ``label``."""
+    """One row per ``example``, a combination of ``traits``, with its number of ``stays`` and their mean ``label``."""
     known = stays.withColumn(target.truth_column, F.expr(target.truth))
     combinations = aggregate(known, list(TRAITS), stays="count(*)", label=f"avg({target.label})")
     # Two neutral examples keep the fit defined where there are no stays, or only equal ones.
-    neutral = [(["none"], 1, 0.0), (["none"], 1, 1.0)]
+    neutral = [([f"no {name}" for name in TRAITS], 1, label) for label in (0.0, 1.0)]
     padding = literal_table(stays.sparkSession, neutral, "traits array<string>, stays bigint, label double")
-    return combinations.select(_trait_values(), "stays", "label").union(padding)
-
-
-def fit(stays: DataFrame, target: Target) -> PipelineModel:
-    """Learn a target from described stays."""
-    examples = materialize(_examples(stays, target))
-    (total_stays,) = examples.agg(F.sum("stays")).first()
-    values = aggregate(examples.selectExpr("explode(traits) AS value", "stays"), ["value"], stays="sum(stays)")
-    common = [row.value for row in values.orderBy(F.desc("stays"), "value").take(TRAIT_VALUES)]
-    encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family=target.family, weightCol="stays", regParam=PRIOR_STAYS / total_stays, tol=1e-2
+    examples = combinations.select(_trait_values().alias("traits"), "stays", "label").union(padding)
+    return materialize(examples.withColumn("example", F.monotonically_increasing_id()))
+
+
+def fit(stays: DataFrame, target: Target) -> DataFrame:
+    """Learn a target from described stays. Returns the model: each trait ``value`` with its ``effect``.
+
+    A value is first encoded by how far its smoothed mean lies from that of all stays. Traits overlap,
+    so a regression on the encoded traits then decides how much of that each trait keeps.
+    """
+    examples = _examples(stays, target)
+    total, mean = examples.selectExpr("sum(stays)", "sum(stays * label) / sum(stays)").first()
+    uses = examples.selectExpr("example", "stays", "label", "posexplode(traits) AS (trait, value)")
+
+    def linked(share: Column) -> Column:
+        return F.ln(share / (1 - share)) if target.family == "binomial" else share
+
+    smoothed = (F.expr("sum(stays * label)") + PRIOR_STAYS * mean) / (F.sum("stays") + PRIOR_STAYS)
+    # Rounding keeps the regression from finding a signal in the last bits of equal means.
+    code = F.round(linked(smoothed) - linked(F.lit(mean)), 9)
+    codes = materialize(uses.groupBy("trait", "value").agg(code.alias("code")))
+    encoded = aggregate(
+        lookup(uses, codes, ["trait", "value"]),
+        ["example", "stays", "label"],
+        codes="sort_array(collect_list(struct(trait, code))).code",
     )
-    encoded = encoder.transform(examples).drop("traits").persist()
-    try:
-        return PipelineModel([encoder, regression.fit(encoded)])
-    finally:
-        encoded.unpersist()
+    regression = GeneralizedLinearRegression(family=target.family, weightCol="stays", regParam=1 / total, tol=1e-2)
+    fitted = regression.fit(materialize(encoded).withColumn("features", array_to_vector("codes")))
+    effects = codes.select("value", F.col("code") * F.get(F.lit(fitted.coefficients.toArray().tolist()), "trait"))
+    return literal_table(stays.sparkSession, [(_BASE, fitted.intercept)], "value string, effect double").union(effects)
 
 
-def _predict(model: PipelineModel, described: DataFrame) -> DataFrame:
-    return model.transform(described.select("*", _trait_values()))
+def predict(model: DataFrame, described: DataFrame, target: Target, keep: Sequence[str]) -> DataFrame:
+    """Apply a stored model to rows with traits. ``keep`` names the columns to return, which must tell rows apart."""
+    values = described.select(*keep, F.explode(F.array_append(_trait_values(), _BASE)).alias("value"))
+    # Decimals add up alike in any order, so equal traits get exactly equal scores.
+    summed = aggregate(lookup(values, model, ["value"]), keep, total="double(sum(CAST(effect AS DECIMAL(18, 12))))")
+    prediction = "1 / (1 + exp(-total))" if target.family == "binomial" else "total"
+    return summed.withColumn("prediction", F.expr(prediction)).selectExpr(*keep, target.result)
 
 
 def score_intakes(shelter: Shelter, warehouse: Warehouse, target: Target, since: datetime.date) -> DataFrame:
     """Apply a saved model to all dogs and cats that arrived on or after a day, still in care or not."""
-    model = PipelineModel.load(warehouse.location(target.model_name))
     new = described_arrivals(shelter).where(F.col("intake_date") >= since)
-    return _predict(model, new).selectExpr(*STAY_KEY, target.result)
+    return predict(warehouse.read(target.model_name), new, target, STAY_KEY)
+
+
+def described_stays(shelter: Shelter) -> DataFrame:
+    return materialize(described_arrivals(shelter).where("outcome_date IS NOT NULL"))
+
+
+def train(stays: DataFrame, warehouse: Warehouse, target: Target, cutoff: datetime.date) -> DataFrame:
+    """Fit a model on the described stays that ended before ``cutoff``, and return it as saved."""
+    followed = F.col("intake_date") < F.add_months(F.lit(cutoff), -target.follow_up_months)
+    return warehouse.replace(target.model_name, fit(stays.where(followed & (F.col("outcome_date") < cutoff)), target))
 
 
 def _train_and_judge(shelter: Shelter, warehouse: Warehouse | None, target: Target, cutoff: datetime.date) -> DataFrame:
     """Fit and save a model on the stays that ended before ``cutoff``, and predict those that began since."""
-    stays = materialize(described_arrivals(shelter).where("outcome_date IS NOT NULL"))
-    began = F.col("intake_date")
-    past, held_out = stays.where(F.col("outcome_date") < cutoff), stays.where(began >= cutoff)
+    stays, began = described_stays(shelter), F.col("intake_date")
+    model = train(stays, warehouse or Warehouse(shelter.spark), target, cutoff)
+    held_out = stays.where(began >= cutoff).withColumn(target.truth_column, F.expr(target.truth))
     if target.follow_up_months:
-        past = past.where(began < F.add_months(F.lit(cutoff), -target.follow_up_months))
         held_out = held_out.where(began < F.add_months(F.lit(cutoff), 12 - target.follow_up_months))
-    model = fit(past, target)
-    (warehouse or Warehouse(shelter.spark)).publish(target.model_name, model.save)
-    return _predict(model, held_out).selectExpr(*STAY_KEY, f"{target.truth} AS {target.truth_column}", target.result)
+    return predict(model, held_out, target, [*STAY_KEY, target.truth_column])
 
 
 def adoption_likelihood_model(
