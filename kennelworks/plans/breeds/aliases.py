@@ -25,14 +25,11 @@ MIN_CONFIDENCE = 0.8
 # Two names that look nothing alike must have been given to at least this many of the same animals.
 MIN_SHARED_ANIMALS = 3
 
-# A name with fewer rows is more likely a slip than something to be shortened.
-MIN_FULL_NAME_ROWS = 3
-
 # A name with words left out is preferred to the full one only if it is this many times as common.
 USUAL_NAME_FACTOR = 3
 
-# A word is shortened to this many letters, and loses at least two.
-ABBREVIATION_LETTERS = (2, 3, 4, 5)
+# An abbreviated word keeps at least this many letters, and loses at least as many.
+ABBREVIATION_LETTERS = 2
 
 
 def _tidy_name(parent: Column) -> Column:
@@ -66,13 +63,14 @@ def _letters(text: str) -> str:
     return rf"xxhash64(regexp_replace({text}, r'[^\p{{L}}\p{{N}}]', ''))"
 
 
-def _short_forms(names: DataFrame) -> DataFrame:
+def _short_forms(names: DataFrame, min_rows: int) -> DataFrame:
     """Each ``form``, a list of words, that someone might write for a name, with its kind as ``evidence``."""
-    full = names.where(F.col("rows") >= MIN_FULL_NAME_ROWS).withColumn("words", F.split("name", " "))
+    full = names.where(F.col("rows") >= min_rows).withColumn("words", F.split("name", " "))
     several = full.where("size(words) > 1")
     stems = several.selectExpr("*", "posexplode(words) AS (index, word)")
-    stems = stems.withColumn("letters", F.explode(F.lit(list(ABBREVIATION_LETTERS))))
-    stems = stems.where("length(word) >= letters + 2").withColumn("stem", F.expr("array(left(word, letters))"))
+    letters = F.sequence(F.lit(ABBREVIATION_LETTERS), F.length("word") - ABBREVIATION_LETTERS)
+    stems = stems.where(F.length("word") >= 2 * ABBREVIATION_LETTERS).withColumn("letters", F.explode(letters))
+    stems = stems.withColumn("stem", F.expr("array(left(word, letters))"))
 
     def offer(rows: DataFrame, words: str) -> DataFrame:
         return rows.selectExpr("name", "animal_type", "rows", f"{words} AS form")
@@ -84,16 +82,16 @@ def _short_forms(names: DataFrame) -> DataFrame:
         "dropped_words": offer(several, f"explode(array({inner_words}))"),
         "abbreviation": union_all([
             offer(stems, "concat(slice(words, 1, index), stem, slice(words, index + 2, size(words)))"),
-            offer(stems.where("index = 0 AND letters > 2"), "stem"),
+            offer(stems.where(f"index = 0 AND letters > {ABBREVIATION_LETTERS}"), "stem"),
         ]),
     })
 
 
-def _lookalikes(names: DataFrame) -> DataFrame:
+def _lookalikes(names: DataFrame, min_rows: int) -> DataFrame:
     """Links from each ``name`` to the ``other`` that it is a form of: respaced, reordered or shortened."""
     # A form that many names offer, such as 'Terrier', ends up with a low confidence.
     meanings = aggregate(
-        _short_forms(names),
+        _short_forms(names, min_rows),
         [F.expr(_letters("array_join(form, '')")).alias("key"), "evidence"],
         best="max(struct(rows, name, animal_type))",
         confidence="max(rows) / sum(rows)",
@@ -104,32 +102,44 @@ def _lookalikes(names: DataFrame) -> DataFrame:
     return plausible.selectExpr("name", "best.name AS other", "evidence", "confidence")
 
 
-def _given_to_same_animals(records: DataFrame) -> DataFrame:
-    """Links from each ``name`` to the ``other`` that its animals mostly have on their other records."""
+def _given_to_same_animals(records: DataFrame, min_animals: float) -> DataFrame:
+    """Links from each ``name`` to the ``other`` that its animals mostly have on their other records.
+
+    Each of an id's names is linked with its commonest one. An id with many names is probably shared by
+    several animals, so its links together count as one animal.
+    """
     single_breeds = records.where(~cleaned_breed(F.col("breed")).contains("/") & F.isnotnull("animal_id"))
-    animals = aggregate(
-        frequencies(single_breeds, ["animal_id", "breed"]),
-        ["animal_id"],
-        breeds="count(*)", records="sum(row_count)", a="min(breed)", b="max(breed)",
-    )
-    # An id with three breeds or more is shared by several animals and says nothing about any one name.
-    typed = frequencies(animals.where("breeds <= 2 AND records > 1"), ["a", "b"])
-    pairs = typed.withColumns({end: F.lower(_tidy_name(F.col(end))) for end in ("a", "b")}).selectExpr(
-        "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b)))) AS (name, other)", "row_count"
+    tidied = frequencies(single_breeds, ["animal_id", "breed"]).withColumn("name", F.lower(_tidy_name(F.col("breed"))))
+    named = materialize(aggregate(tidied.where("name <> ''"), ["animal_id", "name"], rows="sum(row_count)"))
+    animals = aggregate(named, ["animal_id"], usual="max(struct(rows, name)).name", names="count(*)", seen="sum(rows)")
+    # An animal that keeps its one name speaks against that name being an alias.
+    links = lookup(named, materialize(animals.where("seen > 1")), ["animal_id"]).where("name <> usual OR names = 1")
+    pairs = links.selectExpr(
+        "inline(array_distinct(array(struct(name, usual), struct(usual AS name, name AS usual)))) AS (name, other)",
+        "CAST(1 / greatest(names - 1, 1) AS DECIMAL(18, 12)) AS weight",
     )
     partners = aggregate(
-        aggregate(pairs, ["name", "other"], animals="sum(row_count)"),
+        aggregate(pairs, ["name", "other"], animals="sum(weight)"),
         ["name"],
         best="max(struct(animals, other))",
-        confidence="max(animals) / sum(animals)",
+        confidence="double(max(animals)) / double(sum(animals))",
     )
-    supported = partners.where(f"name <> best.other AND best.animals >= {MIN_SHARED_ANIMALS}")
+    supported = partners.where((F.col("name") != F.col("best.other")) & (F.col("best.animals") >= min_animals))
     return supported.selectExpr("name", "best.other", "'same_animals' AS evidence", "confidence")
 
 
-def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def breed_alias_discovery(
+    spark: SparkSession,
+    source: Source,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_rows: int = 1,
+    min_animals: float = MIN_SHARED_ANIMALS,
+) -> DataFrame:
     """Propose alias rules for staff to confirm: one row per ``alias``, with the ``canonical`` name to give it.
 
+    All records are searched. Short forms are sought for every name with ``min_rows`` rows, by default for
+    all; names that look nothing alike must have been given to ``min_animals`` of the same animals.
+
     A shortened name takes the full one, unless it is clearly the usual name; otherwise the rarer
     takes the more common. ``evidence`` tells how the two are related, ``confidence`` how much of that
     evidence agrees, and ``is_new`` that cleaning does not unify them yet.
@@ -137,8 +147,8 @@ def breed_alias_discovery(spark: SparkSession, source: Source, min_confidence: f
     shelter = Shelter.at(spark, source)
     records = union_all(shelter.raw(dataset).select("animal_id", "animal_type", "breed") for dataset in DATASETS)
     names = materialize(breed_names(records))
-    links = _lookalikes(names).union(_given_to_same_animals(records)).where(F.col("confidence") >= min_confidence)
-    links = materialize(links)
+    links = _lookalikes(names, min_rows).union(_given_to_same_animals(records, min_animals))
+    links = materialize(links.where(F.col("confidence") >= min_confidence))
     for end in ("name", "other"):
         links = lookup(links, names.selectExpr(f"name AS {end}", f"struct(rows, written) AS {end}_use"), [end])
 

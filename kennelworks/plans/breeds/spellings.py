@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.operators.components import connected_components, star_links
-from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import lookup
 from kennelworks.plans.breeds.standardization import raw_breeds
+from kennelworks.session import shuffle_partitions
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 
@@ -17,19 +17,36 @@ from kennelworks.storage import materialize
 MIN_LINKED_LENGTH = 8
 
 
+def _with_neighbouring_length(spellings: DataFrame) -> DataFrame:
+    """The spellings for which another is at most one character longer or shorter. No others can be linked."""
+    near = spellings.selectExpr("explode(sequence(length(spelling) - 1, length(spelling) + 1)) AS size")
+    shared = materialize(near.groupBy("size").count().where("count > 1").drop("count"))
+    return lookup(spellings.withColumn("size", F.length("spelling")), shared, ["size"], "left_semi")
+
+
 def slip_patterns(spellings: DataFrame) -> DataFrame:
     """Give each spelling's ``item`` the patterns that it shares with exactly those one slip away.
 
     A pattern is the text with a gap, either in the place of a character or between two. Sharing
     one means differing by a replacement, or by an insertion, so no pairs need to be compared.
-    Patterns are kept as fingerprints, which keeps the shuffle linear in the length of a text.
+
+    A pattern is kept as 128 bits: the exclusive or of its characters' hashes, those before the gap with
+    their place from the start, and those after it with their place from the end. Running totals
+    give all of a text's patterns in time linear in its length.
     """
-    # Each row is about to become dozens, so the rows are dealt out first.
-    spread = spellings.repartition(spellings.sparkSession.sparkContext.defaultParallelism, "item")
-    gaps = spread.withColumn("gap", F.expr("explode(sequence(0, length(spelling)))"))
-    gaps = gaps.withColumn("width", F.expr("explode(array(0, 1))")).where("gap + width <= length(spelling)")
-    sides = gaps.selectExpr("item", "left(spelling, gap) AS head", "substring(spelling, gap + width + 1) AS tail")
-    return sides.select("item", fingerprint(["head", "tail"]).alias("pattern"))
+    # Each row is about to become dozens, so the rows are dealt out first. The added blank ends the text.
+    spread = _with_neighbouring_length(spellings).repartition(shuffle_partitions(spellings.sparkSession), "item")
+    letters = spread.selectExpr("item", "size", "posexplode(split(spelling || ' ', '')) AS (place, letter)")
+
+    def half(seed: int, width: int) -> str:
+        ahead, behind = f"xxhash64({seed}, place, letter)", f"xxhash64({seed}, place - size - 1, letter)"
+        so_far = f"bit_xor({ahead} ^ {behind}) OVER (PARTITION BY item ORDER BY place ROWS UNBOUNDED PRECEDING)"
+        replaced = f"bit_xor({behind}) OVER (PARTITION BY item) ^ {so_far} ^ {ahead}"
+        return replaced if width else f"{replaced} ^ {behind}"
+
+    gaps = (f"struct({half(1, width)} AS high, {half(2, width)} AS low) AS gap_{width}" for width in (0, 1))
+    patterns = letters.selectExpr("item", "place = size AS at_end", *gaps)
+    return patterns.selectExpr("item", "explode(IF(at_end, array(gap_0), array(gap_0, gap_1))) AS pattern")
 
 
 def breed_spelling_clusters(spark: SparkSession, source: Source) -> DataFrame:

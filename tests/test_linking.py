@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -77,3 +78,25 @@ def test_planted_aliases_are_found_and_lookalikes_left_alone(spark, tmp_path):
         ("Staffordshire", "American Staffordshire Terrier", "dropped_words", True),
         ("Alsatian", "German Shepherd", "same_animals", True),
     ])
+
+
+def test_an_animal_with_three_spellings_yields_its_alias_and_a_catch_all_id_none(spark, tmp_path):
+    spellings = ["Alsatian", "German Shepherd", "German Shepherd Mix"]
+    write_tables(tmp_path, raw_intakes=[
+        *(intake(f"A{number}", breed=breed) for number in range(3) for breed in spellings),
+        *(intake(shared, breed=breed) for shared in "XYZ" for breed in ["Bat"] * 9 + ["Fox", "Opossum", "Skunk"]),
+        intake("B1", breed="Rhodesian Ridgeback"),
+        intake("B2", breed="Rhodesi Ridgeback"),
+    ])
+    assert_same_rows(breed_alias_discovery(spark, tmp_path).select("alias", "canonical"), [
+        ("Alsatian", "German Shepherd"), ("Rhodesi Ridgeback", "Rhodesian Ridgeback"),
+    ])
+
+
+def test_very_long_spellings_are_linked_in_linear_time(spark, tmp_path):
+    # Hashing the whole text for each of its characters would take many minutes.
+    note = "😀 brown dog with a very long story " * 6000 + "end"
+    write_tables(tmp_path, raw_intakes=[intake(breed=note), intake(breed=note[:99_999] + note[100_000:])])
+    started = time.monotonic()
+    assert [row.cluster_size for row in breed_spelling_clusters(spark, tmp_path).collect()] == [2, 2]
+    assert time.monotonic() - started < 120
