@@ -10,7 +10,7 @@ from kennelworks.functions.breeds import cleaned_breed, first_fitting_rule, stan
 from kennelworks.operators.frames import union_all
 from kennelworks.operators.profiles import frequencies
 from kennelworks.shelter import Shelter, Source
-from kennelworks.sources.tables import settings_rows
+from kennelworks.sources.tables import MAX_SETTINGS_ROWS, settings_rows
 
 RULES_TABLE = "breed_rules"
 RULE_COLUMNS = ("rule_id", "priority", "animal_type", "needles", "canonical")
@@ -31,15 +31,21 @@ def breed_standardization(spark: SparkSession, source: Source) -> DataFrame:
     return cleaned.withColumn("breed_standardized", standard_breed(F.col("breed_cleaned")))
 
 
-def breed_rule_mapping(spark: SparkSession, source: Source) -> DataFrame:
+def with_winning_rule(breeds: DataFrame, shelter: Shelter, max_rules: int) -> DataFrame:
+    """Add the ``rule`` that wins for each ``animal_type`` and ``breed``; null if none fits."""
+    rows = settings_rows(shelter.table(RULES_TABLE, RULE_COLUMNS), RULES_TABLE, max_rules)
+    rules = [rule.asDict() for rule in sorted(rows, key=lambda rule: (rule.priority, rule.rule_id))]
+    return breeds.withColumn("rule", first_fitting_rule(F.col("animal_type"), F.col("breed"), rules))
+
+
+def breed_rule_mapping(spark: SparkSession, source: Source, max_rules: int = MAX_SETTINGS_ROWS) -> DataFrame:
     """Map the intake breeds by the rules that staff keep in ``breed_rules``, and show which rule fired.
 
     One row per animal type and breed text. Of the rules that fit, the one with the lowest priority
     wins, then the lowest id. Without a fitting rule, ``rule_id`` is null and the breed stays as it is.
+    The rules are sent to every task, so more than ``max_rules`` are refused.
     """
     shelter = Shelter.at(spark, source)
-    rows = settings_rows(shelter.table(RULES_TABLE, RULE_COLUMNS), RULES_TABLE)
-    rules = [rule.asDict() for rule in sorted(rows, key=lambda rule: (rule.priority, rule.rule_id))]
     breeds = frequencies(shelter.raw(INTAKES), ["animal_type", "breed"])
-    ruled = breeds.withColumn("rule", first_fitting_rule(F.col("animal_type"), F.col("breed"), rules))
+    ruled = with_winning_rule(breeds, shelter, max_rules)
     return ruled.selectExpr(*breeds.columns, "rule.rule_id", "coalesce(rule.canonical, breed) AS breed_mapped")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kennelworks.storage import Location, MissingInputError
 
-# Hand-kept rules and tests become expressions of a plan, so their tables must stay this small.
+# Hand-kept rules and tests become expressions of a plan, so by default their tables must stay this small.
 MAX_SETTINGS_ROWS = 10_000
 
 
@@ -52,9 +52,9 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def settings_rows(table: DataFrame, name: str) -> list[Row]:
-    """All rows of a hand-kept table. One that has outgrown such use is refused, never cut short."""
-    rows = table.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"Table '{name}' holds settings and may have at most {MAX_SETTINGS_ROWS} rows.")
+def settings_rows(table: DataFrame, name: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
+    """All rows of a hand-kept table. One with more than ``limit`` is refused, never cut short."""
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"Table '{name}' holds settings and has over {limit} rows; raise the job's limit to use it.")
     return rows
