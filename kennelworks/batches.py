@@ -1,4 +1,4 @@
-"""Running streams into warehouse tables.
+"""Bringing arriving files into warehouse tables, batch by batch.
 
 Each streaming job has a warehouse section to itself, which also holds its checkpoints. Started
 again on the same warehouse, it goes on after the last finished batch. Spark replays a batch that
@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import posixpath
 import threading
+import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from kennelworks.functions.times import wall_clock
 from kennelworks.operators.frames import literal_table
 from kennelworks.shelter import Shelter
 from kennelworks.sources.tables import stream_table
-from kennelworks.storage import is_local
+from kennelworks.storage import is_local, temporary_results
 from kennelworks.warehouse import Warehouse
 
 LATE_AFTER_HOURS = 72
@@ -47,6 +48,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+ALL_AT_ONCE = Pace(files_per_batch=2**30)
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,13 @@ class Sink:
     """A stream, and how each of its batches is brought into a table.
 
     ``handle`` takes the batch and its label. It must label all its writes and write ``table`` last.
+    Each ``series`` has its own checkpoint and labels.
     """
 
     table: str
     rows: DataFrame
     handle: Callable[[DataFrame, str], object]
+    series: str = ""
 
 
 def stream_feed(shelter: Shelter, dataset: Dataset, pace: Pace) -> DataFrame:
@@ -90,18 +94,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     def handle_once(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+        label = f"{sink.series}batch-{number}"
         if warehouse.has_label(sink.table, label):
             # A replayed batch must still be computed, or Spark would not save the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            sink.handle(batch, label)
+            with temporary_results():
+                sink.handle(batch, label)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     return (
         sink.rows.writeStream.outputMode("update")
         .foreachBatch(handle_once)
-        .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.table))
+        .option("checkpointLocation", posixpath.join(warehouse.root, "checkpoints", sink.series + sink.table))
         .trigger(**trigger)
         .start()
     )
@@ -109,18 +114,26 @@ def _start(sink: Sink, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
 
 def run_streams(warehouse: Warehouse, pace: Pace, *sinks: Sink) -> None:
     """Run the sinks side by side until all have ended. If one fails, the others are stopped."""
-    queries: list[StreamingQuery] = []
-    try:
+    with warehouse.as_only_writer(), ExitStack() as started:
+        running = []
         with _state_defaults(warehouse.spark):
             for sink in sinks:
-                queries.append(_start(sink, warehouse, pace))
-        running = queries
+                running.append(_start(sink, warehouse, pace))
+                started.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
     for sink in sinks:
         if not warehouse.exists(sink.table):
             # No file has arrived yet; readers get an empty table rather than an error.
             sink.handle(literal_table(warehouse.spark, [], sink.rows.schema.toDDL()), "no-input")
+
+
+def apply_new_files(
+    shelter: Shelter, warehouse: Warehouse, table: str, rows: DataFrame, handle: Callable[[DataFrame, str], object]
+) -> None:
+    """Give ``handle`` the stream's files that ``table`` has not had yet, as one batch; see `Sink`.
+
+    Progress is kept per folder of source tables, and starts over when the table has been rebuilt.
+    """
+    series = f"{warehouse.generation(table)}-{zlib.crc32(shelter.folder.encode()):08x}-"
+    run_streams(warehouse, ALL_AT_ONCE, Sink(table, rows, handle, series))

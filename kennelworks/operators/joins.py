@@ -27,6 +27,11 @@ _SIGHTINGS = 100
 
 _SALTS_PER_PARTITION = 8
 
+# Up to this many values are named in a filter. More are covered by their range.
+LISTED_VALUES = 500
+
+CHANGE_TYPE = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_type"
+
 
 def join_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, nulls being equal. The left side's key is kept."""
@@ -121,20 +126,34 @@ def rows_touched_by(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return _join_around_hot_keys(hashed, hashes.distinct(), ["_key_hash"], "left_semi").drop("_key_hash")
 
 
-def missing_rows(batch: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of a stored ``batch`` that ``table`` lacks. Both are distinct in ``columns``."""
-    candidates = rows_touched_by(table.select(*columns), batch, columns)
-    return join_equal(batch, candidates, columns, "left_anti")
+def covering_filter(batch: DataFrame, column: str) -> Column:
+    """A filter that holds for every value of a column in a stored ``batch``, and that Parquet scans can use.
 
+    In a table that is sorted by the column, it skips the row groups and pages that cannot matter.
+    """
+    value = F.col(column)
+    listed = [row[0] for row in batch.select(column).distinct().limit(LISTED_VALUES + 1).collect()]
+    if len(listed) <= LISTED_VALUES:
+        covered, has_null = value.isin([entry for entry in listed if entry is not None]), None in listed
+    else:
+        low, high, has_null = batch.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+        covered = value.between(low, high)
+    return covered | value.isNull() if has_null else covered
 
-def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that differ between two tables with a unique, non-null key.
 
-    ``change_type`` is 'inserted' or 'updated' with the new values, or 'deleted' with the old ones.
-    """
+def versions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key whose row differs between two tables with a unique, non-null key, with its ``old`` and ``new`` row."""
     old = before.select(*key, F.struct(*before.columns).alias("old"))
     new = after.select(*key, F.struct(*before.columns).alias("new"))
-    change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-    differing = old.join(new, list(key), "full_outer").where("NOT (old <=> new)")
-    latest = differing.selectExpr(f"{change_type} AS change_type", "coalesce(new, old) AS latest")
+    return old.join(new, list(key), "full_outer").where("NOT (old <=> new)")
+
+
+def as_changes(differing: DataFrame) -> DataFrame:
+    """For each pair of versions a ``change_type``: 'inserted' or 'updated' with the new row, 'deleted' with the old."""
+    latest = differing.selectExpr(CHANGE_TYPE, "coalesce(new, old) AS latest")
     return latest.select("change_type", "latest.*")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that differ between two tables with a unique, non-null key, with their ``change_type``."""
+    return as_changes(versions(before, after, key))

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.batches import ALL_AT_ONCE, apply_new_files, stream_feed
 from kennelworks.datasets import OUTCOMES
 from kennelworks.operators.frames import aggregate
-from kennelworks.operators.joins import rows_touched_by
 from kennelworks.operators.ranking import top_per_group
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
@@ -19,8 +19,8 @@ from kennelworks.warehouse import Warehouse
 CORRECTED_TABLE = "corrected_outcomes"
 UNIDENTIFIED_TABLE = "unidentified_outcomes"
 
-# An event is known by these two texts, exactly as written.
-EVENT_KEY = ["animal_id", "datetime"]
+# An event is known by these two texts, exactly as written. The stored table is sorted by the first.
+EVENT_KEY = ["datetime", "animal_id"]
 
 # Of two versions of an event, the one that is greater in these columns is the newer.
 VERSION = ("received_at", "record_id")
@@ -29,10 +29,12 @@ VERSION = ("received_at", "record_id")
 def copy_raw_outcomes(raw: DataFrame, warehouse: Warehouse) -> None:
     """Start the corrected table. Raw rows have no version, so any feed record is newer."""
     unversioned = ("CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "CAST(NULL AS BIGINT) AS record_id")
-    warehouse.replace(CORRECTED_TABLE, raw.selectExpr("*", *unversioned, "'kept' AS change_type"))
+    # Records are filed roughly in time order, so sorting each task's rows is enough and needs no shuffle.
+    in_order = raw.sortWithinPartitions(EVENT_KEY[0])
+    warehouse.replace(CORRECTED_TABLE, in_order.selectExpr("*", *unversioned, "'kept' AS change_type"))
 
 
-def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> None:
+def apply_corrections(warehouse: Warehouse, feed: DataFrame, label: str | None = None) -> None:
     """Let the newest version of each event in ``feed`` replace all stored rows of the event.
 
     The table remembers each row's version and takes only newer ones, so the feed may come in any
@@ -42,19 +44,19 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> None:
     ranked = top_per_group(feed.where(identified), EVENT_KEY, [F.desc(name) for name in VERSION], 1)
     newest, _ = run_together(warehouse.spark, [
         partial(materialize, ranked.drop("position")),
-        partial(warehouse.upsert, UNIDENTIFIED_TABLE, feed.where(~identified), ["record_id"]),
+        partial(warehouse.upsert, UNIDENTIFIED_TABLE, feed.where(~identified), ["record_id"], label),
     ])
 
     version = f"struct({', '.join(VERSION)})"
     stored = aggregate(
-        rows_touched_by(warehouse.read(CORRECTED_TABLE), newest, EVENT_KEY),
+        warehouse.touched_by(CORRECTED_TABLE, newest, EVENT_KEY),
         EVENT_KEY,
         stored_version=f"max({version})",
         was_raw="any(change_type <> 'inserted')",
     )
     winners = newest.join(stored, EVENT_KEY, "left").where(f"stored_version IS NULL OR {version} > stored_version")
     changes = winners.selectExpr(*newest.columns, "IF(was_raw, 'updated', 'inserted') AS change_type")
-    warehouse.upsert(CORRECTED_TABLE, changes, EVENT_KEY)
+    warehouse.upsert(CORRECTED_TABLE, changes, EVENT_KEY, label)
 
 
 def outcome_corrections_upsert(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -62,10 +64,12 @@ def outcome_corrections_upsert(spark: SparkSession, source: Source, warehouse: W
 
     The raw table itself is not touched: the first run copies it to ``corrected_outcomes``. There, the
     latest feed record for an id and time replaces all rows of that event. Nothing is cleaned. Feed
-    records without an id or a time go to ``unidentified_outcomes``. Returns the whole table.
+    records without an id or a time go to ``unidentified_outcomes``. A run reads only the feed's new
+    files and the stored rows around their times. Returns the whole table.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(CORRECTED_TABLE):
         copy_raw_outcomes(shelter.raw(OUTCOMES), warehouse)
-    apply_corrections(shelter.feed(OUTCOMES), warehouse)
+    feed = stream_feed(shelter, OUTCOMES, ALL_AT_ONCE)
+    apply_new_files(shelter, warehouse, CORRECTED_TABLE, feed, partial(apply_corrections, warehouse))
     return warehouse.read(CORRECTED_TABLE).select(*OUTCOMES.raw_columns, "record_id", "change_type")

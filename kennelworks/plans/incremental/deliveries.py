@@ -7,47 +7,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.batches import ALL_AT_ONCE, apply_new_files, stream_feed
 from kennelworks.datasets import INTAKES, Dataset
 from kennelworks.functions.times import month_of
-from kennelworks.operators.cleaning import readable, rejected, standardize
+from kennelworks.operators.cleaning import clean, readable, rejected, standardize
 from kennelworks.operators.frames import aggregate
-from kennelworks.operators.joins import missing_rows
-from kennelworks.operators.profiles import frequencies
-from kennelworks.plans.models.tables import silver_intakes
+from kennelworks.operators.joins import join_equal
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
 
+DELIVERIES_TABLE = "merged_deliveries"
 
-def merge_deliveries(feed: DataFrame, dataset: Dataset, warehouse: Warehouse) -> list[str]:
-    """Append the rows that the stored cleaned table lacks, one month of receipt at a time, oldest first.
 
-    Each delivery is appended under a label of its month and size, so the same step stores its
-    rows and records it as done, and a month that has grown since is merged again. However many
-    deliveries are due, the stored table is scanned once. Returns the labels that were merged.
-    """
-    table = dataset.silver_table
-    feed = feed.withColumn("load_month", month_of(F.to_date("received_at")))
-    # One row per calendar month.
-    sizes = sorted(frequencies(feed, ["load_month"]).collect())
-    labels = {month: f"delivery-{month:%Y-%m}-records-{records}" for month, records in sizes}
-    due = {month: label for month, label in labels.items() if not warehouse.has_label(table, label)}
-    if not due:
-        return []
+def _by_date(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Sort distinct cleaned rows by date. The hash lets the sort split even the busiest day."""
+    return rows.orderBy(dataset.date_column, F.xxhash64(*dataset.identity_columns))
+
 
-    # The filter on the time of receipt reaches the scan, so the files of earlier deliveries are skipped.
-    records = feed.where(f"received_at >= TIMESTAMP_NTZ '{min(due)}'").where(F.col("load_month").isin(list(due)))
-    usable = readable(records, dataset, ["load_month"])
-    first_delivered, _ = run_together(warehouse.spark, [
-        partial(materialize, aggregate(usable, dataset.identity_columns, load_month="min(load_month)")),
-        partial(warehouse.upsert, f"rejected_{dataset.feed_table}", rejected(records, dataset), ["record_id"]),
+def merge_deliveries(warehouse: Warehouse, dataset: Dataset, records: DataFrame, label: str | None = None) -> None:
+    """Append the rows that the stored cleaned table lacks, each with the first month of receipt that has it.
+
+    That equals merging one month's delivery after the other, but takes one pass however many they are.
+    ``merged_deliveries`` notes how many records of each month the write with this label has merged.
+    """
+    table, identity = dataset.silver_table, dataset.identity_columns
+    records = records.withColumn("load_month", month_of(F.to_date("received_at")))
+    usable = aggregate(readable(records, dataset, ["load_month"]), identity, load_month="min(load_month)")
+    sizes = aggregate(records, [F.lit(label).cast("string").alias("label"), "load_month"], records="count(*)")
+    first_delivered, *_ = run_together(warehouse.spark, [
+        partial(materialize, usable),
+        partial(warehouse.upsert, f"rejected_{dataset.feed_table}", rejected(records, dataset), ["record_id"], label),
+        partial(warehouse.append, DELIVERIES_TABLE, sizes, label),
     ])
-    missing = materialize(missing_rows(first_delivered, warehouse.read(table), dataset.identity_columns))
-    new_rows = standardize(missing, dataset, ["load_month"])
-    for month, label in due.items():
-        warehouse.append(table, new_rows.where(F.col("load_month") == month), label)
-    return list(due.values())
+    stored = warehouse.touched_by(table, first_delivered, [dataset.date_column, *identity]).select(*identity)
+    new_rows = standardize(join_equal(first_delivered, stored, identity, "left_anti"), dataset, ["load_month"])
+    warehouse.append(table, new_rows, label, tidy=partial(_by_date, dataset=dataset))
 
 
 def silver_incremental_merge(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -55,11 +51,13 @@ def silver_incremental_merge(spark: SparkSession, source: Source, warehouse: War
 
     The table is built from the raw intakes if it is missing, and is never rebuilt. Only rows that it
     lacks are added, so a resend changes nothing and a correction becomes a further row. Unreadable feed
-    records go to ``rejected_intake_feed``. Returns the whole table.
+    records go to ``rejected_intake_feed``. A run reads only the feed's new files and, as the table is
+    sorted by date, the stored rows around their days. Returns the whole table.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(INTAKES.silver_table):
-        silver_intakes(spark, shelter, warehouse)
-    merge_deliveries(shelter.feed(INTAKES), INTAKES, warehouse)
+        warehouse.replace(INTAKES.silver_table, _by_date(clean(shelter.raw(INTAKES), INTAKES), INTAKES))
+    feed = stream_feed(shelter, INTAKES, ALL_AT_ONCE)
+    apply_new_files(shelter, warehouse, INTAKES.silver_table, feed, partial(merge_deliveries, warehouse, INTAKES))
     table = warehouse.read(INTAKES.silver_table)
     return table if "load_month" in table.columns else table.withColumn("load_month", F.lit(None).cast("date"))

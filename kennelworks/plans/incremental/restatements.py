@@ -2,94 +2,134 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
-from kennelworks.operators.cleaning import clean_with_repeats, readable
+from kennelworks.batches import ALL_AT_ONCE, apply_new_files, stream_feed
+from kennelworks.datasets import DATASETS, Dataset
+from kennelworks.functions.times import month_of
+from kennelworks.operators.cleaning import readable
 from kennelworks.operators.fingerprints import fingerprint
-from kennelworks.operators.frames import aggregate
-from kennelworks.operators.joins import changed_rows, lookup
-from kennelworks.operators.metrics import flow_of, monthly_events, sum_events
-from kennelworks.operators.pairing import STAY_KEY, completed_stays, merge_days, visit_days, visit_events
+from kennelworks.operators.frames import aggregate, sum_by, union_all
+from kennelworks.operators.joins import as_changes, join_equal, versions
+from kennelworks.operators.metrics import flow_of
+from kennelworks.operators.pairing import STAY_KEY, completed_stays
+from kennelworks.plans.incremental.histories import (
+    VISIT_DAYS_TABLE,
+    apply_stay_changes,
+    live_events,
+    record_events,
+    start_histories,
+)
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS, STAYS
-from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
 
 STAY_CHANGES_TABLE = "animal_stay_changes"
+COUNTED_TABLE = "counted_events"
+COUNTS_TABLE = "monthly_event_counts"
+
+# A labelled first write is no rebuild, so the table keeps the state that it was made from.
+_START = "start"
+
+_EVENT = ["day", "is_intake", "row"]
+_COUNT_KEY = ["month", "is_intake", "added"]
 
 
-def apply_stay_changes(changes: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
-    """Insert, update and delete stored stays as each row's ``change_type`` says."""
-    marked = changes.withColumn("_deleted", F.col("change_type") == "deleted").drop("change_type")
-    warehouse.upsert(STAYS.name, marked, STAY_KEY, label)
+def _state(warehouse: Warehouse, table: str) -> Warehouse:
+    """The section with what a job remembers about a table. Rebuilding the table starts a new one."""
+    return warehouse.section(f"{table}-{warehouse.generation(table)}")
 
 
 def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Pair again just the animals that the feeds name, and report which stays appeared, changed or vanished.
 
     A late record can shorten, split or remove an old stay, so such an animal's whole history is
-    paired again. One row per stay that is 'inserted', 'updated' or, with its old values, 'deleted'.
-    The changes are found against the stored stays and then applied to them, so another run finds none.
-    ``animal_stay_changes`` keeps the last that were found, in case a run stops before reporting them.
+    paired again. One row per stay that the feeds have 'inserted', 'updated' or, with its old values,
+    'deleted' since the stays were built from the raw tables, so a repeated run reports the same.
+
+    Only the first run reads the raw tables. Later ones read the new feed files and the stored histories of
+    their animals, and log the old and the new version of each stay that they change.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-
-    def history() -> DataFrame:
-        if warehouse.exists(STAYS.name):
-            return visit_events(shelter.cleaned(INTAKES), shelter.cleaned(OUTCOMES))
-        days = materialize(shelter.visit_days())
-        warehouse.replace(STAYS.name, completed_stays(days))
-        return days
-
-    def news() -> tuple[DataFrame, DataFrame]:
-        days = materialize(visit_days(*(clean_with_repeats(shelter.feed(dataset), dataset) for dataset in DATASETS)))
-        return days, materialize(days.select("animal_id").distinct())
-
-    old_days, (new_days, touched) = run_together(spark, [history, news])
-    before = lookup(warehouse.read(STAYS.name), touched, ["animal_id"], "left_semi")
-    after = completed_stays(merge_days(lookup(old_days, touched, ["animal_id"], "left_semi").unionByName(new_days)))
-    changes = materialize(changed_rows(before, after, STAY_KEY))
-    if not changes.isEmpty():
-        warehouse.replace(STAY_CHANGES_TABLE, changes)
-        apply_stay_changes(changes, warehouse)
-    return changes
+    state = _state(warehouse, STAYS.name)
+    if not state.exists(VISIT_DAYS_TABLE):
+        start_histories(state, shelter.visit_days())
+    if not warehouse.exists(STAYS.name):
+        warehouse.replace(STAYS.name, completed_stays(state.read(VISIT_DAYS_TABLE)), _START)
+
+    def refresh(events: DataFrame, label: str) -> None:
+        found = versions(*record_events(state, events, label), STAY_KEY).withColumn("applied_at", F.current_timestamp())
+        apply_stay_changes(as_changes(state.append(STAY_CHANGES_TABLE, found, label)), warehouse, label)
+
+    apply_new_files(shelter, warehouse, STAYS.name, live_events(shelter, ALL_AT_ONCE), refresh)
+    if not state.exists(STAY_CHANGES_TABLE):
+        return warehouse.read(STAYS.name).selectExpr("'' AS change_type", "*").limit(0)
+    overall = aggregate(
+        state.read(STAY_CHANGES_TABLE), STAY_KEY, old="min_by(old, applied_at)", new="max_by(new, applied_at)"
+    )
+    return as_changes(overall.where("NOT (old <=> new)"))
+
+
+def _events(records: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """Each readable record's ``day`` and kind, and the fingerprint of its cleaned ``row``."""
+    return union_all(
+        readable(records(dataset), dataset).select(
+            F.col(dataset.date_column).alias("day"),
+            F.lit(dataset.event == "intake").alias("is_intake"),
+            fingerprint(dataset.identity_columns).alias("row"),
+        )
+        for dataset in DATASETS
+    )
+
+
+def _monthly_counts(events: DataFrame, added: bool) -> DataFrame:
+    placed = events.withColumns({"month": month_of("day"), "added": F.lit(added)})
+    return aggregate(placed, _COUNT_KEY, intakes="count_if(is_intake)", outcomes="count_if(NOT is_intake)")
 
 
 def capacity_restatement(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Restate the monthly capacity table with the feeds' records, and show how each month moved.
 
     A resent record counts once and a corrected one as a further row. Each month is 'new', 'restated' or
-    'unchanged'; a late record restates all later months too, through the running total.
+    'unchanged' since the raw tables; a late record restates all later months too, through the running total.
+    The months that differ, the undated rows among them, are upserted into the stored table.
 
-    One pass gives the figures with and without the feeds. The months that differ from the stored table
-    are upserted into it, so another run leaves the table as it is.
+    Only the first run reads the raw tables. It keeps a fingerprint of each counted record, sorted by
+    day, so later runs read just the new feed files and the fingerprints of their days.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-
-    def distinct_rows(dataset: Dataset) -> DataFrame:
-        old = readable(shelter.raw(dataset), dataset, [F.lit(False).alias("added")])
-        new = readable(shelter.feed(dataset), dataset, [F.lit(True).alias("added")])
-        row = [fingerprint(dataset.identity_columns).alias("row"), dataset.date_column]
-        return aggregate(old.union(new), row, added="every(added)")
-
-    events = monthly_events(distinct_rows(INTAKES), distinct_rows(OUTCOMES), ["added"])
-    counts = materialize(sum_events(events, ["month", "added", F.col("intakes").alias("kind")]))
-    before, after = flow_of(counts.where("NOT added")), flow_of(counts.where("month IS NOT NULL"))
+    table, state = CAPACITY_TRENDS.name, _state(warehouse, CAPACITY_TRENDS.name)
+    if not state.exists(COUNTS_TABLE):
+        counted = state.replace(COUNTED_TABLE, _events(shelter.raw).distinct().orderBy(*_EVENT))
+        state.replace(COUNTS_TABLE, _monthly_counts(counted, added=False))
+    if not warehouse.exists(table):
+        warehouse.replace(table, flow_of(state.read(COUNTS_TABLE)), _START)
+
+    def restate(events: DataFrame, label: str) -> None:
+        events = materialize(events.distinct())
+        unseen = join_equal(events, state.touched_by(COUNTED_TABLE, events, _EVENT), _EVENT, "left_anti")
+        new = state.append(COUNTED_TABLE, unseen, label, tidy=lambda folded: folded.orderBy(*_EVENT))
+        counts = sum_by([state.read(COUNTS_TABLE), _monthly_counts(new, added=True)], _COUNT_KEY)
+        after = flow_of(state.replace(COUNTS_TABLE, counts, label))
+        # Both undated rows have the key null, so a month's rows are always written together.
+        outdated = after.subtract(warehouse.read(table)).select("month")
+        warehouse.upsert(table, join_equal(after, outdated, ["month"], "left_semi"), ["month"], label)
+
+    arriving = _events(lambda dataset: stream_feed(shelter, dataset, ALL_AT_ONCE))
+    apply_new_files(shelter, warehouse, table, arriving, restate)
+
+    counts = state.read(COUNTS_TABLE).where("month IS NOT NULL")
+    before, after = flow_of(counts.where("NOT added")), flow_of(counts)
     published = before.select("month", F.struct("intakes", "outcomes", "cumulative_net_change").alias("old"))
-    report = materialize(after.join(published, "month", "left").selectExpr(
+    return after.join(published, "month", "left").selectExpr(
         *after.columns,
         "intakes - zeroifnull(old.intakes) AS added_intakes",
         "outcomes - zeroifnull(old.outcomes) AS added_outcomes",
         """CASE WHEN old IS NULL THEN 'new'
                 WHEN old = struct(intakes, outcomes, cumulative_net_change) THEN 'unchanged'
                 ELSE 'restated' END AS status""",
-    ))
-
-    if not warehouse.exists(CAPACITY_TRENDS.name):
-        warehouse.replace(CAPACITY_TRENDS.name, before)
-    outdated = report.select(*after.columns).subtract(warehouse.read(CAPACITY_TRENDS.name))
-    warehouse.upsert(CAPACITY_TRENDS.name, outdated, ["month"])
-    return report
+    )

@@ -48,10 +48,6 @@ class Shelter:
             return self.built.read(dataset.bronze_table).select(*dataset.raw_columns)
         return self.table(dataset.raw_table, dataset.raw_columns)
 
-    def feed(self, dataset: Dataset) -> DataFrame:
-        """All records received since the raw table was cut, with their id and time of receipt."""
-        return self.table(dataset.feed_table, list(dataset.feed_types))
-
     def silver(self, dataset: Dataset, reads: Sequence[str] | None = None) -> DataFrame:
         """The distinct cleaned rows. A job that says which few columns it ``reads`` shuffles no others."""
         if self.is_built(dataset.silver_table):

@@ -5,12 +5,17 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_results", default=None)
+
 
 class MissingInputError(RuntimeError):
     """A table or column that a job needs is not there."""
@@ -43,6 +48,13 @@ class Location:
         """Create this file, empty, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def read(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create(self, content: bytes) -> None:
         """Write this file, which must not exist yet."""
         stream = self._files.create(self._path, False)
@@ -57,6 +69,14 @@ class OwnFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         super().__init__(spark, parent, prefix + uuid.uuid4().hex)
+        self._spark = spark
+
+    def hand_over(self, name: str, path: str) -> None:
+        """Move one of this folder's entries to a new path."""
+        entry, target = Location(self._spark, self.path, name), Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(entry._path, target._path):
+            raise OSError(f"Could not move {entry.path} to {path}.")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -77,22 +97,41 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """An unused folder in the shared one, below one folder per Spark application."""
+    return OwnFolder(spark, posixpath.join(shared_folder(spark), "kennelworks", spark.sparkContext.applicationId))
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, below one folder per Spark application."""
-    application = spark.sparkContext.applicationId
-    return posixpath.join(shared_folder(spark), "kennelworks", application, uuid.uuid4().hex)
+    return scratch_folder(spark).path
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove all that is materialized inside the block when it ends, so a long-running job leaves no trail."""
+    folders: list[OwnFolder] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, lets several readers share one computation and gives the rows a
-    measured size. Unlike a cache, the copy outlives any executor.
+    measured size. Unlike a cache, the copy outlives any executor. A ``lasting`` one also outlives
+    a block of `temporary_results`.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    if not lasting and (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def stored_bytes(rows: DataFrame) -> int | None:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.batches import CATCH_UP, Pace, Sink, is_late, run_streams, stream_feed
 from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
 from kennelworks.functions.ages import age_in_days
 from kennelworks.functions.times import wall_clock
@@ -21,7 +22,6 @@ from kennelworks.operators.frames import aggregate, sum_by
 from kennelworks.operators.metrics import monthly_events, with_net_change
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS
 from kennelworks.shelter import Shelter, Source, per_dataset
-from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, is_late, run_streams, stream_feed
 from kennelworks.warehouse import Warehouse
 
 WINDOWS_TABLE = "weekly_intakes"

@@ -8,48 +8,30 @@ of the animals that it names are looked at again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.batches import CATCH_UP, Pace, Sink, run_streams, stream_feed
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES, Dataset
 from kennelworks.functions.times import date_part
-from kennelworks.operators.cleaning import clean_with_repeats, flag_unreadable
-from kennelworks.operators.frames import aggregate, sum_by
-from kennelworks.operators.joins import changed_rows, rows_touched_by
+from kennelworks.operators.cleaning import flag_unreadable
+from kennelworks.operators.frames import aggregate, sum_by, union_all
+from kennelworks.operators.joins import changed_rows
 from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, SEGMENT, adoption_metrics, adoption_totals
-from kennelworks.operators.pairing import STAY_ATTRIBUTES, STAY_KEY, completed_stays, merge_days, visit_events
-from kennelworks.plans.incremental.restatements import apply_stay_changes
+from kennelworks.operators.pairing import STAY_KEY, completed_stays
+from kennelworks.plans.incremental.histories import apply_stay_changes, live_events, record_events, start_histories
 from kennelworks.plans.models.definitions import ADOPTION_METRICS, STAYS
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
-from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams, stream_feed
-from kennelworks.warehouse import Warehouse
+from kennelworks.warehouse import Warehouse, as_upsert
 
-VISIT_DAYS_TABLE = "visit_days"
 TOTALS_TABLE = "adoption_totals"
 LAST_SEEN_TABLE = "last_seen"
 OPEN_VISITS_TABLE = "open_visits"
+TODAY_TABLE = "latest_receipt"
 ALERTS_TABLE = "long_stay_alerts"
 
 
-def _live_events(shelter: Shelter, pace: Pace, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
-    intakes, outcomes = (clean_with_repeats(stream_feed(shelter, dataset, pace), dataset) for dataset in DATASETS)
-    return visit_events(intakes, outcomes, attributes)
-
-
-def _record_events(warehouse: Warehouse, events: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the stored histories, and return its animals' stays before and after it."""
-    warehouse.compact_if_fragmented(VISIT_DAYS_TABLE)
-    new = warehouse.append(VISIT_DAYS_TABLE, merge_days(events), label)
-    if not warehouse.exists(VISIT_DAYS_TABLE, before=label):
-        return completed_stays(new.limit(0)), completed_stays(new)
-    earlier = rows_touched_by(warehouse.read(VISIT_DAYS_TABLE, before=label), new, ["animal_id"])
-    known = materialize(merge_days(earlier))
-    return completed_stays(known), completed_stays(merge_days(known.unionByName(new)))
-
-
 def stream_animal_stays(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -61,10 +43,10 @@ def stream_animal_stays(
     tables = (warehouse or Warehouse(spark)).section("live-stays")
 
     def revise(events: DataFrame, label: str) -> None:
-        before, after = _record_events(tables, events, label)
+        before, after = record_events(tables, events, label)
         apply_stay_changes(changed_rows(before, after, STAY_KEY), tables, label)
 
-    run_streams(tables, pace, Sink(STAYS.name, _live_events(Shelter.at(spark, source), pace), revise))
+    run_streams(tables, pace, Sink(STAYS.name, live_events(Shelter.at(spark, source), pace), revise))
     return tables.read(STAYS.name)
 
 
@@ -83,15 +65,15 @@ def stream_adoption_metrics(
         tables.replace(ADOPTION_METRICS.name, adoption_metrics(tables.replace(TOTALS_TABLE, totals, label)), label)
 
     def revise(events: DataFrame, label: str) -> None:
-        before, after = map(adoption_totals, _record_events(tables, events, label))
+        before, after = map(adoption_totals, record_events(tables, events, label))
         taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name not in SEGMENT})
         totals = sum_by([tables.read(TOTALS_TABLE, before=label), taken_back, after], SEGMENT)
         publish(totals.where("total_stays > 0"), label)
 
     if not tables.exists(ADOPTION_METRICS.name):
-        history = tables.replace(VISIT_DAYS_TABLE, shelter.visit_days(ADOPTION_ATTRIBUTES))
+        history = start_histories(tables, shelter.visit_days(ADOPTION_ATTRIBUTES))
         publish(adoption_totals(completed_stays(history)))
-    run_streams(tables, pace, Sink(ADOPTION_METRICS.name, _live_events(shelter, pace, ADOPTION_ATTRIBUTES), revise))
+    run_streams(tables, pace, Sink(ADOPTION_METRICS.name, live_events(shelter, pace, ADOPTION_ATTRIBUTES), revise))
     return tables.read(ADOPTION_METRICS.name)
 
 
@@ -113,6 +95,15 @@ def _latest(sightings: DataFrame) -> DataFrame:
     return aggregate(sightings, ["animal_id"], **dates)
 
 
+def _latest_by_id(sightings: DataFrame) -> DataFrame:
+    return _latest(sightings).orderBy("animal_id")
+
+
+def _open_visits(latest: DataFrame) -> DataFrame:
+    in_care = "animal_id IS NOT NULL AND intake_date IS NOT NULL AND (outcome_date >= intake_date) IS NOT TRUE"
+    return latest.where(in_care).select("animal_id", "intake_date")
+
+
 def stream_long_stay_alerts(
     spark: SparkSession,
     source: Source,
@@ -127,17 +118,16 @@ def stream_long_stay_alerts(
     the section 'live-alerts'.
     """
     shelter, tables = Shelter.at(spark, source), (warehouse or Warehouse(spark)).section("live-alerts")
-    in_care = F.expr("animal_id IS NOT NULL AND intake_date IS NOT NULL AND (outcome_date >= intake_date) IS NOT TRUE")
 
     def revise(sightings: DataFrame, label: str) -> None:
-        tables.compact_if_fragmented(LAST_SEEN_TABLE)
-        new = tables.append(LAST_SEEN_TABLE, _latest(sightings), label)
-        seen = tables.read(LAST_SEEN_TABLE)
-        touched = _latest(rows_touched_by(seen, new, ["animal_id"]))
-        visits = touched.select("animal_id", "intake_date", (~in_care).alias("_deleted"))
-        tables.upsert(OPEN_VISITS_TABLE, visits, ["animal_id"], label)
-        # The filter lets the scan skip the files of the raw history, which has no receipts.
-        today = seen.where("received_date IS NOT NULL").select(F.max("received_date")).scalar()
+        new = tables.append(LAST_SEEN_TABLE, _latest(sightings), label, tidy=_latest_by_id)
+        named = new.where("animal_id IS NOT NULL")
+        known = materialize(_latest(tables.touched_by(LAST_SEEN_TABLE, named, ["animal_id"], before=label)))
+        changes = changed_rows(_open_visits(known), _open_visits(_latest(known.unionByName(named))), ["animal_id"])
+        tables.upsert(OPEN_VISITS_TABLE, as_upsert(changes), ["animal_id"], label)
+        receipts = [new.select("received_date"), *([tables.read(TODAY_TABLE)] if tables.exists(TODAY_TABLE) else [])]
+        latest = aggregate(union_all(receipts), received_date="max(received_date)")
+        today = tables.replace(TODAY_TABLE, latest, label).scalar()
         # Time passes for the animals that the batch does not name, too.
         waiting = tables.read(OPEN_VISITS_TABLE).withColumns({
             "alert_date": F.date_add("intake_date", threshold),
@@ -148,8 +138,8 @@ def stream_long_stay_alerts(
     if not tables.exists(OPEN_VISITS_TABLE):
         never = F.lit(None).cast("timestamp_ntz")
         history = _sightings(*(shelter.raw(dataset).withColumn("received_at", never) for dataset in DATASETS))
-        at_start = tables.replace(LAST_SEEN_TABLE, _latest(history))
-        tables.replace(OPEN_VISITS_TABLE, at_start.where(in_care).select("animal_id", "intake_date"))
+        at_start = tables.replace(LAST_SEEN_TABLE, _latest_by_id(history))
+        tables.replace(OPEN_VISITS_TABLE, _open_visits(at_start))
     live = _sightings(*(stream_feed(shelter, dataset, pace) for dataset in DATASETS))
     run_streams(tables, pace, Sink(ALERTS_TABLE, live, revise))
     return tables.read(ALERTS_TABLE)

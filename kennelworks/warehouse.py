@@ -6,55 +6,70 @@ one doubles rows when the job runs again. So each write goes to a new numbered f
     <root>/silver_intakes/00000001-replace/
     <root>/silver_intakes/00000002-append-batch-7/
 
-and counts only once its ``_SUCCESS`` marker exists. Nothing is ever overwritten or deleted;
+and counts only once its ``_SUCCESS`` marker exists. No table is ever overwritten or deleted;
 ``Warehouse.superseded`` lists what a retention job may remove. Each table must have one writer at
 a time; readers need no coordination.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
-import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from os import PathLike
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kennelworks.operators.joins import lookup
-from kennelworks.operators.ranking import top_per_group
-from kennelworks.storage import Location, MissingInputError, scratch_path
+from kennelworks.journal import Journal, Write
+from kennelworks.operators.joins import covering_filter, lookup, rows_touched_by
+from kennelworks.storage import Location, MissingInputError, OwnFolder, scratch_path
 
 logger = logging.getLogger(__name__)
 
-# A table that is read after every change is rewritten once it is spread over this many folders.
+# Once a table is spread over this many folders, the small ones are folded together.
 MAX_FOLDERS = 32
 
-_FOLDER_NAME = re.compile(r"([0-9]{8})-(replace|compact|append|upsert)(?:-(.+))?")
 _SECTION = "section-"
-_FINISHED = "_SUCCESS"
+_REMEMBERED_SCHEMAS = 500
+
+# Beside files that have more columns than their table, this one names the table's.
+_SCHEMA_FILE = "_schema.json"
 
 # Column metadata that marks the key in the rows of an upsert.
 _KEY_MARK = "upsert_key"
 
+Tidy = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Part:
+    """Staged rows that become a table's write by moving their files."""
+
+    folder: OwnFolder
+    name: str
+    rows: DataFrame
+
+    def move_to(self, path: str) -> None:
+        if Location(self.rows.sparkSession, self.folder.path, self.name).exists():
+            self.folder.hand_over(self.name, path)
+        Location(self.rows.sparkSession, path, _SCHEMA_FILE).create(self.rows.schema.json().encode())
 
-class _Write(NamedTuple):
-    path: str
-    number: int
-    mode: str
-    label: str | None
 
-    @property
-    def is_whole_table(self) -> bool:
-        return self.mode in ("replace", "compact")
+@dataclass(frozen=True)
+class Staged:
+    """The rows of several tables, written in one pass. They can be read until a part has been stored."""
 
-    @property
-    def is_rebuild(self) -> bool:
-        return self.mode == "replace" and self.label is None
+    folder: OwnFolder
+    rows: DataFrame
+
+    def part(self, name: str, columns: Sequence[str]) -> Part:
+        return Part(self.folder, f"part={name}", self.rows.select(*columns))
 
 
 class Warehouse:
@@ -68,49 +83,74 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None):
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark)
+        self._journals: dict[str, Journal] | None = None
         # Reading back what this object wrote then needs no job to infer the schema.
         self._schemas: dict[str, StructType] = {}
 
     def section(self, name: str) -> Warehouse:
         """A warehouse inside this one, for the tables of one source or one stream."""
-        return Warehouse(self.spark, posixpath.join(self.root, _SECTION + quote(name, safe="")))
+        section = Warehouse(self.spark, posixpath.join(self.root, _SECTION + quote(name, safe="")))
+        section._journals = self._journals
+        return section
+
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """Inside the block each table is listed once, so a write costs the same however many came before."""
+        outer, self._journals = self._journals, {} if self._journals is None else self._journals
+        try:
+            yield
+        finally:
+            self._journals = outer
 
     def exists(self, table: str, *, before: str | None = None) -> bool:
-        return bool(self._live_writes(table, before))
+        return bool(self._journal(table).live(before))
+
+    def missing(self, table: str) -> MissingInputError:
+        return MissingInputError(
+            f"Table '{table}' was not found in the warehouse at {self.root}. Run the job that writes it "
+            "first: 'kennelworks load' for the bronze tables, 'kennelworks build' for the models."
+        )
 
     def has_label(self, table: str, label: str) -> bool:
-        return self._labelled(table, label) is not None
+        return self._journal(table).labelled(label) is not None
+
+    def generation(self, table: str) -> int:
+        """A number that changes whenever the table is started afresh."""
+        return self._journal(table).generation
 
     def read(self, table: str, *, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` the write with that label.
 
         The result stays the same when the table changes afterwards.
         """
-        writes = self._required_writes(table, before)
-        rows = self._scan([write for write in writes if write.mode != "upsert"])
-        upserts = [write for write in writes if write.mode == "upsert"]
-        if not upserts:
-            return rows
-        changes = self._scan(upserts)
-        key = [field.name for field in changes.schema if _KEY_MARK in field.metadata]
-        newest = top_per_group(changes, key, [F.desc("_write")], 1, "_rank") if upserts[1:] else changes
-        newest = _with_metadata(newest.where("NOT _deleted").drop("_write", "_deleted", "_rank"), key, {})
-        return lookup(rows, changes.select(*key), key, "left_anti").unionByName(newest)
+        return self._resolve(self._required_writes(table, before))
+
+    def touched_by(self, table: str, batch: DataFrame, key: Sequence[str], *, before: str | None = None) -> DataFrame:
+        """The rows whose key occurs in a stored ``batch``, and by chance a few more.
+
+        If the table's writes are sorted by the key's first column, only parts of them are read.
+        """
+        rows = self._resolve(self._required_writes(table, before), covering_filter(batch, key[0]))
+        return rows_touched_by(rows, batch, key)
 
-    def replace(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame | Part, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._scan([self._store(table, "replace", label, rows)])
 
-    def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows to the table, and return them as stored."""
-        last = next(self._finished_writes(table), None)
-        if last and last.mode == "upsert":
+    def append(self, table: str, rows: DataFrame | Part, label: str | None = None, tidy: Tidy | None = None) -> DataFrame:
+        """Add rows to the table, and return them as stored.
+
+        Small appends are folded together from time to time. ``tidy`` may then merge and sort their rows.
+        """
+        live = self._journal(table).live()
+        if live and live[-1].mode == "upsert":
             # Reading applies upserts to all other rows, which must therefore be older.
             self.compact(table)
+        self._fold_if_fragmented(table, tidy)
         return self._scan([self._store(table, "append", label, rows)])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """Put ``rows``, one per key, in the place of all stored rows with that key; nulls are equal.
+        """Put ``rows`` in the place of all stored rows with their keys; nulls are equal.
 
         A row with a true ``_deleted`` column only removes its key. Just these rows are written;
         reading applies them to the rest of the table.
@@ -120,20 +160,29 @@ class Warehouse:
         if not self.exists(table):
             self._store(table, "append", label, rows.where("NOT _deleted").drop("_deleted"))
             return
-        self.compact_if_fragmented(table)
-        numbered = rows.withColumn("_write", F.lit(self._next_number(table)))
+        self._fold_if_fragmented(table, lambda folded: folded.orderBy(*key))
+        numbered = rows.withColumn("_write", F.lit(self._journal(table).next_number))
         self._store(table, "upsert", label, _with_metadata(numbered, key, {_KEY_MARK: True}))
 
+    @contextmanager
+    def staging(self, rows: DataFrame, part: Column) -> Iterator[Staged]:
+        """Write rows that are bound for several tables once. ``part`` names each row's in letters and digits."""
+        folder, routed = OwnFolder(self.spark, self.root, "staging-"), rows.withColumn("part", part)
+        try:
+            routed.write.partitionBy("part").parquet(folder.path)
+            yield Staged(folder, self.spark.read.schema(routed.schema).parquet(folder.path))
+        finally:
+            folder.remove()
+
     def compact(self, table: str) -> DataFrame:
         """Fold the table's appends and upserts into one folder, which is faster to read."""
         return self._scan([self._store(table, "compact", None, self.read(table))])
 
-    def compact_if_fragmented(self, table: str) -> None:
-        if len(self._live_writes(table)) >= MAX_FOLDERS:
-            self.compact(table)
-
     def publish(self, name: str, fill: Callable[[str], None]) -> str:
-        """Replace something other than a table, such as an export: ``fill`` writes a new folder."""
+        """Replace something other than a table, such as an export: ``fill`` writes a new folder.
+
+        If it raises an error, what was published before stays.
+        """
         return self._write(name, "replace", None, fill).path
 
     def location(self, name: str) -> str:
@@ -141,84 +190,104 @@ class Warehouse:
         return self._required_writes(name)[0].path
 
     def superseded(self) -> list[str]:
-        """The folders, in all sections too, that no job will need again once current readers are done.
-
-        A table's last labelled write may be replayed, so it is kept, with the table as it was before.
-        """
+        """The folders, in all sections too, that no job will need again once current readers are done."""
         folders = []
         for name in Location(self.spark, self.root).names():
             if name.startswith(_SECTION):
                 folders += self.section(unquote(name.removeprefix(_SECTION))).superseded()
-            elif self.exists(name):
-                last_label = next((write.label for write in self._finished_writes(name) if write.label), None)
-                oldest_needed, *_ = self._live_writes(name, before=last_label) or [self._labelled(name, last_label)]
-                folders += [write.path for write in self._writes(name) if write.number < oldest_needed.number]
+            else:
+                folders += [write.path for write in self._journal(name).superseded()]
         return folders
 
-    def _store(self, table: str, mode: str, label: str | None, rows: DataFrame) -> _Write:
-        write = self._labelled(table, label)
+    def _journal(self, table: str) -> Journal:
+        folder, known = posixpath.join(self.root, table), {} if self._journals is None else self._journals
+        if folder not in known:
+            known[folder] = Journal(self.spark, folder)
+        return known[folder]
+
+    def _fold_if_fragmented(self, table: str, tidy: Tidy | None) -> None:
+        """Rewrite the newest folders as one. An older folder joins only if it is no larger than they are together."""
+        live = self._journal(table).live()
+        if len(live) < MAX_FOLDERS:
+            return
+        sizes = [Location(self.spark, write.path).size() for write in live]
+        first = min(len(live) // 2, len(live) - 2)
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        modes = {write.mode for write in live[first:]}
+        if first > 0 and len(modes) > 1:
+            first = next(place for place, write in enumerate(live) if write.mode == "upsert")
+        if first == 0:
+            mode, rows = "compact", self._resolve(live)
+        else:
+            mode, rows = live[-1].mode, self._scan(live[first:])
+        rows = _newest_per_key(rows) if mode == "upsert" else rows
+        self._store(table, mode, None, tidy(rows) if tidy else rows, live[first].first if first else None)
+
+    def _store(
+        self, table: str, mode: str, label: str | None, rows: DataFrame | Part, first: int | None = None
+    ) -> Write:
+        write = self._journal(table).labelled(label)
         if write is None:
-            write = self._write(table, mode, label, rows.write.parquet)
-            self._schemas[write.path] = rows.schema
+            rows, fill = (rows.rows, rows.move_to) if isinstance(rows, Part) else (rows, rows.write.parquet)
+            write = self._write(table, mode, label, fill, first)
+            self._schemas = dict(list(self._schemas.items())[-_REMEMBERED_SCHEMAS:]) | {write.path: rows.schema}
         return write
 
-    def _write(self, table: str, mode: str, label: str | None, fill: Callable[[str], None]) -> _Write:
-        number = self._next_number(table)
-        path = posixpath.join(self.root, table, f"{number:08d}-{mode}" + (f"-{label}" if label else ""))
-        fill(path)
-        Location(self.spark, path, _FINISHED).touch()
-        logger.info("Wrote %s", path)
-        return _Write(path, number, mode, label)
+    def _write(
+        self, table: str, mode: str, label: str | None, fill: Callable[[str], None], first: int | None = None
+    ) -> Write:
+        journal = self._journal(table)
+        write = journal.begin(mode, label, first)
+        fill(write.path)
+        journal.finish(write)
+        logger.info("Wrote %s", write.path)
+        return write
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[Write], where: Column | None = None) -> DataFrame:
         """The rows of the writes in the columns of the last; a column that was added is null before."""
-        schema = self._schemas.get(writes[-1].path) or self.spark.read.parquet(writes[-1].path).schema
-        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
-
-    def _writes(self, table: str) -> list[_Write]:
-        """All writes to a table, finished or not, oldest first."""
-        folder = Location(self.spark, self.root, table)
-        names = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
-        return [_Write(posixpath.join(folder.path, name[0]), int(name[1]), name[2], name[3]) for name in names]
-
-    def _next_number(self, table: str) -> int:
-        return 1 + max((write.number for write in self._writes(table)), default=0)
-
-    def _finished_writes(self, table: str) -> Iterator[_Write]:
-        """The finished writes, newest first. Their markers are looked up only as far as the caller goes."""
-        return filter(self._is_finished, reversed(self._writes(table)))
-
-    def _is_finished(self, write: _Write) -> bool:
-        return Location(self.spark, write.path, _FINISHED).exists()
-
-    def _labelled(self, table: str, label: str | None) -> _Write | None:
-        """The finished write with a label, unless the table has been rebuilt since."""
-        for write in reversed(self._writes(table) if label else []):
-            if (write.label == label or write.is_rebuild) and self._is_finished(write):
-                return None if write.is_rebuild else write
-        return None
-
-    def _live_writes(self, table: str, before: str | None = None) -> list[_Write]:
-        """The finished writes that make up a table, from the last time it was written whole."""
-        limit = self._labelled(table, before)
-        live: list[_Write] = []
-        for write in self._finished_writes(table):
-            if limit is None or write.number < limit.number:
-                live.insert(0, write)
-                if write.is_whole_table:
-                    break
-        return live
+        schema = self._schemas.get(writes[-1].path) or self._stored_schema(writes[-1])
+        rows = self.spark.read.schema(schema).parquet(*(write.path for write in writes))
+        return rows if where is None else rows.where(where)
+
+    def _stored_schema(self, write: Write) -> StructType:
+        stated = Location(self.spark, write.path, _SCHEMA_FILE)
+        if stated.exists():
+            return StructType.fromJson(json.loads(stated.read()))
+        return self.spark.read.parquet(write.path).schema
+
+    def _resolve(self, writes: Sequence[Write], where: Column | None = None) -> DataFrame:
+        """Apply the upserts among the writes to the others. ``where`` is a filter on their key."""
+        rows = self._scan([write for write in writes if write.mode != "upsert"], where)
+        upserts = [write for write in writes if write.mode == "upsert"]
+        if not upserts:
+            return rows
+        changes = self._scan(upserts, where)
+        key, newest = _key_of(changes), _newest_per_key(changes) if upserts[1:] else changes
+        newest = _with_metadata(newest.where("NOT _deleted").drop("_write", "_deleted"), key, {})
+        return lookup(rows, changes.select(*key), key, "left_anti").unionByName(newest)
 
-    def _required_writes(self, table: str, before: str | None = None) -> list[_Write]:
-        live = self._live_writes(table, before)
+    def _required_writes(self, table: str, before: str | None = None) -> list[Write]:
+        live = self._journal(table).live(before)
         if not live:
-            raise MissingInputError(
-                f"Table '{table}' was not found in the warehouse at {self.root}. Run the job that writes it "
-                "first: 'kennelworks load' for the bronze tables, 'kennelworks build' for the models."
-            )
+            raise self.missing(table)
         return live
 
 
+def as_upsert(changes: DataFrame) -> DataFrame:
+    """Turn rows with a ``change_type`` into the form that `Warehouse.upsert` takes."""
+    return changes.withColumn("_deleted", F.col("change_type") == "deleted").drop("change_type")
+
+
+def _key_of(changes: DataFrame) -> list[str]:
+    return [field.name for field in changes.schema if _KEY_MARK in field.metadata]
+
+
+def _newest_per_key(changes: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*_key_of(changes)).orderBy(F.desc("_write")))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _with_metadata(rows: DataFrame, columns: Sequence[str], metadata: dict) -> DataFrame:
     for name in columns:
         rows = rows.withMetadata(name, metadata)

@@ -4,11 +4,31 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextlib.contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells how many rows Spark's tasks have read from files since the block began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        newest_job = context.statusStore().jobsList(None).head().jobId()
+        return max(spark.sparkContext.statusTracker().getJobInfo(newest_job).stageIds)
+
+    before = last_stage()
+
+    def rows_read() -> int:
+        stages = range(before + 1, last_stage() + 1)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    yield rows_read

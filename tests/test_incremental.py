@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES
+from kennelworks.datasets import DATASETS, OUTCOMES
 from kennelworks.plans.incremental.corrections import outcome_corrections_upsert
-from kennelworks.plans.incremental.deliveries import merge_deliveries, silver_incremental_merge
+from kennelworks.plans.incremental.deliveries import silver_incremental_merge
 from kennelworks.plans.incremental.restatements import capacity_restatement, stays_incremental_refresh
 from kennelworks.plans.models.tables import silver_intakes
-from kennelworks.shelter import Shelter
+from kennelworks.streaming.stays import stream_adoption_metrics, stream_long_stay_alerts
+from kennelworks.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, sql_rows
 from tests.odd_records import odd_tables
+from tests.plans import counting_rows_read
 from tests.records import add_file, day, intake, outcome, received, write_tables
 from tests.stops import stopped_after
 
@@ -24,12 +26,20 @@ def caught_up_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("caught-up"), **raw)
 
 
-def test_a_stopped_merge_resumes_at_the_next_delivery(spark, warehouse, awkward_tables):
-    with stopped_after("silver_intakes", writes=3):
-        silver_incremental_merge(spark, awkward_tables, warehouse)
+def test_a_stopped_merge_resumes_and_merges_each_delivery_once(spark, warehouse, awkward_tables):
+    for table in ("merged_deliveries", "silver_intakes"):
+        with stopped_after(table):
+            silver_incremental_merge(spark, awkward_tables, warehouse)
     merged = silver_incremental_merge(spark, awkward_tables, warehouse)
     assert_as_stated(merged, awkward_tables, "silver_incremental_merge")
-    assert merge_deliveries(Shelter(spark, awkward_tables).feed(INTAKES), INTAKES, warehouse) == []
+    deliveries = "SELECT date_trunc('month', received_at)::DATE, count(*) FROM intake_feed GROUP BY ALL"
+    assert_same_rows(warehouse.read("merged_deliveries").drop("label"), sql_rows(awkward_tables, deliveries))
+
+
+def test_a_new_row_is_merged_although_its_hash_equals_a_stored_ones(spark, tmp_path):
+    # Spark's hash skips nulls, so these two rows have the same one.
+    write_tables(tmp_path, raw_intakes=[intake(color="Amber")], intake_feed=[received(intake(name="Amber"), 1, on=1)])
+    assert_same_rows(silver_incremental_merge(spark, tmp_path).select("color", "name"), [("Amber", None), (None, "Amber")])
 
 
 def test_a_growing_month_and_a_rebuilt_table_are_merged_again(spark, warehouse, tmp_path):
@@ -60,16 +70,55 @@ def test_corrections_may_come_newest_first_and_twice(spark, warehouse, awkward_t
     assert_same_rows(warehouse.read("unidentified_outcomes"), unidentified)
 
 
-def test_refreshed_stays_equal_a_full_rebuild(spark, warehouse, awkward_tables, caught_up_tables):
-    with stopped_after("animal_stay_changes"):
-        stays_incremental_refresh(spark, awkward_tables, warehouse)
-    changes = stays_incremental_refresh(spark, awkward_tables, warehouse)
-    assert_as_stated(changes, awkward_tables, "stays_incremental_refresh")
-    assert stays_incremental_refresh(spark, awkward_tables, warehouse).isEmpty()
-    assert_same_rows(warehouse.read("animal_stay_changes"), changes)
+def test_a_refresh_that_is_stopped_after_each_write_reports_the_same_changes(
+    spark, warehouse, awkward_tables, caught_up_tables
+):
+    for table in ("visit_days", "animal_stays", "visit_days", "animal_stay_changes", "animal_stays"):
+        with stopped_after(table):
+            stays_incremental_refresh(spark, awkward_tables, warehouse)
+    for _ in range(2):
+        changes = stays_incremental_refresh(spark, awkward_tables, warehouse)
+        assert_as_stated(changes, awkward_tables, "stays_incremental_refresh")
     assert_as_stated(warehouse.read("animal_stays"), caught_up_tables, "animal_stays")
 
 
+@pytest.mark.parametrize("job, table", [
+    (stays_incremental_refresh, "animal_stays"), (capacity_restatement, "gold_capacity_trends"),
+])
+def test_feeds_in_two_pieces_give_the_same_report_and_table(spark, warehouse, caught_up_tables, tmp_path, job, table):
+    tables, feeds = odd_tables(), [dataset.feed_table for dataset in DATASETS]
+    job(spark, write_tables(tmp_path, **tables | {feed: tables[feed][::2] for feed in feeds}), warehouse)
+    for feed in feeds:
+        add_file(tmp_path, feed, tables[feed][1::2])
+    assert_as_stated(job(spark, tmp_path, warehouse), tmp_path, job.__name__)
+    assert_as_stated(warehouse.read(table), caught_up_tables, table)
+
+
+@pytest.mark.parametrize("job", [
+    stays_incremental_refresh, capacity_restatement, outcome_corrections_upsert, silver_incremental_merge,
+    stream_adoption_metrics, stream_long_stay_alerts,
+])
+def test_one_new_record_makes_a_job_read_a_small_part_of_its_history(spark, tmp_path, job):
+    session, animals = spark.newSession(), range(6000)
+    session.conf.set("parquet.page.row.count.limit", "100")
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    intakes, outcomes = ([make(f"A{number}", number // 10) for number in animals] for make in (intake, outcome))
+    write_tables(
+        tmp_path,
+        raw_intakes=intakes[:5000],
+        raw_outcomes=outcomes[:5000],
+        intake_feed=[received(intakes[number], number, on=600) for number in animals[5000:]],
+        outcome_feed=[received(outcomes[number], number, on=600) for number in animals[5000:]],
+    )
+    job(session, tmp_path, warehouse)
+    add_file(tmp_path, "intake_feed", [received(intake("A1234", 123, name="Rex"), 1, on=601)])
+    add_file(tmp_path, "outcome_feed", [received(outcome("A1234", 123, name="Rex"), 1, on=601)])
+    with counting_rows_read(session) as rows_read:
+        job(session, tmp_path, warehouse)
+        # The corrections job returns its whole table, and for that it measures the keys of earlier corrections.
+        assert 0 < rows_read() - (1000 if job is outcome_corrections_upsert else 0) < 600
+
+
 def test_late_records_shorten_and_replace_stays(spark, tmp_path):
     animals = ["shortened", "replaced", "resent", "untouched"]
     write_tables(
@@ -84,10 +133,11 @@ def test_late_records_shorten_and_replace_stays(spark, tmp_path):
     ])
 
 
-def test_restating_twice_leaves_the_same_capacity_table(spark, warehouse, awkward_tables):
-    capacity_restatement(spark, awkward_tables, warehouse)
-    first = warehouse.read("gold_capacity_trends")
-    report = capacity_restatement(spark, awkward_tables, warehouse)
-    assert_as_stated(report, awkward_tables, "capacity_restatement")
-    assert_same_rows(warehouse.read("gold_capacity_trends"), first)
-    assert_same_rows(first.where("month IS NOT NULL"), report.select(*first.columns))
+def test_a_stopped_restatement_ends_in_the_rebuilt_capacity_table(spark, warehouse, awkward_tables, caught_up_tables):
+    for table in ("counted_events", "gold_capacity_trends", "counted_events", "monthly_event_counts"):
+        with stopped_after(table):
+            capacity_restatement(spark, awkward_tables, warehouse)
+    for _ in range(2):
+        assert_as_stated(capacity_restatement(spark, awkward_tables, warehouse), awkward_tables, "capacity_restatement")
+        assert_as_stated(warehouse.read("gold_capacity_trends"), caught_up_tables, "gold_capacity_trends")
+    assert warehouse.read("gold_capacity_trends").where("month IS NULL").count() == 2

@@ -45,15 +45,16 @@ def test_histogram_matches_numpy(spark, values):
     ])
 
 
-@pytest.fixture(params=["broadcast", "shuffled", "with hot keys"])
+@pytest.fixture(params=["broadcast", "shuffled", "hot keys broadcast", "hot keys salted"])
 def join_strategy(request, monkeypatch):
     """Lower the size limits, so that small tables take the paths of large ones."""
     if request.param != "broadcast":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "BROADCAST_HASHES", 0)
-    if request.param == "with hot keys":
+        monkeypatch.setattr(joins, "BROADCAST_HASHES", 3)
+    if request.param.startswith("hot keys"):
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-        monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    if request.param == "hot keys broadcast":
+        monkeypatch.setattr(joins, "fits_broadcast", lambda facts: facts.count() <= 3)
 
 
 @pytest.mark.usefixtures("join_strategy")
@@ -81,11 +82,11 @@ def test_fingerprints_tell_apart_rows_that_would_concatenate_alike(spark):
     assert_same_rows(drop_repeats(rows, ["a", "b"], reads=["b"]), different)
 
 
-def test_missing_rows_are_exact_where_hashes_collide(spark):
-    # Spark's hash skips nulls, so these two rows have the same one.
-    batch = materialize(literal_table(spark, [("x", None), (None, "x")], "a string, b string"))
-    table = literal_table(spark, [("x", None)], "a string, b string")
-    assert_same_rows(joins.missing_rows(batch, table, ["a", "b"]), [(None, "x")])
+@pytest.mark.parametrize("limit, covered", [(3, [2, 5, None]), (2, [2, 3, 5, None])])
+def test_a_filter_covers_a_batch_by_its_values_or_by_their_range(spark, monkeypatch, limit, covered):
+    monkeypatch.setattr(joins, "LISTED_VALUES", limit)
+    batch, table = (literal_table(spark, zip(values), "a int") for values in ([2, 5, 5, None], [1, 2, 3, 5, 6, None]))
+    assert_same_rows(table.where(joins.covering_filter(batch, "a")), zip(covered))
 
 
 def test_rows_are_numbered_across_partitions(spark):

@@ -10,12 +10,12 @@ from functools import partial
 
 import pytest
 
+from kennelworks.batches import Pace
 from kennelworks.catalog import jobs
 from kennelworks.datasets import DATASETS
 from kennelworks.statements import statement_files
 from kennelworks.streaming.feeds import stream_silver_outcomes, stream_weekly_intake_windows
 from kennelworks.streaming.landing import stream_csv_landing
-from kennelworks.streaming.runner import Pace
 from kennelworks.streaming.stays import stream_adoption_metrics, stream_long_stay_alerts
 from kennelworks.warehouse import Warehouse
 from tests.brute_force import parse_csv

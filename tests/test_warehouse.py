@@ -8,10 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from kennelworks import warehouse as warehouse_module
 from kennelworks.operators.frames import literal_table
-from kennelworks.storage import MissingInputError, materialize, shared_folder
+from kennelworks.session import run_together
+from kennelworks.storage import Location, MissingInputError, materialize, shared_folder, temporary_results
 from kennelworks.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
@@ -77,6 +79,59 @@ def test_upserts_do_not_pile_up(warehouse, rows, monkeypatch):
     assert_same_rows(table, [("a", 5), *((f"new {size}", 0) for size in range(6))])
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_folding_small_writes_leaves_a_large_base_alone(spark, warehouse, rows, monkeypatch, write):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
+    base = warehouse.replace("kennels", spark.range(5000).selectExpr("md5(string(id)) AS id", "-1 AS size"))
+    for size in range(7):
+        getattr(warehouse, write)("kennels", rows((str(size), size)), *([["id"]] if write == "upsert" else []))
+    for folder in warehouse.superseded():
+        shutil.rmtree(folder)
+    table = warehouse.read("kennels")
+    assert set(base.inputFiles()) < set(table.inputFiles()) and len(list(Path(warehouse.root, "kennels").iterdir())) <= 4
+    assert_same_rows(table.where("size >= 0"), [(str(size), size) for size in range(7)])
+
+
+def test_a_batch_costs_the_same_file_operations_after_hundreds_of_them(warehouse, rows, monkeypatch):
+    def counted(method):
+        def count_and_call(location):
+            result = method(location)
+            costs[-1] += 1 + (len(result) if isinstance(result, list) else 0)
+            return result
+
+        return count_and_call
+
+    # Writing and scanning are left out, as the test is about the bookkeeping around them.
+    batch, costs = SimpleNamespace(schema=None, write=SimpleNamespace(parquet=lambda path: None)), []
+    monkeypatch.setattr(Warehouse, "_scan", lambda *_: batch)
+    for name in ("exists", "names", "size", "touch"):
+        monkeypatch.setattr(Location, name, counted(getattr(Location, name)))
+    with warehouse.as_only_writer():
+        for number in range(400):
+            costs.append(0)
+            assert not warehouse.has_label("visits", f"batch-{number}")
+            warehouse.append("visits", batch, f"batch-{number}")
+        assert warehouse.has_label("visits", "batch-0")
+    cycles = 4 * (warehouse_module.MAX_FOLDERS - 1)
+    assert sum(costs[-cycles:]) == sum(costs[2 : 2 + cycles]) < 3 * cycles
+
+
+def test_a_staged_part_has_only_its_own_columns_and_may_be_empty(spark, warehouse, rows):
+    with warehouse.staging(rows(("a", 1), ("b", 2)), F.col("id")) as staged:
+        for table in ("a", "c"):
+            warehouse.replace(table, staged.part(table, ["size"]))
+    reader = Warehouse(spark, warehouse.root)
+    assert [list(map(tuple, reader.read(table).collect())) for table in ("a", "c")] == [[(1,)], []]
+    assert sorted(path.name for path in Path(warehouse.root).iterdir()) == ["a", "c"]
+
+
+def test_temporary_results_are_removed_and_others_are_not(spark, rows):
+    kept = materialize(rows(("a", 1)))
+    with temporary_results():
+        (temporary,) = run_together(spark, [lambda: materialize(kept)])
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in (kept, temporary)] == [True, False]
+
+
 def test_superseded_folders_can_go_without_harming_a_replay(warehouse, rows):
     section = warehouse.section("../north side")
     section.append("visits", rows(("v", 1)), "may")
