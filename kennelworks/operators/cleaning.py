@@ -94,3 +94,21 @@ def clean(raw: DataFrame, dataset: Dataset) -> DataFrame:
     The derived columns follow from the others, so they are added after the shuffle.
     """
     return standardize(readable(raw, dataset).distinct(), dataset)
+
+
+def clean_or_reject(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of `clean` and those of `rejected` from one scan. Only the latter have a ``rejection``."""
+    rules = _rules(raw.sparkSession.sparkContext, dataset)
+    dropped = [name for name in dataset.raw_columns if name not in dataset.copied_columns]
+    # A number keeps repeats of a rejected row apart.
+    details = F.struct(
+        *dropped, *(value.alias(name) for name, value in rules.rejection.items()), F.monotonically_increasing_id()
+    )
+    judged = raw.select(*dataset.copied_columns, *rules.dates, F.when(rules.unreadable, details).alias("rejection"))
+    return standardize(judged.distinct(), dataset, ["rejection"])
+
+
+def unpack_rejected(judged: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of `rejected` among those of `clean_or_reject`."""
+    unpacked = judged.where("rejection IS NOT NULL").select(*dataset.copied_columns, "rejection.*")
+    return unpacked.select(*dataset.raw_columns, "reason", "bad_value")

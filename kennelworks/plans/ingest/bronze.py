@@ -7,13 +7,12 @@ come as files in a folder, or as rows of the table ``csv_exports`` that each hol
 from __future__ import annotations
 
 import posixpath
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import INTAKES, OUTCOMES, Dataset
-from kennelworks.session import run_together
+from kennelworks.session import shuffle_partitions
 from kennelworks.shelter import Shelter, Source
 from kennelworks.sources import csv_files
 from kennelworks.storage import Location, MissingInputError
@@ -31,12 +30,10 @@ def _require_known(source_name: str) -> None:
         raise ValueError(f"Unknown source '{source_name}'; choose one of: {', '.join(SOURCE_NAMES)}.")
 
 
-def _replace_bronze(warehouse: Warehouse, dataset: Dataset, values: DataFrame, malformed: DataFrame) -> DataFrame:
-    loaded, _ = run_together(warehouse.spark, [
-        partial(warehouse.replace, dataset.bronze_table, values),
-        partial(warehouse.replace, dataset.malformed_table, malformed),
-    ])
-    return loaded
+def _replace_bronze(warehouse: Warehouse, dataset: Dataset, records: DataFrame) -> DataFrame:
+    with warehouse.staging(records, F.expr("IF(record IS NULL, 'loaded', 'malformed')")) as staged:
+        warehouse.replace(dataset.malformed_table, staged.part("malformed", ["file_id", *csv_files.MALFORMED_COLUMNS]))
+        return warehouse.replace(dataset.bronze_table, staged.part("loaded", dataset.raw_columns))
 
 
 def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -44,8 +41,12 @@ def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> Data
 
     Records with more fields than their header go to the dataset's malformed table instead.
     """
-    values = csv_files.record_values(files, dataset.raw_columns)
-    return _replace_bronze(warehouse, dataset, values, csv_files.malformed_records(files))
+    return _replace_bronze(warehouse, dataset, csv_files.parse_files(files, dataset.raw_columns))
+
+
+def load_large_files(paths: list[str], dataset: Dataset, warehouse: Warehouse) -> DataFrame:
+    """Like `load_files`, for CSV files of any size. Each is split between tasks, even if its notes span lines."""
+    return _replace_bronze(warehouse, dataset, csv_files.parse_large_files(warehouse.spark, paths, dataset.raw_columns))
 
 
 def load_folder(
@@ -54,8 +55,7 @@ def load_folder(
     """Replace a bronze table with the CSV files of one source, 'full' or 'fixture'.
 
     These are the files or folders in ``<folder>/<source_name>`` with 'intakes' or 'outcomes' in
-    their name. With ``large_files`` each file is split between tasks, which needs the same header
-    in all of them and no line breaks within fields.
+    their name. With ``large_files`` each file is split between tasks, so it may have any size.
     """
     _require_known(source_name)
     spark, exports = warehouse.spark, Location(warehouse.spark, folder, source_name)
@@ -63,7 +63,7 @@ def load_folder(
     if not paths:
         raise MissingInputError(f"No file with '{dataset.name}' in its name was found in {exports.path}.")
     if large_files:
-        return _replace_bronze(warehouse, dataset, *csv_files.read_large_files(spark, paths, dataset.raw_columns))
+        return load_large_files(paths, dataset, warehouse)
     return load_files(csv_files.read_whole_files(spark, paths), dataset, warehouse)
 
 
@@ -72,7 +72,9 @@ def load_exports(shelter: Shelter, source_name: str, dataset: Dataset, warehouse
     _require_known(source_name)
     exports = shelter.table(EXPORTS_TABLE, list(EXPORT_TYPES))
     files = exports.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset.name))
-    return load_files(csv_files.spread_files(files, len(exports.inputFiles())), dataset, warehouse)
+    # A table in enough files to fill the cluster is parsed where it is read, without a shuffle.
+    enough_files = len(exports.inputFiles()) >= shuffle_partitions(shelter.spark)
+    return load_files(files if enough_files else csv_files.spread_files(files), dataset, warehouse)
 
 
 def bronze_load_intakes(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES, Dataset
 from kennelworks.functions.ages import LIFE_STAGES
 from kennelworks.operators import metrics
 from kennelworks.operators.checks import AcceptedValues, Between, Check, InSet, NoMonthGaps, NotNull, RowCount, Unique
-from kennelworks.operators.cleaning import clean, rejected
+from kennelworks.operators.cleaning import clean, clean_or_reject, unpack_rejected
 from kennelworks.operators.pairing import STAY_KEY, pair_stays
-from kennelworks.session import run_together
 from kennelworks.shelter import STAYS_TABLE
 from kennelworks.warehouse import Warehouse
 
@@ -28,17 +28,29 @@ class Model:
     """A table that ``build`` makes from the tables named in ``inputs``, in that order."""
 
     name: str
+    layer: str
+    description: str
     inputs: Sequence[str]
     build: Callable[..., DataFrame]
     checks: Sequence[Check]
-    # Further tables that are written with it from the same inputs.
-    side_tables: Mapping[str, Callable[..., DataFrame]] = field(default_factory=dict)
 
     def store(self, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
-        """Replace the model and its side tables, and return the model as stored."""
-        builds = {self.name: self.build, **self.side_tables}
-        writes = [partial(warehouse.replace, table, build(*inputs)) for table, build in builds.items()]
-        return run_together(warehouse.spark, writes)[0]
+        """Replace the model, and return it as stored."""
+        return warehouse.replace(self.name, self.build(*inputs))
+
+
+@dataclass(frozen=True)
+class CleanedModel(Model):
+    """A cleaned table. The same pass over the raw rows also finds those that it rejects."""
+
+    dataset: Dataset
+
+    def store(self, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
+        judged = clean_or_reject(*inputs, self.dataset)
+        with warehouse.staging(judged, F.expr("IF(rejection IS NULL, 'clean', 'rejected')")) as staged:
+            rejected = unpack_rejected(staged.rows.where("part = 'rejected'"), self.dataset)
+            warehouse.replace(self.dataset.rejected_table, rejected)
+            return warehouse.replace(self.name, staged.part("clean", self.dataset.silver_columns))
 
 
 def _not_null(*columns: str) -> list[Check]:
@@ -50,8 +62,10 @@ def _at_least(column: str, low: int) -> Check:
 
 
 def _silver_model(dataset: Dataset) -> Model:
-    return Model(
+    return CleanedModel(
         name=dataset.silver_table,
+        layer="silver",
+        description=f"Typed and standardized {dataset.name}: one row per distinct readable record, to the day.",
         inputs=[dataset.bronze_table],
         build=partial(clean, dataset=dataset),
         checks=[
@@ -61,7 +75,7 @@ def _silver_model(dataset: Dataset) -> Model:
             _at_least("age_in_days", 0),
             InSet("age_group_in_set", ["age_group"], LIFE_STAGES),
         ],
-        side_tables={dataset.rejected_table: partial(rejected, dataset=dataset)},
+        dataset=dataset,
     )
 
 
@@ -69,6 +83,8 @@ SILVER = {dataset: _silver_model(dataset) for dataset in DATASETS}
 
 STAYS = Model(
     name=STAYS_TABLE,
+    layer="intermediate",
+    description="Intakes paired with their outcomes: one row per completed stay.",
     inputs=[INTAKES.silver_table, OUTCOMES.silver_table],
     build=pair_stays,
     checks=[
@@ -81,6 +97,8 @@ STAYS = Model(
 
 ADOPTION_METRICS = Model(
     name="gold_adoption_metrics",
+    layer="gold",
+    description="Adoption rate and wait: one row per dog or cat breed with at least ten stays.",
     inputs=[STAYS.name],
     build=lambda stays: metrics.adoption_metrics(metrics.adoption_totals(stays)),
     checks=[
@@ -91,6 +109,8 @@ ADOPTION_METRICS = Model(
 
 LONG_STAYS = Model(
     name="gold_long_stay_animals",
+    layer="gold",
+    description="Stays of 70 days or more: one row per such completed stay.",
     inputs=[STAYS.name],
     build=metrics.long_stays,
     checks=[_at_least("length_of_stay", LONG_STAY_DAYS)],
@@ -99,6 +119,8 @@ LONG_STAYS = Model(
 # Capacity counts every event, paired or not, so it reads the cleaned tables and not the stays.
 CAPACITY_TRENDS = Model(
     name="gold_capacity_trends",
+    layer="gold",
+    description="Intakes, outcomes and net change: one row per month with an event.",
     inputs=[INTAKES.silver_table, OUTCOMES.silver_table],
     build=metrics.monthly_flow,
     checks=[

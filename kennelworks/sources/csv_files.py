@@ -1,13 +1,17 @@
-"""CSV as all-text tables: many files that each have their own header, and large uniform files."""
+"""CSV as all-text tables: many small files, or huge ones, each with its own header."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kennelworks.operators.frames import aggregate
+from kennelworks.operators.joins import lookup
+from kennelworks.storage import materialize
+
 # The spellings of a missing value in exports, the same that pandas reads as null.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -23,6 +27,10 @@ _LINE_END = r"\r?\n|\z"
 _FILLED_LINE_START = rf"(?<![^\n])(?![ \t]*+(?:{_LINE_END}))"
 _LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
 _RECORD = rf"{_FILLED_LINE_START}(?:{_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
+_RECORD_WITH_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+# What is kept of a record with more fields than its header.
+MALFORMED_COLUMNS = ("record_number", "record")
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -47,87 +55,98 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(record, ","))
 
 
-def _is_too_wide(record: Column, width: Column | int) -> Column:
-    """Whether a record has over ``width`` fields. Counting commas clears most records cheaply."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return (commas >= width) & (F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}")) > width)
+def _layout(header: Column, columns: Sequence[str]) -> list[Column]:
+    """The ``width`` of a header, given as its fields, and the ``places`` of ``columns`` in it."""
+    places = (F.array_position(header, name).cast("int") - 1 for name in columns)
+    return [F.size(header).alias("width"), F.array(*places).alias("places")]
 
 
-def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """One row per ``record`` as written, with its ``record_number``. Blank lines are no records.
+def _parsed(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    split = records.select("*", _fields(F.col("record")).alias("fields"))
+    values = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    too_wide = (f"IF(size(fields) > width, {name}, NULL) AS {name}" for name in MALFORMED_COLUMNS)
+    return _without_null_tokens(split.selectExpr(*keep, *values, *too_wide), columns)
+
 
-    ``width`` is the size of the file's header, and ``places`` tells where ``columns`` are in it.
-    Spark's CSV reader is no help here, as it wants the same header in every file.
+def parse_files(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """One row per record in each row's ``csv_text``, matched to ``columns`` by its own header.
+
+    Missing fields and null tokens become null, unknown columns are ignored, nothing is trimmed, and
+    blank lines are no records. A record with more fields than its header is malformed: only then are
+    ``record``, as written, and its ``record_number`` filled. Spark's CSV reader is no help here, as
+    it wants the same header in every file.
     """
     text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
     lines = files.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
-    headed = lines.withColumn("header", _fields(F.get("lines", 0)))
-    headed = headed.selectExpr(*keep, "lines", "size(header) AS width", f"array({places}) AS places")
+    headed = lines.withColumn("header", _fields(F.get("lines", 0))).select("*", *_layout(F.col("header"), columns))
     # With an inner explode, Spark would cut each file a second time just to filter out empty ones.
     records = headed.select(*keep, "width", "places", F.posexplode_outer("lines").alias("record_number", "record"))
-    return records.where("record_number > 0")
-
-
-def record_values(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed records in each row's ``csv_text``, matched to ``columns`` by its own header.
-
-    Missing fields and null tokens become null, unknown columns are ignored, nothing is trimmed.
-    """
-    records = _records(files, keep, columns).where(~_is_too_wide(F.col("record"), F.col("width")))
-    parsed = records.select(*keep, "places", _fields(F.col("record")).alias("fields"))
-    values = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
-    return _without_null_tokens(parsed.selectExpr(*keep, *values), columns)
-
-
-def malformed_records(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Each ``record`` with more fields than its header, as written, with its file and ``record_number``."""
-    too_wide = _records(files, keep).where(_is_too_wide(F.col("record"), F.col("width")))
-    return too_wide.select(*keep, "record_number", "record")
+    return _parsed(records.where("record_number > 0"), columns, keep)
 
 
 def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per CSV file: ``file_id``, which is its path, and ``csv_text``.
 
-    This suits any number of exports of modest size. Use ``read_large_files`` for files of gigabytes.
+    This suits any number of exports of modest size. Use ``parse_large_files`` for files of gigabytes.
     """
     files = spark.read.text(paths, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
 
 
-def spread_files(files: DataFrame, stored_in: int) -> DataFrame:
-    """Deal out rows that each hold a CSV file, if they are ``stored_in`` too few files to fill the cluster.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal out rows that each hold a CSV file to as many tasks as their size calls for.
 
-    Such a table has few rows, so one Parquet file is often one row group that a single task
-    would have to parse. A table in many files is parsed where it is read, without a shuffle.
+    Such a table has few rows, so one Parquet file is often one row group that a single task would have to parse.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if stored_in < cores else files
+    return files.hint("rebalance", "file_id")
 
 
-def read_large_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The values and the malformed records of files that Spark may split between tasks.
+def parse_large_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    """Like `parse_files`, for files of any size, which are split between tasks. Records have no numbers.
 
-    The rules are those of ``record_values``, but a line break within a field fails the read, and so
-    does a file with another header than the rest. A split does not know its records' numbers.
+    A split may begin inside a quoted note, and nothing in it tells whether it does. The number of quotes
+    before it does, so a first pass counts the quotes of every split. The second then knows for each line
+    whether it continues a record. A quote in the middle of an unquoted field fails the read.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, columnPruning=False)
-    header = reader.csv(paths).columns
-    # Spark fills the extra column for every record that is shorter or longer than the header.
-    rows = reader.csv(paths, schema=text_schema([*header, "_uneven"]), columnNameOfCorruptRecord="_uneven")
-    uneven = F.col("_uneven")
-    cut_short = F.raise_error(F.concat(F.lit("A quoted field spans lines, so its file cannot be split: "), uneven))
-    too_wide = (
-        F.when(uneven.isNull(), False)
-        .when(F.regexp_count(uneven, F.lit('"')) % 2 == 1, cut_short)
-        .otherwise(_is_too_wide(uneven, len(header)))
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    )
+    filled = F.col("line").rlike(f"[^ \t\r{_BYTE_ORDER_MARK}]")
+    splits = lines.groupBy("file_id", "split").agg(
+        F.sum("toggles").alias("toggles"), F.min_by("line", F.when(filled, F.col("place"))).alias("first_line")
+    )
+    # This window holds one row per split.
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    splits = splits.withColumns({
+        "before": F.sum("toggles").over(in_file) - F.col("toggles"),
+        "header": F.first("first_line", ignorenulls=True).over(in_file),
+        "has_header": F.count("first_line").over(in_file) == 1,
+    })
+    header = _fields(F.trim("header", F.lit(_BYTE_ORDER_MARK + "\r")))
+    splits = materialize(splits.select("file_id", "split", "before", "has_header", *_layout(header, columns)))
+
+    in_split = Window.partitionBy("file_id", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lookup(lines, splits, ["file_id", "split"]).withColumns({
+        "before": F.col("before") + F.sum("toggles").over(in_split) - F.col("toggles"),
+        "is_record": filled & ~(F.col("has_header") & (F.count_if(filled).over(in_split) == 1)),
+    })
+    is_whole = F.expr("before % 2 = 0 AND toggles = 0")
+    whole = placed.where(is_whole & F.col("is_record")).select("file_id", "width", "places", "line")
+    stray = F.raise_error(F.concat(F.lit("A quote stands inside an unquoted field: "), F.col("line")))
+    checked = F.when((F.col("before") % 2 == 1) | F.col("line").rlike(_RECORD_WITH_OPEN_QUOTE), F.col("line"))
+    joined = aggregate(
+        placed.where(~is_whole).withColumn("line", checked.otherwise(stray)),
+        ["file_id", "width", "places", F.expr("before DIV 2 AS note")],
+        line=r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n')",
     )
-    values = (F.col(name) if name in header else F.lit(None).cast("string").alias(name) for name in columns)
-    # Spark refuses to read the extra column alone, so the record's first field goes with it.
-    malformed = rows.where(too_wide).select(
-        F.col("_metadata.file_path").alias("file_id"), rows[0].alias("first_field"), uneven.alias("record")
+    records = whole.unionByName(joined.drop("note")).selectExpr(
+        "*", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record", "int(NULL) AS record_number"
     )
-    return _without_null_tokens(rows.where(~too_wide).select(*values), columns), malformed
+    return _parsed(records, columns, ["file_id"])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

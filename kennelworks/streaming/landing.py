@@ -8,15 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennelworks.batches import CATCH_UP, Pace, Sink, run_streams
 from kennelworks.datasets import DATASETS
-from kennelworks.operators.frames import sum_by
+from kennelworks.operators.frames import aggregate
 from kennelworks.plans.ingest.bronze import EXPORT_TYPES, EXPORTS_TABLE
-from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source
-from kennelworks.sources.csv_files import malformed_records, record_values, spread_files
+from kennelworks.sources.csv_files import MALFORMED_COLUMNS, parse_files, spread_files
 from kennelworks.sources.tables import file_stream, stream_table
 from kennelworks.storage import materialize
-from kennelworks.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from kennelworks.warehouse import Warehouse
 
 LOG_TABLE = "load_log"
@@ -24,38 +23,39 @@ MALFORMED_TABLE = "malformed_records"
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 _ABOUT_FILE = ("file_id", "source_name", "dataset")
+_ALL_COLUMNS = tuple(dict.fromkeys(name for dataset in DATASETS for name in dataset.raw_columns))
 
+# A source's name is free text, so the staged records of a bronze table go by a digest.
+_TARGET = "sha2(to_json(struct(source_name, dataset)), 256)"
 
-def _log_entries(rows: DataFrame, loaded: int = 0, rejected: int = 0, nulls: str = "0") -> DataFrame:
-    """What each row adds to the counts of its file; ``nulls`` is a SQL expression."""
-    return rows.selectExpr(
-        *_ABOUT_FILE, f"{loaded} AS loaded_records", f"{rejected} AS rejected_records", f"{nulls} AS null_fields"
+
+def _load_log(files: DataFrame, records: DataFrame) -> DataFrame:
+    nulls = " ".join(
+        f"WHEN '{dataset.name}' THEN " + " + ".join(f"int({name} IS NULL)" for name in dataset.raw_columns)
+        for dataset in DATASETS
+    )
+    entries = records.selectExpr(*_ABOUT_FILE, "record IS NULL AS loaded", f"CASE dataset {nulls} END AS nulls")
+    return aggregate(
+        entries.unionByName(files.select(*_ABOUT_FILE), allowMissingColumns=True),
+        _ABOUT_FILE,
+        loaded_records="count_if(loaded)", rejected_records="count_if(NOT loaded)", null_fields="sum(IF(loaded, nulls, 0))",
     )
 
 
 def land_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Append the files' records to the bronze tables in their source's section, then log each file.
 
-    The log is counted from the rows as stored and is written last, so a logged file is fully loaded.
+    One job parses and writes the whole batch, however many sources it has. The log is counted from the
+    rows as stored and is written last, so a logged file is fully loaded.
     """
-    listing = materialize(files.select(*_ABOUT_FILE))
-
-    def load(source_name: str, dataset_name: str) -> DataFrame:
-        dataset = _DATASETS[dataset_name]
-        own = files.where((F.col("source_name") == source_name) & (F.col("dataset") == dataset_name))
-        rows = record_values(own, dataset.raw_columns, ["file_id"])
-        stored = warehouse.section(source_name).append(dataset.bronze_table, rows, label)
-        placed = stored.withColumns({"source_name": F.lit(source_name), "dataset": F.lit(dataset_name)})
-        return _log_entries(placed, loaded=1, nulls=" + ".join(f"int({name} IS NULL)" for name in dataset.raw_columns))
-
-    def set_aside() -> DataFrame:
-        stored = warehouse.append(MALFORMED_TABLE, malformed_records(files, _ABOUT_FILE), label)
-        return _log_entries(stored, rejected=1)
-
-    # One row per bronze table that this batch adds to.
-    targets = listing.select("source_name", "dataset").distinct().collect()
-    entries = run_together(warehouse.spark, [set_aside, *(partial(load, *target) for target in targets)])
-    warehouse.append(LOG_TABLE, sum_by([*entries, _log_entries(listing)], _ABOUT_FILE), label)
+    records = parse_files(spread_files(files), _ALL_COLUMNS, _ABOUT_FILE)
+    with warehouse.staging(records, F.expr(f"IF(record IS NULL, {_TARGET}, 'malformed')")) as staged:
+        log = materialize(_load_log(files, staged.rows))
+        warehouse.append(MALFORMED_TABLE, staged.part("malformed", [*_ABOUT_FILE, *MALFORMED_COLUMNS]), label)
+        for source_name, name, target in log.selectExpr("source_name", "dataset", _TARGET).distinct().toLocalIterator():
+            part = staged.part(target, ["file_id", *_DATASETS[name].raw_columns])
+            warehouse.section(source_name).append(_DATASETS[name].bronze_table, part, label)
+    warehouse.append(LOG_TABLE, log, label)
 
 
 def _arriving_files(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
@@ -83,9 +83,7 @@ def stream_csv_landing(
     if csv_folder:
         arriving = _arriving_files(spark, csv_folder, pace)
     else:
-        exports = stream_table(spark, shelter.folder, EXPORTS_TABLE, EXPORT_TYPES, pace.files_per_batch)
-        # A batch can be a single Parquet file, however many the table has.
-        arriving = spread_files(exports, stored_in=1)
+        arriving = stream_table(spark, shelter.folder, EXPORTS_TABLE, EXPORT_TYPES, pace.files_per_batch)
     files = arriving.where(F.col("dataset").isin(*_DATASETS))
     run_streams(tables, pace, Sink(LOG_TABLE, files, partial(land_files, tables)))
     return tables.read(LOG_TABLE)
