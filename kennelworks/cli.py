@@ -13,15 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from kennelworks import catalog
-from kennelworks.datasets import DATASETS
-from kennelworks.plans.ingest.bronze import SOURCE_NAMES, load_exports, load_folder
+from kennelworks.batches import Pace
+from kennelworks.datasets import DATASETS, Dataset
+from kennelworks.plans.ingest.bronze import SOURCE_NAMES, load_exports, load_folder, load_large_files
 from kennelworks.plans.learning.predictions import TARGETS, score_intakes
 from kennelworks.plans.models import builds
 from kennelworks.plans.models.tables import run_sql
 from kennelworks.session import build_session
 from kennelworks.shelter import Shelter
-from kennelworks.storage import MissingInputError
-from kennelworks.streaming.runner import Pace
+from kennelworks.storage import Location, MissingInputError
 from kennelworks.warehouse import Warehouse
 
 
@@ -51,6 +51,11 @@ def _report(args: argparse.Namespace, rows: DataFrame) -> None:
     (rows.orderBy(*args.order_by) if args.order_by else rows).show(args.limit, truncate=60)
 
 
+def _print_load(warehouse: Warehouse, dataset: Dataset, loaded: DataFrame) -> None:
+    malformed = warehouse.read(dataset.malformed_table)
+    print(f"{dataset.bronze_table}: {loaded.count()} records loaded, {malformed.count()} malformed")
+
+
 def _option_value(text: str, default: object) -> object:
     """Read a job's option as the kind of value that its default is. Lists are comma-separated."""
     if isinstance(default, str):
@@ -82,8 +87,15 @@ def load(args: argparse.Namespace) -> None:
             loaded = load_folder(args.csv, args.source, dataset, warehouse, large_files=args.large_files)
         else:
             loaded = load_exports(_shelter(args), args.source, dataset, warehouse)
-        malformed = warehouse.read(dataset.malformed_table)
-        print(f"{dataset.bronze_table}: {loaded.count()} records loaded, {malformed.count()} malformed")
+        _print_load(warehouse, dataset, loaded)
+
+
+def load_file(args: argparse.Namespace) -> None:
+    """Replace one bronze table with a single CSV export of any size."""
+    warehouse, dataset = _warehouse(args), next(dataset for dataset in DATASETS if dataset.name == args.dataset)
+    if not Location(warehouse.spark, args.file).exists():
+        raise MissingInputError(f"The export {args.file} was not found.")
+    _print_load(warehouse, dataset, load_large_files([args.file], dataset, warehouse))
 
 
 def build(args: argparse.Namespace) -> None:
@@ -117,7 +129,8 @@ def run(args: argparse.Namespace) -> None:
     """Run one job and show the first rows of its result."""
     job = catalog.jobs()[args.job]
     defaults, parameters = catalog.options(job), inspect.signature(job).parameters
-    arguments = {}
+    # On the command line, a job that can fail its checks does so unless told otherwise.
+    arguments = {"raise_on_failure": True} if "raise_on_failure" in defaults else {}
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in defaults:
             raise UsageError(f"Job '{args.job}' has no option '{name}'; see 'kennelworks jobs {args.job}'.")
@@ -189,7 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", load, inputs)
     loading.add_argument("--source", required=True, choices=SOURCE_NAMES)
     loading.add_argument("--csv", metavar="FOLDER", help="read FOLDER/SOURCE/ instead of the table csv_exports")
-    loading.add_argument("--large-files", action="store_true", help="split files, which must share one header")
+    loading.add_argument("--large-files", action="store_true", help="split each file between tasks")
+    single = command("load-file", load_file, stored)
+    single.add_argument("file")
+    single.add_argument("--dataset", required=True, choices=[dataset.name for dataset in DATASETS])
 
     building = command("build", build, inputs, tested)
     building.add_argument("--no-tests", action="store_true", help="build every model without testing any")

@@ -6,6 +6,7 @@ slash would otherwise leave a cleaning rule untested.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 from functools import partial
@@ -21,12 +22,15 @@ from kennelworks.operators.joins import lookup
 from kennelworks.operators.profiles import frequencies, value_counts
 from kennelworks.operators.sampling import sample_entities
 from kennelworks.plans.ingest.bronze import FIXTURE
+from kennelworks.plans.models.builds import BuildFailedError
 from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source, per_dataset
 from kennelworks.sources.csv_files import read_written_csv, write_csv
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 EXPORT = "fixture_export"
 CHECKS_TABLE = "fixture_checks"
 
@@ -41,38 +45,55 @@ def _is_rare_breed() -> Column:
     return F.col("breed").contains(BLACK_AND_TAN)
 
 
-def export_sample(shelter: Shelter, warehouse: Warehouse, size: int, seed: int) -> DataFrame:
-    """Replace the export with all raw rows of the sampled animals, and return those animals."""
+def draw_animals(shelter: Shelter, size: int, seed: int) -> DataFrame:
     with_breed = shelter.raw(INTAKES).where("breed IS NOT NULL")
-    animals = materialize(sample_entities(with_breed, "animal_id", _is_rare_breed(), size, seed))
+    return materialize(sample_entities(with_breed, "animal_id", _is_rare_breed(), size, seed))
+
 
-    def write(dataset: Dataset, folder: str) -> None:
+def write_sample(shelter: Shelter, animals: DataFrame, folder: str) -> None:
+    """Write all raw rows of the animals as CSV, where a load of the source 'fixture' finds them."""
+
+    def write(dataset: Dataset) -> None:
         # A row's place in its file breaks ties, so the sort can split even many copies of one record.
         placed = shelter.raw(dataset).select("*", "_metadata.row_index")
         rows = lookup(placed, animals, ["animal_id"], "left_semi")
         in_order = rows.orderBy("animal_id", F.asc_nulls_last("datetime"), "row_index").drop("row_index")
         write_csv(in_order, posixpath.join(folder, FIXTURE, dataset.name))
 
-    def write_both(folder: str) -> None:
-        run_together(shelter.spark, [partial(write, dataset, folder) for dataset in DATASETS])
+    run_together(shelter.spark, [partial(write, dataset) for dataset in DATASETS])
+
 
-    warehouse.publish(EXPORT, write_both)
+def export_sample(shelter: Shelter, warehouse: Warehouse, size: int, seed: int) -> DataFrame:
+    """Replace the export with all raw rows of the sampled animals, and return those animals."""
+    animals = draw_animals(shelter, size, seed)
+    warehouse.publish(EXPORT, partial(write_sample, shelter, animals))
     return animals
 
 
-def read_export(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """The records in the exported CSV files, as text."""
-    path = posixpath.join(warehouse.location(EXPORT), FIXTURE, dataset.name)
+def read_export(warehouse: Warehouse, dataset: Dataset, folder: str | None = None) -> DataFrame:
+    """The records, as text, in the published CSV files or in those of another ``folder``."""
+    path = posixpath.join(folder or warehouse.location(EXPORT), FIXTURE, dataset.name)
     return read_written_csv(warehouse.spark, path, dataset.raw_columns)
 
 
-def count_export(warehouse: Warehouse) -> DataFrame:
+def count_export(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
     """Read the written files once, and store their ``row_count`` per dataset, animal and month."""
     month = month_of(leading_date(F.col("datetime"))).alias("month")
-    records = per_dataset(lambda dataset: read_export(warehouse, dataset).select("animal_id", month))
+    records = per_dataset(lambda dataset: read_export(warehouse, dataset, folder).select("animal_id", month))
     return materialize(frequencies(records, records.columns))
 
 
+def report_failures(checks: DataFrame, raise_on_failure: bool) -> None:
+    """Log each failed one of the few stored checks, and if asked stop the caller."""
+    failures = [
+        f"{check.check_name} is {check.actual}, not {check.expected}" for check in checks.where("NOT passed").collect()
+    ]
+    for failure in failures:
+        logger.warning("The sample failed a check: %s", failure)
+    if failures and raise_on_failure:
+        raise BuildFailedError(f"The sample failed its checks: {'; '.join(sorted(failures))}.")
+
+
 def _month_coverage(counts: DataFrame) -> DataFrame:
     months = counts.select("month").distinct()
     return months.agg(F.count("month").alias("actual"), F.zeroifnull(months_spanned("month")).alias("expected"))
@@ -97,34 +118,42 @@ def fixture_sample_export(
     warehouse: Warehouse | None = None,
     size: int = SAMPLE_ANIMALS,
     seed: int = SAMPLE_SEED,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """Export the test sample as CSV, store its verification, and count each animal's exported records.
 
     Every animal with a Black/Tan breed is ``forced`` into the sample, and a seeded draw fills it up to
     ``size``. All raw intakes and outcomes of these animals are written unchanged, so their stays pair
-    as in the full data. The export's folder can be loaded as the source 'fixture'.
+    as in the full data. The export's folder can be loaded as the source 'fixture'. A failed check is
+    logged, and with ``raise_on_failure`` stops the caller.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     animals = export_sample(shelter, warehouse, size, seed)
     counts = count_export(warehouse)
-    warehouse.replace(CHECKS_TABLE, verify_export(shelter, counts, size))
+    report_failures(warehouse.replace(CHECKS_TABLE, verify_export(shelter, counts, size)), raise_on_failure)
     rows = {f"{dataset.event}_rows": f"sum(IF(dataset = '{dataset.name}', row_count, 0))" for dataset in DATASETS}
     return aggregate(animals.unionByName(counts, allowMissingColumns=True), ["animal_id"], forced="any(forced)", **rows)
 
 
 def fixture_sample_verify(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, size: int = SAMPLE_ANIMALS
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    size: int = SAMPLE_ANIMALS,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """Verify the exported test sample, exporting it first if the warehouse has none.
 
     Four checks read the CSV files themselves: the number of animals, that no forced animal is missing,
     and for each file that no month between its first and last is empty, which would fail the capacity
-    table's test.
+    table's test. A failed check is logged, and with ``raise_on_failure`` stops the caller.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     if not warehouse.exists(EXPORT):
         export_sample(shelter, warehouse, size, SAMPLE_SEED)
-    return verify_export(shelter, count_export(warehouse), size)
+    checks = warehouse.replace(CHECKS_TABLE, verify_export(shelter, count_export(warehouse), size))
+    report_failures(checks, raise_on_failure)
+    return checks
 
 
 def fixture_sample_bias(

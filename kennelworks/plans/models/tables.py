@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES
@@ -14,6 +15,7 @@ from kennelworks.plans.models.definitions import (
     CAPACITY_TRENDS,
     GOLD,
     LONG_STAYS,
+    MODELS,
     SILVER,
     STAGES,
     STAYS,
@@ -115,22 +117,39 @@ def build_missing(shelter: Shelter, warehouse: Warehouse, models: Collection[Mod
         run_together(spark, [partial(builders[name], spark, source, warehouse) for name in missing])
 
 
+def model_rows(shelter: Shelter, name: str) -> DataFrame:
+    """A model as it is built, or else derived from the source tables.
+
+    With just a warehouse nothing is derived, since a build may have skipped the model for a failed test.
+    """
+    if shelter.folder is None or shelter.is_built(name):
+        return shelter.built.read(name)
+    for dataset in DATASETS:
+        if name == dataset.silver_table:
+            return shelter.silver(dataset)
+    model = MODELS[name]
+    return shelter.stays() if model is STAYS else model.build(*(model_rows(shelter, table) for table in model.inputs))
+
+
 def register_models(shelter: Shelter) -> None:
-    """Make all six models readable by name in SQL. One that is not built is derived when it is read."""
-    tables = {dataset.silver_table: shelter.silver(dataset) for dataset in DATASETS} | {STAYS.name: shelter.stays()}
-    for model in GOLD:
-        if shelter.is_built(model.name):
-            tables[model.name] = shelter.built.read(model.name)
+    """Make the models that `model_rows` can give readable by name in SQL, and no others."""
+    for name in MODELS:
+        if shelter.folder is None and not shelter.is_built(name):
+            shelter.spark.catalog.dropTempView(name)
         else:
-            tables[model.name] = model.build(*(tables[name] for name in model.inputs))
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+            model_rows(shelter, name).createOrReplaceTempView(name)
 
 
 def run_sql(shelter: Shelter, sql: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of a SQL query that reads models by their names."""
     register_models(shelter)
-    return shelter.spark.sql(sql).limit(limit)
+    try:
+        return shelter.spark.sql(sql).limit(limit)
+    except AnalysisException as error:
+        name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+        if name in MODELS and shelter.built is not None:
+            raise shelter.built.missing(name) from error
+        raise
 
 
 def adhoc_top_segments(spark: SparkSession, source: Source, sql: str = LARGEST_SEGMENTS, limit: int = 20) -> DataFrame:

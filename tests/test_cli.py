@@ -71,6 +71,24 @@ def test_a_strict_build_stops_at_an_unreadable_row(command, warehouse, tmp_path)
     assert code == 1 and "unreadable age: 'two years'" in printed and not warehouse.exists("silver_intakes")
 
 
+@pytest.mark.parametrize("job", ["fixture_sample_export", "fixture_sample_verify"])
+def test_a_failed_sample_check_exits_with_1(command, tmp_path, job):
+    write_tables(tmp_path, raw_intakes=[intake()])
+    code, printed = command(f"run {job} --tables {tmp_path}")
+    assert code == 1 and "size is 1, not 3000" in printed
+    assert command(f"run {job} --tables {tmp_path} --set size=1")[0] == 0
+
+
+def test_sql_cannot_read_a_model_that_the_build_skipped(command, tmp_path):
+    (tmp_path / "export.csv").write_text("animal_id,animal_type\n,Dog\n")
+    for dataset in ("intakes", "outcomes"):
+        assert "1 records loaded" in command(f"load-file {tmp_path / 'export.csv'} --dataset {dataset}")[1]
+    assert command("build --exclude-tag full_data")[0] == 1
+    code, printed = command("sql 'SELECT * FROM gold_adoption_metrics'")
+    assert code == 2 and "'gold_adoption_metrics' was not found" in printed
+    assert "Dog" in command("sql 'SELECT * FROM silver_intakes'")[1]
+
+
 def test_a_load_must_name_its_source(command):
     with pytest.raises(SystemExit):
         command("load --csv exports")

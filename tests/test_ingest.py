@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.errors import PySparkException
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES
 from kennelworks.operators.frames import literal_table
 from kennelworks.plans.ingest import bronze, fixture
+from kennelworks.plans.ingest.release import fixture_release
+from kennelworks.plans.models.builds import BuildFailedError
 from kennelworks.shelter import Shelter
 from kennelworks.sources import csv_files
 from kennelworks.storage import MissingInputError
@@ -41,17 +44,18 @@ def test_loads_match_pythons_csv_reader(spark, warehouse, any_tables, dataset):
 def test_quoting_null_tokens_and_uneven_records(spark):
     text = 'b,x,a\r\n"1,""2""\n\n3",-,\\\n"NULL",-, NA\n \t\n""\n4,5,6,\n7,"8,9",5" tall'
     files = literal_table(spark, [(1, text)], "file_id bigint, csv_text string")
-    assert_same_rows(csv_files.record_values(files, ["a", "b", "c"]), [
+    records = csv_files.parse_files(files, ["a", "b", "c"])
+    assert_same_rows(records.where("record IS NULL").select("a", "b", "c"), [
         ("\\", '1,"2"\n\n3', None), (" NA", None, None), (None, None, None), ('5" tall', "7", None),
     ])
-    assert_same_rows(csv_files.malformed_records(files), [(1, 4, "4,5,6,")])
+    assert_same_rows(records.where("record IS NOT NULL").drop("a", "b", "c"), [(1, 4, "4,5,6,")])
 
 
 def test_a_huge_quoted_note_is_read_whole(spark):
     note = 'said "sit",\n' * 50_000
     text = 'id,note\n1,"' + note.replace('"', '""') + '"\n'
     files = literal_table(spark, [(1, text)], "file_id bigint, csv_text string")
-    assert_same_rows(csv_files.record_values(files, ["id", "note"]), [("1", note)])
+    assert_same_rows(csv_files.parse_files(files, ["id", "note"]), [(1, "1", note, None, None)])
 
 
 @pytest.mark.parametrize("large_files", [False, True])
@@ -71,10 +75,23 @@ def test_files_in_a_folder_are_loaded(spark, tmp_path, large_files):
     assert sorted(malformed) == [("north_intakes.csv", "Tom,6,A3,"), ("south_intakes.csv", "Tom,6,A3,")]
 
 
+def test_a_large_file_is_split_even_inside_its_notes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    notes = ["plain", 'a "b"\r\n\n \nc', "animal_id,found_location,name\nA9,here,Rex\n" * 20, '"\n', "\r", "a\rb,"]
+    with (tmp_path / "export.csv").open("w", newline="") as file:
+        records = ([f"A{number}", *pair] for number, pair in enumerate(product(notes, repeat=2)))
+        csv.writer(file).writerows([[], ["animal_id", "found_location", "name"], *records, ["A", "too\nmany", "", ""]])
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    loaded = bronze.load_large_files([str(tmp_path / "export.csv")], INTAKES, warehouse)
+    assert_same_rows(loaded, parse_csv((tmp_path / "export.csv").read_bytes().decode(), INTAKES.raw_columns)[0])
+    assert [row.record for row in warehouse.read("malformed_intakes").collect()] == ['A,"too\nmany",,']
+
+
 def test_a_file_that_cannot_be_split_is_refused_rather_than_garbled(warehouse, tmp_path):
     (tmp_path / "full").mkdir()
-    (tmp_path / "full" / "intakes.csv").write_text('animal_id,found_location\nA1,"By the mill\nin a box"\n')
-    with pytest.raises(PySparkException, match="cannot be split"):
+    (tmp_path / "full" / "intakes.csv").write_text('animal_id,found_location\nA1,In a 5" pipe\nA2,By the mill\n')
+    with pytest.raises(PySparkException, match="inside an unquoted field"):
         bronze.load_folder(str(tmp_path), "full", INTAKES, warehouse, large_files=True)
     assert not warehouse.exists("bronze_intakes")
 
@@ -114,3 +131,19 @@ def test_verification_reports_each_flaw_of_an_outdated_export(spark, warehouse,
         ("intake_months", 2, 3, False),
         ("outcome_months", 1, 1, True),
     ])
+
+
+def test_a_sample_is_released_only_if_its_histories_arrive_intact(spark, warehouse, tmp_path):
+    records = {"raw_intakes": [intake("A1", found_location='Mill,\n"west"\r')], "raw_outcomes": [outcome("A1", 3)]}
+    checks = fixture_release(spark, write_tables(tmp_path / "good", **records), warehouse, size=1).collect()
+    assert len(checks) == 7 and all(check.passed and check.published for check in checks)
+
+    # A load reads this subtype as null, so the outcome and its stay come back changed.
+    published, records["raw_outcomes"] = warehouse.location(fixture.EXPORT), [outcome("A1", 3, outcome_subtype="None")]
+    checks = fixture_release(spark, write_tables(tmp_path / "bad", **records), warehouse, size=2)
+    assert_same_rows(checks.where("NOT passed OR published").drop("passed", "published"), [
+        ("size", 1, 2), ("silver_outcomes", 2, 0), ("animal_stays", 2, 0),
+    ])
+    with pytest.raises(BuildFailedError, match="size is 1, not 2"):
+        fixture_release(spark, tmp_path / "good", warehouse, size=2, raise_on_failure=True)
+    assert warehouse.location(fixture.EXPORT) == published
