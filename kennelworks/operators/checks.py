@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennelworks.functions.times import months_spanned
-from kennelworks.operators.frames import named_values
+from kennelworks.operators.frames import named_values, sum_by
+from kennelworks.operators.joins import lookup
+from kennelworks.storage import materialize
 
 
 def _outside(value: Column, low: int | float | None, high: int | float | None) -> Column:
@@ -30,13 +32,16 @@ def _unlisted(column: str, values: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Check:
-    """A named test of some ``columns``. ``only`` limits it to the rows in which a column has a given value."""
+    """A named test of some ``columns``. ``only``, a column or SQL, limits it to the rows for which it is true."""
 
     name: str
     columns: Sequence[str]
     _: KW_ONLY
     tag: str | None = None
-    only: tuple[str, str] | None = None
+    only: Column | str | None = None
+
+    def in_scope(self) -> Column:
+        return F.expr(self.only) if isinstance(self.only, str) else F.lit(True if self.only is None else self.only)
 
     def breaks(self) -> Column:
         """Whether a row counts against the test, leaving ``only`` aside."""
@@ -44,10 +49,7 @@ class Check:
 
     def counted(self) -> Column:
         """Whether a row is in scope and counts against the test."""
-        if self.only is None:
-            return self.breaks()
-        column, value = self.only
-        return (F.col(column) == value) & self.breaks()
+        return self.breaks() if self.only is None else self.in_scope() & self.breaks()
 
     def failures(self) -> Column:
         """Aggregate: the number of failures in a table."""
@@ -66,6 +68,15 @@ class GroupCheck(Check):
         return F.lit(0).cast("long")
 
 
+@dataclass(frozen=True)
+class TableCheck(Check):
+    """A test that the counted rows fail together, so that none of them is to blame."""
+
+    def finding(self) -> Column:
+        """Aggregate: what was measured, as text."""
+        return F.count_if(self.counted()).cast("string")
+
+
 @dataclass(frozen=True)
 class NotNull(Check):
     """Fails once per row with a null in any of the columns."""
@@ -118,7 +129,7 @@ class Unique(GroupCheck):
 
 
 @dataclass(frozen=True)
-class RowCount(Check):
+class RowCount(TableCheck):
     """Fails once if the number of rows is outside the inclusive limits."""
 
     low: int | None = None
@@ -129,12 +140,17 @@ class RowCount(Check):
 
 
 @dataclass(frozen=True)
-class NoMonthGaps(Check):
+class NoMonthGaps(TableCheck):
     """Fails once unless there is exactly one row per month from the first to the last."""
 
+    def _months(self) -> Column:
+        return months_spanned(F.when(self.counted(), F.col(self.columns[0])))
+
     def failures(self) -> Column:
-        spanned = months_spanned(F.when(self.counted(), F.col(self.columns[0])))
-        return F.coalesce(super().failures() != spanned, F.lit(False)).cast("long")
+        return F.coalesce(super().failures() != self._months(), F.lit(False)).cast("long")
+
+    def finding(self) -> Column:
+        return F.concat_ws("/", super().finding(), self._months())
 
 
 def without_tags(checks: Sequence[Check], tags: Collection[str]) -> list[Check]:
@@ -142,8 +158,8 @@ def without_tags(checks: Sequence[Check], tags: Collection[str]) -> list[Check]:
 
 
 def columns_read(checks: Sequence[Check]) -> list[str]:
-    tested = {column for check in checks for column in check.columns}
-    return sorted(tested | {check.only[0] for check in checks if check.only})
+    """The tested columns, without any that only the conditions use."""
+    return sorted({column for check in checks for column in check.columns})
 
 
 def _failing_groups(table: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
@@ -154,25 +170,49 @@ def _failing_groups(table: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame
     counted = table.select(F.posexplode(F.array(*combinations)).alias("test", "combination"))
     occurrences = counted.where("combination IS NOT NULL").groupBy("test", "combination").count()
     failing = occurrences.where(F.col("count") >= F.get(F.lit([check.min_occurrences for check in checks]), "test"))
-    return failing.select(F.get(F.lit([check.name for check in checks]), "test"), F.lit(1))
+    return failing.select(F.get(F.lit([check.name for check in checks]), "test"), F.lit(0), F.lit(1))
 
 
-def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per test, with or without failures: ``test_name``, ``failures`` and ``passed``."""
-    results = named_values(table, {check.name: check.failures() for check in checks}, "test_name", "failures")
+def measure_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per test, with or without failures: ``test_name``, ``rows_tested``, ``failures`` and ``passed``."""
+    measures = {check.name: F.array(F.count_if(check.in_scope()), check.failures()) for check in checks}
+    results = named_values(table, measures, "test_name", "found").withColumn("found", F.col("found").cast("array<long>"))
+    results = results.selectExpr("test_name", "found[0] AS rows_tested", "found[1] AS failures")
     grouped = [check for check in checks if isinstance(check, GroupCheck)]
     if grouped:
-        results = results.union(_failing_groups(table, grouped))
-        results = results.groupBy("test_name").agg(F.sum("failures").alias("failures"))
+        results = sum_by([results.union(_failing_groups(table, grouped))], ["test_name"])
     return results.withColumn("passed", F.col("failures") == 0)
 
 
+def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    return measure_checks(table, checks).drop("rows_tested")
+
+
+def _rows_that_break(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    broken = [check.counted() for check in checks]
+    findings = (
+        F.when(found, F.array(F.lit(check.name), F.col(check.columns[0]).cast("string")))
+        for found, check in zip(broken, checks)
+    )
+    flagged = table.where(reduce(or_, broken)).select(F.explode(F.array_compact(F.array(*findings))).alias("found"), "*")
+    return flagged.selectExpr("found[0] AS test_name", "found[1] AS bad_value", "* EXCEPT (found)")
+
+
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows that count against the tests, once per test, with its ``test_name``.
+    """The whole rows behind the failures of one or more tests, once per test, with ``test_name`` and ``bad_value``.
 
-    Meant for tests that a single row can break, not for uniqueness or table size.
+    A uniqueness test lists every row of a repeated combination, without a value. A failed test of the
+    whole table gives one row, which has nothing but what was measured.
     """
-    broken = [check.counted() for check in checks]
-    names = F.array(*(F.when(found, check.name) for found, check in zip(broken, checks)))
-    flagged = table.where(reduce(or_, broken)).select(F.explode(names).alias("test_name"), "*")
-    return flagged.where("test_name IS NOT NULL")
+    simple = [check for check in checks if not isinstance(check, (Unique, TableCheck))]
+    found = [_rows_that_break(table, simple)] if simple else []
+    for check in checks:
+        name, no_value = F.lit(check.name).alias("test_name"), F.lit(None).cast("string").alias("bad_value")
+        if isinstance(check, Unique):
+            counted, key = table.where(check.counted()), sorted(set(check.columns))
+            repeated = materialize(counted.groupBy(*key).count().where("count > 1").drop("count"))
+            found.append(lookup(counted, repeated, key, "left_semi").select(name, no_value, "*"))
+        elif isinstance(check, TableCheck):
+            measured = table.agg(name, check.finding().alias("bad_value"), check.failures().alias("failures"))
+            found.append(measured.where("failures > 0").drop("failures"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*found, table.limit(0)])

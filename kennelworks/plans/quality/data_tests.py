@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kennelworks.datasets import DATASETS, Dataset
+from kennelworks.datasets import DATASETS, INTAKES, LONG_STAY_DAYS, OUTCOMES, Dataset
+from kennelworks.functions.ages import LIFE_STAGES
 from kennelworks.operators import checks
-from kennelworks.operators.frames import literal_table, union_all
+from kennelworks.operators.frames import labelled_union, literal_table, union_all
 from kennelworks.plans.models.builds import check_models
-from kennelworks.plans.models.definitions import FULL_DATA, GOLD, SILVER, STAYS
-from kennelworks.plans.models.tables import build_missing
+from kennelworks.plans.models.definitions import FULL_DATA, GOLD, SILVER, STAYS, Model
+from kennelworks.plans.models.tables import build_missing, model_rows
+from kennelworks.session import run_together
 from kennelworks.shelter import Shelter, Source, per_silver_model
-from kennelworks.sources.tables import settings_rows
+from kennelworks.sources.tables import MAX_SETTINGS_ROWS, settings_rows
 from kennelworks.warehouse import Warehouse
 
 FAILING_ROWS_TABLE = "failing_rows"
@@ -22,9 +25,28 @@ FAILING_ROWS_TABLE = "failing_rows"
 SPECS_TABLE = "check_specs"
 SPEC_COLUMNS = ("check_id", "target_table", "kind", "column_names", "allowed", "bounds", "only_animal_type", "tag")
 
+# Expectations that hold for only some rows of a model.
+CONDITIONAL_CHECKS = {
+    INTAKES.silver_table: (
+        checks.InSet("known_stage", ["age_group"], LIFE_STAGES, only="age_group IS NOT NULL"),
+        checks.NotNull("pet_stage", ["age_group"], only="animal_type IN ('Dog', 'Cat')"),
+        checks.Unique(
+            "one_per_day", ["animal_id", "intake_date"], only="intake_type <> 'Wildlife' AND intake_condition <> 'Feral'"
+        ),
+    ),
+    OUTCOMES.silver_table: (checks.Between("born_age", ["age_in_days"], low=0, only="date_of_birth <= outcome_date"),),
+    STAYS.name: (
+        checks.NotNull(
+            "explained_outcome",
+            ["outcome_subtype"],
+            only=f"outcome_type = 'Euthanasia' OR length_of_stay >= {LONG_STAY_DAYS}",
+        ),
+    ),
+}
+
 
 def _run_on_silver(shelter: Shelter, dataset: Dataset, tests: Sequence[checks.Check]) -> DataFrame:
-    return checks.run_checks(shelter.silver(dataset, reads=checks.columns_read(tests)), tests)
+    return checks.run_checks(shelter.silver(dataset, reads=sorted({"animal_type", *checks.columns_read(tests)})), tests)
 
 
 def silver_checks(spark: SparkSession, source: Source, exclude_tags: Collection[str] = ()) -> DataFrame:
@@ -89,11 +111,44 @@ def check_failing_rows(spark: SparkSession, source: Source, warehouse: Warehouse
     return (warehouse or Warehouse(spark)).replace(FAILING_ROWS_TABLE, per_silver_model(offenders))
 
 
+def stay_gold_failing_rows(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the rows behind the failing tests of the stays and the gold tables, to trace a failed build.
+
+    One row per model row and broken test, with what identifies it and the ``bad_value``. A gap in the months
+    gives one row, such as '7/9' for seven rows in nine months. The whole rows replace the table
+    ``failing_<model>``. Models that the warehouse lacks are built first.
+    """
+    warehouse, models = warehouse or Warehouse(spark), [STAYS, *GOLD]
+    build_missing(Shelter.at(spark, source), warehouse, models)
+    identity = {"animal_id": "string", "animal_type": "string", "breed_standardized": "string", "row_date": "date"}
+
+    def offenders(model: Model) -> DataFrame:
+        stored = warehouse.replace(f"failing_{model.name}", checks.failing_rows(warehouse.read(model.name), model.checks))
+        dated = stored.withColumnsRenamed({"intake_date": "row_date", "month": "row_date"})
+        known = (name if name in dated.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in identity.items())
+        return dated.selectExpr(f"'{model.name}' AS model", "test_name", *known, "bad_value")
+
+    return union_all(run_together(spark, [partial(offenders, model) for model in models]))
+
+
+def conditional_checks(
+    spark: SparkSession, source: Source, tests: Mapping[str, Sequence[checks.Check]] = CONDITIONAL_CHECKS
+) -> DataFrame:
+    """Run data tests that apply only to the rows for which a condition is true.
+
+    ``tests`` gives each model its tests, of any kind and with any condition over its columns as ``only``.
+    One row per test, with its ``rows_tested`` and ``failures``.
+    """
+    shelter = Shelter.at(spark, source)
+    results = {model: checks.measure_checks(model_rows(shelter, model), own) for model, own in tests.items()}
+    return labelled_union("model", results)
+
+
 def _declared_check(spec: Row, column_types: Mapping[str, str]) -> checks.Check | None:
     """The test that a row of the specs describes; None if its kind or its columns do not fit the table."""
     name, columns = str(spec.check_id), spec.column_names
     types = [column_types.get(column) for column in columns]
-    only = None if spec.only_animal_type is None else ("animal_type", spec.only_animal_type)
+    only = None if spec.only_animal_type is None else F.col("animal_type") == spec.only_animal_type
     low, high = (spec.bounds.low, spec.bounds.high) if spec.bounds else (None, None)
     match spec.kind, types:
         case "row_count", _:
@@ -110,16 +165,19 @@ def _declared_check(spec: Row, column_types: Mapping[str, str]) -> checks.Check
     return None
 
 
-def declared_checks(spark: SparkSession, source: Source, exclude_tags: Collection[str] = (FULL_DATA,)) -> DataFrame:
+def declared_checks(
+    spark: SparkSession, source: Source, exclude_tags: Collection[str] = (FULL_DATA,), max_tests: int = MAX_SETTINGS_ROWS
+) -> DataFrame:
     """Run the tests that staff declare in the table ``check_specs`` against the cleaned tables.
 
     Each is 'passed' or 'failed', 'skipped' for its tag, or 'invalid' if it cannot be run as written.
+    The tests become part of one query, so more than ``max_tests`` are refused.
     """
     shelter = Shelter.at(spark, source)
     types = {dataset.name: dict(shelter.cleaned(dataset).dtypes) for dataset in DATASETS}
     runnable: dict[str, list[checks.Check]] = {}
     not_run = []
-    for spec in settings_rows(shelter.table(SPECS_TABLE, SPEC_COLUMNS), SPECS_TABLE):
+    for spec in settings_rows(shelter.table(SPECS_TABLE, SPEC_COLUMNS), SPECS_TABLE, max_tests):
         if spec.tag in exclude_tags:
             not_run.append((spec.check_id, "skipped", None))
         elif spec.target_table in types and (check := _declared_check(spec, types[spec.target_table])):

@@ -8,12 +8,14 @@ from datetime import date
 import pytest
 
 from kennelworks.datasets import DATASETS
-from kennelworks.operators.checks import run_checks
+from kennelworks.operators.checks import AcceptedValues, NoMonthGaps, RowCount, Unique, failing_rows, run_checks
 from kennelworks.operators.frames import literal_table
 from kennelworks.plans.models.definitions import MODELS
-from kennelworks.plans.quality.data_tests import declared_checks, silver_checks, stay_checks
+from kennelworks.plans.quality.data_tests import (
+    conditional_checks, declared_checks, silver_checks, stay_checks, stay_gold_failing_rows,
+)
 from tests.comparing import assert_same_rows, stated_rows
-from tests.records import day, intake, read_rows, write_tables
+from tests.records import day, intake, outcome, read_rows, write_tables
 
 JANUARY, MARCH = date(2022, 1, 1), date(2022, 3, 1)
 
@@ -55,6 +57,36 @@ def test_each_test_of_a_model_can_fail(spark, model):
     schema, rows, failures = BROKEN_MODELS[model]
     results = run_checks(literal_table(spark, rows, schema), MODELS[model].checks)
     assert_same_rows(results, [(name, count, False) for name, count in failures.items()])
+    listed = failing_rows(literal_table(spark, rows, schema), MODELS[model].checks)
+    whole_groups = {"type_accepted": 2, "grain_unique": 5, "outcome_type_accepted": 3, "month_unique": 2}
+    assert_same_rows(listed.groupBy("test_name").count(), [(name, (failures | whole_groups)[name]) for name in failures])
+
+
+def test_the_rows_behind_failed_stay_and_gold_tests_are_listed_and_stored(spark, warehouse, tmp_path):
+    write_tables(
+        tmp_path, raw_intakes=[intake("A1", 1), intake("A2", None)], raw_outcomes=[outcome("A1", 95, outcome_type="Sold ")]
+    )
+    assert_same_rows(stay_gold_failing_rows(spark, tmp_path, warehouse), [
+        ("animal_stays", "outcome_type_accepted", "A1", "Dog", "Pug", day(1), "Sold "),
+        ("gold_capacity_trends", "month_not_null", None, None, None, None, None),
+        ("gold_capacity_trends", "no_month_gaps", None, None, None, None, "3/4"),
+    ])
+    assert warehouse.read("failing_animal_stays").first().length_of_stay == 94
+
+
+def test_every_kind_of_test_takes_any_condition(spark, tmp_path):
+    write_tables(tmp_path, raw_intakes=[intake("A1", 1, name="Rex"), intake("A1", 70, name="Roy"), intake("A1", 40)])
+    results = conditional_checks(spark, tmp_path, {
+        "silver_intakes": [
+            Unique("once", ["animal_id"], only="name LIKE 'R%'"),
+            AcceptedValues("named", ["name"], ["Rex"], only="intake_date < '2022-03-11'"),
+            RowCount("few", [], high=0, only="name <> 'Rex' AND age_in_days > 730"),
+        ],
+        "gold_capacity_trends": [NoMonthGaps("unbroken", ["month"], only="month(month) <> 2")],
+    })
+    assert_same_rows(results.drop("model"), [
+        ("once", 2, 1, False), ("named", 2, 0, True), ("few", 0, 0, True), ("unbroken", 2, 1, False),
+    ])
 
 
 def test_a_stored_model_is_tested_as_it_is(spark, warehouse, empty_tables):
