@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
-from kennelworks.functions.times import month_number, month_of, month_start, wall_clock
+from kennelworks.functions.times import month_number, month_start, wall_clock
 from kennelworks.operators.cleaning import readable
 from kennelworks.operators.frames import aggregate, sum_by
 from kennelworks.operators.metrics import SEGMENT, monthly_events, sum_events, with_net_change
-from kennelworks.operators.pairing import timelines
 from kennelworks.shelter import Shelter, Source, per_dataset
 from kennelworks.storage import materialize
 
@@ -87,30 +86,6 @@ def segment_month_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return gaps.where("months_missing > 0")
 
 
-def monthly_headcount(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the animals in care on the last night of each month with an event.
-
-    The capacity table's running total assumes an empty shelter at the start. This adds up three
-    groups instead: animals within a completed stay, those whose last event is an intake, and those
-    whose first event, an outcome, is yet to come. A lost record looks like one of the last two, so
-    ``in_completed_stays`` is the certain part and ``headcount`` the generous estimate.
-    """
-    months = aggregate(
-        timelines(Shelter.at(spark, source).visit_days()),
-        [month_of("day").alias("month")],
-        net_stays="count(outcome_date) - count_if(ends_stay)",
-        opened="count_if(still_in_care)",
-        cleared="count_if(came_before_records)",
-    )
-    groups = months.selectExpr(
-        "month",
-        "sum(net_stays) OVER (ORDER BY month) AS in_completed_stays",
-        "sum(opened) OVER (ORDER BY month) AS in_open_visits",
-        "sum(cleared) OVER (ORDER BY month DESC) - cleared AS from_before_records",
-    )
-    return groups.withColumn("headcount", F.expr("in_completed_stays + in_open_visits + from_before_records"))
-
-
 def hourly_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Count intakes and outcomes by weekday (1 is Monday) and hour, for planning shifts.
 
