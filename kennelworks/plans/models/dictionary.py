@@ -1,16 +1,23 @@
-"""A data dictionary of the models, for those who query them."""
+"""A data dictionary and the lineage of the models, for those who query them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennelworks.operators.frames import labelled_union, named_values
-from kennelworks.plans.models.definitions import MODELS
+from kennelworks.datasets import DATASETS
+from kennelworks.operators.frames import aggregate, labelled_union, literal_table, named_values
+from kennelworks.plans.models.definitions import MODELS, STAYS
 from kennelworks.plans.models.tables import build_missing
 from kennelworks.shelter import Shelter, Source
 from kennelworks.warehouse import Warehouse
 
+CATALOG_TABLE = "model_catalog"
+_CATALOG_ENTRY = (
+    "model string, layer string, stored_as string, description string, "
+    "parents array<string>, upstream array<string>, downstream array<string>, tests int"
+)
+
 # A column means the same in every model that has it.
 MEANINGS = {
     "animal_id": "The animal's id, which it keeps from visit to visit.",
@@ -70,3 +77,36 @@ def model_dictionary(spark: SparkSession, source: Source, warehouse: Warehouse |
     warehouse = warehouse or Warehouse(spark)
     build_missing(Shelter.at(spark, source), warehouse, MODELS.values())
     return labelled_union("model", {name: _entries(warehouse.read(name)) for name in MODELS})
+
+
+def model_lineage(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Describe each raw table and model: its layer, size and tests, what it is built from and what depends on it.
+
+    The entries come from the definitions that the build itself uses, and replace the table ``model_catalog``.
+    The stays are published as a view. Models that the warehouse lacks are built first.
+    """
+    shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
+    build_missing(shelter, warehouse, MODELS.values())
+    raw_names = {dataset.bronze_table: dataset.raw_table for dataset in DATASETS}
+    parents, upstream = dict.fromkeys(raw_names.values(), ()), dict.fromkeys(raw_names.values(), ())
+    for name, model in MODELS.items():
+        parents[name] = [raw_names.get(table, table) for table in model.inputs]
+        upstream[name] = {table for parent in parents[name] for table in (parent, *upstream[parent])}
+
+    def entry(name: str, layer: str, stored_as: str, description: str, tests: int) -> tuple:
+        downstream = [other for other in upstream if name in upstream[other]]
+        return name, layer, stored_as, description, *map(sorted, (parents[name], upstream[name], downstream)), tests
+
+    entries = [
+        entry(dataset.raw_table, "bronze", "source", f"The {dataset.name} as text: one row per delivered record.", 0)
+        for dataset in DATASETS
+    ] + [
+        entry(name, model.layer, "view" if model is STAYS else "table", model.description, len(model.checks))
+        for name, model in MODELS.items()
+    ]
+    described = literal_table(spark, entries, _CATALOG_ENTRY)
+    tables = {dataset.raw_table: shelter.raw(dataset) for dataset in DATASETS}
+    tables |= {name: warehouse.read(name) for name in MODELS}
+    sizes = labelled_union("model", {name: aggregate(rows, row_count="count(*)") for name, rows in tables.items()})
+    catalog = described.join(sizes, "model").select(*described.columns[:-1], "row_count", "tests")
+    return warehouse.replace(CATALOG_TABLE, catalog)

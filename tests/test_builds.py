@@ -10,7 +10,7 @@ from kennelworks.datasets import DATASETS
 from kennelworks.plans.dashboard import views
 from kennelworks.plans.models import builds
 from kennelworks.plans.models.definitions import MODELS
-from kennelworks.plans.models.dictionary import MEANINGS, model_dictionary
+from kennelworks.plans.models.dictionary import MEANINGS, model_dictionary, model_lineage
 from kennelworks.plans.models.tables import run_sql
 from kennelworks.shelter import Shelter
 from kennelworks.storage import MissingInputError
@@ -134,3 +134,20 @@ def test_the_build_from_csv_reports_each_source(spark, any_tables, tmp_path):
 def test_the_build_from_csv_can_signal_failure(spark, empty_tables):
     with pytest.raises(builds.BuildFailedError):
         builds.checked_build_from_csv(spark, empty_tables, excluded_tags={"full": ()}, raise_on_failure=True)
+
+
+def test_the_lineage_follows_the_build(spark, warehouse, tmp_path):
+    write_tables(tmp_path, raw_intakes=[intake(), intake()], raw_outcomes=[outcome(on=71)])
+    raw, silver = ["raw_intakes", "raw_outcomes"], ["silver_intakes", "silver_outcomes"]
+    adoption, capacity, long_stays = gold = ["gold_adoption_metrics", "gold_capacity_trends", "gold_long_stay_animals"]
+    assert all(row.description for row in model_lineage(spark, tmp_path, warehouse).collect())
+    assert_same_rows(warehouse.read("model_catalog").drop("description"), [
+        (raw[0], "bronze", "source", [], [], ["animal_stays", *gold, silver[0]], 2, 0),
+        (raw[1], "bronze", "source", [], [], ["animal_stays", *gold, silver[1]], 1, 0),
+        (silver[0], "silver", "table", raw[:1], raw[:1], ["animal_stays", *gold], 1, 5),
+        (silver[1], "silver", "table", raw[1:], raw[1:], ["animal_stays", *gold], 1, 5),
+        ("animal_stays", "intermediate", "view", silver, raw + silver, [adoption, long_stays], 1, 6),
+        (adoption, "gold", "table", ["animal_stays"], ["animal_stays", *raw, *silver], [], 0, 2),
+        (long_stays, "gold", "table", ["animal_stays"], ["animal_stays", *raw, *silver], [], 1, 1),
+        (capacity, "gold", "table", silver, raw + silver, [], 2, 9),
+    ])
