@@ -10,16 +10,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kennelworks.datasets import COMPANION_TYPES
+from kennelworks.datasets import COMPANION_TYPES, DATASETS
+from kennelworks.operators.frames import literal_table
 from kennelworks.plans.adoption.shrinkage import adoption_rate_shrinkage
 from kennelworks.plans.learning import predictions
 from kennelworks.plans.learning.clusters import SHARES, breed_outcome_clusters
 from kennelworks.plans.learning.forecast import monthly_intake_forecast
 from kennelworks.plans.learning.predictions import CUTOFF
 from kennelworks.shelter import Shelter
+from kennelworks.streaming.scoring import stream_intake_scoring
 from tests.comparing import assert_same_rows, stated_rows
 from tests.odd_records import odd_tables
-from tests.records import day, intake, outcome, write_tables
+from tests.records import add_file, day, intake, outcome, read_rows, received, write_tables
+from tests.stops import stopped_after
 
 STAY_COLUMNS = [
     "animal_id", "animal_type", "breed_standardized", "intake_date", "outcome_date", "outcome_type", "length_of_stay",
@@ -93,6 +96,41 @@ def test_a_model_without_history_is_saved_and_scores_animals_still_in_care(spark
     assert 0 <= held_out[-1] <= 1
 
 
+def test_streamed_scores_predict_the_stays_that_the_feeds_complete(spark, warehouse, large_tables, tmp_path):
+    scored = stream_intake_scoring(spark, large_tables, warehouse).toPandas()
+    assert scored.record_id.is_unique and not scored.isna().any(axis=None)
+    caught_up = {
+        kind.raw_table: read_rows(large_tables, kind.raw_table) + read_rows(large_tables, kind.feed_table)
+        for kind in DATASETS
+    }
+    stays = companion_stays(write_tables(tmp_path, **caught_up))
+    judged = scored[scored.animal_id != "A000000000"].merge(stays)
+    truth, mean = np.log1p(judged.length_of_stay), np.log1p(stays[stays.outcome_date < CUTOFF].length_of_stay).mean()
+    assert area_under_curve(judged.adopted, judged.probability) >= 0.70
+    assert area_under_curve(judged.long_stay, judged.risk) >= 0.55
+    assert ((np.log1p(judged.predicted_days) - truth) ** 2).mean() <= 0.97 * ((mean - truth) ** 2).mean()
+
+
+def test_a_stopped_stream_scores_each_record_once_with_the_saved_models(spark, warehouse, tmp_path):
+    for name in predictions.TARGETS:
+        warehouse.replace(name, literal_table(spark, [("base", 0.0), ("visit=1", math.log(3))], "value string, effect double"))
+    records = [
+        intake("A1", 5), intake("A1", 6), intake("A1", 6), intake("A2", 9, breed=None),
+        intake(None), intake("A3", None), intake("A4", animal_type="Bird"), intake("A5", age_upon_intake="two years"),
+    ]
+    feed = [received(record, number, on=9) for number, record in enumerate(records)]
+    write_tables(tmp_path, raw_intakes=[intake("A1", 5)], intake_feed=feed[::2])
+    with stopped_after("rejected_intakes"):
+        stream_intake_scoring(spark, tmp_path, warehouse)
+    add_file(tmp_path, "intake_feed", feed[1::2])
+    first_visit, second_visit = (0.5, 0.5, 0.0), (0.75, 0.75, 2.0)
+    assert_same_rows(stream_intake_scoring(spark, tmp_path, warehouse), [
+        (0, "A1", day(5), *first_visit), (1, "A1", day(6), *second_visit),
+        (2, "A1", day(6), *second_visit), (3, "A2", day(9), *first_visit),
+    ])
+    assert_same_rows(warehouse.section("live-scores").read("rejected_intakes").select("record_id"), [(7,)])
+
+
 def test_the_forecast_is_close_to_what_happened(spark, large_tables):
     intakes = stated_rows(large_tables, "silver_intakes", "animal_type, date_trunc('month', intake_date)::DATE")
     actual, months = Counter(intakes), monthly_intake_forecast(spark, large_tables).collect()
@@ -164,3 +202,41 @@ def test_rates_are_shrunk_by_the_most_likely_prior(spark, any_tables):
 def test_a_type_that_is_always_adopted_gets_the_weakest_prior(spark, tmp_path):
     write_tables(tmp_path, raw_intakes=[intake()], raw_outcomes=[outcome()])
     assert_same_rows(adoption_rate_shrinkage(spark, tmp_path), [("Dog", "Pug", 1, 1, 1.0, 1.0)])
+
+
+def monthly_dogs(years, count):
+    return [
+        intake(f"A{year}-{month}-{number}", datetime=f"{year}-{month:02}-15T10:00:00.000")
+        for year in years for month in range(1, 13) for number in range(count)
+    ]
+
+
+def dog_forecasts(spark, folder, intakes) -> list[float]:
+    months = monthly_intake_forecast(spark, write_tables(folder, raw_intakes=intakes))
+    return [row.forecast for row in months.where("animal_type = 'Dog'").collect()]
+
+
+def test_old_years_count_in_the_forecast_but_less(spark, tmp_path):
+    old = monthly_dogs(range(2013, 2018), 20)
+    assert dog_forecasts(spark, tmp_path / "old", old) == pytest.approx([20] * 12)
+    assert all(16.1 < count < 18 for count in dog_forecasts(spark, tmp_path, old + monthly_dogs(range(2018, 2023), 16)))
+
+
+def test_one_spike_does_not_erase_the_normal_years(spark, tmp_path):
+    intakes = monthly_dogs([2018, 2019, 2021, 2022], 10) + monthly_dogs([2020], 300)
+    assert dog_forecasts(spark, tmp_path, intakes) == pytest.approx([10] * 12, rel=0.03)
+
+
+def test_the_rarest_of_many_breeds_has_an_effect_of_its_own(spark, tmp_path):
+    past = [(f"breed {number // 4}", number % 2) for number in range(2400)] + [("loved", 1), ("shunned", 0)] * 3
+    stays = [(breed, adopted, 10) for breed, adopted in past] + [(breed, 0, 500) for breed in ("loved", "new", "shunned")]
+    write_tables(
+        tmp_path,
+        raw_intakes=[intake(f"A{number}", on, breed=breed) for number, (breed, _, on) in enumerate(stays)],
+        raw_outcomes=[
+            outcome(f"A{number}", on, outcome_type="Adoption" if adopted else "Transfer")
+            for number, (_, adopted, on) in enumerate(stays)
+        ],
+    )
+    loved, new, shunned = predictions.adoption_likelihood_model(spark, tmp_path).orderBy("animal_id").collect()
+    assert loved.probability > new.probability > shunned.probability
