@@ -16,20 +16,17 @@ STORING = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Write rows to the shared folder, free the disk that their shuffles took, and read them back."""
     with using_settings(rows.sparkSession, STORING):
-        return materialize(rows)
+        return materialize(rows, lasting=lasting)
 
 
 def wrap(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``others``, which hides the remaining columns so that no name can clash."""
-    others = [
-        documents[index].alias(f"column_{index}")
-        for index, name in enumerate(documents.columns)
-        if name.lower() not in ("doc_id", "text")
-    ]
-    return documents.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
+    names = [name if name.lower() in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(documents.columns)]
+    others = [name for name in names if name.startswith("column_")]
+    return documents.toDF(*names).select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
 
 
 def unwrap(wrapped: DataFrame, like: DataFrame) -> DataFrame:
