@@ -51,7 +51,7 @@ def format_conversations(
         F.concat("head", "body", F.lit(TURN_END)).alias("written"),
         F.when(F.col("role").isin(list(trained_roles)), span).alias("span"),
     )
-    paths = turns.select(*path, turn.alias("turn")).groupBy(*path).agg(F.expr("sort_array(collect_list(turn)) AS turns"))
+    paths = turns.withColumn("turn", turn).groupBy(*path).agg(F.expr("sort_array(collect_list(turn)) AS turns"))
     return paths.selectExpr(
         *path,
         "turns.message_id AS message_ids",

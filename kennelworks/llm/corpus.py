@@ -9,6 +9,8 @@ from kennelworks.operators.ranking import number_rows
 from kennelworks.session import using_settings
 from kennelworks.storage import materialize
 
+_KNOWN_COLUMNS = ("doc_id", "text")
+
 STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a result is stored, nothing reads the shuffles that led to it.
@@ -24,7 +26,7 @@ def store(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
 
 def wrap(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``others``, which hides the remaining columns so that no name can clash."""
-    names = [name if name.lower() in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(documents.columns)]
+    names = [name if name.lower() in _KNOWN_COLUMNS else f"column_{at}" for at, name in enumerate(documents.columns)]
     others = [name for name in names if name.startswith("column_")]
     return documents.toDF(*names).select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
 
@@ -33,7 +35,7 @@ def unwrap(wrapped: DataFrame, like: DataFrame) -> DataFrame:
     """Give rows that came from ``wrap(like)`` the columns of ``like`` again."""
     return wrapped.select(
         *(
-            F.col(name if name.lower() in ("doc_id", "text") else f"others.column_{index}").alias(name)
+            F.col(name if name.lower() in _KNOWN_COLUMNS else f"others.column_{index}").alias(name)
             for index, name in enumerate(like.columns)
         )
     )

@@ -137,7 +137,7 @@ def _findings(texts: pa.Array, items: _Items, window: int) -> pa.StructArray:
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[PerWorker[_Items]]:
     """The distinct items, measured and dealt into as many broadcast blocks as they need; at least one."""
     items = store(benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text").distinct())
-    size = items.selectExpr(f"sum(zeroifnull(octet_length(text)) + length(item_id) + {_ITEM_OVERHEAD_BYTES})").first()[0]
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_OVERHEAD_BYTES)).first()
     count = math.ceil((size or 1) / block_bytes)
     for number in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()

@@ -31,7 +31,9 @@ _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 _LETTERS = np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
 
 # Texts on which a tokenizer shows whether case, white space or a word's neighbours matter to it.
-_PROBES = (" One  two\tTHREE\n\nfour.\r\nIt's five, 56 é\v(x)\f'll ", "a. b, c; d: e! f? a a", "\u0301e \u0301 漢 字 <|x|>")
+_PROBES = (
+    " One  two\tTHREE\n\nfour.\r\nIt's five, 56 é\v(x)\f'll ", "a. b, c; d: e! f? a a", "\u0301e \u0301 漢 字 <|x|>"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

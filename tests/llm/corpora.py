@@ -51,7 +51,9 @@ def odd_documents(first_id: int = 9000) -> list[Document]:
         prose(1, 60_000),
     ]
     repeated = [(first_id - 1, prose(2, 80))] * 3 + [(first_id - 1, prose(3, 80))]
-    return [*enumerate(texts, first_id), *repeated, (None, prose(4, 60)), (None, prose(2, 80)), (None, None), (-5, "Low id")]
+    return [
+        *enumerate(texts, first_id), *repeated, (None, prose(4, 60)), (None, prose(2, 80)), (None, None), (-5, "Low id")
+    ]
 
 
 def frame(spark: SparkSession, documents: Iterable[Document], partitions: int = 3) -> DataFrame:

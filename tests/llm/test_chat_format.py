@@ -28,7 +28,9 @@ def brute_force(messages, branches):
         for path in paths:
             while tree[path[0]][0] in tree:
                 path.insert(0, tree[path[0]][0])
-        ranked = sorted((-sum(tree[name][1] for name in path) / len(path), -len(path), path[-1], path) for path in paths)
+        ranked = sorted(
+            (-sum(tree[name][1] for name in path) / len(path), -len(path), path[-1], path) for path in paths
+        )
         rows += [(conversation, rank, -best[0], best[3]) for rank, best in enumerate(ranked[:branches], 1)]
     return rows
 
@@ -43,12 +45,15 @@ def test_ranked_paths_are_those_of_brute_force(spark, branches):
     given = with_clashing_columns(literal_table(spark, messages + messages[:5], MESSAGES), ["up", "depth", "variant"])
     formatted = format_conversations(given, branches)
     assert not re.search("Python|Arrow|Cartesian", plan_of(formatted))
-    assert_same_rows(formatted.select("conv_id", "branch", "path_score", "message_ids"), brute_force(messages, branches))
+    assert_same_rows(
+        formatted.select("conv_id", "branch", "path_score", "message_ids"), brute_force(messages, branches)
+    )
 
 
 def test_the_better_reply_is_formatted_with_its_mask(spark):
     messages = literal_table(spark, [
-        (1, 1, None, "user", "Hi 😀", 0.0), (1, 2, 1, "assistant", "Go away", -1.0), (1, 3, 1, "assistant", "Hello", 2.0),
+        (1, 1, None, "user", "Hi 😀", 0.0), (1, 2, 1, "assistant", "Go away", -1.0),
+        (1, 3, 1, "assistant", "Hello", 2.0),
         (1, 4, 5, "user", "cycle", 9.0), (1, 5, 4, "user", "cycle", 9.0), (1, 6, 5, "user", "below", 9.0),
         (1, None, 3, "user", "no id", 9.0), (1, 7, 7, "user", "own parent", 9.0), (1, 8, 1, "user", "", float("nan")),
     ], MESSAGES)

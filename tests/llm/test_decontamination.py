@@ -33,9 +33,13 @@ def test_hits_and_items_are_those_of_brute_force(spark, limits):
     draw = random.Random(1)
     documents = [(number, prose(number, draw.randrange(60), vocabulary=5)) for number in range(80)] + odd_documents()
     items = [(number, prose(100 + number, draw.randrange(3, 9), vocabulary=5).upper()) for number in range(8, 22)]
-    items += [(1, None), (2, "?!"), (3, "ONE"), (3, "low, id"), (None, "ab " * 30), items[0], (4, prose(1, 60_000)[-99:])]
+    items += [
+        (1, None), (2, "?!"), (3, "ONE"), (3, "low, id"), (None, "ab " * 30), items[0], (4, prose(1, 60_000)[-99:])
+    ]
     found = find_contamination(frame(spark, documents), literal_table(spark, items, ITEMS), window=4, **limits)
-    assert_same_rows(found.drop("longest"), [(name, *benchmark_hits(text, tuple(items), 4)) for name, text in documents])
+    assert_same_rows(
+        found.drop("longest"), [(name, *benchmark_hits(text, tuple(items), 4)) for name, text in documents]
+    )
 
 
 def test_the_longest_match_is_located_and_none_crosses_documents(spark):

@@ -46,8 +46,12 @@ def test_the_best_copy_stays_with_its_columns_and_no_python_runs(spark):
 
 
 def test_the_filter_flags_all_repeats_and_few_unique_rows(spark):
-    rows = spark.range(90_000).selectExpr("id >= 60000 AS single", "string(IF(id < 30000, 0, IF(single, id, id DIV 2))) d")
-    shares = dict(flag_repeats(rows, "d").selectExpr("single", "int(maybe_repeated) f").groupBy("single").avg().collect())
+    rows = spark.range(90_000).selectExpr(
+        "id >= 60000 AS single", "string(IF(id < 30000, 0, IF(single, id, id DIV 2))) d"
+    )
+    shares = dict(
+        flag_repeats(rows, "d").selectExpr("single", "int(maybe_repeated) f").groupBy("single").avg().collect()
+    )
     assert shares[False] == 1 and shares[True] < 0.01
 
 

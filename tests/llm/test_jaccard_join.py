@@ -76,7 +76,9 @@ def test_groups_and_links_are_those_of_brute_force(spark, width, threshold, bloc
 
 def test_odd_rows_and_the_exact_threshold(spark):
     words = prose(7, 12).split()
-    boundary = [(1, " ".join(words)), (2, "\n".join(words[:11])), (3, " ".join(words[:10])), (4, "ONE\ttwo"), (5, "one two.")]
+    boundary = [
+        (1, " ".join(words)), (2, "\n".join(words[:11])), (3, " ".join(words[:10])), (4, "ONE\ttwo"), (5, "one two.")
+    ]
     documents, sets, _, component = brute_force(odd_documents() + boundary, 3, 0.9)
     given = with_clashing_columns(frame(spark, documents[::-1]))
     join = JaccardJoin(given, 3, 0.9)

@@ -24,7 +24,9 @@ def distance(left: str, right: str) -> int:
 @settings(deadline=None, database=None, max_examples=600)
 @given(
     edits=st.integers(0, 3),
-    damage=st.lists(st.tuples(st.integers(0, 24), st.integers(0, 1), st.sampled_from(["", " ", "e", "é", "-"])), max_size=4),
+    damage=st.lists(
+        st.tuples(st.integers(0, 24), st.integers(0, 1), st.sampled_from(["", " ", "e", "é", "-"])), max_size=4
+    ),
 )
 def test_a_notice_is_found_exactly_if_some_words_are_within_its_edits(edits, damage):
     phrase, text = "free to be reused", "so free to be reused now"

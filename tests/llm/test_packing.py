@@ -48,7 +48,9 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, tokenizer_pat
     documents = [*odd_documents(), (1, "a " * 511), (2, "a " * 512), *((10 + n, prose(n, 5 * n)) for n in range(40))]
     capacity = Capacity(tokens=512, documents=3)
     pieces = cut_pieces(with_clashing_columns(frame(spark, documents)), tokenizer_path, 0, capacity)
-    packed = pack_pieces(with_clashing_columns(pieces, ["row", "group", "position", "offset"]), capacity, group_size=200)
+    packed = pack_pieces(
+        with_clashing_columns(pieces, ["row", "group", "position", "offset"]), capacity, group_size=200
+    )
     sequences = {row.sequence_id: row for row in build_sequences(packed).collect()}
     assert all(len(row.ids) <= 4 * 512 and len(row.doc_ids) <= 3 for row in sequences.values())
 

@@ -19,7 +19,9 @@ from kennelworks.statements import statement
 from kennelworks.storage import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import benchmark_hits, without_repeats
-from tests.llm.corpora import assert_columns_survive, edited, frame, odd_documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    assert_columns_survive, edited, frame, odd_documents, prose, with_clashing_columns, words_of,
+)
 from tests.records import read_rows
 
 
@@ -43,7 +45,9 @@ def test_toxic_documents_are_found_among_held_out_ones(spark, large_tables):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(large_tables, "labels")}
     scored = queries.toxicity_scores(spark, str(large_tables)).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
-    truth, predicted = np.array([(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]).T
+    truth, predicted = np.array(
+        [(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]
+    ).T
     assert truth[predicted == 1].mean() >= 0.95 and predicted[truth == 1].mean() >= 0.9
 
 
@@ -51,7 +55,9 @@ def test_benchmark_overlap_matches_brute_force(spark, sample_tables, documents):
     items, expected = [tuple(row.values()) for row in read_rows(sample_tables, "benchmark")], []
     for name, text in documents:
         words, hits, found = benchmark_hits(text, tuple(items), 10)
-        expected.append((name, words, len(hits), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hits)))
+        expected.append(
+            (name, words, len(hits), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hits))
+        )
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_overlap(spark, str(sample_tables)).drop("longest_match"), expected)
 
@@ -73,7 +79,9 @@ def test_plain_license_phrases_match_brute_force(spark, sample_tables, documents
 def test_shards_describe_every_document(spark, sample_tables, documents):
     rows = queries.shard_assignment(spark, str(sample_tables)).collect()
     encoded = [(name, text.encode()) for name, text in documents]
-    assert_same_rows([row[:4] for row in rows], [(name, len(text) + 16, zlib.crc32(text), "key") for name, text in encoded])
+    assert_same_rows(
+        [row[:4] for row in rows], [(name, len(text) + 16, zlib.crc32(text), "key") for name, text in encoded]
+    )
     assert {row.shard for row in rows} == set(range(40)) and all(row.grown_shard in (row.shard, 40) for row in rows)
 
 
@@ -90,10 +98,13 @@ def test_packed_and_written_ids_are_the_tokenizers(spark, sample_tables, documen
     assert_same_rows(queries.token_round_trip(spark, str(sample_tables)), [
         (name, start, len(ids) + 1, crc_of([*ids, 2])) for (name, ids), start in zip(encoded.items(), starts)
     ])
-    pieces = {(name, at): [*ids, 0][at : at + 2048] for name, ids in encoded.items() for at in range(0, len(ids) + 1, 2048)}
+    pieces = {
+        (name, at): [*ids, 0][at : at + 2048] for name, ids in encoded.items() for at in range(0, len(ids) + 1, 2048)
+    }
     packed = queries.packed_sequences(spark, str(sample_tables)).collect()
     assert_same_rows(
-        [row[:5] for row in packed], [(name, at // 2048, at, len(ids), crc_of(ids)) for (name, at), ids in pieces.items()]
+        [row[:5] for row in packed],
+        [(name, at // 2048, at, len(ids), crc_of(ids)) for (name, at), ids in pieces.items()]
     )
     assert len({row.sequence_id for row in packed}) <= 1.01 * math.ceil(starts[-1] / 2048)
 

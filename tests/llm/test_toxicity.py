@@ -38,7 +38,9 @@ def distance(left: str, right: str) -> int:
 def test_the_trie_finds_the_nearest_term_within_its_edits(lexicon, words):
     expected = []
     for number, word in enumerate(words):
-        near = [(distance(word, term), place) for place, term in enumerate(lexicon) if distance(word, term) <= lexicon[term]]
+        near = [
+            (distance(word, term), place) for place, term in enumerate(lexicon) if distance(word, term) <= lexicon[term]
+        ]
         expected += [(number, place, edits) for edits, place in sorted(near)[:1]]
     trie = LexiconTrie(list(lexicon), list(lexicon.values()))
     assert list(zip(*trie.match(pa.array(words, pa.string())))) == expected
