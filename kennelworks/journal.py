@@ -79,13 +79,14 @@ class Journal:
         return live
 
     def superseded(self) -> list[Write]:
-        """The writes that no job needs. The last labelled one may be replayed, so it stays, with the table before it."""
+        """The writes that no job needs. The last labelled one may be replayed, and needs the table before it."""
         last = next((write for write in reversed(self.writes) if write.label and self._is_finished(write)), None)
         needed = self.live()
         if last and self.labelled(last.label):
             needed += [last, *self.live(before=last.label)]
         numbers = {write.number for write in needed}
-        return [write for write in self.writes if write.number < max(numbers, default=0) and write.number not in numbers]
+        newest = max(numbers, default=0)
+        return [write for write in self.writes if write.number < newest and write.number not in numbers]
 
     def _add(self, name: re.Match) -> Write:
         write = Write(posixpath.join(self._folder, name[0]), int(name[1]), int(name[2] or name[1]), name[3], name[4])

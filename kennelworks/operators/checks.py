@@ -176,8 +176,10 @@ def _failing_groups(table: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame
 def measure_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per test, with or without failures: ``test_name``, ``rows_tested``, ``failures`` and ``passed``."""
     measures = {check.name: F.array(F.count_if(check.in_scope()), check.failures()) for check in checks}
-    results = named_values(table, measures, "test_name", "found").withColumn("found", F.col("found").cast("array<long>"))
-    results = results.selectExpr("test_name", "found[0] AS rows_tested", "found[1] AS failures")
+    measured = named_values(table, measures, "test_name", "found")
+    # Without any test, Spark cannot tell the measures' type.
+    typed = measured.withColumn("found", F.col("found").cast("array<long>"))
+    results = typed.selectExpr("test_name", "found[0] AS rows_tested", "found[1] AS failures")
     grouped = [check for check in checks if isinstance(check, GroupCheck)]
     if grouped:
         results = sum_by([results.union(_failing_groups(table, grouped))], ["test_name"])
@@ -194,7 +196,7 @@ def _rows_that_break(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
         F.when(found, F.array(F.lit(check.name), F.col(check.columns[0]).cast("string")))
         for found, check in zip(broken, checks)
     )
-    flagged = table.where(reduce(or_, broken)).select(F.explode(F.array_compact(F.array(*findings))).alias("found"), "*")
+    flagged = table.where(reduce(or_, broken)).withColumn("found", F.explode(F.array_compact(F.array(*findings))))
     return flagged.selectExpr("found[0] AS test_name", "found[1] AS bad_value", "* EXCEPT (found)")
 
 

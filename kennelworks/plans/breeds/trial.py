@@ -50,6 +50,7 @@ def breed_rule_trial(
     after = _build_trial(shelter, warehouse.section("breed-trial"), max_rules)
     metrics = [name for name in before.columns if name not in SEGMENT]
     both = labelled_union("side", {"old": before, "new": after}).withColumn("metrics", F.struct(*metrics))
-    paired = aggregate(both, SEGMENT, **{side: f"max(metrics) FILTER (WHERE side = '{side}')" for side in ("old", "new")})
-    columns = (f"{side}.{name} AS {name}_{when}" for name in metrics for side, when in (("old", "before"), ("new", "after")))
+    sides = {"old": "before", "new": "after"}
+    paired = aggregate(both, SEGMENT, **{side: f"max(metrics) FILTER (WHERE side = '{side}')" for side in sides})
+    columns = (f"{side}.{name} AS {name}_{when}" for name in metrics for side, when in sides.items())
     return paired.where("NOT (old <=> new)").selectExpr(*SEGMENT, CHANGE_TYPE, *columns)

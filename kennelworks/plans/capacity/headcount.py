@@ -31,7 +31,8 @@ def _daily_events(shelter: Shelter) -> DataFrame:
             datediff(outcome_date, day),
         outcomes, -1, CASE WHEN ends_stay THEN 'paired' WHEN came_before_records THEN 'edge' ELSE 'lone' END, NULL
     ) AS (records, direction, state, length)""")
-    return materialize(aggregate(events.where("records > 0"), ["day", "direction", "state", "length"], events="count(*)"))
+    key = ["day", "direction", "state", "length"]
+    return materialize(aggregate(events.where("records > 0"), key, events="count(*)"))
 
 
 def _lost_partners(daily: DataFrame) -> DataFrame:
@@ -51,8 +52,9 @@ def _lost_partners(daily: DataFrame) -> DataFrame:
     }
     for name, expression in steps.items():
         days = days.withColumn(name, F.expr(expression))
-    spread = days.where("state <> 'paired'").selectExpr("*", "explode(records.lengths) AS length").where("length <= room")
-    return spread.selectExpr("date_add(day, direction * length) AS day", "direction", "share AS events")
+    spread = days.where("state <> 'paired'").selectExpr("*", "explode(records.lengths) AS length")
+    within_records = spread.where("length <= room")
+    return within_records.selectExpr("date_add(day, direction * length) AS day", "direction", "share AS events")
 
 
 def monthly_headcount(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +77,8 @@ def monthly_headcount(spark: SparkSession, source: Source) -> DataFrame:
     moves = events.select(month_number("day").alias("number"), *(F.expr(flow).alias(n) for n, flow in flows.items()))
     calendar = daily.select(F.sequence(month_number(F.min("day")), month_number(F.max("day"))).alias("numbers"))
     quiet = calendar.select(F.explode("numbers").alias("number"), *(F.lit(0).alias(name) for name in flows))
-    so_far, later = "OVER (ORDER BY number)", "OVER (ORDER BY number DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = "OVER (ORDER BY number)"
+    later = "OVER (ORDER BY number DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     groups = sum_by([moves, quiet], ["number"]).withColumn("month", month_start(F.col("number"))).selectExpr(
         "month",
         f"bigint(sum(net_stays) {so_far}) AS in_completed_stays",

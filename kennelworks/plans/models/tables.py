@@ -13,7 +13,6 @@ from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, long_stays
 from kennelworks.plans.models.definitions import (
     ADOPTION_METRICS,
     CAPACITY_TRENDS,
-    GOLD,
     LONG_STAYS,
     MODELS,
     SILVER,

@@ -31,7 +31,8 @@ CONDITIONAL_CHECKS = {
         checks.InSet("known_stage", ["age_group"], LIFE_STAGES, only="age_group IS NOT NULL"),
         checks.NotNull("pet_stage", ["age_group"], only="animal_type IN ('Dog', 'Cat')"),
         checks.Unique(
-            "one_per_day", ["animal_id", "intake_date"], only="intake_type <> 'Wildlife' AND intake_condition <> 'Feral'"
+            "one_per_day", ["animal_id", "intake_date"],
+            only="intake_type <> 'Wildlife' AND intake_condition <> 'Feral'"
         ),
     ),
     OUTCOMES.silver_table: (checks.Between("born_age", ["age_in_days"], low=0, only="date_of_birth <= outcome_date"),),
@@ -123,10 +124,11 @@ def stay_gold_failing_rows(spark: SparkSession, source: Source, warehouse: Wareh
     identity = {"animal_id": "string", "animal_type": "string", "breed_standardized": "string", "row_date": "date"}
 
     def offenders(model: Model) -> DataFrame:
-        stored = warehouse.replace(f"failing_{model.name}", checks.failing_rows(warehouse.read(model.name), model.checks))
+        failing = checks.failing_rows(warehouse.read(model.name), model.checks)
+        stored = warehouse.replace(f"failing_{model.name}", failing)
         dated = stored.withColumnsRenamed({"intake_date": "row_date", "month": "row_date"})
-        known = (name if name in dated.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in identity.items())
-        return dated.selectExpr(f"'{model.name}' AS model", "test_name", *known, "bad_value")
+        absent = {name: F.lit(None).cast(kind) for name, kind in identity.items() if name not in dated.columns}
+        return dated.withColumns(absent).selectExpr(f"'{model.name}' AS model", "test_name", *identity, "bad_value")
 
     return union_all(run_together(spark, [partial(offenders, model) for model in models]))
 
@@ -166,7 +168,8 @@ def _declared_check(spec: Row, column_types: Mapping[str, str]) -> checks.Check
 
 
 def declared_checks(
-    spark: SparkSession, source: Source, exclude_tags: Collection[str] = (FULL_DATA,), max_tests: int = MAX_SETTINGS_ROWS
+    spark: SparkSession, source: Source, exclude_tags: Collection[str] = (FULL_DATA,),
+    max_tests: int = MAX_SETTINGS_ROWS
 ) -> DataFrame:
     """Run the tests that staff declare in the table ``check_specs`` against the cleaned tables.
 

@@ -38,7 +38,8 @@ def _load_log(files: DataFrame, records: DataFrame) -> DataFrame:
     return aggregate(
         entries.unionByName(files.select(*_ABOUT_FILE), allowMissingColumns=True),
         _ABOUT_FILE,
-        loaded_records="count_if(loaded)", rejected_records="count_if(NOT loaded)", null_fields="sum(IF(loaded, nulls, 0))",
+        loaded_records="count_if(loaded)", rejected_records="count_if(NOT loaded)",
+        null_fields="sum(IF(loaded, nulls, 0))",
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kennelworks.batches import CATCH_UP, Pace, Sink, run_streams, stream_feed
 from kennelworks.datasets import INTAKES
@@ -25,7 +24,7 @@ ARRIVALS_TABLE = "earlier_arrivals"
 
 
 def _with_visit_number(intakes: DataFrame, tables: Warehouse) -> DataFrame:
-    """Count each intake's visit after those in the raw records. An id has no more of them than the calendar has days."""
+    """Number each visit after those in the raw records, of which an id has one per day at most."""
     days = materialize(intakes.select(*STAY_KEY).distinct())
     known = days.join(tables.touched_by(ARRIVALS_TABLE, days, ["animal_id"]), "animal_id", "left")
     visit_number = "1 + zeroifnull(array_size(filter(arrivals, day -> day < intake_date))) AS visit_number"

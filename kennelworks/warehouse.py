@@ -137,7 +137,9 @@ class Warehouse:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._scan([self._store(table, "replace", label, rows)])
 
-    def append(self, table: str, rows: DataFrame | Part, label: str | None = None, tidy: Tidy | None = None) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame | Part, label: str | None = None, tidy: Tidy | None = None
+    ) -> DataFrame:
         """Add rows to the table, and return them as stored.
 
         Small appends are folded together from time to time. ``tidy`` may then merge and sort their rows.

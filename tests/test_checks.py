@@ -59,12 +59,15 @@ def test_each_test_of_a_model_can_fail(spark, model):
     assert_same_rows(results, [(name, count, False) for name, count in failures.items()])
     listed = failing_rows(literal_table(spark, rows, schema), MODELS[model].checks)
     whole_groups = {"type_accepted": 2, "grain_unique": 5, "outcome_type_accepted": 3, "month_unique": 2}
-    assert_same_rows(listed.groupBy("test_name").count(), [(name, (failures | whole_groups)[name]) for name in failures])
+    assert_same_rows(
+        listed.groupBy("test_name").count(), [(name, (failures | whole_groups)[name]) for name in failures]
+    )
 
 
 def test_the_rows_behind_failed_stay_and_gold_tests_are_listed_and_stored(spark, warehouse, tmp_path):
     write_tables(
-        tmp_path, raw_intakes=[intake("A1", 1), intake("A2", None)], raw_outcomes=[outcome("A1", 95, outcome_type="Sold ")]
+        tmp_path, raw_intakes=[intake("A1", 1), intake("A2", None)],
+        raw_outcomes=[outcome("A1", 95, outcome_type="Sold ")]
     )
     assert_same_rows(stay_gold_failing_rows(spark, tmp_path, warehouse), [
         ("animal_stays", "outcome_type_accepted", "A1", "Dog", "Pug", day(1), "Sold "),

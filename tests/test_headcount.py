@@ -21,7 +21,9 @@ def test_the_estimate_is_within_five_percent_although_records_are_lost(spark, tm
     stays = [(came, came + int(draw.expovariate(1 / 25))) for came in range(-300, 1097) for _ in range(12)]
 
     def filed(make, end):
-        return [make(f"A{n}", stay[end]) for n, stay in enumerate(stays) if stay[end] in recorded and draw.random() > 0.03]
+        return [
+            make(f"A{n}", stay[end]) for n, stay in enumerate(stays) if stay[end] in recorded and draw.random() > 0.03
+        ]
 
     write_tables(tmp_path, raw_intakes=filed(intake, 0), raw_outcomes=filed(outcome, 1))
     months = monthly_headcount(spark, tmp_path).collect()

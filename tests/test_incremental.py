@@ -39,7 +39,9 @@ def test_a_stopped_merge_resumes_and_merges_each_delivery_once(spark, warehouse,
 def test_a_new_row_is_merged_although_its_hash_equals_a_stored_ones(spark, tmp_path):
     # Spark's hash skips nulls, so these two rows have the same one.
     write_tables(tmp_path, raw_intakes=[intake(color="Amber")], intake_feed=[received(intake(name="Amber"), 1, on=1)])
-    assert_same_rows(silver_incremental_merge(spark, tmp_path).select("color", "name"), [("Amber", None), (None, "Amber")])
+    assert_same_rows(
+        silver_incremental_merge(spark, tmp_path).select("color", "name"), [("Amber", None), (None, "Amber")]
+    )
 
 
 def test_a_growing_month_and_a_rebuilt_table_are_merged_again(spark, warehouse, tmp_path):

@@ -113,7 +113,9 @@ def test_streamed_scores_predict_the_stays_that_the_feeds_complete(spark, wareho
 
 def test_a_stopped_stream_scores_each_record_once_with_the_saved_models(spark, warehouse, tmp_path):
     for name in predictions.TARGETS:
-        warehouse.replace(name, literal_table(spark, [("base", 0.0), ("visit=1", math.log(3))], "value string, effect double"))
+        warehouse.replace(
+            name, literal_table(spark, [("base", 0.0), ("visit=1", math.log(3))], "value string, effect double")
+        )
     records = [
         intake("A1", 5), intake("A1", 6), intake("A1", 6), intake("A2", 9, breed=None),
         intake(None), intake("A3", None), intake("A4", animal_type="Bird"), intake("A5", age_upon_intake="two years"),
@@ -229,7 +231,9 @@ def test_one_spike_does_not_erase_the_normal_years(spark, tmp_path):
 
 def test_the_rarest_of_many_breeds_has_an_effect_of_its_own(spark, tmp_path):
     past = [(f"breed {number // 4}", number % 2) for number in range(2400)] + [("loved", 1), ("shunned", 0)] * 3
-    stays = [(breed, adopted, 10) for breed, adopted in past] + [(breed, 0, 500) for breed in ("loved", "new", "shunned")]
+    stays = [(breed, adopted, 10) for breed, adopted in past] + [
+        (breed, 0, 500) for breed in ("loved", "new", "shunned")
+    ]
     write_tables(
         tmp_path,
         raw_intakes=[intake(f"A{number}", on, breed=breed) for number, (breed, _, on) in enumerate(stays)],

@@ -125,7 +125,8 @@ def test_the_sample_bias_shows_values_that_the_sample_lacks(report):
     # An animal without a breed is never drawn.
     bias = report("fixture_sample_bias", [intake("A1"), *[intake("A2", animal_type="Cat", breed=None)] * 3])
     assert_same_rows(bias.where("column_name IN ('animal_type', 'breed')"), [
-        ("animal_type", "Dog", 1, 1, 0.25, 1.0), ("animal_type", "Cat", 3, 0, 0.75, 0.0), ("breed", "Pug", 1, 1, 1.0, 1.0),
+        ("animal_type", "Dog", 1, 1, 0.25, 1.0), ("animal_type", "Cat", 3, 0, 0.75, 0.0),
+        ("breed", "Pug", 1, 1, 1.0, 1.0),
     ])
 
 
@@ -155,7 +156,9 @@ def test_values_rank_by_count_and_then_by_code_point(report):
 
 
 def test_patterns_ignore_case_but_not_blanks_or_the_start(report):
-    found = report("breed_pattern_variants", [intake(breed=name) for name in ("LAB Mix", "Black Lab Mix", "Husky/husky")])
+    found = report(
+        "breed_pattern_variants", [intake(breed=name) for name in ("LAB Mix", "Black Lab Mix", "Husky/husky")]
+    )
     assert found.count() == 18
     assert_same_rows(found.where("row_count > 0"), [("^lab ", "LAB Mix", 1), ("husky", "Husky/husky", 1)])
 
@@ -181,7 +184,9 @@ def test_a_null_breed_hides_no_one_sided_breed(report):
 
 def test_validation_counts_cleaned_rows_and_pets_without_a_life_stage(report):
     intakes = [intake(), intake(at="11:00:00.000"), intake("A2", age_upon_intake="5"), intake(None, animal_type="Bird")]
-    measures = dict(report("silver_validation_report", intakes).where("model = 'silver_intakes'").drop("model").collect())
+    measures = dict(
+        report("silver_validation_report", intakes).where("model = 'silver_intakes'").drop("model").collect()
+    )
     expected = {"rows": 3, "duplicate_rows": 0, "dog_cat_without_age_group": 1, "non_null:animal_id": 2}
     assert len(measures) == 18 and expected.items() <= measures.items()
 
@@ -219,7 +224,8 @@ def test_an_undated_event_fails_two_gold_tests(report):
 def test_a_row_that_breaks_two_tests_is_listed_twice(report):
     intakes = [intake(None, age_upon_intake="-1 days"), intake("A2", age_upon_intake="0 days", intake_type=None)]
     assert_same_rows(report("check_failing_rows", intakes * 2, [outcome(on=None, outcome_type="adoption")]), [
-        ("silver_intakes", "animal_id_not_null", None, JAN, None), ("silver_intakes", "age_in_days_min", None, JAN, "-1 days"),
+        ("silver_intakes", "animal_id_not_null", None, JAN, None),
+        ("silver_intakes", "age_in_days_min", None, JAN, "-1 days"),
         ("silver_outcomes", "type_accepted", "A1", None, "adoption"),
     ])
 
@@ -241,7 +247,8 @@ def test_the_rollup_tells_a_null_group_from_a_subtotal(report):
     both = (2, 1, 0.5, 69.5, 69.95)
     assert_same_rows(report("long_stay_rollup", *stays((69, None, {}), (70, None, {"breed": None}))), [
         ("all", None, None, None, *both), ("type", "Dog", None, None, *both), ("type_age", "Dog", "Young", None, *both),
-        ("type_breed", "Dog", None, "Pug", 1, 0, 0.0, 69.0, 69.0), ("type_breed", "Dog", None, None, 1, 1, 1.0, 70.0, 70.0),
+        ("type_breed", "Dog", None, "Pug", 1, 0, 0.0, 69.0, 69.0),
+        ("type_breed", "Dog", None, None, 1, 1, 1.0, 70.0, 70.0),
     ])
 
 

@@ -88,7 +88,8 @@ def test_folding_small_writes_leaves_a_large_base_alone(spark, warehouse, rows,
     for folder in warehouse.superseded():
         shutil.rmtree(folder)
     table = warehouse.read("kennels")
-    assert set(base.inputFiles()) < set(table.inputFiles()) and len(list(Path(warehouse.root, "kennels").iterdir())) <= 4
+    assert set(base.inputFiles()) < set(table.inputFiles())
+    assert len(list(Path(warehouse.root, "kennels").iterdir())) <= 4
     assert_same_rows(table.where("size >= 0"), [(str(size), size) for size in range(7)])
 
 
