@@ -5,10 +5,10 @@ alone. So equal windows pick suffixes with equal first ``prefix`` bytes, while o
 35 is picked at all. A suffix array lists the picked suffixes in the order of those bytes, each with
 the run of windows that picked it. It holds places, not texts.
 
-Each array is a Parquet table cut into the same sorted buckets, so arrays are scanned against each
-other, and merged, bucket by bucket with no shuffle. A new batch is shuffled once. It is scanned
-against all levels, becomes a level itself, and levels of about equal size then merge. There are
-logarithmically many levels, and a suffix is rewritten logarithmically often.
+Each array is a Parquet table cut into the same sorted buckets, so two arrays are merge-scanned bucket
+by bucket, with no shuffle and no sort. A new batch is scanned against all levels and becomes a level
+itself. Before the next one is, levels of about equal size merge. There are logarithmically many
+levels, and a suffix is rewritten logarithmically often.
 
 A passage that millions of documents share must not fill one bucket. Within a slab of text, only the
 first suffix with a prefix goes to the prefix's bucket, marked as tied. The others are salted away.
@@ -24,14 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennelworks.llm.arrays import bytes_of, changes, covered, windows_at
 from kennelworks.llm.corpus import STORING, store
 from kennelworks.llm.workers import CHUNK_BYTES, map_texts
 from kennelworks.operators.frames import union_all
-from kennelworks.operators.joins import rows_touched_by
 from kennelworks.session import shuffle_partitions, using_settings
 from kennelworks.storage import Location, OwnFolder, scratch_path
 
@@ -42,7 +41,16 @@ GROWTH = 1.5
 
 _SUFFIXES = "prefix binary, salt int, tied boolean, key long, start int, windows int"
 _LEVEL_NAME = re.compile(r"batches-(\d+)-(\d+)-length-(\d+)-prefix-(\d+)-buckets-(\d+)-\w+")
-_BY_BUCKET = {**STORING, "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+_BUCKET_KEY = ["prefix", "salt"]
+_BY_BUCKET = {
+    **STORING,
+    # Spark takes a bucket's one file as sorted, so a merge join just reads it.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # The writer leaves the sorting to us. Its own sort would hash every row anew in each comparison.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Otherwise the union of two levels passes for bucketed, and a merged bucket is left in two files.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 _HASHED_BYTES, _HASH_FACTOR = 8, np.uint64(0x9E3779B97F4A7C15)
 _PLACE_MASK = np.uint64(2**32 - 1)
@@ -144,24 +152,28 @@ class SuffixIndex:
         length, prefix = self.length, self.prefix
         picked = map_texts(batch.select("key", "text"), lambda rows: _picked_suffixes(rows, length, prefix), _SUFFIXES)
         with using_settings(self.spark, _BY_BUCKET):
-            new = self._write(picked, self.batches, self.batches)
-            ties = self._scan(new)
-            self.levels.append(new)
             while len(self.levels) > 1 and self.levels[-2].size <= GROWTH * self.levels[-1].size:
                 self._merge_newest()
+            new = self._write(picked, self.batches, self.batches)
+            ties = self._scan(new.suffixes)
+        self.levels.append(new)
         return ties
 
-    def _scan(self, new: Level) -> DataFrame:
+    def _scan(self, new: DataFrame) -> DataFrame:
         place = [F.xxhash64("prefix").alias("tie"), "key", "start", "windows"]
-        arrays = union_all(level.suffixes.withColumn("new", F.lit(level is new)) for level in [*self.levels, new])
-        # Each array is one sorted run of a bucket, so sorting their union merges them.
-        equal = Window.partitionBy("prefix", "salt")
-        ties = (F.col("tied") | (F.count("*").over(equal) > 1)) & F.max("new").over(equal)
-        found = store(arrays.where("new OR salt = 0").withColumn("ties", ties).where("ties").select(*place))
+
+        def matching(suffixes: DataFrame, others: DataFrame) -> DataFrame:
+            return suffixes.where("salt <= 0").join(others.hint("merge"), _BUCKET_KEY, "left_semi").select(*place)
+
+        repeated = new.groupBy(*_BUCKET_KEY).count().where("count > 1")
+        found = [new.where("tied").select(*place), matching(new.where("NOT tied"), repeated)]
+        for level in self.levels:
+            found += [matching(new.where("NOT tied"), level.suffixes), matching(level.suffixes, new)]
+        ties = store(union_all(found))
         if not self.levels:
-            return found
-        salted = union_all(level.suffixes for level in self.levels).where("salt <> 0").select(*place)
-        return found.unionByName(store(rows_touched_by(salted, found, ["tie"])))
+            return ties
+        salted = union_all(level.suffixes for level in self.levels).where("salt > 0").select(*place)
+        return ties.unionByName(store(salted.join(ties.select("tie").distinct(), "tie", "left_semi")))
 
     def _merge_newest(self) -> None:
         older, newer = self.levels[-2:]
@@ -182,9 +194,10 @@ class SuffixIndex:
     def _write(self, suffixes: DataFrame, first: int, last: int) -> Level:
         shape = f"batches-{first}-{last}-length-{self.length}-prefix-{self.prefix}-buckets-{self.buckets}-"
         folder = OwnFolder(self.spark, self.folder, shape)
-        writer = suffixes.repartition(self.buckets, "prefix", "salt").write.bucketBy(self.buckets, "prefix", "salt")
+        in_order = suffixes.repartition(self.buckets, *_BUCKET_KEY).sortWithinPartitions(*_BUCKET_KEY)
         # Parquet's second version stores sorted strings without the bytes that they share with the one before.
-        writer = writer.sortBy("prefix", "salt").option("parquet.writer.version", "v2").option("path", folder.path)
+        layout = {"path": folder.path, "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+        writer = in_order.write.bucketBy(self.buckets, *_BUCKET_KEY).options(**layout)
         with self._table_name() as name:
             writer.saveAsTable(name, "parquet")
         return self._open(folder, first, last)

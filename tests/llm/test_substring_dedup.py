@@ -59,13 +59,15 @@ def test_a_reopened_index_finds_the_repeats_of_a_new_batch(spark, tmp_path):
     for start in (0, 20, 40):
         index.add(frame(spark, documents[start : start + 20]).toDF("key", "text"))
         shapes.append([(level.first, level.last) for level in index.levels])
-    assert shapes == [[(0, 0)], [(0, 1)], [(0, 1), (2, 2)]] and len(list((tmp_path / "an index").iterdir())) == 2
+    assert shapes == [[(0, 0)], [(0, 0), (1, 1)], [(0, 1), (2, 2)]]
+    assert len(list((tmp_path / "an index").iterdir())) == 2
 
     (tmp_path / "an index" / "batches-0-2-length-100-prefix-32-buckets-3-unfinished").mkdir()
     index, earlier = SuffixIndex(spark, folder), frame(spark, documents[:60])
     result = remove_repeats_in_batch(index, frame(spark, documents[60:]), earlier)
     assert_same_rows(plain_rows(result), without_repeats(documents)[60:])
-    assert [(level.first, level.last) for level in SuffixIndex(spark, folder).levels] == [(0, 3)]
+    index.add(frame(spark, []).toDF("key", "text"))
+    assert [(level.first, level.last) for level in SuffixIndex(spark, folder).levels] == [(0, 3), (4, 4)]
     with pytest.raises(ValueError, match="above those of the earlier"):
         remove_repeats_in_batch(index, frame(spark, documents[:1]), earlier)
     with pytest.raises(ValueError, match="has length 100"):
@@ -78,7 +80,7 @@ def test_levels_are_scanned_without_a_shuffle_and_copies_fill_no_bucket(spark, m
     index = SuffixIndex(spark, buckets=8)
     for names in (range(4000), range(4000, 4100)):
         index.add(frame(spark, [(name, prose(1, 30).encode()[:100].decode()) for name in names]).toDF("key", "text"))
-    scans = [plan for plan in plans if "Window" in plan]
+    scans = [plan for plan in plans if "SortMergeJoin" in plan]
     assert len(scans) == 2 and not any("Exchange" in plan for plan in scans)
     sizes = [size for _, size in index.levels[0].suffixes.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 700
