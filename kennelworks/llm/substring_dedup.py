@@ -6,7 +6,9 @@ judged on the input, not on what is left.
 
 The suffix index names the runs of windows that may occur twice. Only these are cut out of their texts
 and compared, byte for byte, to find the first occurrence of each window. All the others are repeats.
-Finding a first is an aggregate, so any number of copies is reduced before it is shuffled.
+
+A prefix that very many runs share would overload a task. Equal runs are then reduced to their first, and the
+rest are divided by a longer prefix, in the end by whole windows, each of which occurs just once.
 """
 
 from __future__ import annotations
@@ -23,36 +25,58 @@ from kennelworks.llm.arrays import (
     struct_array, windows_at,
 )
 from kennelworks.llm.corpus import has_unique_ids, store, with_keys
-from kennelworks.llm.suffix_index import LENGTH, PREFIX, SuffixIndex
+from kennelworks.llm.suffix_index import LENGTH, PREFIX, SuffixIndex, pick_suffixes
 from kennelworks.llm.workers import map_batches, map_texts, text_function, whole_groups
 from kennelworks.operators.frames import union_all
 from kennelworks.operators.joins import lookup
 
 BATCHES = 4
 
-# Up to this many different stretches with one prefix are compared in one task. More are compared window by window.
+# Up to this many runs with one prefix are compared in one task.
 CROWD = 256
 
 _COMPARED_BYTES = 256 * 1024
 _STRETCHES_PER_BATCH = 20_000
-_RUN = "struct(start, windows)"
+_STRETCHES = "tie long, text binary, key long, start int"
+_RUNS = "key long, start int, windows int"
 _REMAINS = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
+def _cut(texts: pa.Array, text: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    data, offsets = bytes_of(texts)
+    return binary_array(sizes, data[ranges(offsets[text] + start, sizes)])
+
+
 def _stretches(rows: pa.RecordBatch, length: int) -> Iterator[dict]:
     """The bytes of each run of windows in ``runs``."""
-    data, offsets = bytes_of(rows["text"])
     every_run, documents = rows["runs"].flatten(), owners_of(rows["runs"].value_lengths().to_numpy())
     for at in range(0, len(documents), _STRETCHES_PER_BATCH):
         runs, document = every_run[at : at + _STRETCHES_PER_BATCH], documents[at : at + _STRETCHES_PER_BATCH]
-        start, sizes = runs.field("start").to_numpy(), runs.field("windows").to_numpy() + length - 1
-        text = binary_array(sizes, data[ranges(offsets[document] + start, sizes)])
+        start = runs.field("start").to_numpy()
+        text = _cut(rows["text"], document, start, runs.field("windows").to_numpy() + length - 1)
         yield {"tie": runs.field("tie"), "text": text, "key": rows["key"].take(document), "start": start}
 
 
+def _divided(stretches: DataFrame, length: int, prefix: int) -> DataFrame:
+    """The distinct shorter stretches into which a longer prefix divides the given ones, each at its first place."""
+
+    def divide(rows: pa.RecordBatch) -> Iterator[dict]:
+        for picks in pick_suffixes(rows["text"], length, prefix, _STRETCHES_PER_BATCH):
+            yield {
+                "prefix": picks.prefixes.cast(pa.binary()),
+                "text": _cut(rows["text"], picks.text, picks.start, picks.windows + length - 1),
+                "key": rows["key"].take(picks.text),
+                "start": rows["start"].to_numpy()[picks.text] + picks.start,
+            }
+
+    parts = map_texts(_earliest(stretches), divide, "prefix binary, text binary, key long, start int")
+    return _earliest(parts.withColumn("tie", F.xxhash64("prefix")))
+
+
 def _first_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
     """From stretches in the order of their tie and place, the runs of windows that occur for the first time."""
     for rows in whole_groups(batches, "tie", _COMPARED_BYTES):
+        rows = rows.filter(first_of_its_value(rows["text"]))
         data, offsets = bytes_of(rows["text"])
         starts = ranges(offsets[:-1], np.diff(offsets) - length + 1)
         firsts = starts[first_of_its_value(windows_at(data, starts, length))]
@@ -65,25 +89,23 @@ def _first_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[d
         }
 
 
-def _earliest(stretches: DataFrame, *by: str) -> DataFrame:
-    return stretches.groupBy(*by).agg(F.expr("min(struct(key, start)) AS place")).select(*by, "place.*")
+def _earliest(stretches: DataFrame) -> DataFrame:
+    first = F.expr("min(struct(key, start)) AS place")
+    return stretches.groupBy("tie", "text").agg(first).select("tie", "text", "place.*")
 
 
 def _first_occurrences(ties: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The runs (``key``, ``start``, ``windows``) of the tied windows that occur nowhere earlier."""
     wanted = texts.select("key", "text").join(ties.hint("shuffle_hash"), "key")
-    cut = map_texts(wanted, lambda rows: _stretches(rows, length), "tie long, text binary, key long, start int")
-    stretches = store(_earliest(store(cut), "tie", "text"))
-    crowded = store(stretches.groupBy("tie").count().where(F.col("count") > CROWD).select("tie"))
-
-    few = lookup(stretches, crowded, ["tie"], "left_anti").repartition("tie").sortWithinPartitions("tie", "key", "start")
-    in_tasks = map_batches(few, lambda batches: _first_windows(batches, length), "key long, start int, windows int")
-    many = lookup(stretches, crowded, ["tie"], "left_semi").repartition("text")
-    windows = many.selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS shift").selectExpr(
-        f"substring(text, shift + 1, {length}) AS text", "key", "start + shift AS start"
-    )
-    singly = _earliest(windows.withColumn("hash", F.xxhash64("text")), "hash", "text")
-    return in_tasks.unionByName(singly.selectExpr("key", "start", "1 AS windows"))
+    stretches, few = map_texts(wanted, lambda rows: _stretches(rows, length), _STRETCHES), []
+    for longer_prefix in (length - length // 10, length):
+        stretches = store(stretches)
+        crowded = store(stretches.groupBy("tie").count().where(F.col("count") > CROWD).select("tie"))
+        few.append(lookup(stretches, crowded, ["tie"], "left_anti"))
+        stretches = _divided(lookup(stretches, crowded, ["tie"], "left_semi"), length, longer_prefix)
+    by_tie = union_all(few).repartition("tie").sortWithinPartitions("tie", "key", "start")
+    compared = map_batches(by_tie, lambda batches: _first_windows(batches, length), _RUNS)
+    return compared.unionByName(stretches.selectExpr("key", "start", "1 AS windows"))
 
 
 def _remains(texts: pa.Array, tied: pa.ListArray, firsts: pa.ListArray, length: int) -> pa.StructArray:
@@ -108,7 +130,8 @@ def _remains(texts: pa.Array, tied: pa.ListArray, firsts: pa.ListArray, length:
 
 def _without_repeats(new: DataFrame, texts: DataFrame, ties: DataFrame, length: int) -> DataFrame:
     ties = store(ties.groupBy("key").agg(F.expr("collect_set(struct(tie, start, windows)) AS runs")))
-    firsts = _first_occurrences(ties, texts, length).groupBy("key").agg(F.expr(f"collect_list({_RUN}) AS firsts"))
+    firsts = _first_occurrences(ties, texts, length).groupBy("key")
+    firsts = firsts.agg(F.expr("collect_list(struct(start, windows)) AS firsts"))
     edits = store(ties.join(firsts, "key", "left").selectExpr(
         "key", "transform(runs, run -> struct(run.start, run.windows)) AS tied", "firsts"
     ))

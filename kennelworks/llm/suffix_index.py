@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,29 +74,44 @@ def _minimizers(data: np.ndarray, length: int, prefix: int) -> np.ndarray:
     return picks
 
 
-def _picked_suffixes(rows: pa.RecordBatch, length: int, prefix: int) -> Iterator[dict]:
-    data, offsets = bytes_of(rows["text"])
+class Picks(NamedTuple):
+    """Picked suffixes: the first bytes of each, its text, and the start and number of the windows that picked it."""
+
+    prefixes: pa.FixedSizeBinaryArray
+    text: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+
+
+def pick_suffixes(texts: pa.Array, length: int, prefix: int, per_slab: int = _SUFFIXES_PER_SLAB) -> Iterator[Picks]:
+    """Let every window of the texts pick its suffix. The picks come in slabs of bounded size."""
+    data, offsets = bytes_of(texts)
     for low in range(0, len(data), 2 * CHUNK_BYTES):
         part = data[low : low + 2 * CHUNK_BYTES + length - 1]
         picks = _minimizers(part, length, prefix)
         ends = offsets[1:] - low
         picks[covered(np.clip(ends - length + 1, 0, len(picks)), np.clip(ends, 0, len(picks)), len(picks))] = -1
-        begins = np.flatnonzero(changes(picks))
-        inside = picks[begins] >= 0
-        begins, windows = begins[inside], np.diff(begins, append=len(picks))[inside]
-        for at in range(0, len(begins), _SUFFIXES_PER_SLAB):
-            slab = slice(at, at + _SUFFIXES_PER_SLAB)
-            prefixes = windows_at(part, picks[begins[slab]], prefix)
-            codes = prefixes.dictionary_encode().indices.to_numpy()
-            document = np.searchsorted(offsets, low + begins[slab], side="right") - 1
-            yield {
-                "prefix": prefixes.cast(pa.binary()),
-                "salt": np.where(changes(np.maximum.accumulate(codes)), 0, np.arange(len(codes))),
-                "tied": np.bincount(codes)[codes] > 1,
-                "key": rows["key"].take(document),
-                "start": low + begins[slab] - offsets[document],
-                "windows": windows[slab],
-            }
+        every_begin = np.flatnonzero(changes(picks))
+        inside = picks[every_begin] >= 0
+        every_begin, windows = every_begin[inside], np.diff(every_begin, append=len(picks))[inside]
+        for at in range(0, len(every_begin), per_slab):
+            begins = every_begin[at : at + per_slab]
+            text = np.searchsorted(offsets, low + begins, side="right") - 1
+            prefixes = windows_at(part, picks[begins], prefix)
+            yield Picks(prefixes, text, low + begins - offsets[text], windows[at : at + per_slab])
+
+
+def _picked_suffixes(rows: pa.RecordBatch, length: int, prefix: int) -> Iterator[dict]:
+    for picks in pick_suffixes(rows["text"], length, prefix):
+        codes = picks.prefixes.dictionary_encode().indices.to_numpy()
+        yield {
+            "prefix": picks.prefixes.cast(pa.binary()),
+            "salt": np.where(changes(np.maximum.accumulate(codes)), 0, np.arange(len(codes))),
+            "tied": np.bincount(codes)[codes] > 1,
+            "key": rows["key"].take(picks.text),
+            "start": picks.start,
+            "windows": picks.windows,
+        }
 
 
 @dataclass(frozen=True)

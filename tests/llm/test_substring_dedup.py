@@ -42,7 +42,7 @@ def test_odd_rows_and_shared_passages_match_brute_force(spark):
 
 
 def test_crowded_prefixes_of_a_tiny_alphabet_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "CROWD", 20)
+    monkeypatch.setattr(substring_dedup, "CROWD", 3)
     draw = random.Random(0)
     documents = [(name, "".join(draw.choices("ab", k=draw.randrange(200)))) for name in range(80)]
     result = remove_repeats(frame(spark, documents), length=15, prefix=8, batches=2)
