@@ -29,6 +29,7 @@ from kennelworks.llm.suffix_index import LENGTH, PREFIX, SuffixIndex, pick_suffi
 from kennelworks.llm.workers import map_batches, map_texts, text_function, whole_groups
 from kennelworks.operators.frames import union_all
 from kennelworks.operators.joins import lookup
+from kennelworks.storage import scratch_folder, temporary_results
 
 BATCHES = 4
 
@@ -112,8 +113,8 @@ def _remains(texts: pa.Array, tied: pa.ListArray, firsts: pa.ListArray, length:
     data, offsets = bytes_of(texts)
 
     def windows_in(runs: pa.ListArray) -> np.ndarray:
-        listed = runs.flatten()
-        starts = np.repeat(offsets[:-1], runs.value_lengths().fill_null(0).to_numpy()) + listed.field("start").to_numpy()
+        listed, counts = runs.flatten(), runs.value_lengths().fill_null(0).to_numpy()
+        starts = np.repeat(offsets[:-1], counts) + listed.field("start").to_numpy()
         return covered(starts, starts + listed.field("windows").to_numpy(), len(data))
 
     repeats = np.flatnonzero(windows_in(tied) & ~windows_in(firsts))
@@ -128,13 +129,15 @@ def _remains(texts: pa.Array, tied: pa.ListArray, firsts: pa.ListArray, length:
     return struct_array(n_bytes=np.diff(offsets), removed=list_array(counts, spans), kept=kept)
 
 
+def _runs_per_text(ties: DataFrame) -> DataFrame:
+    return store(ties.groupBy("key").agg(F.expr("collect_set(struct(tie, start, windows)) AS runs")), lasting=True)
+
+
 def _without_repeats(new: DataFrame, texts: DataFrame, ties: DataFrame, length: int) -> DataFrame:
-    ties = store(ties.groupBy("key").agg(F.expr("collect_set(struct(tie, start, windows)) AS runs")))
-    firsts = _first_occurrences(ties, texts, length).groupBy("key")
-    firsts = firsts.agg(F.expr("collect_list(struct(start, windows)) AS firsts"))
-    edits = store(ties.join(firsts, "key", "left").selectExpr(
-        "key", "transform(runs, run -> struct(run.start, run.windows)) AS tied", "firsts"
-    ))
+    with temporary_results():
+        firsts = _first_occurrences(ties, texts, length).groupBy("key")
+        firsts = store(firsts.agg(F.expr("collect_list(struct(start, windows)) AS firsts")), lasting=True)
+    edits = ties.selectExpr("key", "arrays_zip(runs.start, runs.windows) AS tied").join(firsts, "key", "left")
     cut = text_function(new.sparkSession, lambda *columns: _remains(*columns, length), _REMAINS)
     edited = new.select("key", "doc_id", "text").join(edits.hint("shuffle_hash"), "key", "left")
     return edited.select("doc_id", cut("text", "tied", "firsts").alias("remains")).select("doc_id", "remains.*")
@@ -153,12 +156,16 @@ def remove_repeats(
     without an id count as the latest. Of rows with one id, one is earlier (see `with_keys`), so a
     repeated row loses all that the first keeps. Other columns are ignored. No rows give no rows.
     """
-    keyed, index = with_keys(documents.select("doc_id", "text")), SuffixIndex(documents.sparkSession, None, length, prefix)
+    spark, keyed = documents.sparkSession, with_keys(documents.select("doc_id", "text"))
     shares = F.lit([number / batches for number in range(1, batches)] + [1.0])
     limits = sorted(set(keyed.agg(F.percentile_approx("key", shares)).first()[0] or [0]))[:-1]
     above = [F.lit(True), *(F.col("key") > limit for limit in limits), F.lit(False)]
-    ties = [index.add(keyed.where(low & ~high)) for low, high in zip(above, above[1:])]
-    return _without_repeats(keyed, keyed, union_all(ties), length)
+    folder = scratch_folder(spark)
+    index = SuffixIndex(spark, folder.path, length, prefix)
+    with temporary_results():
+        ties = _runs_per_text(union_all([index.add(keyed.where(low & ~high)) for low, high in zip(above, above[1:])]))
+    folder.remove()
+    return _without_repeats(keyed, keyed, ties, length)
 
 
 def remove_repeats_in_batch(index: SuffixIndex, batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -171,4 +178,4 @@ def remove_repeats_in_batch(index: SuffixIndex, batch: DataFrame, earlier: DataF
     latest = old.agg(F.max("key")).first()[0]
     if not has_unique_ids(new) or not new.where(F.col("key") <= F.lit(latest)).isEmpty():
         raise ValueError("Every document of a batch needs an id of its own, above those of the earlier batches.")
-    return _without_repeats(new, old.unionByName(new), index.add(new), index.length)
+    return _without_repeats(new, old.unionByName(new), _runs_per_text(index.add(new)), index.length)

@@ -35,7 +35,8 @@ def test_odd_rows_and_shared_passages_match_brute_force(spark):
     hundred = "".join(f"{number:04}" for number in range(25))
     documents = [
         *overlapping_documents(60), *odd_documents(), (20_000, edited(prose(1, 60_000), 0, 500)),
-        (500, f"<{hundred}>"), (501, f"[{hundred}]"), (502, f"({hundred[:-1]})"), (503, hundred[:50]), (504, hundred[50:]),
+        (500, f"<{hundred}>"), (501, f"[{hundred}]"), (502, f"({hundred[:-1]})"),
+        (503, hundred[:50]), (504, hundred[50:]),
     ]
     result = remove_repeats(with_clashing_columns(frame(spark, documents)))
     assert_same_rows(plain_rows(result), without_repeats(documents))
