@@ -91,5 +91,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
             "conv_id", "branch", "path_score",
             f"stack(2, depth, message_id, depth - {2**power}L, up) AS (depth, message_id)",
         ).where("message_id IS NOT NULL")
-    contents = top_per_group(messages, _MESSAGE, ["variant"], 1).select(*_MESSAGE, "role", "text")
-    return join_equal(on_path, contents, _MESSAGE)
+    # With one key for both steps, the join finds the texts where choosing among variants has put them.
+    message = F.struct(*_MESSAGE).alias("message")
+    contents = top_per_group(messages.select(message, "variant", "role", "text"), ["message"], ["variant"], 1)
+    return on_path.select("*", message).join(contents.select("message", "role", "text"), "message").drop("message")
