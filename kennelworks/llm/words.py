@@ -25,9 +25,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes, lower: bool = True):
-        data, offsets = bytes_of(pc.ascii_lower(texts) if lower else texts)
-        self.data = np.insert(data, offsets[1:], ord("\n"))
-        self.text_starts = offsets + np.arange(len(offsets))
+        encoded = (pc.ascii_lower(texts) if lower else texts).cast(pa.binary())
+        self.data, self.text_starts = bytes_of(pc.binary_join_element_wise(encoded.fill_null(b""), b"", b"\n"))
         classes = bytes(code not in separators for code in range(256))
         self.in_word = np.frombuffer(self.data.tobytes().translate(classes), bool)
         self.starts, self.ends = runs(self.in_word)
