@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,13 +131,19 @@ def covering_filter(batch: DataFrame, column: str) -> Column:
 
     In a table that is sorted by the column, it skips the row groups and pages that cannot matter.
     """
-    value = F.col(column)
-    listed = [row[0] for row in batch.select(column).distinct().limit(LISTED_VALUES + 1).collect()]
+    value, kind = F.col(column), batch.schema[column].dataType
+
+    # Values travel as text, since Python and Java disagree on the calendar of very old dates.
+    def literals(texts: Iterable[str | None]) -> list[Column]:
+        return [F.lit(text).cast(kind.simpleString()) for text in texts if text is not None]
+
+    listed = [row[0] for row in batch.select(value.cast("string")).distinct().take(LISTED_VALUES + 1)]
     if len(listed) <= LISTED_VALUES:
-        covered, has_null = value.isin([entry for entry in listed if entry is not None]), None in listed
+        covered, has_null = value.isin(literals(listed)), None in listed
     else:
-        low, high, has_null = batch.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
-        covered = value.between(low, high)
+        extremes = (end(value).cast("string") for end in (F.min, F.max))
+        *ends, has_null = batch.agg(*extremes, F.bool_or(value.isNull())).first()
+        covered = value.between(*literals(ends))
     return covered | value.isNull() if has_null else covered
 
 
