@@ -26,7 +26,6 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 64
-_DIVIDER = "~"
 _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 _LETTERS = np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
 
@@ -54,6 +53,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._last_ids = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], ID_TYPE)
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = [*_PROBES, *(f"a {token} {token.swapcase()} b{token}c" for token in added)]
@@ -101,17 +103,16 @@ class TextEncoder:
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """Encode many words per call, with a divider after each, where the divider's id tells them apart."""
-        odd = pc.match_substring(words, _DIVIDER).to_numpy(zero_copy_only=False)
-        plain, after = words.filter(~odd).to_pylist(), f" {_DIVIDER} "
-        lines = [after.join(plain[at : at + _WORDS_PER_CALL]) + after for at in range(0, len(plain), _WORDS_PER_CALL)]
+        """Encode words of letters many to a call, where the vocabulary marks the ids that end a word."""
+        odd = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(~odd).to_pylist()
+        lines = [" ".join(plain[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
         ids = self._encode_whole(lines).values.to_numpy()
-        divider = self._encode_whole([_DIVIDER]).values.to_numpy()
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) != 1 or len(ends) != len(plain):
+        ends = np.flatnonzero(np.isin(ids, self._last_ids))
+        if len(ends) != len(plain):
             return self._encode_whole(words.to_pylist())
-        divided = list_array(np.diff(ends, prepend=-1) - 1, np.delete(ids, ends))
-        both = pa.concat_arrays([divided, self._encode_whole(words.filter(odd).to_pylist())])
+        together = list_array(np.diff(ends, prepend=-1), ids)
+        both = pa.concat_arrays([together, self._encode_whole(words.filter(odd).to_pylist())])
         return both.take(np.where(odd, len(plain) + np.cumsum(odd), np.cumsum(~odd)) - 1)
 
 
