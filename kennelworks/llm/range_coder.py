@@ -38,6 +38,11 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[..., places]`` without the bounds check, which takes as long as the lookup."""
+    return table.take(places, axis=-1, mode="clip")
+
+
 class _Mixture:
     """The models of a block. In each step: `predict`, then `find` or `interval`, then `learn`."""
 
@@ -66,38 +71,38 @@ class _Mixture:
     def predict(self) -> None:
         if self._steps == self._next_refresh:
             self._refresh()
-        entries = self._entries.take(self._slots)
+        entries = _at(self._entries, self._slots)
         self._guesses, self._trust = entries >> _TRUST_BITS, entries & _MOST_TRUST
         agree = self._guesses[0] == self._guesses[1]
         self._situation = ((self._trust[0] << _TRUST_BITS | self._trust[1]) << 1 | agree).astype(np.int64)
-        self._bonus = self._bonuses.take(self._situation, axis=1)
-        self._base = self._base_weights.take(self._situation)
+        self._bonus = _at(self._bonuses, self._situation)
+        self._base = _at(self._base_weights, self._situation)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of all smaller ids, and that of the id itself."""
         self._hits = self._guesses == ids
         passed, own = self._bonus * (self._guesses < ids), self._bonus * self._hits
         places = ids.astype(np.int64)
-        start = self._base * self._below.take(places) + (passed[0] + passed[1])
-        return start, self._base * self._frequencies.take(places) + (own[0] + own[1])
+        start = self._base * _at(self._below, places) + (passed[0] + passed[1])
+        return start, self._base * _at(self._frequencies, places) + (own[0] + own[1])
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The id whose interval holds the target: without the guesses' bonuses, order 0 tells."""
         if self._owners is None:
             self._owners = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequencies)
-        into = (target - self._base * self._below.take(self._guesses)).astype(np.int32)
+        into = (target - self._base * _at(self._below, self._guesses)).astype(np.int32)
         swapped = self._guesses[1] < self._guesses[0]
         into[0] -= self._bonus[1] * swapped
         into[1] -= self._bonus[0] * ~swapped
         passed = np.minimum(np.maximum(into, 0), self._bonus)
-        return self._owners.take((target - (passed[0] + passed[1])) // self._base, mode="clip")
+        return _at(self._owners, (target - (passed[0] + passed[1])) // self._base)
 
     def learn(self, ids: np.ndarray) -> None:
         """A right guess gains trust. A wrong one loses some, or gives way to the id if it has none."""
         trust = np.minimum(self._trust + self._hits * np.int32(_REWARD + 1) - 1, _MOST_TRUST)
         kept = self._guesses << _TRUST_BITS | trust
         # Where lanes share an entry, the last lane's update stands.
-        self._entries.put(self._slots, kept + ((ids << _TRUST_BITS) - kept) * (trust < 0))
+        self._entries[self._slots.ravel()] = (kept + ((ids << _TRUST_BITS) - kept) * (trust < 0)).ravel()
         outcome = self._situation * 4 + (self._hits[0] + self._hits[1] * np.uint8(2))
         np.add.at(self._outcomes.reshape(-1), outcome, 1)
         self._slots[1] = ((self._slots[0] * _PAIR_FACTOR >> 8) + ids & (1 << _PAIR_BITS) - 1) + self._vocabulary
@@ -122,7 +127,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         low += start * unit
         width = size * unit
         narrow = np.flatnonzero(width < _NARROW)
-        words.put(used[narrow] * lanes + narrow, low[narrow])
+        words.ravel()[used[narrow] * lanes + narrow] = low[narrow]
         used[narrow] += 1
         low[narrow] = 0
         width[narrow] <<= _WORD_BITS
