@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from kennelworks.llm.arrays import binary_array, owners_of, ranges
 from kennelworks.llm.corpus import store
 from kennelworks.llm.tokens import shared_encoder
-from kennelworks.llm.workers import map_texts, ship_library
+from kennelworks.llm.workers import map_texts, prepare_workers
 from kennelworks.operators.ranking import number_rows
 
 PIECES_PER_GROUP = 8192
@@ -120,7 +120,7 @@ def pack_pieces(
     """
     if rule not in ("norm", "dot"):
         raise ValueError("The rule is 'norm' or 'dot'.")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     fits = F.col("length").between(1, capacity.longest_piece)
     length = F.when(fits, F.col("length")).otherwise(F.raise_error("A piece is empty or fits no sequence."))
     pieces = store(pieces.drop("sequence_id", "offset").select(length.alias("length"), F.struct("*").alias("row")))

@@ -27,11 +27,18 @@ Value = TypeVar("Value")
 # Texts are worked on in pieces of about this size, which take some thirty times as much memory.
 CHUNK_BYTES = 3 * 1024**2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, whether or not it is installed there.
+
+    Unless the session says otherwise, they also get small batches: each is buffered several times on its way.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
     if spark.sparkContext in _shipped:
         return
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
@@ -71,7 +78,7 @@ def text_function(
     spark: SparkSession, work: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls ``work`` on chunks of its arguments, the first of which is a text."""
-    ship_library(spark)
+    prepare_workers(spark)
     kind = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(kind)
 
@@ -86,7 +93,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], returns: str
 ) -> DataFrame:
     """Pass each partition through ``work``, which yields the columns of ``returns`` by name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = DataType.fromDDL(returns)
     schema = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (pa.record_batch(columns, schema) for columns in work(batches)), struct)
