@@ -32,6 +32,7 @@ from kennelworks.llm.corpus import store, unwrap, with_keys
 from kennelworks.llm.partenum import BAND_BITS, PartEnum, ShingleSets
 from kennelworks.llm.workers import map_batches, map_texts, whole_groups
 from kennelworks.operators.components import connected_components, star_links
+from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import lookup
 
 WIDTH, THRESHOLD = 5, 0.8
@@ -87,6 +88,11 @@ def _links_in_tiles(
         yield {"a": ends.max(axis=0), "b": ends.min(axis=0)}
 
 
+def _firsts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Keys ascend with ids, so a group's smallest key and its smallest id belong to the same row."""
+    return aggregate(rows, by, first="min(key)", first_id="min(doc_id)", members="count(*)")
+
+
 def _block(seed: int, blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "key"), F.col(blocks))
 
@@ -108,10 +114,7 @@ class JaccardJoin:
 
         These are the smallest id with the same set, and the smallest id that links reach.
         """
-        firsts = self._grouped.where("key = representative").selectExpr("key", "doc_id")
-        named = lookup(self._grouped, firsts.toDF("representative", "representative_id"), ["representative"])
-        named = lookup(named, firsts.toDF("component", "component_id"), ["component"])
-        return named.select("doc_id", F.col("size").alias("n_shingles"), "representative_id", "component_id")
+        return self._grouped.selectExpr("doc_id", "size AS n_shingles", "representative_id", "component_id")
 
     def links(self) -> DataFrame:
         """Every link between representatives, as ``doc_id`` and the smaller ``other_id``.
@@ -131,7 +134,7 @@ class JaccardJoin:
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """``key``, ``doc_id``, ``size`` and ``representative`` of every row."""
+        """``key``, ``doc_id``, ``size``, and the key and id of the ``representative``, for every row."""
         width = self._width
 
         def describe(rows: pa.RecordBatch) -> Iterator[dict]:
@@ -141,9 +144,11 @@ class JaccardJoin:
 
         texts = self._rows.select("key", F.col("doc_id").cast("long"), "text")
         sets = store(map_texts(texts, describe, "key long, doc_id long, size long, high long, low long"))
-        copies = store(star_links(sets.where("size > 0"), "key", ["high", "low"]).toDF("key", "original"))
-        described = lookup(sets, copies, ["key"], "left")
-        return store(described.selectExpr("key", "doc_id", "size", "coalesce(original, key) AS representative"))
+        copied = _firsts(sets.where("size > 0"), ["high", "low"]).where("members > 1")
+        return store(lookup(sets, store(copied), ["high", "low"], "left").selectExpr(
+            "key", "doc_id", "size",
+            "coalesce(first, key) AS representative", "coalesce(first_id, doc_id) AS representative_id",
+        ))
 
     def _shared_signatures(self) -> DataFrame:
         """The ``signature`` and ``key`` of each signature that a set shares and cannot spare."""
@@ -167,10 +172,10 @@ class JaccardJoin:
         shared = store(signed.join(counts.hint("shuffle_hash"), "signature"))
 
         spares = map_batches(self._sets.select("key", "size"), spare, "key long, band long, spare long")
-        banded = shared.withColumn("band", F.col("signature").bitwiseAND(2**BAND_BITS - 1)).join(spares, ["key", "band"])
+        banded = shared.withColumn("band", F.col("signature").bitwiseAND(2**BAND_BITS - 1))
         frequent_first = Window.partitionBy("key", "band").orderBy(F.desc("count"), "signature")
-        needed = banded.withColumn("rank", F.row_number().over(frequent_first)).where("rank > spare")
-        return store(needed.select("signature", "key"))
+        ranked = banded.withColumn("rank", F.row_number().over(frequent_first)).join(spares, ["key", "band"])
+        return store(ranked.where("rank > spare").select("signature", "key"))
 
     @cached_property
     def _neighbourhoods(self) -> DataFrame:
@@ -233,9 +238,11 @@ class JaccardJoin:
 
     @cached_property
     def _grouped(self) -> DataFrame:
-        """The sets with ``component``, the smallest key of their group."""
+        """The sets with the key and id of their ``component``'s first row."""
         labels = self._components()
-        smallest = store(labels.groupBy("label").agg(F.min("key").alias("component")))
-        components = store(lookup(labels, smallest, ["label"]).selectExpr("key AS representative", "component"))
-        grouped = lookup(self._sets, components, ["representative"], "left")
-        return store(grouped.withColumn("component", F.coalesce("component", "representative")))
+        firsts = store(_firsts(labels.join(self._sets, "key"), ["label"]))
+        components = store(lookup(labels, firsts, ["label"]).selectExpr("key AS representative", "first", "first_id"))
+        return lookup(self._sets, components, ["representative"], "left").withColumns({
+            "component": F.coalesce("first", "representative"),
+            "component_id": F.coalesce("first_id", "representative_id"),
+        })
