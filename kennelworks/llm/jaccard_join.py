@@ -207,9 +207,9 @@ class JaccardJoin:
     def _verify(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         """The distinct links (``a``, ``b``) within tiles, or just enough of them to connect the same sets."""
         width, threshold = self._width, self._scheme.threshold
-        wanted = store(tiles.groupBy("key").agg(F.collect_set("tile").alias("tiles")))
-        texts = lookup(self._rows.select("key", "text"), wanted, ["key"])
-        tiled = texts.selectExpr("explode(tiles) AS tile", "key", "text").repartition("tile")
+        tiles = store(tiles)
+        texts = lookup(self._rows.select("key", "text"), store(tiles.select("key").distinct()), ["key"], "left_semi")
+        tiled = tiles.join(texts.hint("merge"), "key").repartition("tile")
         return map_batches(
             tiled.sortWithinPartitions("tile", "key"),
             lambda batches: _links_in_tiles(batches, width, threshold, every_link),
