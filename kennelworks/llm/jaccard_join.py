@@ -42,6 +42,8 @@ BLOCK_SETS = 256
 _SHINGLES_PER_SET = 1000
 _MATRIX_CELLS = 4 * 1024**2
 
+_COUNTS = "signature long, count long"
+
 
 def _similar(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The sets that have enough shingles in common with the rest, and which of these are similar."""
@@ -88,6 +90,15 @@ def _links_in_tiles(
         yield {"a": ends.max(axis=0), "b": ends.min(axis=0)}
 
 
+def _repeated_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Add up sorted counts of signatures, and keep those above one."""
+    for rows in whole_groups(batches, "signature"):
+        signatures = rows["signature"].to_numpy()
+        firsts = np.flatnonzero(changes(signatures))
+        counts = np.add.reduceat(rows["count"].to_numpy(), firsts)
+        yield {"signature": signatures[firsts[counts > 1]], "count": counts[counts > 1]}
+
+
 def _firsts(rows: DataFrame, by: list[str]) -> DataFrame:
     """Keys ascend with ids, so a group's smallest key and its smallest id belong to the same row."""
     return aggregate(rows, by, first="min(key)", first_id="min(doc_id)", members="count(*)")
@@ -158,6 +169,10 @@ class JaccardJoin:
             for owner, signature in scheme.signatures(ShingleSets.of(rows["text"], width)):
                 yield {"signature": signature, "key": rows["key"].to_numpy()[owner]}
 
+        def tally(rows: pa.RecordBatch) -> Iterator[dict]:
+            for signed in sign(rows):
+                yield dict(zip(("signature", "count"), np.unique(signed["signature"], return_counts=True)))
+
         def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for rows in batches:
                 for signs, band, count in scheme.bands(rows["size"].to_numpy()):
@@ -165,9 +180,11 @@ class JaccardJoin:
 
         copies = self._sets.where("key <> representative").select("key")
         representatives = lookup(self._rows.select("key", "text"), copies, ["key"], "left_anti")
+        # Nearly all signatures are unique. Sorting them takes a fraction of the memory of a hash table.
+        tallies = map_texts(representatives, tally, _COUNTS).repartition("signature").sortWithinPartitions("signature")
+        counts = store(map_batches(tallies, _repeated_signatures, _COUNTS))
         # Signatures are cheaper to compute twice than to store.
         signed = map_texts(representatives, sign, "signature long, key long")
-        counts = store(signed.groupBy("signature").count().where("count > 1"))
         # Spark's adaptive execution splits the partitions that frequent signatures make large.
         shared = store(signed.join(counts.hint("shuffle_hash"), "signature"))
 

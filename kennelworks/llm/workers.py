@@ -111,10 +111,10 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]],
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``key`` into chunks of about ``size`` bytes of ``text`` that split no key."""
+    """Recut batches sorted by ``key`` so that no key is split, and any ``text`` comes in chunks of ``size``."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        for rows in chunks(batch["text"], size):
+        for rows in chunks(batch["text"], size) if "text" in batch.column_names else [slice(None)]:
             part = batch[rows]
             last_start = np.flatnonzero(changes(part[key].to_numpy()))[-1]
             if last_start or (waiting and waiting[0][key][0] != part[key][0]):
