@@ -27,6 +27,7 @@ from kennelworks.llm.corpus import store
 from kennelworks.llm.tokens import shared_encoder
 from kennelworks.llm.workers import map_texts, prepare_workers
 from kennelworks.operators.ranking import number_rows
+from kennelworks.session import shuffle_partitions
 
 PIECES_PER_GROUP = 8192
 
@@ -136,7 +137,8 @@ def pack_pieces(
     dealt = dealt.withColumn("group", F.col("position") % groups)
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     # Groups are small in bytes but not in work, so they must not be merged into a few tasks.
-    packed = dealt.repartition(groups, "group").groupBy("group").applyInArrow(pack, schema)
+    tasks = min(groups, shuffle_partitions(pieces.sparkSession))
+    packed = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
