@@ -87,7 +87,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     on_path = chosen.selectExpr("conv_id", "bigint(branch) AS branch", "path_score", "depth", "message_id")
     for power, step in reversed(list(enumerate(steps[:-1]))):
         jumps = step.where("up IS NOT NULL").select(*_MESSAGE, "up")
-        on_path = lookup(on_path, jumps, _MESSAGE, "left").selectExpr(
+        on_path = join_equal(on_path, jumps, _MESSAGE, "left").selectExpr(
             "conv_id", "branch", "path_score",
             f"stack(2, depth, message_id, depth - {2**power}L, up) AS (depth, message_id)",
         ).where("message_id IS NOT NULL")
