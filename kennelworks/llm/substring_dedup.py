@@ -178,4 +178,5 @@ def remove_repeats_in_batch(index: SuffixIndex, batch: DataFrame, earlier: DataF
     latest = old.agg(F.max("key")).first()[0]
     if not has_unique_ids(new) or not new.where(F.col("key") <= F.lit(latest)).isEmpty():
         raise ValueError("Every document of a batch needs an id of its own, above those of the earlier batches.")
-    return _without_repeats(new, old.unionByName(new), _runs_per_text(index.add(new)), index.length)
+    ties = _runs_per_text(index.with_partners(index.add(new)))
+    return _without_repeats(new, old.unionByName(new), ties, index.length)

@@ -26,12 +26,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kennelworks.llm.arrays import bytes_of, changes, covered, windows_at
 from kennelworks.llm.corpus import STORING, store
 from kennelworks.llm.workers import CHUNK_BYTES, map_texts
 from kennelworks.operators.frames import union_all
+from kennelworks.operators.joins import rows_touched_by
 from kennelworks.session import shuffle_partitions, using_settings
 from kennelworks.storage import Location, OwnFolder, scratch_path
 
@@ -42,6 +42,7 @@ GROWTH = 1.5
 
 _SUFFIXES = "prefix binary, salt int, tied boolean, key long, start int, windows int"
 _LEVEL_NAME = re.compile(r"batches-(\d+)-(\d+)-length-(\d+)-prefix-(\d+)-buckets-(\d+)-\w+")
+_PLACE = ("xxhash64(prefix) AS tie", "key", "start", "windows")
 _BUCKET_KEY = ["prefix", "salt"]
 _BY_BUCKET = {
     **STORING,
@@ -160,10 +161,10 @@ class SuffixIndex:
         return self.levels[-1].last + 1 if self.levels else 0
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch (``key``, ``text``), and return its suffixes that tie with any other, and those others.
+        """Index a batch (``key``, ``text``), and return the suffixes, new or old, that it brings into a tie.
 
         The stored result has ``tie`` (a hash of the shared prefix), ``key``, and the ``start`` and number
-        of the ``windows`` that picked the suffix. A window that is not among them occurs nowhere else.
+        of the ``windows`` that picked the suffix. A window that no call has returned occurs only once.
         """
         length, prefix = self.length, self.prefix
         picked = map_texts(batch.select("key", "text"), lambda rows: _picked_suffixes(rows, length, prefix), _SUFFIXES)
@@ -175,21 +176,19 @@ class SuffixIndex:
         self.levels.append(new)
         return ties
 
-    def _scan(self, new: DataFrame) -> DataFrame:
-        place = [F.xxhash64("prefix").alias("tie"), "key", "start", "windows"]
+    def with_partners(self, ties: DataFrame) -> DataFrame:
+        """Complete the last batch's ties with their suffixes that earlier calls of `add` have returned."""
+        earlier = [level.suffixes.where("tied").selectExpr(*_PLACE) for level in self.levels[:-1]]
+        return ties.unionByName(rows_touched_by(union_all(earlier), ties, ["tie"])) if earlier else ties
 
-        def matching(suffixes: DataFrame, others: DataFrame) -> DataFrame:
-            return suffixes.where("salt <= 0").join(others.hint("merge"), _BUCKET_KEY, "left_semi").select(*place)
+    def _scan(self, new: DataFrame) -> DataFrame:
+        def newly_tied(suffixes: DataFrame, others: DataFrame) -> DataFrame:
+            return suffixes.where("NOT tied").join(others.hint("merge"), _BUCKET_KEY, "left_semi")
 
-        repeated = new.groupBy(*_BUCKET_KEY).count().where("count > 1")
-        found = [new.where("tied").select(*place), matching(new.where("NOT tied"), repeated)]
+        found = [new.where("tied"), newly_tied(new, new.groupBy(*_BUCKET_KEY).count().where("count > 1"))]
         for level in self.levels:
-            found += [matching(new.where("NOT tied"), level.suffixes), matching(level.suffixes, new)]
-        ties = store(union_all(found))
-        if not self.levels:
-            return ties
-        salted = union_all(level.suffixes for level in self.levels).where("salt > 0").select(*place)
-        return ties.unionByName(store(salted.join(ties.select("tie").distinct(), "tie", "left_semi")))
+            found += [newly_tied(new, level.suffixes), newly_tied(level.suffixes, new)]
+        return store(union_all(found).selectExpr(*_PLACE))
 
     def _merge_newest(self) -> None:
         older, newer = self.levels[-2:]
