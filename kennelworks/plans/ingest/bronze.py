@@ -46,7 +46,8 @@ def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> Data
 
 def load_large_files(paths: list[str], dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     """Like `load_files`, for CSV files of any size. Each is split between tasks, even if its notes span lines."""
-    return _replace_bronze(warehouse, dataset, csv_files.parse_large_files(warehouse.spark, paths, dataset.raw_columns))
+    with csv_files.parsing_large_files(warehouse.spark, paths, dataset.raw_columns) as records:
+        return _replace_bronze(warehouse, dataset, records)
 
 
 def load_folder(

@@ -44,7 +44,10 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

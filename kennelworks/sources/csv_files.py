@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from kennelworks.operators.frames import aggregate
 from kennelworks.operators.joins import lookup
+from kennelworks.session import using_settings
 from kennelworks.storage import materialize
 
 # The spellings of a missing value in exports, the same that pandas reads as null.
@@ -34,6 +36,8 @@ MALFORMED_COLUMNS = ("record_number", "record")
 
 _DIALECT = {"header": True, "escape": '"'}
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
@@ -87,7 +91,7 @@ def parse_files(files: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per CSV file: ``file_id``, which is its path, and ``csv_text``.
 
-    This suits any number of exports of modest size. Use ``parse_large_files`` for files of gigabytes.
+    This suits any number of exports of modest size. Use ``parsing_large_files`` for files of gigabytes.
     """
     files = spark.read.text(paths, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
@@ -101,13 +105,23 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.hint("rebalance", "file_id")
 
 
-def parse_large_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+@contextmanager
+def parsing_large_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> Iterator[DataFrame]:
     """Like `parse_files`, for files of any size, which are split between tasks. Records have no numbers.
 
     A split may begin inside a quoted note, and nothing in it tells whether it does. The number of quotes
     before it does, so a first pass counts the quotes of every split. The second then knows for each line
     whether it continues a record. A quote in the middle of an unquoted field fails the read.
+
+    Spark sizes splits by the cores that it has at the moment, and both passes must see the same ones even
+    if executors come or go. Their number is held inside the block, so store the records before leaving it.
     """
+    splits = spark.conf.get(_SPLITS_SETTING) or str(spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {_SPLITS_SETTING: splits}):
+        yield _parse_splits(spark, paths, columns)
+
+
+def _parse_splits(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split",

@@ -88,6 +88,25 @@ def test_a_large_file_is_split_even_inside_its_notes(spark, tmp_path):
     assert [row.record for row in warehouse.read("malformed_intakes").collect()] == ['A,"too\nmany",,']
 
 
+def test_a_large_file_is_loaded_whole_when_the_cluster_shrinks_between_the_passes(spark, tmp_path, monkeypatch):
+    session, cores, materialize = spark.newSession(), "spark.sql.leafNodeDefaultParallelism", csv_files.materialize
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set(cores, "7")
+
+    def store_and_lose_cores(splits):
+        stored = materialize(splits)
+        session.conf.set(cores, "5")
+        return stored
+
+    monkeypatch.setattr(csv_files, "materialize", store_and_lose_cores)
+    text = "animal_id,name\n" + "".join(f'A{number},"Rex\nJr"\n' for number in range(1000))
+    (tmp_path / "export.csv").write_text(text)
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    loaded = bronze.load_large_files([str(tmp_path / "export.csv")], INTAKES, warehouse)
+    assert_same_rows(loaded, parse_csv(text, INTAKES.raw_columns)[0])
+    assert session.conf.get("spark.sql.files.minPartitionNum") is None
+
+
 def test_a_file_that_cannot_be_split_is_refused_rather_than_garbled(warehouse, tmp_path):
     (tmp_path / "full").mkdir()
     (tmp_path / "full" / "intakes.csv").write_text('animal_id,found_location\nA1,In a 5" pipe\nA2,By the mill\n')
