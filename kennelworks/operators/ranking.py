@@ -17,6 +17,14 @@ ROWS_PER_PIECE = 10_000
 _ROW_INDEX_BITS = 33
 
 
+def sort_spreading_ties(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows across the cluster. A plain sort would give all rows that tie to one task, however many they are.
+
+    Ties go by the partition that a row comes from, which is the same when a task is retried.
+    """
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which counts from 1 in the given order, anew ``within`` each label.
 
@@ -25,7 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence
     ``within`` is for a fixed set of labels: the shifts are broadcast, and there is at most one
     per shuffle partition plus one per label.
     """
-    placed = materialize(rows.orderBy(*within, *order).withColumn("_place", F.monotonically_increasing_id()))
+    in_order = sort_spreading_ties(rows, [*within, *order])
+    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_INDEX_BITS))
     runs = placed.groupBy(*within, "_partition").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_partition"))
