@@ -63,27 +63,53 @@ def _letters(text: str) -> str:
     return rf"xxhash64(regexp_replace({text}, r'[^\p{{L}}\p{{N}}]', ''))"
 
 
+def _cuts(names: DataFrame) -> DataFrame:
+    """One row per character of each name, with hashes of the letters up to it, after it and after its word.
+
+    Letters are hashed with their place from the start in ``head``, and from the end in ``tail`` and
+    ``later_words``. Running totals give all three in time linear in a name's length.
+    """
+    # What the characters share is computed before they are split off, or it would be computed for each.
+    keyed = names.selectExpr("xxhash64(name) AS item", f"{_letters('name')} AS key", "split(name, ' ') AS words")
+    words = keyed.selectExpr("item", "key", "posexplode(words) AS (index, word)").withColumn("size", F.length("word"))
+    characters = words.selectExpr("item", "key", "index", "size", "posexplode(split(word, '')) AS (at, letter)")
+    whole, so_far = "OVER (PARTITION BY item)", "OVER (PARTITION BY item ORDER BY index, at)"
+    counted = characters.withColumn("counts", F.col("letter").rlike(r"[\p{L}\p{N}]"))
+    placed = counted.selectExpr("*", f"count_if(counts) {so_far} AS place", f"count_if(counts) {whole} AS total")
+    ahead, behind = (f"bit_xor(IF(counts, xxhash64({place}, letter), 0))" for place in ("place", "place - total - 1"))
+    return placed.selectExpr(
+        "item", "key", "index", "at + 1 AS kept", "size - at - 1 AS lost", f"max(index) {whole} > 0 AS several",
+        f"{ahead} {so_far} AS head",
+        f"{behind} {whole} ^ {behind} {so_far} AS tail",
+        f"{behind} {whole} ^ {behind} OVER (PARTITION BY item ORDER BY index) AS later_words",
+    )
+
+
+def _abbreviations(names: DataFrame) -> DataFrame:
+    """The ``key`` of each name that is another, ``item``, with one word cut short, or just its first word's start."""
+    cuts = materialize(_cuts(names))
+    stems = cuts.where(f"several AND least(kept, lost) >= {ABBREVIATION_LETTERS}")
+    alone = stems.where(f"index = 0 AND kept > {ABBREVIATION_LETTERS}")
+    offered = stems.selectExpr("item", "head ^ later_words AS cut").union(alone.select("item", "head"))
+    return offered.join(cuts.selectExpr("key", "head ^ tail AS cut").distinct(), "cut").drop("cut")
+
+
 def _short_forms(names: DataFrame, min_rows: int) -> DataFrame:
-    """Each ``form``, a list of words, that someone might write for a name, with its kind as ``evidence``."""
+    """The ``key`` of each form that someone might write for a name, with its kind as ``evidence``."""
     full = names.where(F.col("rows") >= min_rows).withColumn("words", F.split("name", " "))
     several = full.where("size(words) > 1")
-    stems = several.selectExpr("*", "posexplode(words) AS (index, word)")
-    letters = F.sequence(F.lit(ABBREVIATION_LETTERS), F.length("word") - ABBREVIATION_LETTERS)
-    stems = stems.where(F.length("word") >= 2 * ABBREVIATION_LETTERS).withColumn("letters", F.explode(letters))
-    stems = stems.withColumn("stem", F.expr("array(left(word, letters))"))
+    abbreviated = several.withColumn("item", F.xxhash64("name")).hint("merge").join(_abbreviations(names), "item")
 
     def offer(rows: DataFrame, words: str) -> DataFrame:
-        return rows.selectExpr("name", "animal_type", "rows", f"{words} AS form")
+        forms = rows.selectExpr("name", "animal_type", "rows", f"{words} AS form")
+        return forms.withColumn("key", F.expr(_letters("array_join(form, '')"))).drop("form")
 
     inner_words = "slice(words, 2, size(words)), slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 2)"
     return labelled_union("evidence", {
         "spacing": offer(full, "words"),
         "word_order": offer(several, "concat(slice(words, 2, size(words)), array(words[0]))"),
         "dropped_words": offer(several, f"explode(array({inner_words}))"),
-        "abbreviation": union_all([
-            offer(stems, "concat(slice(words, 1, index), stem, slice(words, index + 2, size(words)))"),
-            offer(stems.where(f"index = 0 AND letters > {ABBREVIATION_LETTERS}"), "stem"),
-        ]),
+        "abbreviation": abbreviated.select("name", "animal_type", "rows", "key"),
     })
 
 
@@ -92,7 +118,7 @@ def _lookalikes(names: DataFrame, min_rows: int) -> DataFrame:
     # A form that many names offer, such as 'Terrier', ends up with a low confidence.
     meanings = aggregate(
         _short_forms(names, min_rows),
-        [F.expr(_letters("array_join(form, '')")).alias("key"), "evidence"],
+        ["key", "evidence"],
         best="max(struct(rows, name, animal_type))",
         confidence="max(rows) / sum(rows)",
     )

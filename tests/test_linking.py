@@ -100,3 +100,13 @@ def test_very_long_spellings_are_linked_in_linear_time(spark, tmp_path):
     started = time.monotonic()
     assert [row.cluster_size for row in breed_spelling_clusters(spark, tmp_path).collect()] == [2, 2]
     assert time.monotonic() - started < 120
+
+
+def test_a_very_long_name_is_searched_for_abbreviations_in_linear_time(spark, tmp_path):
+    story = "brown dog, with a very long story " * 3000
+    full, short = (f"{story}{word} {story}end" for word in ("retriever", "retr."))
+    write_tables(tmp_path, raw_intakes=[intake("A1", breed=full), intake("A2", breed=short)])
+    started = time.monotonic()
+    aliases = breed_alias_discovery(spark, tmp_path).select("alias", "canonical", "evidence")
+    assert_same_rows(aliases, [(short, full, "abbreviation")])
+    assert time.monotonic() - started < 120
