@@ -8,6 +8,7 @@ runs in Spark's own functions.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
 
@@ -18,6 +19,9 @@ from kennelworks.llm.reply_trees import best_paths
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# An encoding in which all characters are equally wide. Decoding drops one leading byte order mark.
+_WIDE, _WIDE_BYTES, _WIDE_MARK = "UTF-32", 4, codecs.BOM_UTF32_BE
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")
@@ -72,5 +76,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, as they were before formatting."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The texts under the loss mask, as they were before formatting.
+
+    Spark finds a character of a string by counting from its start, which for every span of a long
+    conversation would be quadratic. The spans are cut from a copy with characters of fixed width instead.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substr(wide, span["start"] * _WIDE_BYTES + 1, span["length"] * _WIDE_BYTES)
+        return unescape(F.decode(F.concat(F.lit(_WIDE_MARK), part), _WIDE))
+
+    # As the argument of a function, the copy is made once and not for each span.
+    copies = F.array(F.encode(formatted, _WIDE))
+    return F.flatten(F.transform(copies, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import product
 
 import pytest
@@ -84,5 +85,18 @@ def test_odd_logs_are_read_back_exactly(spark):
         assert list(map(tuple, read)) == expected and masked == [text for role, text in expected if role == "assistant"]
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_in_linear_time(spark):
+    # Counting characters from the start for each of the spans would take many minutes.
+    said, turns = "\N{ZERO WIDTH NO-BREAK SPACE}" + "wörd 😀 " * 10, 100_000
+    spans = F.transform(
+        F.sequence(F.col("id"), F.lit(turns - 1)),
+        lambda turn: F.struct((turn * len(said)).cast("int").alias("start"), F.lit(len(said)).alias("length")),
+    )
+    masked = masked_texts(F.repeat(F.lit(said), turns), spans)
+    started = time.monotonic()
+    assert_same_rows(spark.range(1).select(F.explode(masked).alias("text")).groupBy("text").count(), [(said, turns)])
+    assert time.monotonic() - started < 60
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(chain_turns(literal_table(spark, [], TURNS))).count() == 0
