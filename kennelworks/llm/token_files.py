@@ -30,6 +30,7 @@ from kennelworks.llm.corpus import STORING
 from kennelworks.llm.tokens import ID_TYPE, TextEncoder, shared_encoder
 from kennelworks.llm.workers import chunks, map_batches
 from kennelworks.operators.joins import lookup
+from kennelworks.operators.ranking import sort_spreading_ties
 from kennelworks.session import using_settings
 
 # A block ends with the document that brings it to this many ids. Larger blocks compress better.
@@ -107,7 +108,7 @@ def write_tokens(
             written += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    in_order = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    in_order = sort_spreading_ties(texts, [F.asc_nulls_last("doc_id"), F.xxhash64("text")])
     blocks = map_batches(in_order, code_shard, "shard_start long, n_tokens long, data binary")
     # Blocks are large and already compressed, so Parquet should only frame them, and do so block by block.
     framing = {
