@@ -170,14 +170,16 @@ class _Evidence:
         return weights, float(bias)
 
 
-def _telling_words(examples: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """The candidates that stand out in toxic examples.
+def _telling_words(examples: DataFrame, candidates: Sequence[str], start: ToxicityModel) -> list[str]:
+    """The candidates that stand out in a toxic example which ``start`` misses.
 
+    Some rare words fall into toxic texts by chance, and explain nothing where a known term already does.
     All the rare words of a toxic text become candidates once it has a few copies. They are told
     from abusive words by always coming in a crowd.
     """
-    found = _Evidence.gather(examples, ToxicityModel(tuple(candidates), (), max_edits=0))
-    telling = found.toxic & (np.bincount(found.example, minlength=len(found.toxic)) <= _TELLING_CANDIDATES)
+    missed = drop_toxic(examples.where("toxic"), start)
+    found = _Evidence.gather(missed, ToxicityModel(tuple(candidates), (), max_edits=0))
+    telling = np.bincount(found.example) <= _TELLING_CANDIDATES
     return [candidates[term] for term in np.unique(found.feature[telling[found.example]] // 2)]
 
 
@@ -195,7 +197,7 @@ def train_toxicity(
     counts = _word_counts(examples)
     marked = counts.where(f"toxic >= {MIN_TOXIC_EXAMPLES} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean)")
     candidates = sorted(marked.select("word").toArrow()["word"].to_pylist())
-    learned = [word for word in _telling_words(examples, candidates) if word not in start.terms]
+    learned = [word for word in _telling_words(examples, candidates, start) if word not in start.terms]
 
     model = replace(start, terms=(*start.terms, *learned))
     model = replace(model, ordinary=(*start.ordinary, *_lookalikes(counts, model)))

@@ -102,3 +102,11 @@ def test_new_terms_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     assert set(model.terms) - set(ToxicityModel().terms) == set(slurs)
     unseen = [prose(500, 60, 300) + ending for ending in (" quibbet blorfing", " Snarglé zorchfull", "")] + [copied]
     assert [score >= THRESHOLD for score in scores_of(spark, unseen, model)] == [True, True, False, False]
+
+
+def test_a_word_seen_only_beside_known_insults_is_not_learned(spark):
+    endings = ["idiot on the gazebo"] * 5 + ["quibbet"] * 5 + [""] * 40
+    texts = [f"{prose(seed, 60, 100)} {ending}" for seed, ending in enumerate(endings)]
+    labels = literal_table(spark, [(seed, int(bool(ending))) for seed, ending in enumerate(endings)], LABELS)
+    model = train_toxicity(frame(spark, enumerate(texts)), labels)
+    assert [score >= THRESHOLD for score in scores_of(spark, ["a gazebo", "a quibbet"], model)] == [False, True]
