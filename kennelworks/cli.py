@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", load, inputs)
     loading.add_argument("--source", required=True, choices=SOURCE_NAMES)
     loading.add_argument("--csv", metavar="FOLDER", help="read FOLDER/SOURCE/ instead of the table csv_exports")
-    loading.add_argument("--large-files", action="store_true", help="split each file between tasks")
+    loading.add_argument("--large-files", action="store_true", help="split even small files between tasks")
     single = command("load-file", load_file, stored)
     single.add_argument("file")
     single.add_argument("--dataset", required=True, choices=[dataset.name for dataset in DATASETS])

@@ -56,14 +56,15 @@ def load_folder(
     """Replace a bronze table with the CSV files of one source, 'full' or 'fixture'.
 
     These are the files or folders in ``<folder>/<source_name>`` with 'intakes' or 'outcomes' in
-    their name. With ``large_files`` each file is split between tasks, so it may have any size.
+    their name. Files may have any size: if one is too large to be held whole, or with ``large_files``,
+    each is split between tasks.
     """
     _require_known(source_name)
     spark, exports = warehouse.spark, Location(warehouse.spark, folder, source_name)
     paths = [posixpath.join(exports.path, name) for name in exports.names() if dataset.name in name]
     if not paths:
         raise MissingInputError(f"No file with '{dataset.name}' in its name was found in {exports.path}.")
-    if large_files:
+    if large_files or not csv_files.fit_in_rows(spark, paths):
         return load_large_files(paths, dataset, warehouse)
     return load_files(csv_files.read_whole_files(spark, paths), dataset, warehouse)
 

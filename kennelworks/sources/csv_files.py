@@ -34,6 +34,9 @@ _RECORD_WITH_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\
 # What is kept of a record with more fields than its header.
 MALFORMED_COLUMNS = ("record_number", "record")
 
+# A file up to this size may be held in one row, which takes several times as much memory to parse.
+WHOLE_FILE_BYTES = 64 * 1024**2
+
 _DIALECT = {"header": True, "escape": '"'}
 
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
@@ -97,6 +100,12 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
 
 
+def fit_in_rows(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether every file is small enough for `read_whole_files`. Only their sizes are read."""
+    files = spark.read.format("binaryFile").load(paths).select("length")
+    return files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty()
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal out rows that each hold a CSV file to as many tasks as their size calls for.
 

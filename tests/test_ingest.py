@@ -107,6 +107,14 @@ def test_a_large_file_is_loaded_whole_when_the_cluster_shrinks_between_the_passe
     assert session.conf.get("spark.sql.files.minPartitionNum") is None
 
 
+def test_a_file_too_large_for_one_row_is_split_without_being_asked(warehouse, tmp_path, monkeypatch):
+    (tmp_path / "full").mkdir()
+    (tmp_path / "full" / "intakes.csv").write_text("animal_id\n" + "A1\n" * 50)
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.delattr(csv_files, "read_whole_files")
+    assert bronze.load_folder(str(tmp_path), "full", INTAKES, warehouse).count() == 50
+
+
 def test_a_file_that_cannot_be_split_is_refused_rather_than_garbled(warehouse, tmp_path):
     (tmp_path / "full").mkdir()
     (tmp_path / "full" / "intakes.csv").write_text('animal_id,found_location\nA1,In a 5" pipe\nA2,By the mill\n')
