@@ -27,7 +27,11 @@ REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 64
 _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
-_LETTERS = np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
+
+# Whether two bytes end in a small letter: an ASCII one, or one of two bytes, as in accented Latin or Cyrillic.
+_WIDE_LETTERS = [sign.encode() for sign in map(chr, range(0x80, 0x800)) if sign.isalpha() and sign.islower()]
+_ENDS_IN_LETTER = np.tile(np.isin(np.arange(256), range(ord("a"), ord("z") + 1)), (256, 1))
+_ENDS_IN_LETTER[tuple(zip(*_WIDE_LETTERS))] = True
 
 # Texts on which a tokenizer shows whether case, white space or a word's neighbours matter to it.
 _PROBES = (
@@ -79,13 +83,14 @@ class TextEncoder:
         words = Words(texts, WHITE_SPACE, lower=False)
         # A closing mark is split from its word, which would otherwise be remembered once for each mark.
         marked = np.flatnonzero(_CLOSING_MARKS[words.data[words.ends - 1]])
-        marked = marked[_LETTERS[words.data[words.ends[marked] - 2]]]
+        before_mark = (words.data.take(words.ends[marked] - back, mode="clip") for back in (3, 2))
+        marked = marked[_ENDS_IN_LETTER[tuple(before_mark)]]
         lengths = words.ends - words.starts
         lengths[marked] -= 1
         pieces = binary_array(np.insert(lengths, marked + 1, 1), words.data[words.in_word]).dictionary_encode()
         written = pieces.dictionary.cast(pa.string())
-        # Only plain words are folded: case matters to added tokens, and to which accents combine.
-        folded = pc.if_else(pc.ascii_is_alpha(written), pc.ascii_lower(written), written).dictionary_encode()
+        # Only words of letters are folded: case matters to added tokens, and to which accents combine.
+        folded = pc.if_else(pc.utf8_is_alpha(written), pc.ascii_lower(written), written).dictionary_encode()
         ids = self._ids_of(folded.dictionary).take(folded.indices).take(pieces.indices)
         first_pieces = words.offsets + np.searchsorted(marked, words.offsets)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
@@ -105,9 +110,9 @@ class TextEncoder:
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Encode words of letters many to a call, where the vocabulary marks the ids that end a word."""
         odd = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain = words.filter(~odd).to_pylist()
-        lines = [" ".join(plain[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
-        ids = self._encode_whole(lines).values.to_numpy()
+        plain = words.filter(~odd)
+        lines = pa.ListArray.from_arrays([*range(0, len(plain), _WORDS_PER_CALL), len(plain)], plain)
+        ids = self._encode_whole(pc.binary_join(lines, " ").to_pylist()).values.to_numpy()
         ends = np.flatnonzero(np.isin(ids, self._last_ids))
         if len(ends) != len(plain):
             return self._encode_whole(words.to_pylist())

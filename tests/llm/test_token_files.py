@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from kennelworks.llm.range_coder import MAX_VOCABULARY, decode, encode
 from kennelworks.llm.token_files import (
     DIRECTORY_ENTRY, DamagedBlockError, pack_block, read_blocks, read_tokens, unpack_block, write_tokens,
 )
+from kennelworks.llm.tokens import TextEncoder
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
 
@@ -53,6 +57,13 @@ def test_damage_to_any_byte_is_noticed():
             unpack_block(damaged)
 
 
+def test_any_character_between_a_capital_and_a_mark_gets_the_tokenizers_ids(tokenizer_path, token_ids):
+    texts = [".", *(f"Ja{sign}. I{sign}, {sign}! {sign}J? 5{sign}; {sign} ." for sign in map(chr, range(0x3100)))]
+    encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    ids, _ = encoder.encode(pa.array(texts), end_id=2)
+    assert encoder.by_word and np.array_equal(ids, [number for text in texts for number in (*token_ids(text), 2)])
+
+
 def test_odd_documents_come_back_in_the_order_of_their_ids(spark, tmp_path, tokenizer_path, token_ids):
     session, folder = spark.newSession(), str(tmp_path / "tokens")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
