breed_rule_trial: pair stays in one shuffle instead of two

Symptom: The trial shuffled 290 MB for 0.04 GB of input.
Evidence: Its two pairings took 149 MB of that: each shuffled every event by animal and day to merge it, and again by animal to pair it. The other 140 MB remove duplicates from the cleaned tables.
Fix: Shuffle the events once, by animal and as flat columns, and merge and pair them in the same task. Catch-all ids are spotted first and still merged by day beforehand, so no task gets their bulk.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 888 -> 890 s, shuffle 3.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3207 -> 2992 s, shuffle 19.17 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 6.56 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 786 -> 850 s, shuffle 3.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.08 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -11,14 +11,14 @@ may hold any share of the records; its timeline is still no longer than the cale
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennelworks.datasets import INTAKES
 from kennelworks.functions.times import hours_between
-from kennelworks.operators.frames import aggregate
+from kennelworks.operators.frames import aggregate, union_all
 
 STAY_KEY = ("animal_id", "intake_date")
 INTAKE_ATTRIBUTES = ("animal_type", "breed_standardized", "age_group")
@@ -32,6 +32,15 @@ _INTAKE_ORDER = INTAKE_ATTRIBUTES + tuple(
 
 _SECONDS_PER_DAY = 86_400
 
+# An id with about this many records counts as a catch-all. It is spotted in a sample that holds _SIGHTINGS of them.
+CATCH_ALL_RECORDS = 2_000
+_SIGHTINGS = 20
+
+# The largest this many are listed, so an id that is left out holds at most about 0.01% of the records.
+LISTED_CATCH_ALLS = 10_000
+
+Gather = Callable[[DataFrame], DataFrame]
+
 
 def _nulls_last(name: str, columns: Sequence[str]) -> str:
     """A struct of the columns that sorts by them with nulls last; structs put nulls first."""
@@ -48,14 +57,37 @@ def _carried(days: DataFrame, struct: str, order: Sequence[str]) -> list[str]:
     return [f"{struct}.{name}" for name in order if name in days.schema[struct].dataType.names]
 
 
+def _smallest(days: DataFrame, struct: str, order: Sequence[str]) -> str:
+    """The minimum of a struct, rebuilt from its values so that only those are shuffled and sorted on the way."""
+    names = [name for name in order if name in days.schema[struct].dataType.names]
+    fields = ", ".join(f"{struct}.{name} IS NULL AS no_{name}, {struct}.{name} AS {name}" for name in names)
+    return f"min(struct({fields}))"
+
+
 def merge_days(days: DataFrame) -> DataFrame:
     """Combine visit days that cover the same animal and day, such as stored and new ones."""
     return aggregate(
         days, ["animal_id", "day"],
-        intakes="sum(intakes)", outcomes="sum(outcomes)", intake="min(intake)", outcome="min(outcome)",
+        intakes="sum(intakes)", outcomes="sum(outcomes)",
+        intake=f"{_smallest(days, 'intake', _INTAKE_ORDER)} FILTER (WHERE intakes > 0)",
+        outcome=f"{_smallest(days, 'outcome', OUTCOME_ATTRIBUTES)} FILTER (WHERE outcomes > 0)",
     )
 
 
+def catch_all_ids(tables: Iterable[DataFrame]) -> list[str]:
+    """The ids that hold very many rows of the tables. They decide only which way an event takes to its task."""
+    ids = union_all(table.select("animal_id") for table in tables).where("animal_id IS NOT NULL")
+    sizes = ids.sample(_SIGHTINGS / CATCH_ALL_RECORDS, seed=0).groupBy("animal_id").count()
+    largest = sizes.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"))
+    return [row.animal_id for row in largest.take(LISTED_CATCH_ALLS)]
+
+
+def merge_catch_alls(events: DataFrame, ids: list[str]) -> DataFrame:
+    """All events, with those of the catch-all ``ids`` merged by day, so that they can be partitioned by id alone."""
+    is_catch_all = F.col("animal_id").isin(ids)
+    return events.where(~is_catch_all).unionByName(merge_days(events.where(is_catch_all)))
+
+
 def visit_events(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
     """Each cleaned row that has an id and a date as a visit day of its own. Works on streams too."""
     arriving = intakes.selectExpr(
@@ -69,14 +101,20 @@ def visit_events(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[s
     return arriving.unionByName(leaving, allowMissingColumns=True).where("animal_id IS NOT NULL AND day IS NOT NULL")
 
 
-def visit_days(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
+def visit_days(
+    intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES, gather: Gather | None = None
+) -> DataFrame:
     """One row per animal and day with an event, from cleaned rows that have an id and a date.
 
     ``intakes`` and ``outcomes`` count the day's rows. The structs ``intake`` and ``outcome`` hold
     the row that a stay would take, or at least its ``attributes``: any intake columns, the outcome
     type and its subtype. Fewer make pairing cheaper and never change which row is taken.
+
+    Merging and pairing each shuffle every event. If ``gather`` partitions the events by id, they
+    share its one shuffle; see `merge_catch_alls`.
     """
-    return merge_days(visit_events(intakes, outcomes, attributes))
+    events = visit_events(intakes, outcomes, attributes)
+    return merge_days(gather(events) if gather else events)
 
 
 def timelines(days: DataFrame) -> DataFrame:
@@ -124,9 +162,11 @@ def completed_stays(days: DataFrame) -> DataFrame:
     return arrivals(days).where("outcome_date IS NOT NULL")
 
 
-def pair_stays(intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
+def pair_stays(
+    intakes: DataFrame, outcomes: DataFrame, attributes: Sequence[str] = STAY_ATTRIBUTES, gather: Gather | None = None
+) -> DataFrame:
     """One row per completed stay, from cleaned rows. Repeated rows change nothing."""
-    return completed_stays(visit_days(intakes, outcomes, attributes))
+    return completed_stays(visit_days(intakes, outcomes, attributes, gather))
 
 
 def _second_of(time: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from kennelworks.datasets import DATASETS, Dataset
 from kennelworks.operators.frames import aggregate, labelled_union, union_all
 from kennelworks.operators.joins import CHANGE_TYPE, lookup
 from kennelworks.operators.metrics import ADOPTION_ATTRIBUTES, SEGMENT
+from kennelworks.operators.pairing import Gather, merge_catch_alls
 from kennelworks.plans.breeds.standardization import with_winning_rule
 from kennelworks.plans.models.definitions import ADOPTION_METRICS, STAYS
 from kennelworks.session import run_together
@@ -22,7 +24,7 @@ from kennelworks.warehouse import Warehouse
 _TYPED_BREED = ["animal_type", "breed"]
 
 
-def _build_trial(shelter: Shelter, trial: Warehouse, max_rules: int) -> DataFrame:
+def _build_trial(shelter: Shelter, trial: Warehouse, max_rules: int, gather: Gather) -> DataFrame:
     """Replace the trial's cleaned tables, stays and metrics. The rules meet each distinct breed text once."""
     breeds = union_all(shelter.raw(dataset).select(*_TYPED_BREED) for dataset in DATASETS).distinct()
     names = materialize(with_winning_rule(breeds, shelter, max_rules).select(*_TYPED_BREED, "rule.canonical"))
@@ -33,7 +35,8 @@ def _build_trial(shelter: Shelter, trial: Warehouse, max_rules: int) -> DataFram
         return trial.replace(dataset.silver_table, renamed.drop("canonical"))
 
     cleaned = run_together(shelter.spark, [partial(rename, dataset) for dataset in DATASETS])
-    return ADOPTION_METRICS.store(trial, STAYS.store(trial, *cleaned))
+    stays = replace(STAYS, build=partial(STAYS.build, gather=gather))
+    return ADOPTION_METRICS.store(trial, stays.store(trial, *cleaned))
 
 
 def breed_rule_trial(
@@ -46,8 +49,13 @@ def breed_rule_trial(
     section 'breed-trial' and leaves all others alone.
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
-    before = ADOPTION_METRICS.build(shelter.stays(ADOPTION_ATTRIBUTES))
-    after = _build_trial(shelter, warehouse.section("breed-trial"), max_rules)
+    catch_alls = shelter.catch_all_ids()
+
+    def by_animal(events: DataFrame) -> DataFrame:
+        return merge_catch_alls(events, catch_alls).repartition("animal_id")
+
+    before = ADOPTION_METRICS.build(shelter.stays(ADOPTION_ATTRIBUTES, by_animal))
+    after = _build_trial(shelter, warehouse.section("breed-trial"), max_rules, by_animal)
     metrics = [name for name in before.columns if name not in SEGMENT]
     both = labelled_union("side", {"old": before, "new": after}).withColumn("metrics", F.struct(*metrics))
     sides = {"old": "before", "new": "after"}

@@ -11,7 +11,7 @@ from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES, Dataset
 from kennelworks.operators.cleaning import clean, clean_with_repeats
 from kennelworks.operators.fingerprints import drop_repeats
 from kennelworks.operators.frames import labelled_union
-from kennelworks.operators.pairing import STAY_ATTRIBUTES, completed_stays, visit_days
+from kennelworks.operators.pairing import STAY_ATTRIBUTES, Gather, catch_all_ids, completed_stays, visit_days
 from kennelworks.sources.tables import read_table
 from kennelworks.warehouse import Warehouse
 
@@ -62,15 +62,21 @@ class Shelter:
             return self.silver(dataset)
         return clean_with_repeats(self.raw(dataset), dataset)
 
-    def visit_days(self, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
+    def visit_days(self, attributes: Sequence[str] = STAY_ATTRIBUTES, gather: Gather | None = None) -> DataFrame:
         """One row per animal and day with an event. Its counts may include repeated records."""
-        return visit_days(self.cleaned(INTAKES), self.cleaned(OUTCOMES), attributes)
+        return visit_days(self.cleaned(INTAKES), self.cleaned(OUTCOMES), attributes, gather)
 
-    def stays(self, attributes: Sequence[str] = STAY_ATTRIBUTES) -> DataFrame:
+    def stays(self, attributes: Sequence[str] = STAY_ATTRIBUTES, gather: Gather | None = None) -> DataFrame:
         """One row per completed stay, with its dates, its length and at least the given attributes."""
         if set(attributes) <= set(STAY_ATTRIBUTES) and self.is_built(STAYS_TABLE):
             return self.built.read(STAYS_TABLE)
-        return completed_stays(self.visit_days(attributes))
+        return completed_stays(self.visit_days(attributes, gather))
+
+    def catch_all_ids(self) -> list[str]:
+        """The ids with very many of the records behind `cleaned`. No other column is read."""
+        return catch_all_ids(
+            self.silver(dataset) if self.is_built(dataset.silver_table) else self.raw(dataset) for dataset in DATASETS
+        )
 
     def is_built(self, table: str) -> bool:
         return self.built is not None and self.built.exists(table)

@@ -16,19 +16,29 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextlib.contextmanager
-def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Yields a function that tells how many rows Spark's tasks have read from files since the block began."""
-    context = spark.sparkContext._jsc.sc()
+def _counting(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def last_stage() -> int:
         context.listenerBus().waitUntilEmpty()
         newest_job = context.statusStore().jobsList(None).head().jobId()
-        return max(spark.sparkContext.statusTracker().getJobInfo(newest_job).stageIds)
+        return max(tracker.getJobInfo(newest_job).stageIds)
 
     before = last_stage()
 
-    def rows_read() -> int:
-        stages = range(before + 1, last_stage() + 1)
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    def total() -> int:
+        # In a long session Spark forgets even recent stages if it skipped them. Those did no work.
+        stages = filter(tracker.getStageInfo, range(before + 1, last_stage() + 1))
+        return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+    yield total
+
+
+def counting_rows_read(spark: SparkSession) -> contextlib.AbstractContextManager[Callable[[], int]]:
+    """Yields a function that tells how many rows Spark's tasks have read from files since the block began."""
+    return _counting(spark, "inputRecords")
+
 
-    yield rows_read
+def counting_rows_shuffled(spark: SparkSession) -> contextlib.AbstractContextManager[Callable[[], int]]:
+    """Like `counting_rows_read`, for the rows that tasks have fetched from shuffles."""
+    return _counting(spark, "shuffleReadRecords")
