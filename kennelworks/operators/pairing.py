stays_incremental_refresh: keep an animal's days in one partition

Symptom: A first refresh wrote 173 MB of shuffle and read 209 MB for 0.05 GB of input.
Evidence: The raw events were shuffled to merge them (36 MB, read twice), to sort the histories (44 MB) and to pair them (44 MB). The feeds' animals took five more shuffles (32 MB) to be paired and compared.
Fix: Partition by animal once and reuse that. One range shuffle merges, sorts and pairs the histories, which stay in id order; the old and new stays are joined where they were paired. Catch-all ids are merged by day beforehand, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 739 s, shuffle 2.46 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.99 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 308 -> 275 MB; at 6 GB of input CPU 2279 -> 2281 s, shuffle 14.79 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 5.87 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 737 -> 656 s, shuffle 2.47 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.99 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 308 -> 275 MB.

@@ -144,9 +144,17 @@ def timelines(days: DataFrame) -> DataFrame:
     )
 
 
+def paired_days(days: DataFrame) -> DataFrame:
+    """Visit days with as much of their `timelines` as a stay needs. Once stored, they give stays without a shuffle."""
+    return timelines(days).select(*days.columns, "outcome_date", "closing")
+
+
 def arrivals(days: DataFrame) -> DataFrame:
-    """One row per animal and intake date, with the attributes that the days carry; unpaired ones have no outcome."""
-    arriving = timelines(days).where("intakes > 0")
+    """One row per animal and intake date, with the attributes that the days carry; unpaired ones have no outcome.
+
+    Days that come from `paired_days` are not paired again.
+    """
+    arriving = (days if "closing" in days.columns else paired_days(days)).where("intakes > 0")
     return arriving.selectExpr(
         "animal_id",
         *_carried(arriving, "intake", _INTAKE_ORDER),

@@ -36,7 +36,8 @@ def record_events(warehouse: Warehouse, events: DataFrame, label: str) -> tuple[
     if not warehouse.exists(VISIT_DAYS_TABLE, before=label):
         return completed_stays(new.limit(0)), completed_stays(new)
     known = materialize(merge_days(warehouse.touched_by(VISIT_DAYS_TABLE, new, ["animal_id"], before=label)))
-    return completed_stays(known), completed_stays(merge_days(known.unionByName(new)))
+    # Both are merged, so even a catch-all id has at most two rows per day, and one shuffle by id does for all steps.
+    return completed_stays(known), completed_stays(merge_days(known.unionByName(new).repartition("animal_id")))
 
 
 def apply_stay_changes(changes: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:

@@ -15,7 +15,7 @@ from kennelworks.operators.fingerprints import fingerprint
 from kennelworks.operators.frames import aggregate, sum_by, union_all
 from kennelworks.operators.joins import as_changes, join_equal, versions
 from kennelworks.operators.metrics import flow_of
-from kennelworks.operators.pairing import STAY_KEY, completed_stays
+from kennelworks.operators.pairing import STAY_KEY, completed_stays, merge_catch_alls, paired_days
 from kennelworks.plans.incremental.histories import (
     VISIT_DAYS_TABLE,
     apply_stay_changes,
@@ -24,6 +24,7 @@ from kennelworks.plans.incremental.histories import (
     start_histories,
 )
 from kennelworks.plans.models.definitions import CAPACITY_TRENDS, STAYS
+from kennelworks.session import using_settings
 from kennelworks.shelter import Shelter, Source
 from kennelworks.storage import materialize
 from kennelworks.warehouse import Warehouse
@@ -35,6 +36,9 @@ COUNTS_TABLE = "monthly_event_counts"
 # A labelled first write is no rebuild, so the table keeps the state that it was made from.
 _START = "start"
 
+# Pairing leaves the old and the new stays partitioned by id. This lets Spark join them on id and date where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _EVENT = ["day", "is_intake", "row"]
 _COUNT_KEY = ["month", "is_intake", "added"]
 
@@ -56,14 +60,22 @@ def stays_incremental_refresh(spark: SparkSession, source: Source, warehouse: Wa
     """
     shelter, warehouse = Shelter.at(spark, source), warehouse or Warehouse(spark)
     state = _state(warehouse, STAYS.name)
+
+    def by_id_range(events: DataFrame) -> DataFrame:
+        return merge_catch_alls(events, shelter.catch_all_ids()).repartitionByRange("animal_id")
+
     if not state.exists(VISIT_DAYS_TABLE):
-        start_histories(state, shelter.visit_days())
+        # One shuffle serves to merge the days, to sort the histories and to pair the first stays.
+        days = shelter.visit_days(gather=by_id_range)
+        start_histories(state, days if warehouse.exists(STAYS.name) else paired_days(days))
     if not warehouse.exists(STAYS.name):
         warehouse.replace(STAYS.name, completed_stays(state.read(VISIT_DAYS_TABLE)), _START)
 
     def refresh(events: DataFrame, label: str) -> None:
         found = versions(*record_events(state, events, label), STAY_KEY).withColumn("applied_at", F.current_timestamp())
-        apply_stay_changes(as_changes(state.append(STAY_CHANGES_TABLE, found, label)), warehouse, label)
+        with using_settings(state.spark, _JOIN_IN_PLACE):
+            logged = state.append(STAY_CHANGES_TABLE, found, label)
+        apply_stay_changes(as_changes(logged), warehouse, label)
 
     apply_new_files(shelter, warehouse, STAYS.name, live_events(shelter, ALL_AT_ONCE), refresh)
     if not state.exists(STAY_CHANGES_TABLE):

@@ -21,8 +21,8 @@ def _counting(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
 
     def last_stage() -> int:
         context.listenerBus().waitUntilEmpty()
-        newest_job = context.statusStore().jobsList(None).head().jobId()
-        return max(tracker.getJobInfo(newest_job).stageIds)
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else max(tracker.getJobInfo(jobs.head().jobId()).stageIds)
 
     before = last_stage()
 

@@ -8,12 +8,12 @@ from kennelworks.datasets import DATASETS, OUTCOMES
 from kennelworks.plans.incremental.corrections import outcome_corrections_upsert
 from kennelworks.plans.incremental.deliveries import silver_incremental_merge
 from kennelworks.plans.incremental.restatements import capacity_restatement, stays_incremental_refresh
-from kennelworks.plans.models.tables import silver_intakes
+from kennelworks.plans.models.tables import animal_stays, silver_intakes
 from kennelworks.streaming.stays import stream_adoption_metrics, stream_long_stay_alerts
 from kennelworks.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, sql_rows
 from tests.odd_records import odd_tables
-from tests.plans import counting_rows_read
+from tests.plans import counting_rows_read, counting_rows_shuffled
 from tests.records import add_file, day, intake, outcome, received, write_tables
 from tests.stops import stopped_after
 
@@ -121,6 +121,32 @@ def test_one_new_record_makes_a_job_read_a_small_part_of_its_history(spark, tmp_
         assert 0 < rows_read() - (1000 if job is outcome_corrections_upsert else 0) < 600
 
 
+def test_a_refresh_merges_pairs_and_compares_an_animals_days_in_one_shuffle(spark, warehouse, tmp_path):
+    animals = 1000
+    intakes, outcomes = (
+        [make(f"A{number}", on) for number in range(2 * animals)] for make, on in ((intake, 1), (outcome, 3))
+    )
+    write_tables(tmp_path, raw_intakes=intakes[:animals], raw_outcomes=outcomes[:animals])
+    with counting_rows_shuffled(spark) as rows_shuffled:
+        stays_incremental_refresh(spark, tmp_path, warehouse)
+        assert 0 < rows_shuffled() < 2.1 * animals
+
+    for feed, records in (("intake_feed", intakes), ("outcome_feed", outcomes)):
+        add_file(tmp_path, feed, [received(record, number, on=9) for number, record in enumerate(records[animals:])])
+    with counting_rows_shuffled(spark) as rows_shuffled:
+        changes = stays_incremental_refresh(spark, tmp_path, warehouse)
+        # Each animal's two records are shuffled to be stored and to be paired, and its id to find its history.
+        assert 0 < rows_shuffled() < 5.1 * animals
+    assert_as_stated(changes, tmp_path, "stays_incremental_refresh")
+
+
+def test_stays_that_were_built_beforehand_are_refreshed(spark, warehouse, awkward_tables, caught_up_tables):
+    animal_stays(spark, awkward_tables, warehouse)
+    changes = stays_incremental_refresh(spark, awkward_tables, warehouse)
+    assert_as_stated(changes, awkward_tables, "stays_incremental_refresh")
+    assert_as_stated(warehouse.read("animal_stays"), caught_up_tables, "animal_stays")
+
+
 def test_late_records_shorten_and_replace_stays(spark, tmp_path):
     animals = ["shortened", "replaced", "resent", "untouched"]
     write_tables(
