large_export_load: parse a large CSV file in one pass instead of two

Symptom: The query read 4.13 million rows to return 823,301 records, and scanned the CSV file three times.
Evidence: After the pass that counts quotes, whole records and records of several lines were two branches of the plan. Each scanned all 826,937 lines, shuffled about 72 MB and sorted them; the second yielded 824 records.
Fix: Parse the lines once, each reading task's in a task of its own. The lines of multi-line records are set aside in the same staged write and joined from there before the table is replaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 393 s, shuffle 1.53 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.30 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 1654 -> 1399 s, shuffle 9.17 -> 4.47 GB, spill 3.93 -> 0.00 GB, read 28.21 -> 19.83 GB, longest task 183 -> 172 s, peak JVM execution memory of a task 1745 -> 906 MB; with hot keys, at 1 GB of input CPU 461 -> 408 s, shuffle 1.51 -> 0.74 GB, spill 0.22 -> 0.00 GB, read 4.68 -> 3.29 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 1242 -> 772 MB.

@@ -16,7 +16,7 @@ from kennelworks.session import shuffle_partitions
 from kennelworks.shelter import Shelter, Source
 from kennelworks.sources import csv_files
 from kennelworks.storage import Location, MissingInputError
-from kennelworks.warehouse import Warehouse
+from kennelworks.warehouse import Staged, Warehouse
 
 EXPORTS_TABLE = "csv_exports"
 EXPORT_TYPES = {"file_id": "bigint", "source_name": "string", "dataset": "string", "csv_text": "string"}
@@ -24,16 +24,17 @@ EXPORT_TYPES = {"file_id": "bigint", "source_name": "string", "dataset": "string
 # The complete records, and the small test set. A load always has to name one.
 FULL, FIXTURE = SOURCE_NAMES = ("full", "fixture")
 
+_PART = "IF(record IS NULL, 'loaded', 'malformed')"
+
 
 def _require_known(source_name: str) -> None:
     if source_name not in SOURCE_NAMES:
         raise ValueError(f"Unknown source '{source_name}'; choose one of: {', '.join(SOURCE_NAMES)}.")
 
 
-def _replace_bronze(warehouse: Warehouse, dataset: Dataset, records: DataFrame) -> DataFrame:
-    with warehouse.staging(records, F.expr("IF(record IS NULL, 'loaded', 'malformed')")) as staged:
-        warehouse.replace(dataset.malformed_table, staged.part("malformed", ["file_id", *csv_files.MALFORMED_COLUMNS]))
-        return warehouse.replace(dataset.bronze_table, staged.part("loaded", dataset.raw_columns))
+def _replace_bronze(warehouse: Warehouse, dataset: Dataset, staged: Staged) -> DataFrame:
+    warehouse.replace(dataset.malformed_table, staged.part("malformed", ["file_id", *csv_files.MALFORMED_COLUMNS]))
+    return warehouse.replace(dataset.bronze_table, staged.part("loaded", dataset.raw_columns))
 
 
 def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -41,13 +42,18 @@ def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse) -> Data
 
     Records with more fields than their header go to the dataset's malformed table instead.
     """
-    return _replace_bronze(warehouse, dataset, csv_files.parse_files(files, dataset.raw_columns))
+    with warehouse.staging(csv_files.parse_files(files, dataset.raw_columns), F.expr(_PART)) as staged:
+        return _replace_bronze(warehouse, dataset, staged)
 
 
 def load_large_files(paths: list[str], dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     """Like `load_files`, for CSV files of any size. Each is split between tasks, even if its notes span lines."""
-    with csv_files.parsing_large_files(warehouse.spark, paths, dataset.raw_columns) as records:
-        return _replace_bronze(warehouse, dataset, records)
+    with (
+        csv_files.parsing_large_files(warehouse.spark, paths, dataset.raw_columns) as records,
+        warehouse.staging(records, F.expr(f"IF(piece IS NULL, {_PART}, 'pieces')")) as staged,
+    ):
+        staged.add(csv_files.join_pieces(staged.rows.where("part = 'pieces'"), dataset.raw_columns), F.expr(_PART))
+        return _replace_bronze(warehouse, dataset, staged)
 
 
 def load_folder(

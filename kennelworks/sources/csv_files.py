@@ -122,6 +122,9 @@ def parsing_large_files(spark: SparkSession, paths: list[str], columns: Sequence
     before it does, so a first pass counts the quotes of every split. The second then knows for each line
     whether it continues a record. A quote in the middle of an unquoted field fails the read.
 
+    A record of several lines comes as one row per line, with nothing but its ``file_id`` and a ``piece``.
+    Store all rows in one pass, and `join_pieces` makes records of those without reading the files again.
+
     Spark sizes splits by the cores that it has at the moment, and both passes must see the same ones even
     if executors come or go. Their number is held inside the block, so store the records before leaving it.
     """
@@ -152,24 +155,39 @@ def _parse_splits(spark: SparkSession, paths: list[str], columns: Sequence[str])
     header = _fields(F.trim("header", F.lit(_BYTE_ORDER_MARK + "\r")))
     splits = materialize(splits.select("file_id", "split", "before", "has_header", *_layout(header, columns)))
 
-    in_split = Window.partitionBy("file_id", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lookup(lines, splits, ["file_id", "split"]).withColumns({
+    # Each reading task's lines go to a task of their own, where hashing would pile several splits into one.
+    headed = lookup(lines.withColumn("task", F.spark_partition_id()), splits, ["file_id", "split"])
+    by_task = headed.repartitionById(max(lines.rdd.getNumPartitions(), 1), "task")
+    in_split = Window.partitionBy("task", "file_id", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = by_task.withColumns({
         "before": F.col("before") + F.sum("toggles").over(in_split) - F.col("toggles"),
         "is_record": filled & ~(F.col("has_header") & (F.count_if(filled).over(in_split) == 1)),
     })
     is_whole = F.expr("before % 2 = 0 AND toggles = 0")
-    whole = placed.where(is_whole & F.col("is_record")).select("file_id", "width", "places", "line")
     stray = F.raise_error(F.concat(F.lit("A quote stands inside an unquoted field: "), F.col("line")))
     checked = F.when((F.col("before") % 2 == 1) | F.col("line").rlike(_RECORD_WITH_OPEN_QUOTE), F.col("line"))
+    piece = F.struct("width", "places", "before", "split", "place", checked.otherwise(stray).alias("line"))
+    kept = placed.where(~is_whole | F.col("is_record")).withColumns({
+        "line": F.when(is_whole, F.col("line")), "piece": F.when(~is_whole, piece),
+    })
+    return _parsed_lines(kept, columns, ["file_id", "piece"])
+
+
+def join_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of several lines, from the rows of `parsing_large_files` that hold a ``piece``."""
     joined = aggregate(
-        placed.where(~is_whole).withColumn("line", checked.otherwise(stray)),
+        pieces.select("file_id", "piece.*"),
         ["file_id", "width", "places", F.expr("before DIV 2 AS note")],
         line=r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n')",
     )
-    records = whole.unionByName(joined.drop("note")).selectExpr(
+    return _parsed_lines(joined, columns, ["file_id"])
+
+
+def _parsed_lines(lines: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    records = lines.selectExpr(
         "*", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record", "int(NULL) AS record_number"
     )
-    return _parsed(records, columns, ["file_id"])
+    return _parsed(records, columns, keep)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

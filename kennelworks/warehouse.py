@@ -68,6 +68,10 @@ class Staged:
     folder: OwnFolder
     rows: DataFrame
 
+    def add(self, rows: DataFrame, part: Column) -> None:
+        """Write further rows to the parts. They are stored with them, but do not appear in this object's ``rows``."""
+        rows.withColumn("part", part).write.partitionBy("part").parquet(self.folder.path, mode="append")
+
     def part(self, name: str, columns: Sequence[str]) -> Part:
         return Part(self.folder, f"part={name}", self.rows.select(*columns))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kennelworks.datasets import DATASETS, INTAKES, OUTCOMES
+from kennelworks.operators import joins
 from kennelworks.operators.frames import literal_table
 from kennelworks.plans.ingest import bronze, fixture
 from kennelworks.plans.ingest.release import fixture_release
@@ -20,6 +21,7 @@ from kennelworks.storage import MissingInputError
 from kennelworks.warehouse import Warehouse
 from tests.brute_force import parse_csv
 from tests.comparing import assert_same_rows
+from tests.plans import counting_rows_read, counting_rows_shuffled
 from tests.records import intake, outcome, read_rows, write_tables
 
 LOADS = {INTAKES: bronze.bronze_load_intakes, OUTCOMES: bronze.bronze_load_outcomes}
@@ -88,6 +90,34 @@ def test_a_large_file_is_split_even_inside_its_notes(spark, tmp_path):
     assert [row.record for row in warehouse.read("malformed_intakes").collect()] == ['A,"too\nmany",,']
 
 
+def test_a_large_file_is_read_once_for_its_quotes_and_once_for_its_records(spark, warehouse, tmp_path):
+    text = "animal_id,name\n" + "A1,Rex\n" * 1000 + 'A2,"Rex\nJr"\n'
+    (tmp_path / "export.csv").write_text(text)
+    with counting_rows_read(spark) as rows_read, counting_rows_shuffled(spark) as rows_shuffled:
+        loaded = bronze.load_large_files([str(tmp_path / "export.csv")], INTAKES, warehouse)
+        assert 2000 < rows_read() < 2100 and rows_shuffled() < 1100
+    assert_same_rows(loaded, parse_csv(text, INTAKES.raw_columns)[0])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("text, expected", [
+    ("", []),
+    ("animal_id,name\n", []),
+    ("animal_id,name\n" + 'A1,"Rex\n\nJr"\n' * 9, [("A1", "Rex\n\nJr")] * 9),
+    ("animal_id,name\n" + ',\n\nNULL,"\n"\n' * 9, [(None, None), (None, "\n")] * 9),
+], ids=["empty", "only a header", "only repeated notes", "nulls"])
+def test_split_files_keep_their_repeats_and_nulls(spark, tmp_path, monkeypatch, text, expected, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "25")
+    (tmp_path / "export.csv").write_text(text)
+    bronze.load_large_files([str(tmp_path / "export.csv")], INTAKES, Warehouse(session, tmp_path / "warehouse"))
+    reopened = Warehouse(spark, tmp_path / "warehouse")
+    assert reopened.read("bronze_intakes").columns == list(INTAKES.raw_columns)
+    assert_same_rows(reopened.read("bronze_intakes").select("animal_id", "name"), expected)
+    assert reopened.read("malformed_intakes").isEmpty()
+
+
 def test_a_large_file_is_loaded_whole_when_the_cluster_shrinks_between_the_passes(spark, tmp_path, monkeypatch):
     session, cores, materialize = spark.newSession(), "spark.sql.leafNodeDefaultParallelism", csv_files.materialize
     session.conf.set("spark.sql.files.openCostInBytes", "1")
